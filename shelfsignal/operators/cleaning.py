@@ -5,6 +5,7 @@ the year's own, and filled values face the same ranges as given ones.
 """
 
 import operator
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 
@@ -15,6 +16,8 @@ from shelfsignal.functions.labels import LIKED_RATING, reaches
 from shelfsignal.functions.numbers import double
 from shelfsignal.functions.text import ASCII_SPACE, parse_decimal, strip
 
+RULES_ON_FILLED_VALUES = ("age_range", "year_range")
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -25,17 +28,26 @@ class CleaningRules:
     years: tuple[float, float] = (1900, 2026)
     unknown_name: str = "Unknown"
     liked_rating: float = LIKED_RATING
+    book_key: str = "item_id"
 
     def checks(self) -> dict[str, Column]:
         """What a row must satisfy to stay, by rule name, in the order that the rules apply."""
         return {
-            "missing_value": F.isnotnull("rating") & F.isnotnull("item_id") & F.isnotnull("user_id"),
+            "missing_value": F.isnotnull("rating") & F.isnotnull(self.book_key) & F.isnotnull("user_id"),
             "age_range": F.col("age").between(*self.ages),
             "rating_range": F.col("rating").between(*self.ratings),
             "implicit_rating": F.col("rating") > 0,
             "year_range": F.col("pub_year").between(*self.years),
         }
 
+    def passes(self, skip: Collection[str] = ()) -> Column:
+        """Whether a row satisfies every rule that is not named in ``skip``."""
+        return reduce(operator.and_, (ok for name, ok in self.checks().items() if name not in skip))
+
+    def first_broken(self) -> Column:
+        """The name of the first rule that a filled row fails, or null. A null value fails its range."""
+        return F.coalesce(*(F.when(~ok.eqNullSafe(True), name) for name, ok in self.checks().items()))
+
 
 DEFAULT_RULES = CleaningRules()
 
@@ -61,16 +73,6 @@ def fill(rows: DataFrame, column: str, value: float | None) -> DataFrame:
     return rows.withColumn(column, F.coalesce(column, double(value)))
 
 
-def keep_passing(rows: DataFrame, rules: CleaningRules = DEFAULT_RULES, skip: tuple[str, ...] = ()) -> DataFrame:
-    """The rows that satisfy every rule not named in ``skip``."""
-    return rows.where(reduce(operator.and_, (ok for name, ok in rules.checks().items() if name not in skip)))
-
-
-def broken_rule(rules: CleaningRules = DEFAULT_RULES) -> Column:
-    """The name of the first rule that a filled row fails, or null. A null value fails its range."""
-    return F.coalesce(*(F.when(~ok.eqNullSafe(True), name) for name, ok in rules.checks().items()))
-
-
 def with_label(rows: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Add ``label``: 1 for a like, else 0."""
     return rows.withColumn("label", reaches(F.col("rating"), rules.liked_rating))
@@ -78,4 +80,4 @@ def with_label(rows: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFra
 
 def explicit_ratings(ratings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Label the ratings that pass the rules which need neither book nor reader."""
-    return with_label(keep_passing(ratings, rules, skip=("age_range", "year_range")), rules)
+    return with_label(ratings.where(rules.passes(skip=RULES_ON_FILLED_VALUES)), rules)

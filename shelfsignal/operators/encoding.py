@@ -4,7 +4,8 @@ Everything derives from count tables with ``n_rows`` and ``n_liked`` per key. Co
 taken once per book and rolled up, or kept current from increments.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,9 +34,9 @@ def prior_of(counts: DataFrame) -> float | None:
     return counts.agg(F.try_divide(F.sum("n_liked"), F.sum("n_rows"))).first()[0]
 
 
-def most_rows(counts: DataFrame, column: str = "n_rows") -> int | None:
+def most_rows(counts: DataFrame) -> int | None:
     """The largest count of any key, which popularity is measured against."""
-    return counts.agg(F.max(column)).first()[0]
+    return counts.agg(F.max("n_rows")).first()[0]
 
 
 def smoothed_share(n_liked: Column, n_rows: Column, prior: float | None, strength: Column | float) -> Column:
@@ -55,37 +56,43 @@ def encoding_table(
     return counts.withColumn(ENCODED[key], smoothed_share(F.col("n_liked"), F.col("n_rows"), prior, smoothing[key]))
 
 
-def with_popularity(item_counts: DataFrame) -> DataFrame:
+def with_popularity(item_counts: DataFrame, most: int | None) -> DataFrame:
     """Add ``item_popularity`` to a table of counts per book."""
-    return item_counts.withColumn("item_popularity", popularity(F.col("n_rows"), most_rows(item_counts)))
+    return item_counts.withColumn("item_popularity", popularity(F.col("n_rows"), most))
 
 
-def with_key_totals(book_counts: DataFrame, keys: Iterable[str] = tuple(ENCODED)) -> DataFrame:
+def key_totals(book_counts: DataFrame) -> DataFrame:
     """Give each book row the totals ``<key>_rows`` and ``<key>_liked`` of its author, publisher and id.
 
     Doing these joins on books leaves a single join for the far larger table of ratings.
     """
-    books = book_counts.drop("n_rows", "n_liked")
-    for key in keys:
+    books = book_counts
+    for key in ENCODED:
         totals = roll_up(book_counts, key).toDF(key, f"{key}_rows", f"{key}_liked")
         books = lookup_join(books, totals, key, "left", row_id="item_pos", keys_like=book_counts)
-    return books.fillna(0)
-
-
-def with_encodings(
-    rows: DataFrame, book_totals: DataFrame, prior: float | None, smoothing: Mapping[str, float] = SMOOTHING,
-    keys_like: DataFrame | None = None,
-) -> DataFrame:
-    """Add the three encodings and popularity from ``with_key_totals``.
-
-    A train row is left out of its own encodings, or they would give its label away. A key that train never saw
-    has totals of zero, which yields the prior and no popularity.
-    """
-    own_row = (F.col("split") == "train").cast("int")
-    own_like = own_row * F.col("label")
-    features = {
-        feature: smoothed_share(F.col(f"{key}_liked") - own_like, F.col(f"{key}_rows") - own_row, prior, smoothing[key])
-        for key, feature in ENCODED.items()
-    }
-    features["item_popularity"] = popularity(F.col("item_id_rows"), most_rows(book_totals, "item_id_rows"))
-    return lookup_join(rows, book_totals, "item_pos", row_id="rating_pos", keys_like=keys_like).withColumns(features)
+    return books.drop("author", "publisher", "n_rows", "n_liked").fillna(0)
+
+
+@dataclass(frozen=True)
+class BookEncoder:
+    """The ``key_totals`` of every book row, with the constants that turn them into features."""
+
+    totals: DataFrame
+    prior: float | None
+    most: int | None
+    smoothing: Mapping[str, float] = field(default_factory=SMOOTHING.copy)
+
+    def encode(self, rows: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+        """Add ``item_id``, the three encodings and popularity to split rows.
+
+        A train row is left out of its own encodings, or they would give its label away. A key that train
+        never saw has totals of zero, which yields the prior and no popularity.
+        """
+        own_row = (F.col("split") == "train").cast("int")
+        own_like = own_row * F.col("label")
+        features = {"item_popularity": popularity(F.col("item_id_rows"), self.most)}
+        for key, feature in ENCODED.items():
+            n_liked, n_rows = F.col(f"{key}_liked") - own_like, F.col(f"{key}_rows") - own_row
+            features[feature] = smoothed_share(n_liked, n_rows, self.prior, self.smoothing[key])
+        joined = lookup_join(rows, self.totals, "item_pos", row_id="rating_pos", keys_like=keys_like)
+        return joined.withColumns(features).select(*rows.columns, "item_id", *features)

@@ -42,15 +42,16 @@ def _find_cuts(rows: DataFrame, key: str, order: Sequence[str], n_rows: int) ->
     return F.broadcast(spark.createDataFrame(fetched, cuts.schema)), max(map(len, fetched["_cuts"]))
 
 
-def _with_range(rows: DataFrame, cuts: DataFrame, most_cuts: int, key: str, order: Sequence[str]) -> DataFrame:
-    """Add ``_range``, the number of cuts at or before the row, by binary search; null for uncut keys."""
-    rows = rows.join(cuts, F.col(key).eqNullSafe(F.col("_cut_key")), "left")
-    rows = rows.withColumn("_range", F.when(F.col("_cuts").isNotNull(), 0))
-    position, found = F.struct(*order), F.col("_range")
+def _with_range(rows: DataFrame, most_cuts: int, order: Sequence[str]) -> DataFrame:
+    """Add ``_range``, the number of the row's ``_cuts`` that lie at or before it, by binary search.
+
+    Nothing may filter on ``_range``: Spark would push the filter down and multiply the steps out.
+    """
+    rows = rows.withColumns({"_position": F.struct(*order), "_range": F.lit(0)})
     for bit in reversed(range(most_cuts.bit_length())):
-        probe = found + (1 << bit)
-        rows = rows.withColumn("_range", F.when(F.try_element_at("_cuts", probe) <= position, probe).otherwise(found))
-    return rows.drop("_cut_key", "_cuts")
+        probe = f"_range + {1 << bit}"
+        rows = rows.withColumn("_range", F.expr(f"if(try_element_at(_cuts, {probe}) <= _position, {probe}, _range)"))
+    return rows.drop("_cut_key", "_cuts", "_position")
 
 
 def _earlier(partition: Sequence[str], order: Sequence[str], sums, lasts) -> dict[str, Column]:
@@ -63,13 +64,9 @@ def _earlier(partition: Sequence[str], order: Sequence[str], sums, lasts) -> dic
 def _carried(ranged: DataFrame, key: str, order: Sequence[str], sums, lasts) -> DataFrame:
     """What each range of a cut key inherits from the ranges before it: one row per range."""
     position = F.struct(*order)
-    totals = (
-        ranged.where(F.col("_range").isNotNull())
-        .groupBy(F.col(key).alias("_carried_key"), F.col("_range").alias("_carried_range"))
-        .agg(
-            *(F.sum(value).alias(name) for name, value in sums.items()),
-            *(F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in lasts.items()),
-        )
+    totals = ranged.groupBy(F.col(key).alias("_carried_key"), F.col("_range").alias("_carried_range")).agg(
+        *(F.sum(value).alias(name) for name, value in sums.items()),
+        *(F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in lasts.items()),
     )
     renamed = ({f"_carried_{name}": F.col(name) for name in names} for names in (sums, lasts))
     return totals.withColumns(_earlier(["_carried_key"], ["_carried_range"], *renamed)).drop(*sums, *lasts)
@@ -98,8 +95,9 @@ def with_running_totals(
     if cuts is None:
         return rows.withColumns(_earlier([key], order, sums, lasts)).select(*result)
 
-    ranged = _with_range(rows, cuts, most_cuts, key, order)
-    carried = F.broadcast(_carried(ranged, key, order, sums, lasts))
+    same_key = F.col(key).eqNullSafe(F.col("_cut_key"))
+    ranged, cut_only = (_with_range(rows.join(cuts, same_key, how), most_cuts, order) for how in ("left", "inner"))
+    carried = F.broadcast(_carried(cut_only, key, order, sums, lasts))
     if one_sequence:
         ranged = ranged.repartitionById(most_cuts + 1, "_range")
     own_range = F.col(key).eqNullSafe(F.col("_carried_key")) & (F.col("_range") == F.col("_carried_range"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfsignal.functions.numbers import ratio_or_zero, sum_or_zero
 from shelfsignal.functions.shapes import as_rows
-from shelfsignal.operators.cleaning import DEFAULT_RULES, CleaningRules, broken_rule
+from shelfsignal.operators.cleaning import DEFAULT_RULES, CleaningRules
 from shelfsignal.operators.joining import with_match_counts, without_nan
 from shelfsignal.operators.ordering import first_rows
 from shelfsignal.operators.splitting import SplitSizes
@@ -88,7 +88,7 @@ def cleaning_funnel(filled: DataFrame, rules: CleaningRules = DEFAULT_RULES) ->
     for number, name in enumerate(rules.checks(), 1):
         before, left = left, left - sum_or_zero(F.when(F.col("broken") == name, F.col("copies")))
         steps.append({"step_no": number, "rule_name": name, "rows_before": before, "rows_after": left})
-    return filled.select(broken_rule(rules).alias("broken"), "copies").agg(as_rows(steps))
+    return filled.select(rules.first_broken().alias("broken"), "copies").agg(as_rows(steps))
 
 
 def class_distribution(labelled: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""Splitting labelled rows into train, validation and test."""
+"""Splitting labelled rows into train, validation and test.
+
+A splitter first gives each row a ``draw`` from its key and the seed. The draw can be stored with the row, so
+that the passes which follow do not hash again.
+"""
 
 import math
 from bisect import bisect_right
@@ -18,7 +22,6 @@ from shelfsignal.sources.scratch import materialize
 
 HELD_OUT_SHARE = Fraction(3, 10)
 TEST_SHARE_OF_HELD_OUT = Fraction(1, 3)
-BUCKET_DIGITS = 3
 
 
 @dataclass(frozen=True)
@@ -75,50 +78,35 @@ class GivenSplit:
         return SplitSizes({(split, label): n for split, label, n in counts})
 
 
-def stable_split(rows: DataFrame, seed: int = SEED, row_key: Sequence[str] = ROW_KEY) -> GivenSplit:
-    """Split about 70/20/10 by a hash of the row's key alone, so that a row keeps its split as data grows."""
-    steps = 1 << 32
-    draw = F.pmod(F.xxhash64(F.lit(seed), *row_key), F.lit(steps))
-    split = (
-        F.when(draw < int(steps * HELD_OUT_SHARE * TEST_SHARE_OF_HELD_OUT), "test")
-        .when(draw < int(steps * HELD_OUT_SHARE), "val")
-        .otherwise("train")
-    )
-    return GivenSplit(rows.withColumn("split", split))
-
+class ExactSplit:
+    """Each label's rows, lined up by ``draw`` and then ``tie_break``, and cut at the quotas: train first.
 
-class StratifiedSplit:
-    """A split with exact sizes and repeatable members, made without sorting or shuffling the rows.
-
-    Each label's rows are lined up by a seeded MD5 of ``draw_from``, then by ``row_key``: train first, test
-    last. Only the rows that begin val and test have to be found. Counts per hash prefix tell which buckets
-    hold them, only those buckets are ranked, and every row then compares itself with two constants.
+    The rows are neither sorted nor shuffled, because only those that begin val and test have to be found.
+    Counts per draw tell which draws they have, just the rows with those draws are ranked, and every row then
+    compares itself with constants.
     """
 
-    def __init__(
-        self, rows: DataFrame, seed: int = SEED, row_key: Sequence[str] = ROW_KEY, draw_from: str = "rating_pos"
-    ):
-        self._drawn = rows.withColumn("_draw", F.md5(F.concat(F.lit(f"{seed}:"), F.col(draw_from).cast("string"))))
-        self._order = ["_draw", *row_key]
-        self._bucket = F.substring("_draw", 1, BUCKET_DIGITS)
+    def __init__(self, drawn: DataFrame, tie_break: Sequence[Column]):
+        self._drawn = drawn
+        self._tie_break = F.struct(*(part.alias(f"_{place}") for place, part in enumerate(tie_break)))
 
     @cached_property
-    def _bucket_sizes(self) -> dict[int, dict[str, int]]:
-        """For each label the sizes of its buckets in hash order, at most 16 ** BUCKET_DIGITS of them."""
-        counts = self._drawn.groupBy("label", self._bucket).count().toArrow()
-        sizes = {label: {} for label in LABELS}
-        for label, bucket, n in sorted(zip(*counts.to_pydict().values())):
-            sizes[label][bucket] = n
-        return sizes
+    def _draw_counts(self) -> dict[int, dict[int, int]]:
+        """For each label its rows per draw, in the order of the draws, of which there are a few thousand."""
+        counted = self._drawn.groupBy("label", "draw").count().toArrow()
+        counts = {label: {} for label in LABELS}
+        for label, draw, n in sorted(zip(*counted.to_pydict().values())):
+            counts[label][draw] = n
+        return counts
 
     @cached_property
     def sizes(self) -> SplitSizes:
         """The sizes, which are known before any member is."""
-        return quotas({label: sum(buckets.values()) for label, buckets in self._bucket_sizes.items()})
+        return quotas({label: sum(counts.values()) for label, counts in self._draw_counts.items()})
 
     @cached_property
     def rows(self) -> DataFrame:
-        """The input with a ``split`` column."""
+        """The input with ``split`` in place of ``draw``."""
         starts = {}
         for label in LABELS:
             n_train, n_val = self.sizes.n_rows("train", label), self.sizes.n_rows("val", label)
@@ -126,29 +114,75 @@ class StratifiedSplit:
                 if self.sizes.n_rows(name, label):
                     starts[label, rank] = name
         split = F.lit("train")
-        for (label, rank), first in sorted(self._rows_at(list(starts)).items()):
-            split = F.when((F.col("label") == label) & self._at_or_after(first), starts[label, rank]).otherwise(split)
-        return self._drawn.withColumn("split", split).drop("_draw")
+        for start, first in sorted(self._rows_at(list(starts)).items()):
+            split = F.when(self._at_or_after(first), starts[start]).otherwise(split)
+        return self._drawn.withColumn("split", split).drop("draw")
 
     def _at_or_after(self, row: Row) -> Column:
-        return F.struct(*self._order) >= F.struct(*(F.lit(row[name]).alias(name) for name in self._order))
+        wins_tie = self._tie_break >= F.struct(*(F.lit(part).alias(f"_{i}") for i, part in enumerate(row.tie)))
+        later = F.when(F.col("draw") == row.draw, wins_tie).otherwise(F.col("draw") > row.draw)
+        return (F.col("label") == row.label) & later
 
     def _rows_at(self, ranks: list[tuple[int, int]]) -> dict[tuple[int, int], Row]:
         """The row at each (label, rank in that label's line)."""
         wanted, group_sizes = {}, {}
         for label, rank in ranks:
-            buckets, sizes = zip(*self._bucket_sizes[label].items())
+            draws, sizes = zip(*self._draw_counts[label].items())
             starts = [0, *accumulate(sizes)]
             index = bisect_right(starts, rank) - 1
-            group = f"{label}/{buckets[index]}"
+            group = draws[index] * len(LABELS) + label
             group_sizes[group] = sizes[index]
-            wanted[f"{group}/{rank - starts[index]}"] = (label, rank)
+            wanted[label, rank] = (group, rank - starts[index])
 
-        n_rows = sum(group_sizes.values())
-        near = self._drawn.select(F.concat_ws("/", "label", self._bucket).alias("_group"), *self._order)
-        near = near.where(F.col("_group").isin(list(group_sizes)))
+        group = (F.col("draw") * len(LABELS) + F.col("label")).alias("group")
+        near = self._drawn.select("label", "draw", group, self._tie_break.alias("tie"))
+        near, n_rows = near.where(F.col("group").isin(list(group_sizes))), sum(group_sizes.values())
         if n_rows > ordering.SMALLEST_RANGE_ROWS:
             near = materialize(near, "split-borders")
-        ranked = ordering.number_rows(near, self._order, "_rank", key="_group", n_rows=n_rows)
-        found = ranked.withColumn("_seat", F.concat_ws("/", "_group", "_rank")).where(F.col("_seat").isin(list(wanted)))
-        return {wanted[row["_seat"]]: row for row in found.collect()}
+        ranked = ordering.number_rows(near, ["tie"], "rank", key="group", n_rows=n_rows)
+        candidates = ranked.where(F.col("rank").isin([rank for _, rank in wanted.values()])).collect()
+        found = {(row.group, row.rank): row for row in candidates}
+        return {start: found[seat] for start, seat in wanted.items()}
+
+
+@dataclass(frozen=True)
+class StratifiedSplitter:
+    """Exact sizes and repeatable members: rows line up by a seeded MD5 of ``draw_from``, then by ``row_key``."""
+
+    seed: int = SEED
+    draw_from: str = "rating_pos"
+    row_key: Sequence[str] = ROW_KEY
+
+    def _digest(self) -> Column:
+        return F.md5(F.concat(F.lit(f"{self.seed}:"), F.col(self.draw_from).cast("string")))
+
+    def draw(self) -> Column:
+        """The digest's first three digits, as a number below 4096."""
+        return F.conv(F.substring(self._digest(), 1, 3), 16, 10).cast("int")
+
+    def divide(self, drawn: DataFrame) -> ExactSplit:
+        """Split labelled rows that have their ``draw``."""
+        return ExactSplit(drawn, [self._digest(), *map(F.col, self.row_key)])
+
+
+@dataclass(frozen=True)
+class StableSplitter:
+    """Approximate sizes, from a hash of the row's key alone, so that a row keeps its split as data grows."""
+
+    seed: int = SEED
+    row_key: Sequence[str] = ROW_KEY
+    n_draws: int = 1000
+
+    def draw(self) -> Column:
+        """A number below ``n_draws``."""
+        return F.pmod(F.xxhash64(F.lit(self.seed), *self.row_key), F.lit(self.n_draws)).cast("int")
+
+    def divide(self, drawn: DataFrame) -> GivenSplit:
+        """Split labelled rows that have their ``draw``."""
+        held_out = self.n_draws * HELD_OUT_SHARE
+        split = (
+            F.when(F.col("draw") < int(held_out * TEST_SHARE_OF_HELD_OUT), "test")
+            .when(F.col("draw") < int(held_out), "val")
+            .otherwise("train")
+        )
+        return GivenSplit(drawn.withColumn("split", split).drop("draw"))

@@ -55,4 +55,5 @@ class ItemStatistics:
     def read(self) -> DataFrame:
         """The counts, with ``item_te`` and ``item_popularity`` as of now."""
         counts = self.table.read()
-        return encoding.with_popularity(encoding.encoding_table(counts, "item_id", encoding.prior_of(counts)))
+        encoded = encoding.encoding_table(counts, "item_id", encoding.prior_of(counts))
+        return encoding.with_popularity(encoded, encoding.most_rows(counts))

@@ -1,6 +1,6 @@
-"""The way from the three exports to model features, as stages that are computed once and only on demand."""
+"""The way on from cleaned ratings to model features."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
 
@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsignal.functions.numbers import double
-from shelfsignal.operators import cleaning, encoding, history, joining, scaling
-from shelfsignal.operators.ordering import exact_median
-from shelfsignal.operators.splitting import GivenSplit, SplitSizes, StratifiedSplit
+from shelfsignal.operators import cleaning, encoding, history, scaling
+from shelfsignal.operators.splitting import (
+    ExactSplit,
+    GivenSplit,
+    SplitSizes,
+    StableSplitter,
+    StratifiedSplitter,
+)
+from shelfsignal.plans.cleaning import Cleaning
 from shelfsignal.plans.ingestion import open_inputs
-from shelfsignal.schema import FEATURES, ROW_KEY, SEED, SPLITS
+from shelfsignal.schema import FEATURES, ROW_KEY, SPLITS
 from shelfsignal.session import side_by_side
 from shelfsignal.sources.scratch import materialize
 from shelfsignal.sources.tables import RatingInputs
@@ -25,74 +31,26 @@ class PreparationSettings:
     """The choices that shape the feature table."""
 
     rules: cleaning.CleaningRules = cleaning.DEFAULT_RULES
-    splitter: Callable[[DataFrame, int], StratifiedSplit | GivenSplit] = StratifiedSplit
-    seed: int = SEED
+    splitter: StratifiedSplitter | StableSplitter = StratifiedSplitter()
     history_order: Sequence[str] = ROW_KEY
     smoothing: Mapping[str, float] = field(default_factory=encoding.SMOOTHING.copy)
 
 
-class Preparation:
-    """Joins, cleans, splits and featurises one set of inputs.
+class Preparation(Cleaning):
+    """Splits and featurises the cleaned ratings. Cut points and bounds are constants too."""
 
-    The ratings are joined once, into a narrow scratch table of numbers. Fill values, cut points and bounds are
-    fitted on it and applied as constants, so every later stage is a plain scan of that table. Text stays with
-    the books; ``book_columns`` names any that is wanted on each cleaned row.
-    """
+    def __init__(self, inputs: RatingInputs, settings: PreparationSettings = PreparationSettings()):
+        super().__init__(inputs, settings.rules)
+        self.settings = settings
 
-    def __init__(
-        self, inputs: RatingInputs, settings: PreparationSettings | None = None, book_columns: Sequence[str] = ()
-    ):
-        self.spark = inputs.ratings.sparkSession
-        self.inputs = inputs
-        self.settings = settings or PreparationSettings()
-        self.rules = self.settings.rules
-        self.books = cleaning.tidy_books(inputs.books, self.rules)
-        self._book_columns = tuple(book_columns)
+    def _join(self) -> DataFrame:
+        may_stay = self.rules.passes(skip=cleaning.RULES_ON_FILLED_VALUES)
+        return super()._join().withColumn("draw", F.when(may_stay, self.settings.splitter.draw()))
 
     @cached_property
-    def joined(self) -> DataFrame:
-        """The join before cleaning; a row with a null key stands for ``copies`` rows."""
-        books = self.books.select("item_pos", "item_id", "pub_year", *self._book_columns)
-        return materialize(joining.join_folding_null_keys(self.inputs._replace(books=books)), "joined")
-
-    @cached_property
-    def age_mean(self) -> float | None:
-        """The age given to readers without one: the mean over all joined rows, outliers included."""
-        return cleaning.weighted_mean(self.joined, "age", "copies")
-
-    @cached_property
-    def before_year_rule(self) -> DataFrame:
-        """The rows that pass every rule but the year's, with their years not yet filled."""
-        aged = cleaning.fill(self.joined, "age", self.age_mean)
-        return cleaning.keep_passing(aged, self.rules, skip=("year_range",))
-
-    @cached_property
-    def year_median(self) -> float | None:
-        """The year given to books without a readable one."""
-        return exact_median(self.before_year_rule, "pub_year")
-
-    @cached_property
-    def filled(self) -> DataFrame:
-        """The joined rows with ages and years filled, and none dropped."""
-        return cleaning.fill(cleaning.fill(self.joined, "age", self.age_mean), "pub_year", self.year_median)
-
-    @cached_property
-    def cleaned(self) -> DataFrame:
-        """The labelled rows that pass every rule."""
-        return cleaning.with_label(cleaning.keep_passing(self.filled, self.rules), self.rules).drop("copies")
-
-    def dropped(self) -> DataFrame:
-        """Each joined row that cleaning drops, with its ``rule_name``. Rows with a null key are spelt out here."""
-        columns, keyless = (*ROW_KEY, "user_id", "item_id"), F.isnull("user_id") | F.isnull("item_id")
-        judged = self.filled.where(~keyless).select(*columns, cleaning.broken_rule(self.rules).alias("rule_name"))
-        books, ratings = self.books.select("item_pos", "item_id"), self.inputs.ratings.where(keyless)
-        unfolded = joining.join_inputs(self.inputs._replace(books=books, ratings=ratings))
-        return judged.dropna(subset="rule_name").union(unfolded.select(*columns, F.lit("missing_value")))
-
-    @cached_property
-    def split(self) -> StratifiedSplit | GivenSplit:
+    def split(self) -> ExactSplit | GivenSplit:
         """The cleaned rows, divided into train, val and test."""
-        return self.settings.splitter(self.cleaned, self.settings.seed)
+        return self.settings.splitter.divide(self.cleaned)
 
     @property
     def sizes(self) -> SplitSizes:
@@ -101,7 +59,8 @@ class Preparation:
 
     def rows_of(self, *splits: str) -> DataFrame:
         """The cleaned rows of the named splits."""
-        return self.split.rows.where(F.col("split").isin(*splits))
+        rows = self.split.rows
+        return rows if set(splits) == set(SPLITS) else rows.where(F.col("split").isin(*splits))
 
     @cached_property
     def bounds(self) -> dict[str, scaling.Bounds]:
@@ -109,26 +68,35 @@ class Preparation:
         return scaling.fit_bounds(self.cleaned)
 
     def with_book_keys(self, per_book: DataFrame) -> DataFrame:
-        """Add author, publisher and book id to a table that has been reduced to about one row per book."""
+        """Add author, publisher and book id to a table that has been reduced to one row per ``item_pos``."""
         return per_book.join(self.books.select("item_pos", *encoding.ENCODED), "item_pos")
 
     @cached_property
     def book_counts(self) -> DataFrame:
         """Train rows and likes for each book row that has cleaned ratings in any split."""
-        train_label = F.when(F.col("split") == "train", F.col("label")).alias("label")
-        counts = self.split.rows.select("item_pos", train_label).groupBy("item_pos").agg(*encoding.label_counts())
+        labels = self.split.rows.withColumn("label", F.when(F.col("split") == "train", F.col("label")))
+        counts = labels.groupBy("item_pos").agg(*encoding.label_counts())
         return materialize(self.with_book_keys(counts), "book-counts")
 
     def encoding_table(self, key: str) -> DataFrame:
-        """Counts and encoding of each author, publisher or book id in train; books also get their popularity."""
+        """Counts and encoding of each author, publisher or book id in train; books also get popularity."""
         counts = encoding.roll_up(self.book_counts, key)
         table = encoding.encoding_table(counts, key, self.sizes.prior, self.settings.smoothing)
-        return encoding.with_popularity(table) if key == "item_id" else table
+        return encoding.with_popularity(table, self.most_ratings) if key == "item_id" else table
 
     @cached_property
-    def book_totals(self) -> DataFrame:
-        """For each book row its id, and the train totals of its author, its publisher and that id."""
-        return materialize(encoding.with_key_totals(self.book_counts).drop("author", "publisher"), "book-totals")
+    def most_ratings(self) -> int | None:
+        """The train rows of the most rated book, which popularity is measured against."""
+        return encoding.most_rows(encoding.roll_up(self.book_counts, "item_id"))
+
+    @cached_property
+    def book_encoder(self) -> encoding.BookEncoder:
+        """What gives split rows their book features."""
+        counts = self.book_counts
+        totals, most = side_by_side(
+            self.spark, lambda: materialize(encoding.key_totals(counts), "book-totals"), lambda: self.most_ratings
+        )
+        return encoding.BookEncoder(totals, self.sizes.prior, most, self.settings.smoothing)
 
     def reader_states(self) -> DataFrame:
         """Each reader's state after their last train row."""
@@ -136,37 +104,28 @@ class Preparation:
 
     def with_history(self, *splits: str) -> DataFrame:
         """The rows of the named splits with the reader features."""
+        rows, prior = self.rows_of(*splits), self.sizes.prior
         if "train" not in splits:
-            states = materialize(self.reader_states(), "reader-states")
-            return history.with_final_state(self.rows_of(*splits), states, self.sizes.prior)
-        n_rows = sum(map(self.sizes.n_rows, splits))
-        rows = self.split.rows if n_rows == self.sizes.n_rows() else self.rows_of(*splits)
-        return history.with_history(rows, self.sizes.prior, self.settings.history_order, n_rows)
-
-    def with_encodings(self, rows: DataFrame) -> DataFrame:
-        """Add the book features to split rows."""
-        prior, smoothing = self.sizes.prior, self.settings.smoothing
-        return encoding.with_encodings(rows.drop("item_id"), self.book_totals, prior, smoothing, self.cleaned)
+            return history.with_final_state(rows, materialize(self.reader_states(), "reader-states"), prior)
+        return history.with_history(rows, prior, self.settings.history_order, sum(map(self.sizes.n_rows, splits)))
 
     def features(self, splits: Sequence[str] = SPLITS) -> DataFrame:
         """The feature table of the named splits. No held-out label enters any feature."""
-        # Settle the split first, since two of the three strands below start from it.
-        self.rows_of(*splits), self.sizes
-        rows, bounds, _ = side_by_side(
-            self.spark, lambda: self.with_history(*splits), lambda: self.bounds, lambda: self.book_totals
+        # The split is settled first, so that the strands below do not each work it out.
+        plain, _ = self.rows_of(*splits), self.sizes
+        rows, encoder, bounds = side_by_side(
+            self.spark, lambda: self.with_history(*splits), lambda: self.book_encoder, lambda: self.bounds
         )
-        return scaling.with_scaled(self.with_encodings(rows), bounds).select(*FEATURE_TABLE)
+        return scaling.with_scaled(encoder.encode(rows, keys_like=plain), bounds).select(*FEATURE_TABLE)
 
     def model_inputs(self, features: DataFrame) -> DataFrame:
         """Pack a feature table into vectors, with the class weight on train rows and weight 1 elsewhere."""
         weights = self.sizes.class_weights
         by_label = F.when(F.col("label") == 1, double(weights.get(1))).otherwise(double(weights.get(0)))
-        weight = F.when(F.col("split") == "train", by_label).otherwise(1.0)
-        return features.select(*ROW_KEY, "split", F.array(*FEATURES).alias("features"), "label", weight.alias("weight"))
+        weight = F.when(F.col("split") == "train", by_label).otherwise(1.0).alias("weight")
+        return features.select(*ROW_KEY, "split", F.array(*FEATURES).alias("features"), "label", weight)
 
 
-def prepare(
-    spark: SparkSession, folder: str, settings: PreparationSettings | None = None, book_columns: Sequence[str] = ()
-) -> Preparation:
+def prepare(spark: SparkSession, folder: str, settings: PreparationSettings = PreparationSettings()) -> Preparation:
     """The stages for the Parquet tables or CSV exports in ``folder``."""
-    return Preparation(open_inputs(spark, folder), settings, book_columns)
+    return Preparation(open_inputs(spark, folder), settings)

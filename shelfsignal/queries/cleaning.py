@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from shelfsignal.operators import cleaning, joining, profiling
 from shelfsignal.operators.catalogue import build_catalogue
 from shelfsignal.plans import exports
+from shelfsignal.plans.cleaning import Cleaning, dropped_rows
 from shelfsignal.plans.ingestion import open_inputs
-from shelfsignal.plans.preparation import prepare
 from shelfsignal.schema import ROW_KEY
 from shelfsignal.sources.scratch import scratch_path
 from shelfsignal.sources.tables import read_table
@@ -53,20 +53,13 @@ def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputation_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean age and the exact median year that cleaning fills in, and how many rows receive each."""
-    stages = prepare(spark, data_dir)
-    ageless = F.coalesce(F.sum(F.when(F.isnull("age"), F.col("copies"))), F.lit(0))
-    return stages.joined.agg(
-        F.lit(stages.age_mean).cast("double").alias("age_mean"),
-        ageless.alias("n_age_missing"),
-        F.lit(stages.year_median).cast("double").alias("year_median"),
-        F.lit(stages.before_year_rule.where(F.isnull("pub_year")).count()).cast("long").alias("n_year_missing"),
-    )
+    return Cleaning(open_inputs(spark, data_dir)).imputation_report()
 
 
 def approx_year_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the median year from a mergeable sketch, within 0.05 percent of the middle rank."""
     estimate = F.percentile_approx("pub_year", 0.5, MEDIAN_ACCURACY)
-    years = prepare(spark, data_dir).before_year_rule
+    years = Cleaning(open_inputs(spark, data_dir)).before_year_rule
     return years.agg(F.count("pub_year").alias("n_years"), estimate.alias("year_median"))
 
 
@@ -77,20 +70,20 @@ def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows before and after each cleaning rule."""
-    return profiling.cleaning_funnel(prepare(spark, data_dir).filled)
+    return Cleaning(open_inputs(spark, data_dir)).funnel()
 
 
 def dropped_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every joined row that cleaning drops, with the first rule it breaks."""
-    return prepare(spark, data_dir).dropped()
+    return dropped_rows(open_inputs(spark, data_dir))
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the cleaned ratings are dislikes and likes."""
-    return profiling.class_distribution(prepare(spark, data_dir).cleaned)
+    return profiling.class_distribution(Cleaning(open_inputs(spark, data_dir)).cleaned)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the distinct readers, books, authors and publishers among the cleaned ratings."""
-    cleaned = prepare(spark, data_dir, book_columns=("author", "publisher")).cleaned
+    cleaned = Cleaning(open_inputs(spark, data_dir), book_columns=["item_id", "author", "publisher"]).cleaned
     return profiling.approx_distinct_counts(cleaned, ["user_id", "item_id", "author", "publisher"])

@@ -73,13 +73,13 @@ def top_liked_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 def leave_one_out_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each train rating's three encodings, computed without its own label."""
     stages = prepare(spark, data_dir)
-    return stages.with_encodings(stages.rows_of("train")).select(*ROW_KEY, "label", *ENCODED.values())
+    return stages.book_encoder.encode(stages.rows_of("train")).select(*ROW_KEY, "label", *ENCODED.values())
 
 
 def holdout_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each held-out rating's encodings and book popularity from train, with defaults for unseen keys."""
     stages = prepare(spark, data_dir)
-    encoded = stages.with_encodings(stages.rows_of(*HELD_OUT))
+    encoded = stages.book_encoder.encode(stages.rows_of(*HELD_OUT))
     return encoded.select(*ROW_KEY, "split", *ENCODED.values(), "item_popularity")
 
 
@@ -104,6 +104,6 @@ def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     stages = prepare(spark, data_dir)
     # History looks only backwards in this same order, so the first rows need no others.
     head = materialize(first_rows(stages.rows_of("train"), ROW_KEY, 5, "row_no"), "first-rows")
-    featured = stages.with_encodings(history.with_history(head, stages.sizes.prior, n_rows=5))
+    featured = stages.book_encoder.encode(history.with_history(head, stages.sizes.prior, n_rows=5))
     shown = (*_HISTORY, "author_te", "item_te", "item_popularity")
     return featured.select("row_no", *ROW_KEY, *(F.bround(name, 3).alias(name) for name in shown))

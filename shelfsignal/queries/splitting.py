@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfsignal.operators import profiling
 from shelfsignal.operators.encoding import ENCODED
-from shelfsignal.operators.splitting import stable_split
+from shelfsignal.operators.splitting import StableSplitter
 from shelfsignal.plans.preparation import PreparationSettings, prepare
 from shelfsignal.schema import LABELS, ROW_KEY
 from shelfsignal.session import small_table
@@ -19,7 +19,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A split of about 70/20/10 in each class, in which a row stays where it is when other rows come or go."""
-    stages = prepare(spark, data_dir, PreparationSettings(splitter=stable_split))
+    stages = prepare(spark, data_dir, PreparationSettings(splitter=StableSplitter()))
     return stages.split.rows.select(*ROW_KEY, "label", "split")
 
 

@@ -1,5 +1,6 @@
 """Reading CSV exports into typed rows that know their file and their place in it."""
 
+import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -13,6 +14,7 @@ from shelfsignal.operators.ordering import with_running_totals
 from shelfsignal.operators.skew import spread
 from shelfsignal.sources.scratch import materialize
 
+PLACE = ("file_id", "record_no")
 WHOLE_FILE_BYTES = 32 << 20
 _NUMBER_PARSERS = {"long": parse_integer, "double": parse_decimal}
 
@@ -64,7 +66,7 @@ def _records_of_texts(files: DataFrame, layout: CsvLayout) -> DataFrame:
 def _numbered_lines(scan: DataFrame, file_id: Column) -> DataFrame:
     """Number each file's lines from the sizes of its blocks, without moving the lines."""
     block, serial = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("serial")
-    lines = materialize(scan.select(file_id, block, serial, F.col("value").alias("line")), "lines")
+    lines = materialize(scan.select(file_id, block, serial, "line"), "lines")
     blocks = lines.groupBy("file_id", "block").agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
     shift = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("block")) - 1 - F.col("last")
     shifts = materialize(blocks.select("file_id", "block", shift.alias("shift")), "line-shifts")
@@ -131,25 +133,30 @@ def _typed(records: DataFrame, layout: CsvLayout) -> DataFrame:
 def parse_texts(files: DataFrame, kind: str) -> DataFrame:
     """Parse the files of one kind from a table of ``file_id``, ``file_kind`` and ``csv_text``."""
     records = _records_of_texts(files.where(F.col("file_kind") == kind), LAYOUTS[kind])
-    return _typed(spread(records, "file_id", "record_no", source=files), LAYOUTS[kind])
+    return _typed(spread(records, *PLACE, source=files), LAYOUTS[kind])
 
 
 def parse_files(
-    spark: SparkSession, paths: str | list[str], kind: str, identify: Callable[[Column], Column] | None = None
+    spark: SparkSession,
+    paths: str | list[str],
+    kind: str,
+    identify: Callable[[Column], Column] | None = None,
+    largest_bytes: float = math.inf,
 ) -> DataFrame:
     """Parse files of one kind and any size. ``file_id`` is the path, or what ``identify`` makes of it.
 
     A small file is split by the task that reads it. A large one is read in blocks by many tasks, even if its
-    fields hold line breaks.
+    fields hold line breaks. A caller who knows the size of the largest file saves the search for large ones.
     """
     path = F.col("_metadata.file_path")
     layout, file_id = LAYOUTS[kind], (identify(path) if identify else path).alias("file_id")
     is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    small = spark.read.text(paths, wholetext=True).where(is_small).select(file_id, F.col("value").alias("csv_text"))
-    records = spread(_records_of_texts(small, layout), "file_id", "record_no", source=small)
-    large = spark.read.text(paths, lineSep="\n").where(~is_small)
-    if not large.isEmpty():
-        records = records.unionByName(_records_of_lines(_numbered_lines(large, file_id), layout))
+    small = spark.read.schema("csv_text string").text(paths, wholetext=True).where(is_small)
+    records = spread(_records_of_texts(small.select(file_id, "csv_text"), layout), *PLACE, source=small)
+    if largest_bytes > WHOLE_FILE_BYTES:
+        large = spark.read.schema("line string").text(paths, lineSep="\n").where(~is_small)
+        if not large.isEmpty():
+            records = records.unionByName(_records_of_lines(_numbered_lines(large, file_id), layout))
     return _typed(records, layout)
 
 

@@ -37,11 +37,13 @@ class RatingFileStream:
         listing = "path string, modificationTime timestamp, length long, content binary"
         reader = self.spark.readStream.format("binaryFile").schema(listing)
         arrivals = reader.load(inbox, maxFilesPerTrigger=FILES_PER_BATCH, pathGlobFilter="*.csv")
-        return runner.start(arrivals.select("path"), self.table, self._take_in, every=every)
+        return runner.start(arrivals.select("path", "length"), self.table, self._take_in, every=every)
 
     def _take_in(self, number: int, arrivals: DataFrame) -> None:
-        paths = [row.path for row in arrivals.collect()]
-        records = materialize(csv_files.parse_files(self.spark, paths, "ratings", landed_file_id), "records")
+        sizes = dict(arrivals.collect())
+        largest = max(sizes.values(), default=0)
+        records = csv_files.parse_files(self.spark, list(sizes), "ratings", landed_file_id, largest)
+        records = materialize(records, "records")
         self.rejects.commit(number, csv_files.rejected(records))
         self.table.commit(number, explicit_ratings(csv_files.accepted(records)))
 
