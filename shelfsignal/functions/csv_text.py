@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 _QUOTED = r'(?:"[^"]*+")*+'
 _FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+_WHOLE_RECORD = r'\A(?:(?:(?:"[^"]*+")++|[^",]*+)(?:,|\r?\z))*+\z'
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_QUOTED}(?!")[^,]*+,)*+{_QUOTED}"[^"]*+\z'
 
 # The spellings of a missing value that spreadsheets and data-frame libraries export.
@@ -60,11 +61,11 @@ def null_if_marker(text: Column) -> Column:
     return F.when(~text.isin(*NULL_MARKERS), text)
 
 
-def has_odd_quotes(line: Column) -> Column:
-    """Whether a line may begin or end a field that spans lines."""
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+def is_whole_record(line: Column) -> Column:
+    """Whether a line is a record by itself in which every quote is where it should be."""
+    return ~line.contains('"') | line.rlike(_WHOLE_RECORD)
 
 
-def ends_inside_quotes(line: Column) -> Column:
-    """Whether a record that starts with this line goes on in the next."""
-    return line.rlike(_ENDS_INSIDE_QUOTES)
+def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
+    """Whether a field is open at the end of the line, given whether one was at its start."""
+    return (F.concat(F.lit('"'), line) if starts_inside else line).rlike(_ENDS_INSIDE_QUOTES)

@@ -6,52 +6,53 @@ to cut, so the results are exact.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from shelfsignal.operators.skew import SAMPLES_PER_SLICE, SLICES_PER_TASK
-from shelfsignal.session import task_count
+from shelfsignal.operators.skew import SAMPLES_PER_SLICE, SLICES_PER_TASK, slice_count
 from shelfsignal.sources.scratch import materialize
 
 SMALLEST_RANGE_ROWS = 50_000
 
 
-def _find_cuts(rows: DataFrame, key: str, order: Sequence[str], n_rows: int) -> tuple[DataFrame | None, int]:
-    """Each large key's sorted cut points, and the most that any key has; there is one cut per slice.
+class _Cuts(NamedTuple):
+    """Where large keys are cut: how often, whether a row's key is one of them, and which range the row is in."""
 
-    The cuts are fetched and sent back as constants so that every pass and every retry sees the same ones.
+    count: int
+    applies: Column
+    row_range: Column
+
+
+def _find_cuts(rows: DataFrame, key: str, order: Sequence[str], n_rows: int) -> _Cuts | None:
+    """Cut each key after every slice's worth of its rows, so there are never more cuts than slices.
+
+    The cuts are fetched and sent back as a constant, so that every pass and every retry sees the same ones.
     """
-    spark = rows.sparkSession
-    range_rows = max(SMALLEST_RANGE_ROWS, n_rows // (SLICES_PER_TASK * task_count(spark)))
+    range_rows = max(SMALLEST_RANGE_ROWS, n_rows // slice_count(rows.sparkSession))
     if n_rows <= range_rows:
-        return None, 0
-    stride = min(SAMPLES_PER_SLICE, range_rows)
-    cuts = (
-        rows.select(F.col(key).alias("_cut_key"), F.struct(*order).alias("_cut"))
-        .sample(stride / range_rows, seed=0)
-        .withColumn("_place", F.row_number().over(Window.partitionBy("_cut_key").orderBy("_cut")))
-        .where(F.col("_place") % stride == 0)
-        .groupBy("_cut_key")
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+        return None
+    stride, position = min(SAMPLES_PER_SLICE, range_rows), F.struct(key, *order)
+    sample = rows.select(F.xxhash64(key).alias("key_hash"), position.alias("cut")).sample(stride / range_rows, 0)
+    count, key_hashes, listed = (
+        sample.withColumn("place", F.row_number().over(Window.partitionBy("key_hash").orderBy("cut")))
+        .where(F.col("place") % stride == 0)
+        .agg(F.count("*"), F.collect_set("key_hash"), F.to_json(F.sort_array(F.collect_list("cut"))))
+        .first()
     )
-    fetched = cuts.toArrow()
-    if not fetched.num_rows:
-        return None, 0
-    return F.broadcast(spark.createDataFrame(fetched, cuts.schema)), max(map(len, fetched["_cuts"]))
-
+    if not count:
+        return None
+    cuts = F.from_json(F.lit(listed), ArrayType(sample.schema["cut"].dataType))
 
-def _with_range(rows: DataFrame, most_cuts: int, order: Sequence[str]) -> DataFrame:
-    """Add ``_range``, the number of the row's ``_cuts`` that lie at or before it, by binary search.
+    def advance(passed: Column, step: Column) -> Column:
+        return F.when(F.try_element_at(cuts, passed + step) <= position, passed + step).otherwise(passed)
 
-    Nothing may filter on ``_range``: Spark would push the filter down and multiply the steps out.
-    """
-    rows = rows.withColumns({"_position": F.struct(*order), "_range": F.lit(0)})
-    for bit in reversed(range(most_cuts.bit_length())):
-        probe = f"_range + {1 << bit}"
-        rows = rows.withColumn("_range", F.expr(f"if(try_element_at(_cuts, {probe}) <= _position, {probe}, _range)"))
-    return rows.drop("_cut_key", "_cuts", "_position")
+    # A binary search for the number of cuts at or before the row.
+    steps = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
+    return _Cuts(count, F.xxhash64(key).isin(key_hashes), F.aggregate(steps, F.lit(0), advance))
 
 
 def _earlier(partition: Sequence[str], order: Sequence[str], sums, lasts) -> dict[str, Column]:
@@ -91,18 +92,20 @@ def with_running_totals(
     one_sequence = key is None
     if one_sequence:
         key, rows = "_all", rows.withColumn("_all", F.lit(0))
-    cuts, most_cuts = _find_cuts(rows, key, order, rows.count() if n_rows is None else n_rows)
+    cuts = _find_cuts(rows, key, order, rows.count() if n_rows is None else n_rows)
     if cuts is None:
         return rows.withColumns(_earlier([key], order, sums, lasts)).select(*result)
 
-    same_key = F.col(key).eqNullSafe(F.col("_cut_key"))
-    ranged, cut_only = (_with_range(rows.join(cuts, same_key, how), most_cuts, order) for how in ("left", "inner"))
-    carried = F.broadcast(_carried(cut_only, key, order, sums, lasts))
+    ranged = rows.withColumn("_range", F.when(cuts.applies, cuts.row_range))
+    carried = F.broadcast(_carried(ranged.where(cuts.applies), key, order, sums, lasts))
+    partition = [key, "_range"]
     if one_sequence:
-        ranged = ranged.repartitionById(most_cuts + 1, "_range")
+        tasks = slice_count(rows.sparkSession) // SLICES_PER_TASK
+        ranged = ranged.withColumn("_task", (F.col("_range") * tasks / (cuts.count + 1)).cast("int"))
+        ranged, partition = ranged.repartitionById(tasks, "_task"), ["_task", "_range"]
     own_range = F.col(key).eqNullSafe(F.col("_carried_key")) & (F.col("_range") == F.col("_carried_range"))
     return (
-        ranged.withColumns(_earlier([key, "_range"], order, sums, lasts))
+        ranged.withColumns(_earlier(partition, order, sums, lasts))
         .join(carried, own_range, "left")
         .withColumns(
             {name: F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in sums}

@@ -2,19 +2,25 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsignal.functions.numbers import sum_or_zero
-from shelfsignal.session import small_table, task_count
+from shelfsignal.session import small_table
 
 BROADCAST_BYTES = 128 << 20
 SMALLEST_SCAN_SPLIT = 4 << 20
-# Work is shared out in slices of a quarter of a task, and each slice is judged from this many sampled rows.
-SLICES_PER_TASK = 4
+SLICES_PER_TASK = 16
+MOST_SLICES = 32_768
 SAMPLES_PER_SLICE = 64
 
 
+def slice_count(spark: SparkSession) -> int:
+    """The number of equal slices that work is shared out in. A task gets several, so that chance evens out."""
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return min(SLICES_PER_TASK * tasks, MOST_SLICES)
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's estimate of the size of ``rows``; for a scan it follows from the file sizes."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
@@ -28,15 +34,8 @@ def measured_bytes(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table is within the session's broadcast threshold, or measures at most BROADCAST_BYTES.
-
-    A negative ``spark.sql.autoBroadcastJoinThreshold`` turns these broadcasts off, as it does Spark's own.
-    """
-    threshold = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    estimate = estimated_bytes(table)
-    if estimate <= threshold:
-        return True
-    return threshold >= 0 and estimate <= BROADCAST_BYTES and measured_bytes(table) <= BROADCAST_BYTES
+    """Whether the table measures at most BROADCAST_BYTES. File sizes can only rule that out, never in."""
+    return estimated_bytes(table) <= BROADCAST_BYTES and measured_bytes(table) <= BROADCAST_BYTES
 
 
 def spread(rows: DataFrame, *row_id: str, source: DataFrame | None = None) -> DataFrame:
@@ -52,7 +51,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
 
     There can be no more such keys than slices, whatever the size of the data.
     """
-    slices = SLICES_PER_TASK * task_count(rows.sparkSession)
+    slices = slice_count(rows.sparkSession)
     fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(rows.count(), 1))
     sampled = rows.select(key).sample(fraction, seed=0).groupBy(F.xxhash64(key)).count()
     hot = sampled.where(F.col("count") > SAMPLES_PER_SLICE).collect()
@@ -71,13 +70,17 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``table`` onto ``rows`` by ``key``; ``how`` is 'inner' or 'left'.
 
-    A table that passes the size check is broadcast. Otherwise both sides are shuffled, and the rows of each
+    A table under the session's broadcast threshold is left to the planner. A larger one is broadcast if it is
+    measured to fit, unless the threshold is negative. Otherwise both sides are shuffled, and the rows of each
     hot key are dealt out over several tasks by a hash of ``row_id``, so a retried task deals the same way.
     Hot keys are looked for in ``keys_like``, if that is cheaper to scan than ``rows``.
     """
     table = table.withColumnRenamed(key, "_key")
     matches = F.col(key).eqNullSafe(F.col("_key")) if null_safe else F.col(key) == F.col("_key")
-    if fits_broadcast(table):
+    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if estimated_bytes(table) <= threshold:
+        return rows.join(table, matches, how).drop("_key")
+    if threshold >= 0 and fits_broadcast(table):
         return rows.join(F.broadcast(table), matches, how).drop("_key")
     hot = hot_keys(rows if keys_like is None else keys_like, key)
     if not hot:

@@ -24,11 +24,6 @@ def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks among which a shuffle should share its rows."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-
-
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few Python rows into a DataFrame that can be read without starting Python workers."""
     struct = StructType.fromDDL(schema)

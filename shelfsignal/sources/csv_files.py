@@ -77,14 +77,22 @@ def _numbered_lines(scan: DataFrame, file_id: Column) -> DataFrame:
 def _spans(lines: DataFrame) -> DataFrame:
     """Every line of a record that has several, with the record's ``first_line``.
 
-    Only lines with an odd number of quotes matter. One that could not open a field leaves no field open, whether
-    it closes one or has a stray quote. From there on the lines open and close in turn.
+    Only the few lines that are not whole records can open or close a field. Such a line either ends the same way
+    however it starts, or it may flip the state. So the state at any line follows from the last line of the first
+    kind and the number of flips since.
     """
-    may_open = csv_text.ends_inside_quotes(F.col("line")).alias("may_open")
-    odd = materialize(lines.where(csv_text.has_odd_quotes(F.col("line"))).select("file_id", "line_no", may_open), "odd")
-    odd = with_running_totals(odd, "file_id", ["line_no"], {"place": F.lit(1)}, {"first_line": F.col("line_no")})
-    odd = with_running_totals(odd, "file_id", ["line_no"], {}, {"shut": F.when(~F.col("may_open"), F.col("place"))})
-    closing = odd.where((F.col("place") - F.coalesce("shut", F.lit(-1))) % 2 == 0)
+
+    def running(marks: DataFrame, sums: dict[str, Column], lasts: dict[str, Column]) -> DataFrame:
+        return with_running_totals(materialize(marks, "quote-marks"), "file_id", ["line_no"], sums, lasts)
+
+    line, if_shut, if_open = F.col("line"), F.col("if_shut"), F.col("if_open")
+    endings = {"if_shut": csv_text.ends_inside_quotes(line, False), "if_open": csv_text.ends_inside_quotes(line, True)}
+    marks = lines.where(~csv_text.is_whole_record(line)).withColumns(endings).drop("line")
+    marks = running(marks, {"flips": (if_shut & ~if_open).cast("int")}, {})
+    marks = running(marks, {}, {"known": F.when(if_shut == if_open, if_shut.cast("int") + F.col("flips"))})
+    starts_open = (F.coalesce("known", F.lit(0)) + F.col("flips")) % 2 == 1
+    edges = marks.withColumn("closes", starts_open & ~if_open).where(F.col("closes") | (~starts_open & if_shut))
+    closing = running(edges, {}, {"first_line": F.col("line_no")}).where("closes")
     members = F.explode(F.sequence("first_line", "line_no")).alias("line_no")
     return materialize(closing.select("file_id", "first_line", members), "spans")
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+FINISHED_MARKER = "_SUCCESS"
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -74,16 +76,21 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
         yield draft
         if system.exists(target):
             raise FileExistsError(f"{path} exists already, and outputs are never replaced")
-        if not system.rename(_locate(spark, draft)[1], target):
+        source = _locate(spark, draft)[1]
+        if system.getFileStatus(source).isDirectory():
+            system.createNewFile(source.suffix(f"/{FINISHED_MARKER}"))
+        if not system.rename(source, target):
             raise OSError(f"could not rename {draft} to {path}")
 
 
-def is_finished(spark: SparkSession, path: str) -> bool:
-    """Whether an earlier attempt has published ``path``, so that this one can keep it."""
-    finished = exists(spark, path)
-    if finished:
-        log.warning("Keeping %s, which an earlier attempt finished", path)
-    return finished
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether an earlier attempt has published ``folder``. Anything else in its place is an error."""
+    if not exists(spark, folder):
+        return False
+    if not exists(spark, f"{folder}/{FINISHED_MARKER}"):
+        raise FileExistsError(f"{folder} exists, but is not a finished output")
+    log.warning("Keeping %s, which an earlier attempt finished", folder)
+    return True
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), form: str = "parquet") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading the input tables from Parquet with declared schemas."""
+"""Reading the input tables with declared schemas."""
 
 from typing import NamedTuple
 
@@ -15,14 +15,14 @@ class RatingInputs(NamedTuple):
     readers: DataFrame
 
 
-def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
+def read_files(spark: SparkSession, path: str, table: str, form: str = "parquet") -> DataFrame:
     """Read ``path`` with the schema of the named table."""
-    return spark.read.schema(TABLES[table]).parquet(path)
+    return spark.read.format(form).schema(TABLES[table]).load(path)
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Read ``<folder>/<table>.parquet``."""
-    return read_parquet(spark, f"{folder}/{table}.parquet", table)
+    return read_files(spark, f"{folder}/{table}.parquet", table)
 
 
 def read_inputs(spark: SparkSession, folder: str) -> RatingInputs:

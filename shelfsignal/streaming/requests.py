@@ -14,8 +14,8 @@ from shelfsignal.streaming import runner
 class AnswerStream:
     """Answers every arriving request exactly once from a saved bundle, and appends the answers to ``table``."""
 
-    def __init__(self, spark: SparkSession, bundle_folder: str, output: str):
-        self.bundle = load_bundle(spark, bundle_folder)
+    def __init__(self, spark: SparkSession, bundle_folder: str, output: str, mode: str = "regex"):
+        self.bundle, self.mode = load_bundle(spark, bundle_folder), mode
         self.table = AppendTable(spark, output, ANSWER_SCHEMA)
 
     def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -23,7 +23,7 @@ class AnswerStream:
         return runner.start(without_redeliveries(requests), self.table, self._answer, every=every)
 
     def _answer(self, number: int, batch: DataFrame) -> None:
-        self.table.commit(number, answer_requests(batch, self.bundle))
+        self.table.commit(number, answer_requests(batch, self.bundle, self.mode))
 
 
 class OutcomeStream:
