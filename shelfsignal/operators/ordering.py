@@ -16,7 +16,7 @@ from pyspark.sql.types import ArrayType
 from shelfsignal.operators.skew import SAMPLES_PER_SLICE, SLICES_PER_TASK, slice_count
 from shelfsignal.sources.scratch import materialize
 
-SMALLEST_RANGE_ROWS = 50_000
+SMALLEST_RANGE_ROWS = 16_384
 
 
 class _Cuts(NamedTuple):
@@ -27,6 +27,20 @@ class _Cuts(NamedTuple):
     row_range: Column
 
 
+def _bisect(ordered: Column, length: int, value: Column) -> Column:
+    """The number of elements of a sorted array that are at most ``value``, by binary search."""
+    steps = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
+
+    def search(target: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            return F.when(F.try_element_at(ordered, passed + step) <= target, passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
+
+    # As a lambda's argument, the value is computed once instead of at every step.
+    return F.transform(F.array(value), search)[0]
+
+
 def _find_cuts(rows: DataFrame, key: str, order: Sequence[str], n_rows: int) -> _Cuts | None:
     """Cut each key after every slice's worth of its rows, so there are never more cuts than slices.
 
@@ -45,14 +59,9 @@ def _find_cuts(rows: DataFrame, key: str, order: Sequence[str], n_rows: int) ->
     )
     if not count:
         return None
-    cuts = F.from_json(F.lit(listed), ArrayType(sample.schema["cut"].dataType))
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.try_element_at(cuts, passed + step) <= position, passed + step).otherwise(passed)
-
-    # A binary search for the number of cuts at or before the row.
-    steps = F.lit([1 << bit for bit in reversed(range(count.bit_length()))])
-    return _Cuts(count, F.xxhash64(key).isin(key_hashes), F.aggregate(steps, F.lit(0), advance))
+    cut_type = sample.schema["cut"].dataType.toNullable()
+    cuts = F.from_json(F.lit(listed), ArrayType(cut_type))
+    return _Cuts(count, F.xxhash64(key).isin(key_hashes), _bisect(cuts, count, position.cast(cut_type)))
 
 
 def _earlier(partition: Sequence[str], order: Sequence[str], sums, lasts) -> dict[str, Column]:
