@@ -12,8 +12,10 @@ DROPOUT_RATE = 0.4
 
 
 def sigmoid(x):
-    """The logistic function. An overflow of the exponential gives exactly 0, so callers may ignore it."""
-    return 1 / (1 + np.exp(-x))
+    """Apply the logistic function in place. An overflow on the way gives exactly 0, so it may be ignored."""
+    np.exp(np.negative(x, out=x), out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 def _channel_sums(x):
@@ -126,43 +128,47 @@ def lstm(x, tensors, rng):
     """The hidden state after each position. The gates come in the order input, forget, update, output."""
     steps, width, n_rows = x.shape
     units = len(tensors["recurrent"])
-    # With the input, the hidden state and a constant stacked, a step is a single matrix product.
-    matrix = np.concatenate([tensors["kernel"], tensors["recurrent"], tensors["bias"][None]])
+    # With the input, a constant and the hidden state stacked, a step is a single matrix product.
+    matrix = np.concatenate([tensors["kernel"], tensors["bias"][None], tensors["recurrent"]])
     stacked = np.empty((steps + 1, len(matrix), n_rows), x.dtype)
-    hidden = stacked[:, width:-1]
-    stacked[:-1, :width], hidden[0], stacked[:, -1] = x, 0, 1
+    stacked[:-1, :width], stacked[:, width] = x, 1
+    hidden = stacked[1:, width + 1 :]
+    # The first step has no hidden state yet.
+    used = [slice(width + 1), *[slice(None)] * (steps - 1)]
     cell, trace = 0, []
-    for step in range(steps):
-        gates = (matrix.T @ stacked[step]).reshape(4, units, n_rows)
-        (enter, keep), update, show = sigmoid(gates[:2]), np.tanh(gates[2]), sigmoid(gates[3])
-        kept, entered = keep * cell, enter * update
-        cell = kept + entered
+    for step, part in enumerate(used):
+        enter, keep, update, show = gates = (matrix[part].T @ stacked[step, part]).reshape(4, units, n_rows)
+        sigmoid(gates[:2])
+        np.tanh(update, out=update)
+        sigmoid(show)
+        kept = keep * cell
+        cell = kept + enter * update
         squashed = np.tanh(cell)
-        np.multiply(show, squashed, out=hidden[step + 1])
+        np.multiply(show, squashed, out=hidden[step])
         if rng is not None:
-            trace.append((enter, keep, update, show, kept, entered, squashed))
+            trace.append((gates, kept, squashed))
 
     def back(d_output, gradients):
-        d_matrix, d_input = np.zeros_like(matrix), np.empty_like(x)
+        d_matrix, d_input = np.zeros_like(matrix), np.empty(x.shape, x.dtype)
+        d_gates = np.empty((4 * units, n_rows), x.dtype)
+        d_enter, d_keep, d_update, d_show = d_gates.reshape(4, units, n_rows)
         d_hidden = d_cell = 0
-        for step in reversed(range(steps)):
-            enter, keep, update, show, kept, entered, squashed = trace[step]
-            d_hidden = d_hidden + d_output[step]
-            d_cell = d_cell + d_hidden * (show - hidden[step + 1] * squashed)
-            d_gates = np.concatenate(
-                [
-                    d_cell * entered * (1 - enter),
-                    d_cell * kept * (1 - keep),
-                    d_cell * (enter - entered * update),
-                    d_hidden * hidden[step + 1] * (1 - show),
-                ]
-            )
-            d_matrix += stacked[step] @ d_gates.T
-            d_stacked = matrix[:-1] @ d_gates
-            d_input[step], d_hidden, d_cell = d_stacked[:width], d_stacked[width:], d_cell * keep
+        for step, part in reversed(list(enumerate(used))):
+            (enter, keep, update, show), kept, squashed = trace.pop()
+            d_hidden += d_output[step]
+            d_cell += d_hidden * (show - hidden[step] * squashed)
+            d_entered = d_cell * enter
+            np.multiply(d_entered * update, 1 - enter, out=d_enter)
+            np.multiply(d_cell * kept, 1 - keep, out=d_keep)
+            np.multiply(d_entered, 1 - update * update, out=d_update)
+            np.multiply(d_hidden * hidden[step], 1 - show, out=d_show)
+            d_matrix[part] += stacked[step, part] @ d_gates.T
+            d_stacked = matrix[part] @ d_gates
+            d_input[step], d_hidden = d_stacked[:width], d_stacked[width + 1 :]
+            d_cell *= keep
         gradients["kernel"][:] = d_matrix[:width]
-        gradients["recurrent"][:] = d_matrix[width:-1]
-        gradients["bias"][:] = d_matrix[-1]
+        gradients["bias"][:] = d_matrix[width]
+        gradients["recurrent"][:] = d_matrix[width + 1 :]
         return d_input
 
-    return hidden[1:], back
+    return hidden, back

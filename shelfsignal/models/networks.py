@@ -68,7 +68,8 @@ class Architecture:
 
         def backward(d_logits: np.ndarray, gradients: dict) -> None:
             d_x = d_logits[None, None]
-            for name, back in reversed(tape):
+            while tape:
+                name, back = tape.pop()
                 d_x = back(d_x, gradients[name])
 
         return layers.sigmoid(x[0, 0]), backward
