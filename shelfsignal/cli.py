@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from shelfsignal.models.networks import ARCHITECTURES, CANDIDATES
 from shelfsignal.models.schedule import Schedule
@@ -12,15 +12,17 @@ from shelfsignal.models.training import TrainingSettings
 from shelfsignal.operators.matching import MATCHERS
 from shelfsignal.operators.splitting import StableSplitter, StratifiedSplitter
 from shelfsignal.plans import exports, ingestion, modelling, serving
-from shelfsignal.plans.preparation import Preparation, PreparationSettings
+from shelfsignal.plans.preparation import PreparationSettings
 from shelfsignal.schema import ARRIVAL_ORDER, HELD_OUT, ROW_KEY, SEED
 from shelfsignal.session import get_session
+from shelfsignal.sources.storage import list_names
 from shelfsignal.sources.tables import RatingInputs, read_files
 from shelfsignal.streaming.requests import AnswerStream
 from shelfsignal.streaming.runner import read_stream
 
 SPLITTERS = {"exact": StratifiedSplitter, "stable": StableSplitter}
 HISTORY_ORDERS = {"catalogue": ROW_KEY, "arrival": ARRIVAL_ORDER}
+REPORT_ROWS = 200
 
 
 def _inputs(spark: SparkSession, options: argparse.Namespace) -> RatingInputs:
@@ -32,9 +34,10 @@ def _preparation_settings(options: argparse.Namespace) -> PreparationSettings:
     return PreparationSettings(splitter=splitter, history_order=HISTORY_ORDERS[options.history_order])
 
 
-def _show(name: str, report: DataFrame) -> None:
-    print(name)
-    report.show(truncate=False)
+def _show_reports(spark: SparkSession, output: str) -> None:
+    for name in list_names(spark, f"{output}/reports"):
+        print(name)
+        spark.read.parquet(f"{output}/reports/{name}").show(REPORT_ROWS, truncate=False)
 
 
 def clean(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -45,10 +48,8 @@ def clean(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def prepare(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the feature table and the reports on the data."""
-    preparation = Preparation(_inputs(spark, options), _preparation_settings(options))
-    exports.write_features(preparation, options.output)
-    for name, report in exports.write_reports(exports.data_reports(preparation), options.output).items():
-        _show(name, report)
+    exports.write_features(_inputs(spark, options), options.output, _preparation_settings(options), reports=True)
+    _show_reports(spark, options.output)
 
 
 def train(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -59,14 +60,15 @@ def train(spark: SparkSession, options: argparse.Namespace) -> None:
         architectures=[ARCHITECTURES[name] for name in dict.fromkeys(options.networks)],
         choose_on=options.choose_on,
     )
-    _show("model_comparison", modelling.train_and_select(_inputs(spark, options), options.output, settings))
+    modelling.train_and_select(_inputs(spark, options), options.output, settings)
+    _show_reports(spark, options.output)
 
 
 def answer(spark: SparkSession, options: argparse.Namespace) -> None:
     """Answer a table of requests from a scoring bundle."""
     requests = read_files(spark, options.requests, "predict_requests", options.format)
     answers = serving.write_answers(requests, options.bundle, options.output, options.search)
-    _show("responses", serving.write_responses(answers, options.output))
+    serving.write_responses(answers, options.output).show(truncate=False)
 
 
 def serve(spark: SparkSession, options: argparse.Namespace) -> None:

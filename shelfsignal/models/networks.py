@@ -11,7 +11,7 @@ from shelfsignal.models import layers
 
 L2_STRENGTH = 1e-4
 PROBABILITY_CLIP = 1e-7
-SCORING_BATCH_ROWS = 128
+SCORING_ROWS = 128
 # Outputs have saturated long before features reach this size; beyond it the sums could overflow.
 LARGEST_FEATURE = 1e30
 
@@ -30,7 +30,7 @@ class Architecture:
     """A stack of layers whose tensors lie one after the other in a single vector of weights."""
 
     name: str
-    stack: tuple[Layer, ...]
+    stack: tuple[Layer, ...] = field(repr=False)
 
     def tensors(self) -> Iterator[tuple[str, str, tuple[int, ...], slice]]:
         """Each tensor's layer, name, shape and place in the vector."""
@@ -97,11 +97,11 @@ class Network:
         Batches are padded to one size, so a row's result does not depend on which rows come with it.
         """
         tensors = self.architecture.views(self.weights)
-        batches = np.zeros((len(features) // SCORING_BATCH_ROWS + 1, SCORING_BATCH_ROWS, features.shape[1]), self.weights.dtype)
-        batches.reshape(-1, features.shape[1])[: len(features)] = features.clip(-LARGEST_FEATURE, LARGEST_FEATURE)
+        padded = np.pad(features.clip(-LARGEST_FEATURE, LARGEST_FEATURE), [(0, -len(features) % SCORING_ROWS), (0, 0)])
+        batches = padded.astype(self.weights.dtype).reshape(-1, SCORING_ROWS, features.shape[1])
         with np.errstate(over="ignore"):
             probabilities = [self.architecture.forward(batch, tensors)[0] for batch in batches]
-        return np.concatenate(probabilities)[: len(features)]
+        return np.ravel(probabilities)[: len(features)]
 
 
 def cross_entropy(probabilities: np.ndarray, labels: np.ndarray) -> np.ndarray:

@@ -75,9 +75,8 @@ def _pack(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by([(name, "ascending") for name in ROW_KEY])
     matrix = np.column_stack([rows[name].to_numpy() for name in (*FEATURES, "label")])
     is_train = rows["is_train"].to_numpy()
-    return pa.table(
-        {"shard": [rows["shard"][0].as_py()], "train": [matrix[is_train].tobytes()], "val": [matrix[~is_train].tobytes()]}
-    )
+    train, val = matrix[is_train].tobytes(), matrix[~is_train].tobytes()
+    return pa.table({"shard": [rows["shard"][0].as_py()], "train": [train], "val": [val]})
 
 
 def pack_shards(features: DataFrame, sizes: SplitSizes, sizing: ShardSizing = ShardSizing()) -> Shards:
@@ -94,5 +93,6 @@ def pack_shards(features: DataFrame, sizes: SplitSizes, sizing: ShardSizing = Sh
         *ROW_KEY,
         *(F.col(name).cast("float") for name in (*FEATURES, "label")),
     )
-    packed = rows.repartitionById(count, "shard").groupBy("shard").applyInArrow(_pack, "shard long, train binary, val binary")
+    by_shard = rows.repartitionById(count, "shard").groupBy("shard")
+    packed = by_shard.applyInArrow(_pack, "shard long, train binary, val binary")
     return Shards(materialize(packed, "shards"), count, sizes)

@@ -63,8 +63,8 @@ def tidy_books(books: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFr
 
 def weighted_mean(rows: DataFrame, column: str, weight: str) -> float | None:
     """The mean of the non-null values, kept within their range so that rounding cannot widen a constant."""
-    value = F.col(column)
-    mean = F.sum(value * F.col(weight)) / F.sum(weight)
+    value, weights = F.col(column), F.col(weight).cast("double")
+    mean = F.sum(value * weights) / F.sum(weights)
     return rows.where(value.isNotNull()).agg(F.greatest(F.min(value), F.least(mean, F.max(value)))).first()[0]
 
 

@@ -25,7 +25,8 @@ def confusion_counts(scored: DataFrame, models: Sequence[str], splits: Sequence[
     """One row per model and split with the four cells, and ``model_pos`` for the order of ``models``."""
     decisions = as_rows({"model_name": model, "prediction": predicted_label(F.col(model))} for model in models)
     cells = scored.where(F.col("split").isin(*splits)).select("split", "label", decisions)
-    found = {tuple(cell): n for *cell, n in cells.groupBy("model_name", "split", "label", "prediction").count().collect()}
+    counted = cells.groupBy("model_name", "split", "label", "prediction").count()
+    found = {tuple(cell): n for *cell, n in counted.collect()}
     rows = [
         (model, place, split, *(found.get((model, split, *cell), 0) for cell in CELLS.values()))
         for place, model in enumerate(models)
@@ -70,12 +71,14 @@ def classification_report(counts: DataFrame, split: str = "test") -> DataFrame:
     dislike, like = _class_scores(tn, fn, fp), _class_scores(tp, fp, fn)
     dislikes, likes = tn + fp, tp + fn
     total = dislikes + likes
+    plain = [(dislike[name] + like[name]) / 2 for name in SCORES]
+    weighted = [ratio_or_zero(dislike[name] * dislikes + like[name] * likes, total) for name in SCORES]
     lines = [
         (LABEL_NAMES[0], dislike.values(), dislikes),
         (LABEL_NAMES[1], like.values(), likes),
         ("accuracy", (None, None, ratio_or_zero(tp + tn, total)), total),
-        ("macro avg", [(dislike[name] + like[name]) / 2 for name in SCORES], total),
-        ("weighted avg", [ratio_or_zero(dislike[name] * dislikes + like[name] * likes, total) for name in SCORES], total),
+        ("macro avg", plain, total),
+        ("weighted avg", weighted, total),
     ]
     rows = ({"row_name": name, **dict(zip(SCORES, scores)), "support": support} for name, scores, support in lines)
     return counts.where(F.col("split") == split).select("model_name", as_rows(rows))

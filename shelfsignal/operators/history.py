@@ -1,6 +1,6 @@
 """Features from a reader's earlier ratings: the previous label and the share of likes so far."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,23 +67,24 @@ def with_final_state(rows: DataFrame, states: DataFrame, prior: float | None) ->
     )
 
 
-def continue_history(ratings: DataFrame, states: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Extend the readers' ``states`` by labelled ratings that all come later.
+def continue_history(ratings: DataFrame, states_of: Callable[[DataFrame], DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Extend readers' histories by labelled ratings that all come later; ``states_of`` looks the readers up.
 
     Returns the ratings with ``n_before``, ``prev_label`` and the plain ``like_rate``, which is null on a reader's
     first rating, and the new states of the readers among them.
     """
-    old = states.select("user_id", *(F.col(name).alias(f"old_{name}") for name in ("n_rows", "n_liked", "prev_label")))
-    neutral = {"old_n_rows": 0, "old_n_liked": 0, "old_prev_label": NO_PREVIOUS_LABEL}
-    readers = materialize(final_states(ratings, ["rating_pos"]).join(old, "user_id", "left").fillna(neutral), "readers")
-
-    label = F.col("label")
-    running = with_running_totals(ratings, "user_id", ["rating_pos"], {"n_rows": F.lit(1), "n_liked": label}, {"last": label})
-    totals = {name: F.col(name) + F.col(f"old_{name}") for name in ("n_rows", "n_liked")}
-    rows = lookup_join(running, readers.select(*old.columns), "user_id", row_id="rating_pos", keys_like=ratings).select(
+    order, label = ["rating_pos"], F.col("label")
+    neutral = {"n_rows": 0, "n_liked": 0, "prev_label": NO_PREVIOUS_LABEL}
+    old = {name: F.coalesce(f"old_{name}", F.lit(value)) for name, value in neutral.items()}
+    totals = {name: F.col(name) + old[name] for name in ("n_rows", "n_liked")}
+
+    added = materialize(final_states(ratings, order).drop("like_rate"), "added-states")
+    states = materialize(states_of(added).withColumnsRenamed({name: f"old_{name}" for name in neutral}), "states")
+    running = with_running_totals(ratings, "user_id", order, {"n_rows": F.lit(1), "n_liked": label}, {"last": label})
+    rows = lookup_join(running, states, "user_id", "left", row_id="rating_pos", keys_like=ratings).select(
         *ratings.columns,
         totals["n_rows"].alias("n_before"),
-        F.coalesce("last", "old_prev_label").alias("prev_label"),
+        F.coalesce("last", old["prev_label"]).alias("prev_label"),
         F.try_divide(totals["n_liked"], totals["n_rows"]).alias("like_rate"),
     )
-    return rows, readers.withColumns(totals).select("user_id", "n_rows", "n_liked", "prev_label")
+    return rows, added.join(states, "user_id", "left").withColumns(totals).select(*added.columns)

@@ -133,6 +133,7 @@ def number_rows(
 
 def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int, name: str, start: int = 1) -> DataFrame:
     """The first ``n`` rows, numbered from ``start``. Each task passes on only its own first ``n``."""
+    # The window sees just those rows, in the single partition that the limit leaves.
     place = F.row_number().over(Window.partitionBy(F.spark_partition_id()).orderBy(*order))
     return rows.orderBy(*order).limit(n).coalesce(1).select((place + (start - 1)).alias(name), "*")
 

@@ -1,7 +1,6 @@
 """Reports on the data at each stage, from the raw exports to the splits."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from shelfsignal.functions.numbers import ratio_or_zero, sum_or_zero
 from shelfsignal.functions.shapes import as_rows
 from shelfsignal.operators.cleaning import DEFAULT_RULES, CleaningRules
+from shelfsignal.operators.combining import stack
 from shelfsignal.operators.joining import with_match_counts, without_nan
 from shelfsignal.operators.ordering import first_rows
 from shelfsignal.operators.splitting import SplitSizes
@@ -22,11 +22,6 @@ DATA_COLUMNS = ("item_id", *BOOK_DETAILS, "user_id", "rating", "age")
 SKETCH_BITS = 14
 
 
-def stack(*tables: DataFrame) -> DataFrame:
-    """All rows of all tables, aligned by column name, with nulls where a table lacks a column."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
-
-
 def table_shapes(inputs: RatingInputs, joined: DataFrame, sizes: SplitSizes) -> DataFrame:
     """Rows and data columns of the inputs, their folded join and the three model inputs."""
     columns = {name: set(table.columns) - set(ROW_KEY) for name, table in inputs._asdict().items()}

@@ -9,6 +9,7 @@ from shelfsignal.functions.numbers import sum_or_zero
 from shelfsignal.session import small_table
 
 BROADCAST_BYTES = 128 << 20
+BROADCAST_HEAP_SHARE = 1 / 32
 SMALLEST_SCAN_SPLIT = 4 << 20
 SLICES_PER_TASK = 16
 MOST_SLICES = 32_768
@@ -34,8 +35,13 @@ def measured_bytes(table: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table measures at most BROADCAST_BYTES. File sizes can only rule that out, never in."""
-    return estimated_bytes(table) <= BROADCAST_BYTES and measured_bytes(table) <= BROADCAST_BYTES
+    """Whether the table measures at most BROADCAST_BYTES, and a small share of the heap that must assemble it.
+
+    File sizes can only rule that out, since text may unpack to any size.
+    """
+    heap = table.sparkSession._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    limit = min(BROADCAST_BYTES, heap * BROADCAST_HEAP_SHARE)
+    return estimated_bytes(table) <= limit and measured_bytes(table) <= limit
 
 
 def spread(rows: DataFrame, *row_id: str, source: DataFrame | None = None) -> DataFrame:
@@ -58,6 +64,21 @@ def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
     return {key_hash: math.ceil(count / SAMPLES_PER_SLICE) for key_hash, count in hot}
 
 
+def _salted_join(
+    rows: DataFrame, table: DataFrame, key: str, matches: Column, how: str, row_id: str, hot: dict[int, int]
+) -> DataFrame:
+    """Deal each hot key's rows out over its slices, and copy the key's table rows to all of them."""
+    slices = F.broadcast(small_table(rows.sparkSession, hot.items(), "_hash long, _slices int"))
+    n_slices = F.coalesce("_slices", F.lit(1))
+
+    def salted(side: DataFrame, side_key: str, salt: Column) -> DataFrame:
+        return side.join(slices, F.xxhash64(side_key) == F.col("_hash"), "left").select(*side.columns, salt)
+
+    dealt = salted(rows, key, F.pmod(F.hash(row_id), n_slices).alias("_salt"))
+    copied = salted(table, "_key", F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("_copy"))
+    return dealt.join(copied, matches & (F.col("_salt") == F.col("_copy")), how).drop("_salt", "_copy")
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -70,29 +91,22 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``table`` onto ``rows`` by ``key``; ``how`` is 'inner' or 'left'.
 
-    A table under the session's broadcast threshold is left to the planner. A larger one is broadcast if it is
-    measured to fit, unless the threshold is negative. Otherwise both sides are shuffled, and the rows of each
-    hot key are dealt out over several tasks by a hash of ``row_id``, so a retried task deals the same way.
-    Hot keys are looked for in ``keys_like``, if that is cheaper to scan than ``rows``.
+    A side under the session's broadcast threshold is left to the planner. A larger table is broadcast if it is
+    measured to fit, unless the threshold is negative. Otherwise both sides are shuffled, with hot keys salted by
+    a hash of ``row_id``, so that a retried task deals the same way. ``keys_like`` stands in for ``rows`` where
+    only their keys matter, if it is cheaper to scan.
     """
-    table = table.withColumnRenamed(key, "_key")
+    table, keys = table.withColumnRenamed(key, "_key"), (rows if keys_like is None else keys_like).select(key)
     matches = F.col(key).eqNullSafe(F.col("_key")) if null_safe else F.col(key) == F.col("_key")
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
     if estimated_bytes(table) <= threshold:
-        return rows.join(table, matches, how).drop("_key")
-    if threshold >= 0 and fits_broadcast(table):
-        return rows.join(F.broadcast(table), matches, how).drop("_key")
-    hot = hot_keys(rows if keys_like is None else keys_like, key)
-    if not hot:
-        return rows.join(table, matches, how).drop("_key")
-
-    salts = F.broadcast(small_table(rows.sparkSession, hot.items(), "_hash long, _salts int"))
-    n_salts = F.coalesce("_salts", F.lit(1))
-
-    def salted(side: DataFrame, side_key: str, name: str, salt: Column) -> DataFrame:
-        marked = side.join(salts, F.xxhash64(side_key) == F.col("_hash"), "left")
-        return marked.select(*side.columns, salt.alias(name))
-
-    dealt = salted(rows, key, "_salt", F.pmod(F.hash(row_id), n_salts))
-    copied = salted(table, "_key", "_copy", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.join(copied, matches & (F.col("_salt") == F.col("_copy")), how).drop("_key", "_salt", "_copy")
+        joined = rows.join(table, matches, how)
+    elif threshold >= 0 and fits_broadcast(table):
+        joined = rows.join(F.broadcast(table), matches, how)
+    else:
+        if estimated_bytes(keys) <= threshold:
+            # A few rows should not make all of a large table move.
+            table = table.join(keys.distinct(), matches, "semi")
+        hot = hot_keys(keys, key)
+        joined = _salted_join(rows, table, key, matches, how, row_id, hot) if hot else rows.join(table, matches, how)
+    return joined.drop("_key")

@@ -6,8 +6,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfsignal.operators.combining import stack
 from shelfsignal.operators.ordering import number_rows
-from shelfsignal.operators.profiling import stack
+from shelfsignal.plans.runs import run_in
 from shelfsignal.schema import ROW_KEY
 from shelfsignal.session import side_by_side
 from shelfsignal.sources import csv_files, storage
@@ -41,7 +42,8 @@ def import_exports(
         return storage.write_table(numbered, f"{output}/{table}.parquet")
 
     loads = (partial(load, *names) for names in zip(EXPORT_NAMES, RatingInputs._fields, ROW_KEY))
-    return RatingInputs(*side_by_side(spark, *loads))
+    with run_in(output, "import", [spark.read.text(list(paths.values()))]):
+        return RatingInputs(*side_by_side(spark, *loads))
 
 
 def open_inputs(spark: SparkSession, folder: str, import_to: str | None = None) -> RatingInputs:

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
-from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,13 +11,15 @@ from shelfsignal.models.shards import ShardSizing, pack_shards
 from shelfsignal.models.training import Fit, Trainer, TrainingSettings
 from shelfsignal.operators import evaluation
 from shelfsignal.operators.catalogue import build_catalogue
+from shelfsignal.operators.combining import stack
 from shelfsignal.operators.encoding import ENCODED
-from shelfsignal.operators.profiling import stack
 from shelfsignal.operators.splitting import SplitSizes
-from shelfsignal.plans.exports import data_reports, write_features, write_reports
+from shelfsignal.plans.exports import data_reports, store_features, store_reports
 from shelfsignal.plans.preparation import Preparation, PreparationSettings
+from shelfsignal.plans.runs import run_in
 from shelfsignal.session import side_by_side
 from shelfsignal.sources.bundle import Lookups, ScoringBundle, save_bundle
+from shelfsignal.sources.scratch import scratch_scope
 from shelfsignal.sources.storage import write_table
 from shelfsignal.sources.tables import RatingInputs
 from shelfsignal.sources.weights import weights_table
@@ -58,41 +59,51 @@ def fit_networks(
     return side_by_side(features.sparkSession, *(trainer.fit for trainer in trainers))
 
 
+def model_reports(fits: Sequence[Fit], counts: DataFrame, sizes: SplitSizes, choose_on: str) -> dict[str, DataFrame]:
+    """The networks' comparison, learning curves, confusion matrices and classification reports."""
+    spark = counts.sparkSession
+    facts = stack(*(fit.summary(spark, sizes) for fit in fits))
+    return {
+        "model_comparison": facts.join(evaluation.comparison(counts, choose_on), "model_name"),
+        "training_history": stack(*(fit.history(spark) for fit in fits)),
+        "confusion_matrix": evaluation.confusion_matrix(counts),
+        "classification_report": evaluation.classification_report(counts),
+    }
+
+
+def _best_of(networks: Sequence[Network], counts: DataFrame, split: str = "test") -> Network:
+    return {network.name: network for network in networks}[evaluation.best_model(counts, split)]
+
+
 def train_and_select(inputs: RatingInputs, output: str, settings: RunSettings = RunSettings()) -> DataFrame:
     """Prepare the ratings, fit and evaluate the networks, and save the best one. Returns their comparison.
 
     ``output`` receives ``features``, ``training_state``, ``networks``, ``reports`` and ``bundle``. Run again with
     the same folder, the job keeps what is finished and continues each fit from its last epoch.
     """
-    preparation = Preparation(inputs, settings.preparation)
-    spark, features = preparation.spark, write_features(preparation, output)
-    fits, _ = side_by_side(
-        spark,
-        partial(fit_networks, features, preparation.sizes, settings, f"{output}/training_state"),
-        lambda: write_reports(data_reports(preparation), output),
-    )
-    networks = {fit.best.name: fit.best for fit in fits}
-    counts = count_outcomes(features, list(networks.values()), sorted({"test", settings.choose_on}))
-    chosen = networks[evaluation.best_model(counts, settings.choose_on)]
-    facts = stack(*(fit.summary(spark, preparation.sizes) for fit in fits))
-    reports = {
-        "model_comparison": facts.join(evaluation.comparison(counts, settings.choose_on), "model_name"),
-        "training_history": stack(*(fit.history(spark) for fit in fits)),
-        "confusion_matrix": evaluation.confusion_matrix(counts),
-        "classification_report": evaluation.classification_report(counts),
-    }
-    stored, *_ = side_by_side(
-        spark,
-        partial(write_reports, reports, output),
-        partial(write_table, weights_table(spark, networks.values()).coalesce(1), f"{output}/networks"),
-        partial(save_bundle, ScoringBundle(chosen, lookups_of(preparation)), f"{output}/bundle"),
-    )
-    return stored["model_comparison"]
+    with run_in(output, "preparation", inputs, settings.preparation), run_in(output, "training", inputs, settings):
+        preparation = Preparation(inputs, settings.preparation)
+        spark, features, sizes = preparation.spark, store_features(preparation, output), preparation.sizes
+        fits, _ = side_by_side(
+            spark,
+            lambda: fit_networks(features, sizes, settings, f"{output}/training_state"),
+            lambda: store_reports(data_reports(preparation), output),
+        )
+        networks = [fit.best for fit in fits]
+        counts = count_outcomes(features, networks, sorted({"test", settings.choose_on}))
+        bundle = ScoringBundle(_best_of(networks, counts, settings.choose_on), lookups_of(preparation))
+        reports, *_ = side_by_side(
+            spark,
+            lambda: store_reports(model_reports(fits, counts, sizes, settings.choose_on), output),
+            lambda: write_table(weights_table(spark, networks), f"{output}/networks"),
+            lambda: save_bundle(bundle, f"{output}/bundle"),
+        )
+        return reports["model_comparison"]
 
 
 def bundle_best(inputs: RatingInputs, networks: Sequence[Network], folder: str) -> None:
     """Save a bundle with the one of already fitted ``networks`` that has the highest test F1 on ``inputs``."""
     preparation = Preparation(inputs)
-    best = evaluation.best_model(count_outcomes(preparation.features(["test"]), networks))
-    chosen = next(network for network in networks if network.name == best)
-    save_bundle(ScoringBundle(chosen, lookups_of(preparation)), folder)
+    with scratch_scope(preparation.spark):
+        counts = count_outcomes(preparation.features(["test"]), networks)
+        save_bundle(ScoringBundle(_best_of(networks, counts), lookups_of(preparation)), folder)

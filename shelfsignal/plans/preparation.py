@@ -118,12 +118,12 @@ class Preparation(Cleaning):
         )
         return scaling.with_scaled(encoder.encode(rows, keys_like=plain), bounds).select(*FEATURE_TABLE)
 
-    def model_inputs(self, features: DataFrame) -> DataFrame:
-        """Pack a feature table into vectors, with the class weight on train rows and weight 1 elsewhere."""
+    def model_inputs(self) -> DataFrame:
+        """The features as vectors, with the class weight on train rows and weight 1 elsewhere."""
         weights = self.sizes.class_weights
         by_label = F.when(F.col("label") == 1, double(weights.get(1))).otherwise(double(weights.get(0)))
         weight = F.when(F.col("split") == "train", by_label).otherwise(1.0).alias("weight")
-        return features.select(*ROW_KEY, "split", F.array(*FEATURES).alias("features"), "label", weight)
+        return self.features().select(*ROW_KEY, "split", F.array(*FEATURES).alias("features"), "label", weight)
 
 
 def prepare(spark: SparkSession, folder: str, settings: PreparationSettings = PreparationSettings()) -> Preparation:

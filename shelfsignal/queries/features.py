@@ -7,6 +7,8 @@ from shelfsignal.operators import history, scaling
 from shelfsignal.operators.encoding import ENCODED
 from shelfsignal.operators.ordering import first_rows
 from shelfsignal.plans import exports
+from shelfsignal.plans.cleaning import Cleaning
+from shelfsignal.plans.ingestion import open_inputs
 from shelfsignal.plans.preparation import PreparationSettings, prepare
 from shelfsignal.schema import ARRIVAL_ORDER, HELD_OUT, ROW_KEY
 from shelfsignal.sources.scratch import materialize, scratch_path
@@ -16,9 +18,9 @@ _HISTORY = ("prev_label", "like_rate")
 
 def scale_age_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age and publication year, scaled to the range 0 to 1 by their bounds over all cleaned ratings."""
-    stages = prepare(spark, data_dir)
-    bounds = exports.write_bounds(stages, scratch_path(spark, "scaling"))
-    return scaling.with_scaled(stages.cleaned.select(*ROW_KEY, *scaling.SCALED), bounds)
+    cleaned = Cleaning(open_inputs(spark, data_dir)).cleaned.select(*ROW_KEY, *scaling.SCALED)
+    bounds = exports.store_bounds(spark, scaling.fit_bounds(cleaned), scratch_path(spark, "scaling"))
+    return scaling.with_scaled(cleaned, bounds)
 
 
 def scale_with_train_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,18 +87,17 @@ def holdout_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prepare_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the features, label and split of every cleaned rating, and return the table as stored."""
-    return exports.write_features(prepare(spark, data_dir), scratch_path(spark, "preparation"))
+    return exports.write_features(open_inputs(spark, data_dir), scratch_path(spark, "preparation"))
 
 
 def model_input_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each row's feature vector, label and training weight by split, and return them as stored."""
-    return exports.write_model_inputs(prepare(spark, data_dir), scratch_path(spark, "preparation"))
+    return exports.write_model_inputs(open_inputs(spark, data_dir), scratch_path(spark, "preparation"))
 
 
 def ordered_feature_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the three splits' features together, numbered and sorted in catalogue order."""
-    features = materialize(prepare(spark, data_dir).features().drop("user_id", "item_id"), "features")
-    return exports.write_in_order(features, scratch_path(spark, "export"))
+    return exports.write_ordered_features(open_inputs(spark, data_dir), scratch_path(spark, "export"))
 
 
 def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shelfsignal.plans import exports, ingestion
 from shelfsignal.plans.incremental import ItemStatistics, StoredCatalogue
-from shelfsignal.plans.preparation import Preparation
 from shelfsignal.session import side_by_side
 from shelfsignal.sources.csv_files import LAYOUTS, parse_texts
 from shelfsignal.sources.landing import land_files, landed_file_id
@@ -44,9 +43,10 @@ def csv_files_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the deliveries as files, import them in order of delivery, and write their feature table."""
     files, output = read_table(spark, data_dir, "csv_files"), scratch_path(spark, "deliveries")
     folders = {kind: f"{output}/landed/{kind}" for kind in LAYOUTS}
-    side_by_side(spark, *(partial(land_files, files.where(F.col("file_kind") == kind), folders[kind]) for kind in folders))
+    landings = (partial(land_files, files.where(F.col("file_kind") == kind), folders[kind]) for kind in folders)
+    side_by_side(spark, *landings)
     inputs = ingestion.import_exports(spark, folders, f"{output}/inputs", landed_file_id)
-    return exports.write_features(Preparation(inputs), output)
+    return exports.write_features(inputs, output)
 
 
 def merge_catalogue_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:

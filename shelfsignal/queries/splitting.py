@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsignal.operators import profiling
+from shelfsignal.operators.combining import stack
 from shelfsignal.operators.encoding import ENCODED
 from shelfsignal.operators.splitting import StableSplitter
 from shelfsignal.plans.preparation import PreparationSettings, prepare
@@ -51,19 +52,19 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct authors and publishers after cleaning, and the distinct values of all four keys in train."""
     stages = prepare(spark, data_dir)
-    parts = [
-        ("cleaned", stages.book_counts, ["author", "publisher"]),
-        ("train", stages.rows_of("train"), ["user_id"]),
-        ("train", stages.book_counts.where("n_rows > 0"), list(ENCODED)),
-    ]
-    counts = (profiling.distinct_counts(rows, keys).select(F.lit(name).alias("dataset"), "*") for name, rows, keys in parts)
-    return profiling.stack(*counts)
+    cleaned = profiling.distinct_counts(stages.book_counts, ["author", "publisher"])
+    train = stack(
+        profiling.distinct_counts(stages.rows_of("train"), ["user_id"]),
+        profiling.distinct_counts(stages.book_counts.where("n_rows > 0"), list(ENCODED)),
+    )
+    counts = stack(cleaned.withColumn("dataset", F.lit("cleaned")), train.withColumn("dataset", F.lit("train")))
+    return counts.select("dataset", "column_name", "n_distinct")
 
 
 def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many val and test rows get default features because train never saw one of their keys."""
     stages = prepare(spark, data_dir)
-    per_reader = profiling.rows_per_split(stages.split.rows, "user_id")
-    per_book = materialize(stages.with_book_keys(profiling.rows_per_split(stages.split.rows, "item_pos")), "book-splits")
+    per_reader, per_book = (profiling.rows_per_split(stages.split.rows, key) for key in ("user_id", "item_pos"))
+    per_book = materialize(stages.with_book_keys(per_book), "book-splits")
     by_book_key = (profiling.cold_start_coverage(per_book, key) for key in ENCODED)
-    return profiling.stack(profiling.cold_start_coverage(per_reader, "user_id"), *by_book_key)
+    return stack(profiling.cold_start_coverage(per_reader, "user_id"), *by_book_key)

@@ -80,21 +80,25 @@ class KeyedTable(AppendTable):
     def commit(self, number: int, rows: DataFrame, files: DataFrame | None = None) -> None:
         """Insert or replace ``rows``, which have distinct, non-null keys."""
         if number and number % SNAPSHOT_EVERY == 0:
-            rows = self._latest(self._history(number).unionByName(rows.select(*self.columns, F.lit(number).alias("commit"))))
+            changed = rows.select(*self.columns, F.lit(number).alias("commit"))
+            rows = self._latest(self._history(number).unionByName(changed))
         super().commit(number, rows, files)
 
     def add(self, number: int, increments: DataFrame, files: DataFrame | None = None) -> None:
         """Commit the sums of ``increments``, which are read twice, and the stored counts of their keys."""
-        current = self._latest(self._history(number).join(increments, self.key, "semi"))
-        sums = (F.sum(name).alias(name) for name in self.values)
-        self.commit(number, current.unionByName(increments).groupBy(*self.key).agg(*sums), files)
+        both = self.lookup(increments, before=number).unionByName(increments)
+        self.commit(number, both.groupBy(*self.key).agg(*(F.sum(name).alias(name) for name in self.values)), files)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands, or as it stood before the given commit."""
-        return self._latest(self._history(before))
+    def lookup(self, keys: DataFrame, before: int) -> DataFrame:
+        """The rows of the given keys as they stood before a commit, so that repeating it starts from the same."""
+        return self._latest(self._history(before).join(keys, self.key, "semi"))
 
-    def _history(self, before: int | None) -> DataFrame:
-        numbers = [number for number in self.commits() if before is None or number < before]
+    def read(self) -> DataFrame:
+        """The table as it stands."""
+        return self._latest(self._history(self.next_number()))
+
+    def _history(self, before: int) -> DataFrame:
+        numbers = [number for number in self.commits() if number < before]
         snapshot = max((number for number in numbers if number % SNAPSHOT_EVERY == 0), default=0)
         return self._scan([number for number in numbers if number >= snapshot])
 

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +12,7 @@ from shelfsignal.sources import storage
 
 
 def land_files(files: DataFrame, folder: str) -> None:
-    """Write each ``csv_text`` byte for byte as ``<folder>/<file_id>.csv``.
+    """Write each ``csv_text`` byte for byte as ``<folder>/<file_id>.csv``, unless it has landed before.
 
     Executors write the files themselves, since Spark's text sink would add a line break. Each file is renamed
     into place, so a reader never sees half of one and a retried task does no harm.
@@ -22,13 +22,14 @@ def land_files(files: DataFrame, folder: str) -> None:
     uri = storage.full_uri(spark, folder).replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, root = pa.fs.FileSystem.from_uri(uri)
+        system, root = FileSystem.from_uri(uri)
         for batch in batches:
             for file_id, text in zip(batch["file_id"].to_pylist(), batch["csv_text"]):
-                draft = f"{root}/_draft-{uuid.uuid4().hex}"
-                with system.open_output_stream(draft) as stream:
-                    stream.write(text.as_buffer())
-                system.move(draft, f"{root}/{file_id}.csv")
+                draft, path = f"{root}/_draft-{uuid.uuid4().hex}", f"{root}/{file_id}.csv"
+                if not system.get_file_info(path).is_file:
+                    with system.open_output_stream(draft) as stream:
+                        stream.write(text.as_buffer())
+                    system.move(draft, path)
             yield batch.select(["file_id"])
 
     files.select("file_id", "csv_text").mapInArrow(write, "file_id long").write.format("noop").mode("append").save()

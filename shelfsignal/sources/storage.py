@@ -35,11 +35,12 @@ def full_uri(spark: SparkSession, path: str) -> str:
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, sorted; none if it does not exist."""
+    """The sorted names in a folder, apart from hidden ones such as drafts; none if it does not exist."""
     system, location = _locate(spark, folder)
     if not system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+    names = (status.getPath().getName() for status in system.listStatus(location))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -24,7 +24,7 @@ def weights_table(spark: SparkSession, networks: Iterable[Network]) -> DataFrame
         for network in networks
         for layer, tensor, shape, place in network.architecture.tensors()
     ]
-    return small_table(spark, rows, TABLES["network_weights"])
+    return small_table(spark, rows, TABLES["network_weights"]).coalesce(1)
 
 
 def load_networks(table: DataFrame, architectures: Sequence[Architecture] = CANDIDATES) -> list[Network]:
@@ -44,6 +44,8 @@ def load_networks(table: DataFrame, architectures: Sequence[Architecture] = CAND
     return networks
 
 
-def read_networks(spark: SparkSession, folder: str, architectures: Sequence[Architecture] = CANDIDATES) -> list[Network]:
+def read_networks(
+    spark: SparkSession, folder: str, architectures: Sequence[Architecture] = CANDIDATES
+) -> list[Network]:
     """The networks stored in the folder's ``network_weights`` table."""
     return load_networks(read_table(spark, folder, "network_weights"), architectures)

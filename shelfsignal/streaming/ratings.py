@@ -3,6 +3,8 @@
 These jobs count every explicit rating. They do not join readers or split the rows.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,7 +28,8 @@ class RatingFileStream:
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
         place = "file_id long, record_no long"
-        self.table = AppendTable(spark, f"{output}/ratings", f"{place}, user_id long, item_id string, rating double, label int")
+        rating = "user_id long, item_id string, rating double, label int"
+        self.table = AppendTable(spark, f"{output}/ratings", f"{place}, {rating}")
         self.rejects = AppendTable(spark, f"{output}/rejects", f"{place}, record string, status string")
 
     def start(self, inbox: str, every: str | None = None) -> StreamingQuery:
@@ -80,7 +83,7 @@ class ReaderHistoryStream:
         return runner.start(labelled, self.states, self._extend, every=every)
 
     def _extend(self, number: int, batch: DataFrame) -> None:
-        rows, states = continue_history(materialize(batch, "ratings"), self.states.read(before=number))
+        rows, states = continue_history(materialize(batch, "ratings"), partial(self.states.lookup, before=number))
         self.table.commit(number, rows)
         self.states.commit(number, states)
 

@@ -80,7 +80,8 @@ def parsed_requests(requests: pd.DataFrame) -> pd.DataFrame:
         title, author, year, publisher, age = texts = [_member_text((body or {}).get(name)) for name in MEMBERS]
         missing = [name for name, text in zip(MEMBERS, texts) if body is not None and text is None]
         year, age = number(year), number(age)
-        faults = {"invalid_body": body is None, "missing_fields": missing, "bad_year": year is None, "bad_age": age is None}
+        faults = {"invalid_body": body is None, "missing_fields": missing}
+        faults |= {"bad_year": year is None, "bad_age": age is None}
         error = next((code for code, applies in faults.items() if applies), None)
         rows.append((request.request_id, body is not None, title, author, year, publisher, age, missing, error))
     return frame(rows, "request_id body_ok title author pub_year publisher age missing_fields error_code".split())
@@ -89,9 +90,10 @@ def parsed_requests(requests: pd.DataFrame) -> pd.DataFrame:
 def first_match(text: str, catalogue: list[tuple], mode: str) -> tuple:
     """Whether the pattern is bad, and the position and id of the first of the (position, id, title) rows found."""
     try:
-        found = re.compile(text, re.IGNORECASE).search if mode == "regex" else lambda title: text.lower() in title.lower()
+        pattern = re.compile(text, re.IGNORECASE) if mode == "regex" else None
     except re.error:
         return True, None, None
+    found = pattern.search if pattern else lambda title: text.lower() in title.lower()
     hits = [(item_pos, item_id) for item_pos, item_id, title in catalogue if title is not None and found(title)]
     return False, *min(hits, default=(None, None))
 

@@ -45,7 +45,8 @@ CSV_FILES = [
 
 
 def request(**changes) -> str:
-    return json.dumps({"judul_buku": "red", "author": "Zed", "tahun_terbit": 2001, "publisher": "P", "usia": 25} | changes)
+    valid = {"judul_buku": "red", "author": "Zed", "tahun_terbit": 2001, "publisher": "P", "usia": 25}
+    return json.dumps(valid | changes)
 
 
 TITLES = ["favourite$", "reprinted", "KEYLESS W", "Sky (Vol. 2)", "(", "école.дом", "дом istanbul", "A{4} needle", "."]

@@ -53,7 +53,8 @@ def test_load_report_accounts_for_every_file(spark, tables):
 
 def test_tangled_texts_parse_as_the_csv_module_reads_them(spark):
     files = tangled_files(spark, 3000)
-    assert_same_rows(csv_files.parse_texts(files, "books").drop("record"), brute_force.csv_records(fetch(files), "books"))
+    records = csv_files.parse_texts(files, "books")
+    assert_same_rows(records.drop("record"), brute_force.csv_records(fetch(files), "books"))
 
 
 def test_landed_files_are_unchanged_and_large_ones_are_read_in_blocks(spark, tmp_path, monkeypatch, as_if_large):

@@ -45,7 +45,8 @@ def test_stored_network_scores(spark, tables, scored_features, model, query):
 
 
 def test_held_out_predictions(spark, tables, scored_features):
-    rows = scored_features.query("split != 'train'").melt([*ROW_KEY, "split", "label"], MODELS, "model_name", "probability")
+    held_out = scored_features.query("split != 'train'")
+    rows = held_out.melt([*ROW_KEY, "split", "label"], MODELS, "model_name", "probability")
     rows["prediction"] = (rows.probability >= 0.5).astype(int)
     rows["class_name"] = rows.prediction.map({0: "Tidak Suka", 1: "Suka"})
     result = queries.held_out_predictions(spark, tables.path)

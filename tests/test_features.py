@@ -1,6 +1,5 @@
 import pandas as pd
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import functions as F
 
 from shelfsignal.operators import encoding, history, scaling
@@ -42,12 +41,13 @@ def test_features_of_a_worked_example(spark):
 def test_held_out_labels_reach_no_feature_and_each_split_reads_alone(spark, tables, tmp_path):
     settings = PreparationSettings(splitter=StableSplitter(row_key=["rating_pos"]))
     inputs = read_inputs(spark, tables.path)
-    before = fetch(exports.write_features(Preparation(inputs, settings), str(tmp_path)))
+    before = fetch(exports.write_features(inputs, str(tmp_path), settings))
     assert before[list(FEATURES)].stack().between(0, 1).all()
     for split in SPLITS:
         assert pq.read_table(tmp_path / f"features/split={split}").num_rows == (before.split == split).sum()
 
-    held_out = small_table(spark, [(int(pos), True) for pos in set(before.rating_pos[before.split != "train"])], "rating_pos long, flip boolean")
+    positions = set(before.rating_pos[before.split != "train"])
+    held_out = small_table(spark, [(position, True) for position in positions], "rating_pos long, flip boolean")
     opposite = F.when(F.col("rating") >= 8, 1.0).otherwise(9.0)
     ratings = inputs.ratings.join(held_out, "rating_pos", "left")
     ratings = ratings.withColumn("rating", F.when(F.col("flip"), opposite).otherwise(F.col("rating"))).drop("flip")
@@ -62,11 +62,9 @@ def test_scaling_neither_clips_nor_divides_by_zero(spark):
     assert scaled.select("age_norm", "year_norm").collect() == [(0, 0), (2, -2)]
 
 
-def test_ordered_export_files_follow_the_order(spark, as_if_large, tmp_path):
-    keys = (F.col("id") * 7919 % 100, F.col("id"), F.lit(0))
-    columns = dict(zip(ROW_KEY, keys)) | dict.fromkeys(("split", "label", *FEATURES), F.lit(0))
-    exports.write_in_order(spark.range(5000).withColumns(columns), str(tmp_path))
+def test_ordered_export_files_follow_the_order(spark, larger_tables, as_if_large, tmp_path):
+    n_rows = exports.write_ordered_features(read_inputs(spark, larger_tables.path), str(tmp_path)).count()
     files = sorted((tmp_path / "ordered_features").glob("part-*"))
     stored = pd.concat(pd.read_parquet(file) for file in files)
     assert len(files) >= 8
-    assert stored.row_no.tolist() == list(range(5000)) == stored.sort_values(list(ROW_KEY)).row_no.tolist()
+    assert stored.row_no.tolist() == list(range(n_rows)) == stored.sort_values(list(ROW_KEY)).row_no.tolist()

@@ -45,6 +45,13 @@ def test_salted_join_shares_hot_keys_among_tasks(spark, as_if_large, uncoalesced
     assert largest_task_share(result) < 0.25
 
 
+def test_a_few_rows_fetch_only_their_keys_from_a_large_table(spark):
+    large = spark.range(20_000_000).select(F.col("id").alias("key"), F.lit(1).alias("value"))
+    result = skew.lookup_join(lopsided(spark, 300), large, "key", "left", row_id="id")
+    assert "LeftSemi" in plan_of(result)
+    assert result.agg(F.count("*"), F.count("value")).first() == (300, 200)
+
+
 def test_a_table_that_only_looks_small_is_not_broadcast(spark, monkeypatch):
     packed = materialize(spark.range(50_000).withColumn("text", F.lit("x" * 1000)), "compressible")
     monkeypatch.setattr(skew, "BROADCAST_BYTES", 10 << 20)
@@ -67,8 +74,9 @@ def test_running_totals_of_cut_keys_equal_a_plain_loop(spark, as_if_large, key):
         expected.append((row[2], len(earlier), sum(values), values[-1] if values else None))
         earlier.append(row[3])
 
-    table, value = small_table(spark, rows, "key string, major int, minor long, value long"), F.col("value")
-    result = ordering.with_running_totals(table, key, ["major", "minor"], {"n": F.lit(1), "sum": value}, {"last": value})
+    table = materialize(small_table(spark, rows, "key string, major int, minor long, value long"), "rows")
+    sums, lasts = {"n": F.lit(1), "sum": F.col("value")}, {"last": F.col("value")}
+    result = ordering.with_running_totals(table, key, ["major", "minor"], sums, lasts)
     assert "_carried" in plan_of(result)
     assert tuples(result.select("minor", "n", "sum", "last")) == sorted(expected)
 

@@ -103,7 +103,8 @@ def test_key_counts_survive_a_crash(spark, tmp_path, feed):
 
 def test_outcomes_count_late_requests_and_ignore_redeliveries(spark, tmp_path, feed):
     old, new = datetime(2020, 1, 1, 23, 59), datetime(2026, 3, 8, 2, 30)
-    batches = [[(1, new, request())], [(2, old, "{}"), (1, new, request())], [(2, old, "{}"), (3, old, "{}"), (4, None, "")]]
+    valid, late = (1, new, request()), (2, old, "{}")
+    batches = [[valid] * 50, [late, valid], [late, (3, old, "{}"), (4, None, "")]]
     assert feed(OutcomeStream(spark, f"{tmp_path}/out"), "predict_requests", *batches) == [
         (date(2020, 1, 1), 23, "missing_fields", 2),
         (date(2026, 3, 8), 2, "valid", 1),
