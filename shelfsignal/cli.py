@@ -1,6 +1,11 @@
-"""The command line: one subcommand per job. Paths may be anything that Spark can read and write."""
+"""The command line: one subcommand per job. Paths may be anything that Spark can read and write.
+
+Each job is a function of the session and its arguments. The names of its parameters pick the arguments from
+POSITIONALS and FLAGS, and its docstring is its help text.
+"""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
@@ -11,104 +16,189 @@ from shelfsignal.models.schedule import Schedule
 from shelfsignal.models.training import TrainingSettings
 from shelfsignal.operators.matching import MATCHERS
 from shelfsignal.operators.splitting import StableSplitter, StratifiedSplitter
-from shelfsignal.plans import exports, ingestion, modelling, serving
+from shelfsignal.plans import exports, modelling, serving
+from shelfsignal.plans.incremental import ItemStatistics, StoredCatalogue
+from shelfsignal.plans.ingestion import open_inputs
 from shelfsignal.plans.preparation import PreparationSettings
+from shelfsignal.queries.index import queries_by_name
 from shelfsignal.schema import ARRIVAL_ORDER, HELD_OUT, ROW_KEY, SEED
 from shelfsignal.session import get_session
-from shelfsignal.sources.storage import list_names
-from shelfsignal.sources.tables import RatingInputs, read_files
-from shelfsignal.streaming.requests import AnswerStream
+from shelfsignal.sources.storage import list_names, publishing, write_parquet
+from shelfsignal.sources.tables import read_files
+from shelfsignal.sources.weights import load_networks
+from shelfsignal.streaming.ratings import EncodingStream, RatingFileStream, ReaderHistoryStream, ReaderStateStream
+from shelfsignal.streaming.requests import AnswerStream, OutcomeStream
 from shelfsignal.streaming.runner import read_stream
 
 SPLITTERS = {"exact": StratifiedSplitter, "stable": StableSplitter}
 HISTORY_ORDERS = {"catalogue": ROW_KEY, "arrival": ARRIVAL_ORDER}
-REPORT_ROWS = 200
-
-
-def _inputs(spark: SparkSession, options: argparse.Namespace) -> RatingInputs:
-    return ingestion.open_inputs(spark, options.inputs, import_to=f"{options.output}/inputs")
-
-
-def _preparation_settings(options: argparse.Namespace) -> PreparationSettings:
-    splitter = SPLITTERS[options.split](options.seed)
-    return PreparationSettings(splitter=splitter, history_order=HISTORY_ORDERS[options.history_order])
+SHOWN_ROWS = 100
+
+# The arguments of the jobs, by the name of the parameter that takes them.
+POSITIONALS = {
+    "inputs": {"help": "a folder with the Parquet tables or the three CSV exports"},
+    "output": {"help": "the folder of this run; give it again to carry on after a stop"},
+    "bundle": {"help": "the folder of a scoring bundle"},
+    "weights": {"help": "a table of stored networks, one row per tensor"},
+    "requests": {"help": "files with rows of request_id, received_at and request_body"},
+    "ratings": {"help": "files with rows of rating_pos, user_id, item_id and rating"},
+    "deliveries": {"help": "a Parquet table of delivered CSV files: file_id, file_kind and csv_text"},
+    "inbox": {"help": "the folder where files named <file_id>.csv land"},
+    "name": {"choices": queries_by_name(), "metavar": "name", "help": "one of: %(choices)s"},
+    "title": {"help": "the book's title, or part of it"},
+    "author": {"help": "the author's name, spelt as in the catalogue"},
+    "year": {"help": "the year of publication"},
+    "publisher": {"help": "the publisher's name, spelt as in the catalogue"},
+    "age": {"help": "the reader's age"},
+}
+FLAGS = {
+    "split": ("--split", {"default": "exact", "choices": SPLITTERS, "help": "'stable' keeps rows in their split"}),
+    "history_order": ("--history-order", {"default": "catalogue", "choices": HISTORY_ORDERS}),
+    "scale_on": ("--scale-on", {"default": "all", "choices": ["all", "train"], "help": "the rows that set bounds"}),
+    "seed": ("--seed", {"default": SEED, "type": int}),
+    "networks": ("--networks", {"default": [each.name for each in CANDIDATES], "nargs": "+", "choices": ARCHITECTURES}),
+    "epochs": ("--epochs", {"default": Schedule.max_epochs, "type": int, "help": "the most epochs to run"}),
+    "choose_on": ("--choose-on", {"default": "test", "choices": HELD_OUT, "help": "the split whose F1 decides"}),
+    "search": ("--search", {"default": "regex", "choices": MATCHERS, "help": "how typed titles are read"}),
+    "file_format": ("--format", {"default": "parquet", "choices": ["parquet", "json"]}),
+    "every": ("--every", {"help": "keep polling at an interval such as '30 seconds'; by default stop when caught up"}),
+    "save_to": ("--save-to", {"help": "write the result to this new folder instead of showing its first rows"}),
+}
+
+
+def _preparation(split: str, history_order: str, scale_on: str, seed: int) -> PreparationSettings:
+    return PreparationSettings(
+        splitter=SPLITTERS[split](seed), history_order=HISTORY_ORDERS[history_order], scale_on_train=scale_on == "train"
+    )
 
 
 def _show_reports(spark: SparkSession, output: str) -> None:
     for name in list_names(spark, f"{output}/reports"):
         print(name)
-        spark.read.parquet(f"{output}/reports/{name}").show(REPORT_ROWS, truncate=False)
+        spark.read.parquet(f"{output}/reports/{name}").show(SHOWN_ROWS, truncate=False)
 
 
-def clean(spark: SparkSession, options: argparse.Namespace) -> None:
+def clean(spark, inputs, output):
     """Write the cleaned, labelled ratings."""
-    cleaned = exports.write_cleaned(_inputs(spark, options), options.output)
-    print(f"{cleaned.count()} cleaned ratings are in {options.output}/cleaned")
+    exports.write_cleaned(open_inputs(spark, inputs, import_to=f"{output}/inputs"), output)
+    _show_reports(spark, output)
 
 
-def prepare(spark: SparkSession, options: argparse.Namespace) -> None:
+def prepare(spark, inputs, output, split, history_order, scale_on, seed):
     """Write the feature table and the reports on the data."""
-    exports.write_features(_inputs(spark, options), options.output, _preparation_settings(options), reports=True)
-    _show_reports(spark, options.output)
+    settings = _preparation(split, history_order, scale_on, seed)
+    exports.write_features(open_inputs(spark, inputs, import_to=f"{output}/inputs"), output, settings, reports=True)
+    _show_reports(spark, output)
 
 
-def train(spark: SparkSession, options: argparse.Namespace) -> None:
+def train(spark, inputs, output, split, history_order, scale_on, seed, networks, epochs, choose_on):
     """Fit and compare the networks, and save the best one as a scoring bundle."""
     settings = modelling.RunSettings(
-        preparation=_preparation_settings(options),
-        training=TrainingSettings(Schedule(max_epochs=options.epochs), seed=options.seed),
-        architectures=[ARCHITECTURES[name] for name in dict.fromkeys(options.networks)],
-        choose_on=options.choose_on,
+        preparation=_preparation(split, history_order, scale_on, seed),
+        training=TrainingSettings(Schedule(max_epochs=epochs), seed=seed),
+        architectures=[ARCHITECTURES[name] for name in dict.fromkeys(networks)],
+        choose_on=choose_on,
     )
-    modelling.train_and_select(_inputs(spark, options), options.output, settings)
-    _show_reports(spark, options.output)
+    modelling.train_and_select(open_inputs(spark, inputs, import_to=f"{output}/inputs"), output, settings)
+    _show_reports(spark, output)
+
 
+def rebundle(spark, inputs, weights, bundle):
+    """Save a scoring bundle with fresh encodings and the better of two stored networks, without fitting."""
+    networks = load_networks(read_files(spark, weights, "network_weights"))
+    modelling.bundle_best(open_inputs(spark, inputs), networks, bundle)
 
-def answer(spark: SparkSession, options: argparse.Namespace) -> None:
+
+def ask(spark, bundle, title, author, year, publisher, age, search):
+    """Print whether a reader of the given age will like one book."""
+    print(serving.ask(spark, bundle, title, author, year, publisher, age, search))
+
+
+def answer(spark, bundle, requests, output, file_format, search):
     """Answer a table of requests from a scoring bundle."""
-    requests = read_files(spark, options.requests, "predict_requests", options.format)
-    answers = serving.write_answers(requests, options.bundle, options.output, options.search)
-    serving.write_responses(answers, options.output).show(truncate=False)
+    logged = read_files(spark, requests, "predict_requests", file_format)
+    serving.write_responses(serving.write_answers(logged, bundle, output, search), output).show(truncate=False)
+
+
+def merge(spark, inputs, deliveries, output):
+    """Fold delivered files into the stored catalogue and per-book statistics, which start from the inputs."""
+    books, ratings, _ = open_inputs(spark, inputs, import_to=f"{output}/inputs")
+    files = read_files(spark, deliveries, "csv_files")
+    catalogue = StoredCatalogue(spark, f"{output}/catalogue")
+    catalogue.start_from(books)
+    catalogue.merge(files)
+    statistics = ItemStatistics(spark, f"{output}/item_statistics")
+    statistics.start_from(ratings)
+    statistics.add(files)
+
+
+def serve(spark, bundle, requests, output, file_format, search, every):
+    """Stream: answer each arriving request once."""
+    stream = read_stream(spark, requests, "predict_requests", file_format)
+    AnswerStream(spark, bundle, f"{output}/answers", search).start(stream, every).awaitTermination()
+
+
+def monitor(spark, requests, output, file_format, every):
+    """Stream: count valid and rejected requests per hour."""
+    stream = read_stream(spark, requests, "predict_requests", file_format)
+    OutcomeStream(spark, output).start(stream, every).awaitTermination()
+
+
+def take_in(spark, inbox, output, every):
+    """Stream: append the explicit ratings of arriving CSV files to a table."""
+    RatingFileStream(spark, output).start(inbox, every).awaitTermination()
+
+
+def track_readers(spark, ratings, output, file_format, every):
+    """Stream: keep each reader's like rate and last label current."""
+    stream = read_stream(spark, ratings, "ratings", file_format)
+    ReaderStateStream(spark, output).start(stream, every).awaitTermination()
+
+
+def track_history(spark, ratings, output, file_format, every):
+    """Stream: give each arriving rating its reader's history."""
+    stream = read_stream(spark, ratings, "ratings", file_format)
+    ReaderHistoryStream(spark, output).start(stream, every).awaitTermination()
+
+
+def track_encodings(spark, inputs, ratings, output, file_format, every):
+    """Stream: keep the counts behind the author, publisher and book encodings current."""
+    stream = read_stream(spark, ratings, "ratings", file_format)
+    EncodingStream(open_inputs(spark, inputs).books, output).start(stream, every).awaitTermination()
+
+
+def query(spark, name, inputs, save_to):
+    """Run one of the ready-made queries."""
+    result = queries_by_name()[name](spark, inputs)
+    if save_to is None:
+        result.show(SHOWN_ROWS, truncate=False)
+        return
+    with publishing(spark, save_to) as draft:
+        write_parquet(result, draft)
 
 
-def serve(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Answer the request files that arrive in a folder, carrying on from where the last start stopped."""
-    requests = read_stream(spark, options.requests, "predict_requests", options.format)
-    job = AnswerStream(spark, options.bundle, f"{options.output}/answers", options.search)
-    job.start(requests, options.every).awaitTermination()
+BATCH_JOBS = (clean, prepare, train, rebundle, ask, answer, merge, query)
+STREAMING_JOBS = (serve, monitor, take_in, track_readers, track_history, track_encodings)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfsignal", description=__doc__)
+    parser = argparse.ArgumentParser(prog="shelfsignal", description="Predict whether a reader will like a book.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for job in (clean, prepare, train, answer, serve):
-        command = commands.add_parser(job.__name__, help=job.__doc__, description=job.__doc__)
+    for job in (*BATCH_JOBS, *STREAMING_JOBS):
+        command = commands.add_parser(job.__name__.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         command.set_defaults(job=job)
-        add = command.add_argument
-        if job in (clean, prepare, train):
-            add("inputs", help="a folder with the three Parquet tables or the three CSV exports")
-        else:
-            add("bundle", help="the folder of a scoring bundle")
-            add("requests", help="rows of request_id, received_at and request_body")
-            add("--format", choices=["parquet", "json"], default="parquet")
-            add("--search", choices=MATCHERS, default="regex", help="how typed titles are read")
-        add("output", help="the folder of this run; give it again to finish a stopped run")
-        if job in (prepare, train):
-            add("--split", choices=SPLITTERS, default="exact")
-            add("--history-order", choices=HISTORY_ORDERS, default="catalogue")
-            add("--seed", type=int, default=SEED)
-        if job is train:
-            add("--networks", nargs="+", choices=ARCHITECTURES, default=[each.name for each in CANDIDATES])
-            add("--epochs", type=int, default=Schedule.max_epochs, help="the most epochs to run")
-            add("--choose-on", choices=HELD_OUT, default="test", help="the split whose F1 picks the network")
-        if job is serve:
-            add("--every", help="keep polling at an interval such as '30 seconds'; by default stop when caught up")
+        for name in list(inspect.signature(job).parameters)[1:]:
+            if name in FLAGS:
+                flag, details = FLAGS[name]
+                command.add_argument(flag, dest=name, **details)
+            else:
+                command.add_argument(name, **POSITIONALS[name])
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the job that the arguments name."""
-    options = _parser().parse_args(arguments)
+    options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shelfsignal").setLevel(logging.INFO)
-    options.job(get_session(), options)
+    options.pop("job")(get_session(), **options)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 # Every repeat is possessive, so matching takes linear time and constant stack on fields of any length.
 _QUOTED = r'(?:"[^"]*+")*+'
 _FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
+# Most records have no quotes, and trying that first is several times faster than going field by field.
+_RECORD = rf'([^"\r\n]*+|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)'
 _WHOLE_RECORD = r'\A(?:(?:(?:"[^"]*+")++|[^",]*+)(?:,|\r?\z))*+\z'
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_QUOTED}(?!")[^,]*+,)*+{_QUOTED}"[^"]*+\z'
 
@@ -53,7 +54,8 @@ def fields_of(record: Column) -> Column:
 def unquote(field: Column) -> Column:
     """A field's text without its quoting."""
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
+    return F.when(is_quoted, inner).otherwise(field)
 
 
 def null_if_marker(text: Column) -> Column:

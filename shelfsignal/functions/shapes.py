@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def as_rows(rows: Iterable[Mapping[str, object]]) -> Column:
+def inline_rows(rows: Iterable[Mapping[str, object]]) -> Column:
     """Expand each input row into the given rows, whose values are columns or constants.
 
     Reports use this after a single pass of conditional aggregates. Unlike a ``groupBy`` it also lists the

@@ -12,8 +12,9 @@ DROPOUT_RATE = 0.4
 
 
 def sigmoid(x):
-    """Apply the logistic function in place. An overflow on the way gives exactly 0, so it may be ignored."""
-    np.exp(np.negative(x, out=x), out=x)
+    """Apply the logistic function in place. An overflow on the way gives exactly 0, so it is ignored."""
+    with np.errstate(over="ignore"):
+        np.exp(np.negative(x, out=x), out=x)
     x += 1
     return np.reciprocal(x, out=x)
 
@@ -135,12 +136,15 @@ def lstm(x, tensors, rng):
     hidden = stacked[1:, width + 1 :]
     # The first step has no hidden state yet.
     used = [slice(width + 1), *[slice(None)] * (steps - 1)]
+    # As sigmoid(z) is (tanh(z / 2) + 1) / 2, a single tanh serves all four gates.
+    by_gate = (matrix.reshape(-1, 4, units) * np.array([[0.5], [0.5], [1], [0.5]], x.dtype)).transpose(1, 2, 0)
     cell, trace = 0, []
     for step, part in enumerate(used):
-        enter, keep, update, show = gates = (matrix[part].T @ stacked[step, part]).reshape(4, units, n_rows)
-        sigmoid(gates[:2])
-        np.tanh(update, out=update)
-        sigmoid(show)
+        gates = by_gate[:, :, part] @ stacked[step, part]
+        enter, keep, update, show = np.tanh(gates, out=gates)
+        for logistic in (gates[:2], show):
+            logistic += 1
+            logistic *= 0.5
         kept = keep * cell
         cell = kept + enter * update
         squashed = np.tanh(cell)

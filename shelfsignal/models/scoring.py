@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsignal.functions.labels import class_name, predicted_label
-from shelfsignal.functions.shapes import as_rows
+from shelfsignal.functions.shapes import inline_rows
 from shelfsignal.models.networks import Network
 from shelfsignal.schema import FEATURES
 
@@ -41,5 +41,5 @@ def with_decision(scored: DataFrame) -> DataFrame:
 
 def decisions_by_model(scored: DataFrame, models: Sequence[str]) -> DataFrame:
     """Turn the models' probability columns into one row per model, with its decision."""
-    per_model = as_rows({"model_name": model, "probability": F.col(model)} for model in models)
+    per_model = inline_rows({"model_name": model, "probability": F.col(model)} for model in models)
     return with_decision(scored.select("*", per_model).drop(*models))

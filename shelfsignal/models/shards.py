@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfsignal.operators.sizing import slice_count
 from shelfsignal.operators.splitting import SplitSizes
 from shelfsignal.schema import FEATURES, ROW_KEY
 from shelfsignal.sources.scratch import materialize
@@ -93,6 +94,6 @@ def pack_shards(features: DataFrame, sizes: SplitSizes, sizing: ShardSizing = Sh
         *ROW_KEY,
         *(F.col(name).cast("float") for name in (*FEATURES, "label")),
     )
-    by_shard = rows.repartitionById(count, "shard").groupBy("shard")
+    by_shard = rows.repartitionById(min(count, slice_count(rows.sparkSession)), "shard").groupBy("shard")
     packed = by_shard.applyInArrow(_pack, "shard long, train binary, val binary")
     return Shards(materialize(packed, "shards"), count, sizes)

@@ -1,4 +1,4 @@
-"""Filling gaps in joined ratings, dropping the unusable ones and labelling the rest.
+"""The rules by which joined ratings are filled, dropped and labelled.
 
 The sequence matters. The mean age is taken before anything is dropped, the median year after every rule but
 the year's own, and filled values face the same ranges as given ones.
@@ -16,7 +16,10 @@ from shelfsignal.functions.labels import LIKED_RATING, reaches
 from shelfsignal.functions.numbers import double
 from shelfsignal.functions.text import ASCII_SPACE, parse_decimal, strip
 
-RULES_ON_FILLED_VALUES = ("age_range", "year_range")
+# The rules that drop rows, in the order that they apply.
+RULE_NAMES = ("missing_value", "age_range", "rating_range", "implicit_rating", "year_range")
+# The columns whose gaps are filled with a fitted value, each with the rule that checks it.
+FILLED_COLUMNS = {"age": "age_range", "pub_year": "year_range"}
 
 
 @dataclass(frozen=True)
@@ -28,12 +31,11 @@ class CleaningRules:
     years: tuple[float, float] = (1900, 2026)
     unknown_name: str = "Unknown"
     liked_rating: float = LIKED_RATING
-    book_key: str = "item_id"
 
     def checks(self) -> dict[str, Column]:
-        """What a row must satisfy to stay, by rule name, in the order that the rules apply."""
+        """What a row must satisfy to stay, in the order of RULE_NAMES. A range check on a gap gives null."""
         return {
-            "missing_value": F.isnotnull("rating") & F.isnotnull(self.book_key) & F.isnotnull("user_id"),
+            "missing_value": F.isnotnull("rating") & F.isnotnull("item_id") & F.isnotnull("user_id"),
             "age_range": F.col("age").between(*self.ages),
             "rating_range": F.col("rating").between(*self.ratings),
             "implicit_rating": F.col("rating") > 0,
@@ -45,9 +47,19 @@ class CleaningRules:
         return reduce(operator.and_, (ok for name, ok in self.checks().items() if name not in skip))
 
     def first_broken(self) -> Column:
-        """The name of the first rule that a filled row fails, or null. A null value fails its range."""
+        """The name of the first rule that a filled row fails, or null. A gap that is left fails its range."""
         return F.coalesce(*(F.when(~ok.eqNullSafe(True), name) for name, ok in self.checks().items()))
 
+    def count_passed(self) -> Column:
+        """How many rules an unfilled row gets through before one drops it. Gaps pass, pending their fill values."""
+        failures = (F.when(~ok, place) for place, ok in enumerate(self.checks().values()))
+        return F.coalesce(*failures, F.lit(len(RULE_NAMES)))
+
+    def accepts(self, column: str, value: float | None) -> bool:
+        """Whether a fill value for one of the FILLED_COLUMNS passes that column's rule."""
+        low, high = {"age": self.ages, "pub_year": self.years}[column]
+        return value is not None and low <= value <= high
+
 
 DEFAULT_RULES = CleaningRules()
 
@@ -61,13 +73,6 @@ def tidy_books(books: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFr
     return books.fillna(rules.unknown_name, ["author", "publisher"]).withColumn("pub_year", year)
 
 
-def weighted_mean(rows: DataFrame, column: str, weight: str) -> float | None:
-    """The mean of the non-null values, kept within their range so that rounding cannot widen a constant."""
-    value, weights = F.col(column), F.col(weight).cast("double")
-    mean = F.sum(value * weights) / F.sum(weights)
-    return rows.where(value.isNotNull()).agg(F.greatest(F.min(value), F.least(mean, F.max(value)))).first()[0]
-
-
 def fill(rows: DataFrame, column: str, value: float | None) -> DataFrame:
     """Put a fitted value in place of nulls; if none could be fitted, they stay."""
     return rows.withColumn(column, F.coalesce(column, double(value)))
@@ -80,4 +85,4 @@ def with_label(rows: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFra
 
 def explicit_ratings(ratings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Label the ratings that pass the rules which need neither book nor reader."""
-    return with_label(ratings.where(rules.passes(skip=RULES_ON_FILLED_VALUES)), rules)
+    return with_label(ratings.where(rules.passes(skip=FILLED_COLUMNS.values())), rules)

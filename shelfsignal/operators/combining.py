@@ -5,6 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 
 
-def stack(*tables: DataFrame) -> DataFrame:
+def union_all(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, aligned by column name, with nulls where a table lacks a column."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

@@ -1,7 +1,7 @@
 """Judging classifiers on labelled rows that hold one probability column per model.
 
-The rows are read once, into four counts per model. Every report is derived from those counts, lists both
-classes even if one is absent, and gives 0 where a denominator is 0.
+The rows are read once, into four counts per model. Every report on the decisions is derived from those counts,
+lists both classes even if one is absent, and gives 0 where a denominator is 0.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,19 +11,22 @@ from pyspark.sql import functions as F
 
 from shelfsignal.functions.labels import predicted_label
 from shelfsignal.functions.numbers import ratio_or_zero
-from shelfsignal.functions.shapes import as_rows
+from shelfsignal.functions.shapes import inline_rows
 from shelfsignal.models.networks import PROBABILITY_CLIP
-from shelfsignal.schema import LABEL_NAMES
+from shelfsignal.operators.ordering import first_rows, with_running_totals
+from shelfsignal.schema import LABEL_NAMES, ROW_KEY
 from shelfsignal.session import small_table
+from shelfsignal.sources.scratch import materialize
 
 # Each cell of the confusion matrix as (label, prediction).
 CELLS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 SCORES = ("precision_score", "recall_score", "f1_score")
+SAMPLE_ROWS = 30
 
 
 def confusion_counts(scored: DataFrame, models: Sequence[str], splits: Sequence[str] = ("test",)) -> DataFrame:
     """One row per model and split with the four cells, and ``model_pos`` for the order of ``models``."""
-    decisions = as_rows({"model_name": model, "prediction": predicted_label(F.col(model))} for model in models)
+    decisions = inline_rows({"model_name": model, "prediction": predicted_label(F.col(model))} for model in models)
     cells = scored.where(F.col("split").isin(*splits)).select("split", "label", decisions)
     counted = cells.groupBy("model_name", "split", "label", "prediction").count()
     found = {tuple(cell): n for *cell, n in counted.collect()}
@@ -62,7 +65,7 @@ def comparison(counts: DataFrame, choose_on: str = "test") -> DataFrame:
 def confusion_matrix(counts: DataFrame, split: str = "test") -> DataFrame:
     """The counts with one row per model, label and prediction."""
     cells = ({"label": y, "prediction": guess, "n_rows": F.col(cell)} for cell, (y, guess) in CELLS.items())
-    return counts.where(F.col("split") == split).select("model_name", as_rows(cells))
+    return counts.where(F.col("split") == split).select("model_name", inline_rows(cells))
 
 
 def classification_report(counts: DataFrame, split: str = "test") -> DataFrame:
@@ -81,7 +84,18 @@ def classification_report(counts: DataFrame, split: str = "test") -> DataFrame:
         ("weighted avg", weighted, total),
     ]
     rows = ({"row_name": name, **dict(zip(SCORES, scores)), "support": support} for name, scores, support in lines)
-    return counts.where(F.col("split") == split).select("model_name", as_rows(rows))
+    return counts.where(F.col("split") == split).select("model_name", inline_rows(rows))
+
+
+def first_test_rows(rows: DataFrame) -> DataFrame:
+    """The test rows that a report shows one by one, numbered from 0 in catalogue order."""
+    return first_rows(rows.where("split = 'test'"), ROW_KEY, SAMPLE_ROWS, "row_no", start=0)
+
+
+def prediction_sample(scored: DataFrame, models: Sequence[str]) -> DataFrame:
+    """The label of each of the scored ``first_test_rows``, beside every model's prediction."""
+    predictions = (predicted_label(F.col(model)).alias(f"{model.lower()}_prediction") for model in models)
+    return scored.select("row_no", *ROW_KEY, "label", *predictions)
 
 
 def validation_losses(scored: DataFrame, penalties: Mapping[str, float]) -> DataFrame:
@@ -103,4 +117,20 @@ def validation_losses(scored: DataFrame, penalties: Mapping[str, float]) -> Data
         }
         for model, penalty in penalties.items()
     )
-    return scored.agg(*measures).select(as_rows(rows))
+    return scored.agg(*measures).select(inline_rows(rows))
+
+
+def roc_auc(scored: DataFrame, models: Sequence[str]) -> DataFrame:
+    """For each model the chance that it scores a like above a dislike; null unless both occur. Ties count half.
+
+    The figure is exact, yet no pairs are formed: each like beats the running total of dislikes with lower scores.
+    """
+    scores = scored.select("label", inline_rows({"model_name": model, "score": F.col(model)} for model in models))
+    likes, dislikes = F.count_if(F.col("label") == 1), F.count_if(F.col("label") == 0)
+    counts = scores.groupBy("model_name", "score").agg(likes.alias("likes"), dislikes.alias("dislikes"))
+    ranked = with_running_totals(
+        materialize(counts, "score-counts"), "model_name", ["score"], sums={"lower": F.col("dislikes")}
+    )
+    pairs_won = F.sum(F.col("likes") * (F.col("lower") + F.col("dislikes") / 2))
+    pairs = F.sum("likes").cast("double") * F.sum("dislikes")
+    return ranked.groupBy("model_name").agg(F.try_divide(pairs_won, pairs).alias("roc_auc"))

@@ -20,6 +20,11 @@ def laplace_rate(n_liked: Column, n_rows: Column) -> Column:
     return (n_liked + 1) / (n_rows + 2)
 
 
+def without_history(rows: DataFrame, prior: float | None) -> DataFrame:
+    """Set ``prev_label`` and ``like_rate`` to the neutral values of a reader who has rated nothing."""
+    return rows.withColumns({"prev_label": F.lit(NO_PREVIOUS_LABEL), "like_rate": double(prior)})
+
+
 def with_history(
     rows: DataFrame, prior: float | None, order: Sequence[str] = ROW_KEY, n_rows: int | None = None
 ) -> DataFrame:
@@ -74,17 +79,19 @@ def continue_history(ratings: DataFrame, states_of: Callable[[DataFrame], DataFr
     first rating, and the new states of the readers among them.
     """
     order, label = ["rating_pos"], F.col("label")
-    neutral = {"n_rows": 0, "n_liked": 0, "prev_label": NO_PREVIOUS_LABEL}
-    old = {name: F.coalesce(f"old_{name}", F.lit(value)) for name, value in neutral.items()}
-    totals = {name: F.col(name) + old[name] for name in ("n_rows", "n_liked")}
-
     added = materialize(final_states(ratings, order).drop("like_rate"), "added-states")
-    states = materialize(states_of(added).withColumnsRenamed({name: f"old_{name}" for name in neutral}), "states")
+    stored = states_of(added).withColumnsRenamed({name: f"old_{name}" for name in ("n_rows", "n_liked", "prev_label")})
+    stored = materialize(stored, "stored-states")
+    # These add the stored counts both to a row's running counts and to a reader's counts over the whole batch.
+    n_rows = F.col("n_rows") + F.coalesce("old_n_rows", F.lit(0))
+    n_liked = F.col("n_liked") + F.coalesce("old_n_liked", F.lit(0))
+
     running = with_running_totals(ratings, "user_id", order, {"n_rows": F.lit(1), "n_liked": label}, {"last": label})
-    rows = lookup_join(running, states, "user_id", "left", row_id="rating_pos", keys_like=ratings).select(
+    rows = lookup_join(running, stored, "user_id", "left", row_id="rating_pos", keys_like=ratings).select(
         *ratings.columns,
-        totals["n_rows"].alias("n_before"),
-        F.coalesce("last", old["prev_label"]).alias("prev_label"),
-        F.try_divide(totals["n_liked"], totals["n_rows"]).alias("like_rate"),
+        n_rows.alias("n_before"),
+        F.coalesce("last", "old_prev_label", F.lit(NO_PREVIOUS_LABEL)).alias("prev_label"),
+        F.try_divide(n_liked, n_rows).alias("like_rate"),
     )
-    return rows, added.join(states, "user_id", "left").withColumns(totals).select(*added.columns)
+    states = added.join(stored, "user_id", "left").withColumns({"n_rows": n_rows, "n_liked": n_liked})
+    return rows, states.select(*added.columns)

@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsignal.functions.numbers import nan_to_null
-from shelfsignal.operators.skew import lookup_join, spread
+from shelfsignal.operators.sizing import spread_if_small
+from shelfsignal.operators.skew import lookup_join
 from shelfsignal.sources.tables import RatingInputs
 
 
@@ -23,7 +24,7 @@ def without_nan(inputs: RatingInputs) -> RatingInputs:
 
 
 def _join(books: DataFrame, ratings: DataFrame, readers: DataFrame, how: str) -> DataFrame:
-    joined = spread(ratings, "rating_pos")
+    joined = spread_if_small(ratings, "rating_pos")
     # Readers add fewer bytes than books, so they go first and the second shuffle stays narrow.
     for table, key in ((readers, "user_id"), (books, "item_id")):
         joined = lookup_join(joined, table, key, how, row_id="rating_pos", null_safe=True, keys_like=ratings)

@@ -1,126 +1,94 @@
 """Ordered computations that never put a large group into one task.
 
-A window sorts each key in a single task. Here a large key is first cut into ranges of its order. Each range
-is windowed by itself, and then corrected by the totals of the ranges before it. A sample chooses only where
-to cut, so the results are exact.
+A window sorts each key in a single task. Here a hot key is first cut into ranges of its order. Each range is
+windowed by itself, and then corrected by the totals of the ranges before it, so the results are exact.
 """
 
 from collections.abc import Mapping, Sequence
-from typing import NamedTuple
 
-import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from shelfsignal.operators.skew import SAMPLES_PER_SLICE, SLICES_PER_TASK, slice_count
+from shelfsignal.operators.ranges import find_cuts
+from shelfsignal.operators.sizing import SLICES_PER_TASK, slice_count
 from shelfsignal.sources.scratch import materialize
 
-SMALLEST_RANGE_ROWS = 16_384
+# Sorting this many rows in one task takes less time than cutting them up would.
+SMALLEST_RANGE_ROWS = 50_000
+# The ranges of a keyless sequence each become a partition, so they need not be many to balance.
+SEQUENCE_RANGES_PER_TASK = 2
 
+Summaries = Mapping[str, Column]
 
-class _Cuts(NamedTuple):
-    """Where large keys are cut: how often, whether a row's key is one of them, and which range the row is in."""
 
-    count: int
-    applies: Column
-    row_range: Column
+def _over_earlier_rows(partition: Sequence[str], order: Sequence[str], sums: Summaries, lasts: Summaries) -> dict:
+    earlier = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    totals = {name: F.coalesce(F.sum(value).over(earlier), F.lit(0)) for name, value in sums.items()}
+    latest = {name: F.last(value, ignorenulls=True).over(earlier) for name, value in lasts.items()}
+    return totals | latest
 
 
-def _bisect(ordered: Column, length: int, value: Column) -> Column:
-    """The number of elements of a sorted array that are at most ``value``, by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(length.bit_length()))])
-
-    def search(target: Column) -> Column:
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.try_element_at(ordered, passed + step) <= target, passed + step).otherwise(passed)
-
-        return F.aggregate(steps, F.lit(0), advance)
-
-    # As a lambda's argument, the value is computed once instead of at every step.
-    return F.transform(F.array(value), search)[0]
-
-
-def _find_cuts(rows: DataFrame, key: str, order: Sequence[str], n_rows: int) -> _Cuts | None:
-    """Cut each key after every slice's worth of its rows, so there are never more cuts than slices.
-
-    The cuts are fetched and sent back as a constant, so that every pass and every retry sees the same ones.
-    """
-    range_rows = max(SMALLEST_RANGE_ROWS, n_rows // slice_count(rows.sparkSession))
-    if n_rows <= range_rows:
-        return None
-    stride, position = min(SAMPLES_PER_SLICE, range_rows), F.struct(key, *order)
-    sample = rows.select(F.xxhash64(key).alias("key_hash"), position.alias("cut")).sample(stride / range_rows, 0)
-    count, key_hashes, listed = (
-        sample.withColumn("place", F.row_number().over(Window.partitionBy("key_hash").orderBy("cut")))
-        .where(F.col("place") % stride == 0)
-        .agg(F.count("*"), F.collect_set("key_hash"), F.to_json(F.sort_array(F.collect_list("cut"))))
-        .first()
-    )
-    if not count:
-        return None
-    cut_type = sample.schema["cut"].dataType.toNullable()
-    cuts = F.from_json(F.lit(listed), ArrayType(cut_type))
-    return _Cuts(count, F.xxhash64(key).isin(key_hashes), _bisect(cuts, count, position.cast(cut_type)))
-
-
-def _earlier(partition: Sequence[str], order: Sequence[str], sums, lasts) -> dict[str, Column]:
-    frame = Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return {name: F.coalesce(F.sum(value).over(frame), F.lit(0)) for name, value in sums.items()} | {
-        name: F.last(value, ignorenulls=True).over(frame) for name, value in lasts.items()
-    }
-
-
-def _carried(ranged: DataFrame, key: str, order: Sequence[str], sums, lasts) -> DataFrame:
-    """What each range of a cut key inherits from the ranges before it: one row per range."""
-    position = F.struct(*order)
-    totals = ranged.groupBy(F.col(key).alias("_carried_key"), F.col("_range").alias("_carried_range")).agg(
+def _carried_into_ranges(
+    ranged: DataFrame, key: str, order: Sequence[str], sums: Summaries, lasts: Summaries
+) -> DataFrame:
+    """One row per key and range, with the summaries of all the key's earlier ranges as ``_carried_<name>``."""
+    position = F.struct(*order) if len(order) > 1 else F.col(order[0])
+    per_range = ranged.groupBy(F.col(key).alias("_carried_key"), F.col("_range").alias("_carried_range")).agg(
         *(F.sum(value).alias(name) for name, value in sums.items()),
         *(F.max_by(value, F.when(value.isNotNull(), position)).alias(name) for name, value in lasts.items()),
     )
-    renamed = ({f"_carried_{name}": F.col(name) for name in names} for names in (sums, lasts))
-    return totals.withColumns(_earlier(["_carried_key"], ["_carried_range"], *renamed)).drop(*sums, *lasts)
+    carried = _over_earlier_rows(
+        ["_carried_key"],
+        ["_carried_range"],
+        sums={f"_carried_{name}": F.col(name) for name in sums},
+        lasts={f"_carried_{name}": F.col(name) for name in lasts},
+    )
+    return per_range.withColumns(carried).drop(*sums, *lasts)
 
 
 def with_running_totals(
     rows: DataFrame,
     key: str | None,
     order: Sequence[str],
-    sums: Mapping[str, Column],
-    lasts: Mapping[str, Column] | None = None,
+    sums: Summaries,
+    lasts: Summaries | None = None,
     n_rows: int | None = None,
 ) -> DataFrame:
-    """Add summaries of the strictly earlier rows that share the row's ``key``.
-
-    ``sums`` become totals (0 on a first row) and ``lasts`` the latest non-null value. ``order`` must be unique
-    within a key. Without a key the table is one sequence, and the result's partitions follow it in order.
-    ``rows`` is read more than once, so it should be a plain scan; passing ``n_rows`` saves counting it.
+    """Add summaries of the strictly earlier rows that share the row's ``key``, with one shuffle of the rows.
+
+    Args:
+        rows: Read more than once, so best a plain scan.
+        key: Without one, the table is a single sequence, and the result's partitions follow it in order.
+        order: Columns that are unique within a key.
+        sums: New columns, each with the value to total; a first row gets 0.
+        lasts: New columns, each with the value whose latest non-null occurrence it takes.
+        n_rows: The number of rows, if known, which saves counting them.
     """
     lasts = lasts or {}
-    result = [*rows.columns, *sums, *lasts]
-    one_sequence = key is None
-    if one_sequence:
+    columns = [*rows.columns, *sums, *lasts]
+    is_sequence = key is None
+    if is_sequence:
         key, rows = "_all", rows.withColumn("_all", F.lit(0))
-    cuts = _find_cuts(rows, key, order, rows.count() if n_rows is None else n_rows)
-    if cuts is None:
-        return rows.withColumns(_earlier([key], order, sums, lasts)).select(*result)
-
-    ranged = rows.withColumn("_range", F.when(cuts.applies, cuts.row_range))
-    carried = F.broadcast(_carried(ranged.where(cuts.applies), key, order, sums, lasts))
-    partition = [key, "_range"]
-    if one_sequence:
-        tasks = slice_count(rows.sparkSession) // SLICES_PER_TASK
-        ranged = ranged.withColumn("_task", (F.col("_range") * tasks / (cuts.count + 1)).cast("int"))
-        ranged, partition = ranged.repartitionById(tasks, "_task"), ["_task", "_range"]
+
+    n_rows = rows.count() if n_rows is None else n_rows
+    n_ranges = slice_count(rows.sparkSession, SEQUENCE_RANGES_PER_TASK if is_sequence else SLICES_PER_TASK)
+    range_rows = max(SMALLEST_RANGE_ROWS, n_rows // n_ranges)
+    cuts = find_cuts(rows, key, order, range_rows) if n_rows > range_rows else None
+    if cuts is None or not cuts.points:
+        return rows.withColumns(_over_earlier_rows([key], order, sums, lasts)).select(*columns)
+
+    ranged = cuts.with_range(rows, "_range")
+    # There are at most two of these rows per cut point, so they can be broadcast.
+    carried = F.broadcast(_carried_into_ranges(ranged.where(cuts.is_cut()), key, order, sums, lasts))
+    if is_sequence:
+        ranged = ranged.repartitionById(len(cuts.points) + 1, "_range")
     own_range = F.col(key).eqNullSafe(F.col("_carried_key")) & (F.col("_range") == F.col("_carried_range"))
     return (
-        ranged.withColumns(_earlier(partition, order, sums, lasts))
+        ranged.withColumns(_over_earlier_rows([key, "_range"], order, sums, lasts))
         .join(carried, own_range, "left")
-        .withColumns(
-            {name: F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in sums}
-            | {name: F.coalesce(name, f"_carried_{name}") for name in lasts}
-        )
-        .select(*result)
+        .withColumns({name: F.col(name) + F.coalesce(f"_carried_{name}", F.lit(0)) for name in sums})
+        .withColumns({name: F.coalesce(name, f"_carried_{name}") for name in lasts})
+        .select(*columns)
     )
 
 
@@ -145,22 +113,15 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
 
 
 def exact_median(rows: DataFrame, column: str) -> float | None:
-    """The interpolated median of the non-null values, found from a count per distinct value.
+    """The interpolated median of the non-null values, from running totals of a count per distinct value.
 
-    Spark's ``median`` gathers all distinct values in one task. Here they are fetched only if they are few.
+    Spark's own ``median`` would gather all distinct values in one task.
     """
-    counts = rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).count()
-    few = counts.limit(SMALLEST_RANGE_ROWS + 1).collect()
-    if not few:
+    known = rows.where(F.col(column).isNotNull())
+    counts = materialize(known.groupBy(F.col(column).alias("value")).count(), "value-counts")
+    n_values, total = counts.agg(F.count("*"), F.sum("count")).first()
+    if not n_values:
         return None
-    if len(few) <= SMALLEST_RANGE_ROWS:
-        values, sizes = zip(*sorted(few))
-        ends = np.cumsum(sizes)
-        middle = [values[place] for place in np.searchsorted(ends, [(ends[-1] - 1) // 2, ends[-1] // 2], "right")]
-    else:
-        counts = materialize(counts, "value-counts")
-        n_values, total = counts.agg(F.count("*"), F.sum("count")).first()
-        ranked = with_running_totals(counts, None, ["value"], {"before": F.col("count")}, n_rows=n_values)
-        holds_middle = (F.col("before") <= total // 2) & (F.col("before") + F.col("count") > (total - 1) // 2)
-        middle = [row.value for row in ranked.where(holds_middle).collect()]
-    return min(middle) / 2 + max(middle) / 2
+    ranked = with_running_totals(counts, None, ["value"], {"before": F.col("count")}, n_rows=n_values)
+    holds_middle = (F.col("before") <= total // 2) & (F.col("before") + F.col("count") > (total - 1) // 2)
+    return ranked.where(holds_middle).agg(F.min("value") / 2 + F.max("value") / 2).first()[0]

@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsignal.functions.numbers import ratio_or_zero, sum_or_zero
-from shelfsignal.functions.shapes import as_rows
-from shelfsignal.operators.cleaning import DEFAULT_RULES, CleaningRules
-from shelfsignal.operators.combining import stack
+from shelfsignal.functions.numbers import sum_or_zero
+from shelfsignal.functions.shapes import inline_rows
+from shelfsignal.operators.census import Census
+from shelfsignal.operators.cleaning import RULE_NAMES
+from shelfsignal.operators.combining import union_all
 from shelfsignal.operators.joining import with_match_counts, without_nan
 from shelfsignal.operators.ordering import first_rows
 from shelfsignal.operators.splitting import SplitSizes
@@ -22,19 +23,17 @@ DATA_COLUMNS = ("item_id", *BOOK_DETAILS, "user_id", "rating", "age")
 SKETCH_BITS = 14
 
 
-def table_shapes(inputs: RatingInputs, joined: DataFrame, sizes: SplitSizes) -> DataFrame:
-    """Rows and data columns of the inputs, their folded join and the three model inputs."""
-    columns = {name: set(table.columns) - set(ROW_KEY) for name, table in inputs._asdict().items()}
-    counted = [(name, table, F.count("*"), len(columns[name])) for name, table in inputs._asdict().items()]
-    counted.append(("joined", joined, sum_or_zero("copies"), len(set.union(*columns.values()))))
-    splits = [(split, sizes.n_rows(split), len(FEATURES)) for split in SPLITS]
-    return stack(
-        *(
-            table.agg(F.lit(name).alias("dataset"), size.alias("n_rows"), F.lit(width).alias("n_cols"))
-            for name, table, size, width in counted
-        ),
-        small_table(joined.sparkSession, splits, "dataset string, n_rows long, n_cols int"),
-    )
+def table_shapes(inputs: RatingInputs, census: Census, sizes: SplitSizes) -> DataFrame:
+    """Rows and data columns of the inputs, their join and the three model inputs."""
+    shapes, joined_columns = [], set()
+    for name, table in inputs._asdict().items():
+        columns = set(table.columns) - set(ROW_KEY)
+        joined_columns |= columns
+        shapes.append(table.agg(inline_rows([{"dataset": name, "n_rows": F.count("*"), "n_cols": len(columns)}])))
+    derived = [("joined", census.rows_left[0], len(joined_columns))]
+    derived += [(split, sizes.n_rows(split), len(FEATURES)) for split in SPLITS]
+    spark = inputs.ratings.sparkSession
+    return union_all(*shapes, small_table(spark, derived, "dataset string, n_rows long, n_cols int"))
 
 
 def input_preview(inputs: RatingInputs, n: int = 5) -> DataFrame:
@@ -43,7 +42,7 @@ def input_preview(inputs: RatingInputs, n: int = 5) -> DataFrame:
         first_rows(table, [position], n, "row_no").withColumn("dataset", F.lit(name))
         for (name, table), position in zip(without_nan(inputs)._asdict().items(), ROW_KEY)
     )
-    return stack(*heads).select("dataset", "row_no", *DATA_COLUMNS)
+    return union_all(*heads).select("dataset", "row_no", *DATA_COLUMNS)
 
 
 def join_losses(inputs: RatingInputs) -> DataFrame:
@@ -59,7 +58,7 @@ def join_losses(inputs: RatingInputs) -> DataFrame:
         {"outcome": name, "n_ratings": F.count_if(holds), "n_joined": sum_or_zero(F.when(holds, copies))}
         for name, holds in outcomes.items()
     )
-    return with_match_counts(inputs).agg(as_rows(rows))
+    return with_match_counts(inputs).agg(inline_rows(rows))
 
 
 def null_profile(inputs: RatingInputs) -> DataFrame:
@@ -74,40 +73,57 @@ def null_profile(inputs: RatingInputs) -> DataFrame:
     missing |= {name: F.col(f"no_{name}") * F.col("n_readers") for name in BOOK_DETAILS}
     missing["age"] = F.col("no_age") * F.col("n_books")
     rows = ({"column_name": name, "n_null": F.sum(missing[name])} for name in DATA_COLUMNS)
-    return matched.agg(as_rows(rows)).where("n_null > 0")
+    return matched.agg(inline_rows(rows)).where("n_null > 0")
 
 
-def cleaning_funnel(filled: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The rows that enter and leave each rule, from one pass over the filled, folded join."""
-    steps, left = [], sum_or_zero("copies")
-    for number, name in enumerate(rules.checks(), 1):
-        before, left = left, left - sum_or_zero(F.when(F.col("broken") == name, F.col("copies")))
-        steps.append({"step_no": number, "rule_name": name, "rows_before": before, "rows_after": left})
-    return filled.select(rules.first_broken().alias("broken"), "copies").agg(as_rows(steps))
+def _percent(part: int, whole: int) -> float:
+    return 100 * part / whole if whole else 0.0
 
 
-def class_distribution(labelled: DataFrame) -> DataFrame:
-    """The count and percentage of dislikes and likes."""
-    counts = {label: F.count_if(F.col("label") == label) for label in LABELS}
-    rows = (
-        {"label": label, "label_name": LABEL_NAMES[label], "n_rows": n, "pct": ratio_or_zero(100 * n, F.count("*"))}
-        for label, n in counts.items()
-    )
-    return labelled.agg(as_rows(rows))
+def imputation_values(spark: SparkSession, census: Census) -> DataFrame:
+    """The two fill values, each with the number of rows that receive it."""
+    row = (*census.fills["age"], *census.fills["pub_year"])
+    return small_table(spark, [row], "age_mean double, n_age_missing long, year_median double, n_year_missing long")
+
+
+def cleaning_funnel(spark: SparkSession, census: Census) -> DataFrame:
+    """The rows that enter and leave each rule."""
+    left = census.rows_left
+    steps = [(number, name, left[number - 1], left[number]) for number, name in enumerate(RULE_NAMES, 1)]
+    return small_table(spark, steps, "step_no int, rule_name string, rows_before long, rows_after long")
+
+
+def class_distribution(spark: SparkSession, census: Census) -> DataFrame:
+    """The count and percentage of dislikes and likes among the cleaned rows."""
+    counts = census.label_counts
+    rows = [(label, LABEL_NAMES[label], counts[label], _percent(counts[label], counts.total())) for label in LABELS]
+    return small_table(spark, rows, "label int, label_name string, n_rows long, pct double")
 
 
 def split_summary(spark: SparkSession, sizes: SplitSizes) -> DataFrame:
     """The rows, likes and percentage of each split."""
     rows = [
-        (split, sizes.n_rows(split), sizes.n_rows(split, 1), 100 * sizes.n_rows(split) / (sizes.n_rows() or 1))
+        (split, sizes.n_rows(split), sizes.n_rows(split, 1), _percent(sizes.n_rows(split), sizes.n_rows()))
         for split in SPLITS
     ]
     return small_table(spark, rows, "split string, n_rows long, n_liked long, pct double")
 
 
+def train_prior(spark: SparkSession, sizes: SplitSizes) -> DataFrame:
+    """The train rows, the likes among them, and their share ``g``."""
+    row = (sizes.n_rows("train"), sizes.n_rows("train", 1), sizes.prior)
+    return small_table(spark, [row], "n_train long, n_liked long, g double")
+
+
+def class_weights(spark: SparkSession, sizes: SplitSizes) -> DataFrame:
+    """Each label's train rows and training weight, which is null if the label is absent."""
+    rows = [(label, sizes.n_rows("train", label), sizes.class_weights.get(label)) for label in LABELS]
+    return small_table(spark, rows, "label int, n_rows long, weight double")
+
+
 def distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact number of different values in each column."""
-    return rows.agg(as_rows({"column_name": name, "n_distinct": F.count_distinct(name)} for name in columns))
+    return rows.agg(inline_rows({"column_name": name, "n_distinct": F.count_distinct(name)} for name in columns))
 
 
 def approx_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -118,7 +134,7 @@ def approx_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame
         {"column_name": name, "n_rows": F.count("*"), "n_distinct": F.hll_sketch_estimate(sketch)}
         for name, sketch in sketches.items()
     )
-    return rows.agg(as_rows(lines))
+    return rows.agg(inline_rows(lines))
 
 
 def rows_per_split(rows: DataFrame, key: str) -> DataFrame:
@@ -141,4 +157,4 @@ def cold_start_coverage(counts: DataFrame, key: str) -> DataFrame:
         }
         for split in HELD_OUT
     )
-    return per_key.agg(as_rows(rows))
+    return per_key.agg(inline_rows(rows))

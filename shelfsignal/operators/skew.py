@@ -2,72 +2,28 @@
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsignal.functions.numbers import sum_or_zero
+from shelfsignal.operators import sizing
 from shelfsignal.session import small_table
 
-BROADCAST_BYTES = 128 << 20
-BROADCAST_HEAP_SHARE = 1 / 32
-SMALLEST_SCAN_SPLIT = 4 << 20
-SLICES_PER_TASK = 16
-MOST_SLICES = 32_768
-SAMPLES_PER_SLICE = 64
-
-
-def slice_count(spark: SparkSession) -> int:
-    """The number of equal slices that work is shared out in. A task gets several, so that chance evens out."""
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return min(SLICES_PER_TASK * tasks, MOST_SLICES)
-
-
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's estimate of the size of ``rows``; for a scan it follows from the file sizes."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def measured_bytes(table: DataFrame) -> int:
-    """The uncompressed size of a table of numbers and text, counted by a job."""
-    texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string")
-    fixed = F.lit(8 * (len(table.columns) + 1)).cast("long")
-    return table.agg(sum_or_zero(sum(texts, fixed))).first()[0]
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table measures at most BROADCAST_BYTES, and a small share of the heap that must assemble it.
-
-    File sizes can only rule that out, since text may unpack to any size.
-    """
-    heap = table.sparkSession._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    limit = min(BROADCAST_BYTES, heap * BROADCAST_HEAP_SHARE)
-    return estimated_bytes(table) <= limit and measured_bytes(table) <= limit
-
-
-def spread(rows: DataFrame, *row_id: str, source: DataFrame | None = None) -> DataFrame:
-    """Share ``rows`` among all cores if their ``source`` is too small for the scan to have done so."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows if source is None else source) >= cores * SMALLEST_SCAN_SPLIT:
-        return rows
-    return rows.repartition(cores, *row_id)
-
 
 def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
-    """Map the hash of each key that holds more than one slice of ``rows`` to the slices it needs.
+    """Map the hash of each key that holds more than one slice of ``rows`` to the number of slices it needs.
 
-    There can be no more such keys than slices, whatever the size of the data.
+    A sample is enough to tell, and there can be no more such keys than slices, whatever the size of the data.
     """
-    slices = slice_count(rows.sparkSession)
-    fraction = min(1.0, slices * SAMPLES_PER_SLICE / max(rows.count(), 1))
-    sampled = rows.select(key).sample(fraction, seed=0).groupBy(F.xxhash64(key)).count()
-    hot = sampled.where(F.col("count") > SAMPLES_PER_SLICE).collect()
-    return {key_hash: math.ceil(count / SAMPLES_PER_SLICE) for key_hash, count in hot}
+    sample_rows = sizing.slice_count(rows.sparkSession) * sizing.SAMPLES_PER_SLICE
+    sample = rows.select(key).sample(min(1.0, sample_rows / max(rows.count(), 1)), seed=0)
+    hot = sample.groupBy(F.xxhash64(key)).count().where(F.col("count") > sizing.SAMPLES_PER_SLICE)
+    return {key_hash: math.ceil(count / sizing.SAMPLES_PER_SLICE) for key_hash, count in hot.collect()}
 
 
 def _salted_join(
     rows: DataFrame, table: DataFrame, key: str, matches: Column, how: str, row_id: str, hot: dict[int, int]
 ) -> DataFrame:
-    """Deal each hot key's rows out over its slices, and copy the key's table rows to all of them."""
+    """Deal each hot key's ``rows`` out over its slices, and copy the key's ``table`` rows to all of them."""
     slices = F.broadcast(small_table(rows.sparkSession, hot.items(), "_hash long, _slices int"))
     n_slices = F.coalesce("_slices", F.lit(1))
 
@@ -89,24 +45,27 @@ def lookup_join(
     null_safe: bool = False,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
-    """Join ``table`` onto ``rows`` by ``key``; ``how`` is 'inner' or 'left'.
-
-    A side under the session's broadcast threshold is left to the planner. A larger table is broadcast if it is
-    measured to fit, unless the threshold is negative. Otherwise both sides are shuffled, with hot keys salted by
-    a hash of ``row_id``, so that a retried task deals the same way. ``keys_like`` stands in for ``rows`` where
-    only their keys matter, if it is cheaper to scan.
+    """Join ``table`` onto ``rows`` by ``key``: by broadcast if it is small enough, else by a salted shuffle.
+
+    Args:
+        how: 'inner' or 'left'.
+        row_id: A column that differs between the rows of a key. The salt is its hash, so that a retried task
+            deals its rows the same way.
+        null_safe: Whether a null key matches a null key.
+        keys_like: A table with the keys of ``rows`` that is cheaper to scan for hot keys.
     """
-    table, keys = table.withColumnRenamed(key, "_key"), (rows if keys_like is None else keys_like).select(key)
+    table = table.withColumnRenamed(key, "_key")
     matches = F.col(key).eqNullSafe(F.col("_key")) if null_safe else F.col(key) == F.col("_key")
-    threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if estimated_bytes(table) <= threshold:
-        joined = rows.join(table, matches, how)
-    elif threshold >= 0 and fits_broadcast(table):
-        joined = rows.join(F.broadcast(table), matches, how)
-    else:
-        if estimated_bytes(keys) <= threshold:
-            # A few rows should not make all of a large table move.
-            table = table.join(keys.distinct(), matches, "semi")
-        hot = hot_keys(keys, key)
-        joined = _salted_join(rows, table, key, matches, how, row_id, hot) if hot else rows.join(table, matches, how)
+    threshold = sizing.broadcast_threshold(rows.sparkSession)
+    if sizing.estimated_bytes(table) <= threshold:
+        return rows.join(table, matches, how).drop("_key")
+    if threshold >= 0 and sizing.fits_broadcast(table):
+        return rows.join(F.broadcast(table), matches, how).drop("_key")
+
+    keys = (rows if keys_like is None else keys_like).select(key)
+    if sizing.estimated_bytes(keys) <= threshold:
+        # A few rows should not make all of a large table move.
+        table = table.join(keys.distinct(), matches, "semi")
+    hot = hot_keys(keys, key)
+    joined = _salted_join(rows, table, key, matches, how, row_id, hot) if hot else rows.join(table, matches, how)
     return joined.drop("_key")

@@ -10,14 +10,14 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
 from itertools import accumulate
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfsignal.operators import ordering
-from shelfsignal.schema import LABELS, ROW_KEY, SEED
+from shelfsignal.schema import HELD_OUT, LABELS, ROW_KEY, SEED
 from shelfsignal.sources.scratch import materialize
 
 HELD_OUT_SHARE = Fraction(3, 10)
@@ -65,104 +65,112 @@ def quotas(label_counts: Mapping[int, int]) -> SplitSizes:
     return SplitSizes({(split, label): part[label] for split, part in parts.items() for label in LABELS})
 
 
-class GivenSplit:
-    """Rows that already have a ``split`` column, and its sizes."""
+class Split(NamedTuple):
+    """Labelled rows with a ``split`` column, and its sizes."""
 
-    def __init__(self, rows: DataFrame):
-        self.rows = rows
+    rows: DataFrame
+    sizes: SplitSizes
 
-    @cached_property
-    def sizes(self) -> SplitSizes:
-        """The counted sizes."""
-        counts = self.rows.groupBy("split", "label").count().collect()
-        return SplitSizes({(split, label): n for split, label, n in counts})
 
+def count_splits(rows: DataFrame) -> SplitSizes:
+    """The sizes of rows that already have a ``split``."""
+    return SplitSizes({(split, label): n for split, label, n in rows.groupBy("split", "label").count().collect()})
 
-class ExactSplit:
-    """Each label's rows, lined up by ``draw`` and then ``tie_break``, and cut at the quotas: train first.
 
-    The rows are neither sorted nor shuffled, because only those that begin val and test have to be found.
-    Counts per draw tell which draws they have, just the rows with those draws are ranked, and every row then
-    compares itself with constants.
-    """
+class Splitter(Protocol):
+    """A way of dividing labelled rows."""
 
-    def __init__(self, drawn: DataFrame, tie_break: Sequence[Column]):
-        self._drawn = drawn
-        self._tie_break = F.struct(*(part.alias(f"_{place}") for place, part in enumerate(tie_break)))
-
-    @cached_property
-    def _draw_counts(self) -> dict[int, dict[int, int]]:
-        """For each label its rows per draw, in the order of the draws, of which there are a few thousand."""
-        counted = self._drawn.groupBy("label", "draw").count().toArrow()
-        counts = {label: {} for label in LABELS}
-        for label, draw, n in sorted(zip(*counted.to_pydict().values())):
-            counts[label][draw] = n
-        return counts
-
-    @cached_property
-    def sizes(self) -> SplitSizes:
-        """The sizes, which are known before any member is."""
-        return quotas({label: sum(counts.values()) for label, counts in self._draw_counts.items()})
-
-    @cached_property
-    def rows(self) -> DataFrame:
-        """The input with ``split`` in place of ``draw``."""
-        starts = {}
-        for label in LABELS:
-            n_train, n_val = self.sizes.n_rows("train", label), self.sizes.n_rows("val", label)
-            for name, rank in (("val", n_train), ("test", n_train + n_val)):
-                if self.sizes.n_rows(name, label):
-                    starts[label, rank] = name
-        split = F.lit("train")
-        for start, first in sorted(self._rows_at(list(starts)).items()):
-            split = F.when(self._at_or_after(first), starts[start]).otherwise(split)
-        return self._drawn.withColumn("split", split).drop("draw")
-
-    def _at_or_after(self, row: Row) -> Column:
-        wins_tie = self._tie_break >= F.struct(*(F.lit(part).alias(f"_{i}") for i, part in enumerate(row.tie)))
-        later = F.when(F.col("draw") == row.draw, wins_tie).otherwise(F.col("draw") > row.draw)
-        return (F.col("label") == row.label) & later
-
-    def _rows_at(self, ranks: list[tuple[int, int]]) -> dict[tuple[int, int], Row]:
-        """The row at each (label, rank in that label's line)."""
-        wanted, group_sizes = {}, {}
-        for label, rank in ranks:
-            draws, sizes = zip(*self._draw_counts[label].items())
-            starts = [0, *accumulate(sizes)]
-            index = bisect_right(starts, rank) - 1
-            group = draws[index] * len(LABELS) + label
-            group_sizes[group] = sizes[index]
-            wanted[label, rank] = (group, rank - starts[index])
-
-        group = (F.col("draw") * len(LABELS) + F.col("label")).alias("group")
-        near = self._drawn.select("label", "draw", group, self._tie_break.alias("tie"))
-        near, n_rows = near.where(F.col("group").isin(list(group_sizes))), sum(group_sizes.values())
-        if n_rows > ordering.SMALLEST_RANGE_ROWS:
-            near = materialize(near, "split-borders")
-        ranked = ordering.number_rows(near, ["tie"], "rank", key="group", n_rows=n_rows)
-        candidates = ranked.where(F.col("rank").isin([rank for _, rank in wanted.values()])).collect()
-        found = {(row.group, row.rank): row for row in candidates}
-        return {start: found[seat] for start, seat in wanted.items()}
+    def draw(self) -> Column:
+        """The row's pseudo-random number, from its key and the seed."""
+
+    def divide(self, drawn: DataFrame) -> Split:
+        """Replace the ``draw`` of labelled rows with their ``split``."""
+
+
+class _Border(NamedTuple):
+    """Where a split begins in one label's line: after ``offset`` of the ``n_tied`` rows that have this ``draw``."""
+
+    split: str
+    label: int
+    draw: int
+    offset: int
+    n_tied: int
+
+
+def _find_borders(label: int, rows_per_draw: Mapping[int, int], sizes: SplitSizes) -> list[_Border]:
+    """The borders of val and test in one label's line, unless they have no rows of that label."""
+    draws = sorted(rows_per_draw)
+    rows_before = [0, *accumulate(rows_per_draw[draw] for draw in draws)]
+    borders, rank = [], sizes.n_rows("train", label)
+    for split in HELD_OUT:
+        if sizes.n_rows(split, label):
+            place = bisect_right(rows_before, rank) - 1
+            borders.append(_Border(split, label, draws[place], rank - rows_before[place], rows_per_draw[draws[place]]))
+        rank += sizes.n_rows(split, label)
+    return borders
+
+
+def _tie_group(label: int | Column, draw: int | Column) -> int | Column:
+    """One number for a label and a draw."""
+    return draw * len(LABELS) + label
 
 
 @dataclass(frozen=True)
 class StratifiedSplitter:
-    """Exact sizes and repeatable members: rows line up by a seeded MD5 of ``draw_from``, then by ``row_key``."""
+    """Exact sizes and repeatable members.
+
+    Each label's rows line up by a seeded MD5 of ``draw_from``, then by ``row_key``. The line is cut at the quotas,
+    train first. The rows are neither sorted nor shuffled for this, because only those that begin val and test
+    have to be found. Counts per draw tell which draws they have, just the rows with those draws are ranked, and
+    every row then compares itself with constants.
+    """
 
     seed: int = SEED
     draw_from: str = "rating_pos"
     row_key: Sequence[str] = ROW_KEY
 
-    def _digest(self) -> Column:
-        return F.md5(F.concat(F.lit(f"{self.seed}:"), F.col(self.draw_from).cast("string")))
-
     def draw(self) -> Column:
         """The digest's first three digits, as a number below 4096."""
         return F.conv(F.substring(self._digest(), 1, 3), 16, 10).cast("int")
 
-    def divide(self, drawn: DataFrame) -> ExactSplit:
-        """Split labelled rows that have their ``draw``."""
-        return ExactSplit(drawn, [self._digest(), *map(F.col, self.row_key)])
+    def divide(self, drawn: DataFrame) -> Split:
+        """Replace the ``draw`` of labelled rows with their ``split``. This scans the rows twice."""
+        rows_per_draw = {label: Counter() for label in LABELS}
+        for label, draw, n_rows in drawn.groupBy("label", "draw").count().collect():
+            rows_per_draw[label][draw] = n_rows
+        sizes = quotas({label: counts.total() for label, counts in rows_per_draw.items()})
+        borders = [border for label in LABELS for border in _find_borders(label, rows_per_draw[label], sizes)]
+
+        split = F.lit("train")
+        for border, first_row in zip(borders, self._rows_at(borders, drawn)):
+            split = F.when(self._is_at_or_after(border, first_row), border.split).otherwise(split)
+        return Split(drawn.withColumn("split", split).drop("draw"), sizes)
+
+    def _digest(self) -> Column:
+        return F.md5(F.concat(F.lit(f"{self.seed}:"), F.col(self.draw_from).cast("string")))
+
+    def _place_in_line(self) -> Column:
+        return F.struct(self._digest().alias("digest"), *self.row_key)
+
+    def _rows_at(self, borders: Sequence[_Border], drawn: DataFrame) -> list[Row]:
+        """The place in line of the row at each border."""
+        n_tied = {_tie_group(border.label, border.draw): border.n_tied for border in borders}
+        group = _tie_group(F.col("label"), F.col("draw"))
+        tied = drawn.where(group.isin(*n_tied)).select(group.alias("group"), self._place_in_line().alias("place"))
+        n_rows = sum(n_tied.values())
+        if n_rows > ordering.SMALLEST_RANGE_ROWS:
+            tied = materialize(tied, "split-borders")
+        ranked = ordering.number_rows(tied, ["place"], "offset", key="group", n_rows=n_rows)
+        candidates = ranked.where(F.col("offset").isin([border.offset for border in borders])).collect()
+        places = {(row.group, row.offset): row.place for row in candidates}
+        return [places[_tie_group(border.label, border.draw), border.offset] for border in borders]
+
+    def _is_at_or_after(self, border: _Border, place: Row) -> Column:
+        """Only a row that has the border's own draw needs its digest worked out again."""
+        first_place = F.struct(*(F.lit(value).alias(name) for name, value in place.asDict().items()))
+        draw = F.col("draw")
+        reached = F.when(draw == border.draw, self._place_in_line() >= first_place).otherwise(draw > border.draw)
+        return (F.col("label") == border.label) & reached
 
 
 @dataclass(frozen=True)
@@ -177,12 +185,13 @@ class StableSplitter:
         """A number below ``n_draws``."""
         return F.pmod(F.xxhash64(F.lit(self.seed), *self.row_key), F.lit(self.n_draws)).cast("int")
 
-    def divide(self, drawn: DataFrame) -> GivenSplit:
-        """Split labelled rows that have their ``draw``."""
+    def split_of(self, draw: Column) -> Column:
+        """The split that a draw stands for, whichever other rows there are."""
         held_out = self.n_draws * HELD_OUT_SHARE
-        split = (
-            F.when(F.col("draw") < int(held_out * TEST_SHARE_OF_HELD_OUT), "test")
-            .when(F.col("draw") < int(held_out), "val")
-            .otherwise("train")
-        )
-        return GivenSplit(drawn.withColumn("split", split).drop("draw"))
+        test = held_out * TEST_SHARE_OF_HELD_OUT
+        return F.when(draw < int(test), "test").when(draw < int(held_out), "val").otherwise("train")
+
+    def divide(self, drawn: DataFrame) -> Split:
+        """Replace the ``draw`` of labelled rows with their ``split``. This scans the rows once, to count them."""
+        rows = drawn.withColumn("split", self.split_of(F.col("draw"))).drop("draw")
+        return Split(rows, count_splits(rows))

@@ -1,99 +1,46 @@
-"""The way from the three exports to cleaned ratings, in stages that are computed once and only on demand."""
+"""The way from the three exports to cleaned ratings with their text.
 
-from collections.abc import Sequence
-from dataclasses import replace
-from functools import cached_property
+It takes two passes and stores nothing in between. The first aggregates a narrow join into a census. The second
+fills the gaps in the readers and books, before the join, so that Spark pushes each rule down to the scan of its
+table and joins only the rows that stay.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfsignal.functions.numbers import double, sum_or_zero
-from shelfsignal.operators import cleaning, joining, profiling
-from shelfsignal.operators.ordering import exact_median
+from shelfsignal.operators import cleaning, joining
+from shelfsignal.operators.census import Census, judged_join, take_census
+from shelfsignal.operators.cleaning import DEFAULT_RULES, CleaningRules
 from shelfsignal.schema import ROW_KEY
-from shelfsignal.sources.scratch import materialize
 from shelfsignal.sources.tables import RatingInputs
 
+NAMES = ("author", "publisher")
+CLEANED_TABLE = (*ROW_KEY, "user_id", "item_id", *NAMES, "pub_year", "age", "rating", "label")
 
-class Cleaning:
-    """Joins and cleans one set of inputs.
 
-    The ratings are joined once, into a narrow scratch table of numbers. Fill values are fitted on it and
-    applied as constants, so every later stage is a plain scan of that table. Text stays with the books unless
-    ``book_columns`` asks for it on each row.
-    """
+def census_of(inputs: RatingInputs, rules: CleaningRules = DEFAULT_RULES) -> Census:
+    """The fill values, the rows that each rule leaves, and the labels and bounds of the rest."""
+    return take_census(judged_join(inputs, rules), rules)
 
-    def __init__(
-        self,
-        inputs: RatingInputs,
-        rules: cleaning.CleaningRules = cleaning.DEFAULT_RULES,
-        book_columns: Sequence[str] = (),
-    ):
-        self.spark = inputs.ratings.sparkSession
-        self.inputs = inputs
-        # The folded keyless book has no position, so the rules can tell a missing id without reading text.
-        self.rules = replace(rules, book_key="item_pos")
-        self.books = cleaning.tidy_books(inputs.books, rules)
-        self._unwanted = set(self.books.columns) - {"item_pos", "pub_year", *book_columns}
 
-    def _join(self) -> DataFrame:
-        books = self.books.drop(*self._unwanted - {"item_id"})
-        return joining.join_folding_null_keys(self.inputs._replace(books=books)).drop(*self._unwanted)
+def filled_ratings(inputs: RatingInputs, census: Census, with_names: bool = True) -> DataFrame:
+    """Every joined row with its gaps filled and ``age_was_missing``. Leaving out the names narrows the join."""
+    books, ratings, readers = joining.without_nan(inputs)
+    books = cleaning.fill(cleaning.tidy_books(books, census.rules), "pub_year", census.fills["pub_year"].value)
+    books = books.select("item_pos", "item_id", "pub_year", *(NAMES if with_names else ()))
+    readers = cleaning.fill(readers.withColumn("age_was_missing", F.isnull("age")), "age", census.fills["age"].value)
+    return joining.join_inputs(RatingInputs(books, ratings, readers))
 
-    @cached_property
-    def joined(self) -> DataFrame:
-        """The join before cleaning; a row with a null key stands for ``copies`` rows."""
-        return materialize(self._join(), "joined")
 
-    @cached_property
-    def age_mean(self) -> float | None:
-        """The age given to readers without one: the mean over all joined rows, outliers included."""
-        return cleaning.weighted_mean(self.joined, "age", "copies")
+def cleaned_ratings(inputs: RatingInputs, census: Census, with_names: bool = True) -> DataFrame:
+    """The filled rows that pass every rule, with their label."""
+    explicit = cleaning.explicit_ratings(inputs.ratings, census.rules)
+    cleaned = filled_ratings(inputs._replace(ratings=explicit), census, with_names).where(census.rules.passes())
+    return cleaned.select(*(name for name in CLEANED_TABLE if name in cleaned.columns))
 
-    @cached_property
-    def _aged(self) -> DataFrame:
-        return cleaning.fill(self.joined, "age", self.age_mean)
 
-    @cached_property
-    def before_year_rule(self) -> DataFrame:
-        """The rows that pass every rule but the year's, with their years not yet filled."""
-        return self._aged.where(self.rules.passes(skip=["year_range"]))
-
-    @cached_property
-    def year_median(self) -> float | None:
-        """The year given to books without a readable one."""
-        return exact_median(self.before_year_rule, "pub_year")
-
-    @cached_property
-    def filled(self) -> DataFrame:
-        """The joined rows with ages and years filled, and none dropped."""
-        return cleaning.fill(self._aged, "pub_year", self.year_median)
-
-    @cached_property
-    def cleaned(self) -> DataFrame:
-        """The labelled rows that pass every rule."""
-        return cleaning.with_label(self.filled.where(self.rules.passes()), self.rules).drop("copies")
-
-    def funnel(self) -> DataFrame:
-        """The rows before and after each rule."""
-        return profiling.cleaning_funnel(self.filled, self.rules)
-
-    def imputation_report(self) -> DataFrame:
-        """The two fill values, each with the number of rows that receive it."""
-        yearless = F.isnull("pub_year") & self.rules.passes(skip=["year_range"])
-        return cleaning.fill(self.joined.withColumn("ageless", F.isnull("age")), "age", self.age_mean).agg(
-            double(self.age_mean).alias("age_mean"),
-            sum_or_zero(F.when(F.col("ageless"), F.col("copies"))).alias("n_age_missing"),
-            double(self.year_median).alias("year_median"),
-            F.count_if(yearless).alias("n_year_missing"),
-        )
-
-
-def dropped_rows(inputs: RatingInputs, rules: cleaning.CleaningRules = cleaning.DEFAULT_RULES) -> DataFrame:
-    """Each joined row that cleaning drops, with its ``rule_name``. Rows with a null key are spelt out here."""
-    stages = Cleaning(inputs, rules, book_columns=["item_id"])
-    columns, keyless = (*ROW_KEY, "user_id", "item_id"), F.isnull("user_id") | F.isnull("item_id")
-    judged = stages.filled.where(~keyless).select(*columns, rules.first_broken().alias("rule_name"))
-    books, ratings = inputs.books.select("item_pos", "item_id"), inputs.ratings.where(keyless)
-    unfolded = joining.join_inputs(inputs._replace(books=books, ratings=ratings))
-    return judged.dropna(subset="rule_name").union(unfolded.select(*columns, F.lit("missing_value")))
+def dropped_rows(inputs: RatingInputs, census: Census) -> DataFrame:
+    """Each joined row that cleaning drops, with the ``rule_name`` of the first rule it breaks."""
+    filled = filled_ratings(inputs, census, with_names=False)
+    judged = filled.select(*ROW_KEY, "user_id", "item_id", census.rules.first_broken().alias("rule_name"))
+    return judged.where(F.isnotnull("rule_name"))

@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsignal.operators.combining import stack
+from shelfsignal.operators.combining import union_all
 from shelfsignal.operators.ordering import number_rows
 from shelfsignal.plans.runs import run_in
 from shelfsignal.schema import ROW_KEY
-from shelfsignal.session import side_by_side
+from shelfsignal.session import run_concurrently
 from shelfsignal.sources import csv_files, storage
+from shelfsignal.sources.csv_layouts import LAYOUTS
 from shelfsignal.sources.scratch import scratch_path
 from shelfsignal.sources.tables import RatingInputs, read_inputs
 
@@ -43,7 +44,7 @@ def import_exports(
 
     loads = (partial(load, *names) for names in zip(EXPORT_NAMES, RatingInputs._fields, ROW_KEY))
     with run_in(output, "import", [spark.read.text(list(paths.values()))]):
-        return RatingInputs(*side_by_side(spark, *loads))
+        return RatingInputs(*run_concurrently(spark, *loads))
 
 
 def open_inputs(spark: SparkSession, folder: str, import_to: str | None = None) -> RatingInputs:
@@ -56,9 +57,9 @@ def open_inputs(spark: SparkSession, folder: str, import_to: str | None = None)
 
 def load_report(files: DataFrame) -> DataFrame:
     """For each delivered file the records found, accepted and rejected; a file without records has zeros."""
-    statuses = stack(*(csv_files.parse_texts(files, kind).select("file_id", "status") for kind in csv_files.LAYOUTS))
+    statuses = union_all(*(csv_files.parse_texts(files, kind).select("file_id", "status") for kind in LAYOUTS))
     tallies = {"n_records": F.count("*")}
     tallies |= {f"n_{name}": F.count_if(F.col("status") == name) for name in ("accepted", "too_wide", "bad_number")}
     counts = statuses.groupBy("file_id").agg(*(tally.alias(name) for name, tally in tallies.items()))
-    known = files.where(F.col("file_kind").isin(*csv_files.LAYOUTS)).select("file_id", "file_kind")
+    known = files.where(F.col("file_kind").isin(*LAYOUTS)).select("file_id", "file_kind")
     return known.join(counts, "file_id", "left").fillna(0, list(tallies))

@@ -4,26 +4,32 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfsignal.models.fits import Fit
 from shelfsignal.models.networks import CANDIDATES, Architecture, Network
 from shelfsignal.models.scoring import score
 from shelfsignal.models.shards import ShardSizing, pack_shards
-from shelfsignal.models.training import Fit, Trainer, TrainingSettings
+from shelfsignal.models.training import Trainer, TrainingSettings
 from shelfsignal.operators import evaluation
 from shelfsignal.operators.catalogue import build_catalogue
-from shelfsignal.operators.combining import stack
+from shelfsignal.operators.combining import union_all
 from shelfsignal.operators.encoding import ENCODED
 from shelfsignal.operators.splitting import SplitSizes
 from shelfsignal.plans.exports import data_reports, store_features, store_reports
 from shelfsignal.plans.preparation import Preparation, PreparationSettings
 from shelfsignal.plans.runs import run_in
-from shelfsignal.session import side_by_side
+from shelfsignal.schema import ROW_KEY
+from shelfsignal.session import run_concurrently
 from shelfsignal.sources.bundle import Lookups, ScoringBundle, save_bundle
 from shelfsignal.sources.scratch import scratch_scope
 from shelfsignal.sources.storage import write_table
 from shelfsignal.sources.tables import RatingInputs
 from shelfsignal.sources.weights import weights_table
 
+# The feature that ranks rows without any fitting. A network has to beat it to be worth having.
+CONTROL_SCORE = "like_rate"
+
 
 @dataclass(frozen=True)
 class RunSettings:
@@ -56,18 +62,28 @@ def fit_networks(
         Trainer(architecture, shards, settings.training, state_folder and f"{state_folder}/{architecture.name}")
         for architecture in settings.architectures
     ]
-    return side_by_side(features.sparkSession, *(trainer.fit for trainer in trainers))
+    return run_concurrently(features.sparkSession, *(trainer.fit for trainer in trainers))
+
 
+def store_predictions(features: DataFrame, networks: Sequence[Network], output: str) -> DataFrame:
+    """Write every network's probability for the given rows to ``<output>/predictions``."""
+    columns = (*ROW_KEY, "split", "label", CONTROL_SCORE, *(network.name for network in networks))
+    return write_table(score(features, networks).select(*columns), f"{output}/predictions")
 
-def model_reports(fits: Sequence[Fit], counts: DataFrame, sizes: SplitSizes, choose_on: str) -> dict[str, DataFrame]:
-    """The networks' comparison, learning curves, confusion matrices and classification reports."""
-    spark = counts.sparkSession
-    facts = stack(*(fit.summary(spark, sizes) for fit in fits))
+
+def model_reports(
+    fits: Sequence[Fit], predictions: DataFrame, counts: DataFrame, sizes: SplitSizes, choose_on: str
+) -> dict[str, DataFrame]:
+    """The networks' comparison and learning curves, and the details of how they did on the test rows."""
+    spark, names = counts.sparkSession, [fit.best.name for fit in fits]
+    facts = union_all(*(fit.summary(spark, sizes) for fit in fits))
     return {
         "model_comparison": facts.join(evaluation.comparison(counts, choose_on), "model_name"),
-        "training_history": stack(*(fit.history(spark) for fit in fits)),
+        "training_history": union_all(*(fit.history(spark) for fit in fits)),
         "confusion_matrix": evaluation.confusion_matrix(counts),
         "classification_report": evaluation.classification_report(counts),
+        "roc_auc": evaluation.roc_auc(predictions.where("split = 'test'"), [*names, CONTROL_SCORE]),
+        "prediction_sample": evaluation.prediction_sample(evaluation.first_test_rows(predictions), names),
     }
 
 
@@ -78,23 +94,25 @@ def _best_of(networks: Sequence[Network], counts: DataFrame, split: str = "test"
 def train_and_select(inputs: RatingInputs, output: str, settings: RunSettings = RunSettings()) -> DataFrame:
     """Prepare the ratings, fit and evaluate the networks, and save the best one. Returns their comparison.
 
-    ``output`` receives ``features``, ``training_state``, ``networks``, ``reports`` and ``bundle``. Run again with
-    the same folder, the job keeps what is finished and continues each fit from its last epoch.
+    ``output`` receives ``features``, ``training_state``, ``networks``, ``predictions``, ``reports`` and ``bundle``.
+    Run again with the same folder, the job keeps what is finished and continues each fit from its last epoch.
     """
     with run_in(output, "preparation", inputs, settings.preparation), run_in(output, "training", inputs, settings):
         preparation = Preparation(inputs, settings.preparation)
         spark, features, sizes = preparation.spark, store_features(preparation, output), preparation.sizes
-        fits, _ = side_by_side(
+        fits, _ = run_concurrently(
             spark,
             lambda: fit_networks(features, sizes, settings, f"{output}/training_state"),
             lambda: store_reports(data_reports(preparation), output),
         )
-        networks = [fit.best for fit in fits]
-        counts = count_outcomes(features, networks, sorted({"test", settings.choose_on}))
+
+        networks, judged = [fit.best for fit in fits], sorted({"test", settings.choose_on})
+        predictions = store_predictions(features.where(F.col("split").isin(judged)), networks, output)
+        counts = evaluation.confusion_counts(predictions, [network.name for network in networks], judged)
         bundle = ScoringBundle(_best_of(networks, counts, settings.choose_on), lookups_of(preparation))
-        reports, *_ = side_by_side(
+        reports, *_ = run_concurrently(
             spark,
-            lambda: store_reports(model_reports(fits, counts, sizes, settings.choose_on), output),
+            lambda: store_reports(model_reports(fits, predictions, counts, sizes, settings.choose_on), output),
             lambda: write_table(weights_table(spark, networks), f"{output}/networks"),
             lambda: save_bundle(bundle, f"{output}/bundle"),
         )

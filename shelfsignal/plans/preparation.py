@@ -1,4 +1,4 @@
-"""The way on from cleaned ratings to model features."""
+"""The way from the three exports to model features, in stages that are computed once and only on demand."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -9,17 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfsignal.functions.numbers import double
 from shelfsignal.operators import cleaning, encoding, history, scaling
-from shelfsignal.operators.splitting import (
-    ExactSplit,
-    GivenSplit,
-    SplitSizes,
-    StableSplitter,
-    StratifiedSplitter,
-)
-from shelfsignal.plans.cleaning import Cleaning
+from shelfsignal.operators.census import ALL_RULES, Census, judged_join, take_census
+from shelfsignal.operators.splitting import Split, SplitSizes, Splitter, StratifiedSplitter
 from shelfsignal.plans.ingestion import open_inputs
 from shelfsignal.schema import FEATURES, ROW_KEY, SPLITS
-from shelfsignal.session import side_by_side
+from shelfsignal.session import run_concurrently
 from shelfsignal.sources.scratch import materialize
 from shelfsignal.sources.tables import RatingInputs
 
@@ -28,29 +22,48 @@ FEATURE_TABLE = (*ROW_KEY, "user_id", "item_id", "split", "label", *FEATURES)
 
 @dataclass(frozen=True)
 class PreparationSettings:
-    """The choices that shape the feature table."""
+    """The choices that shape the feature table.
+
+    Attributes:
+        history_order: The columns by which a reader's ratings count as earlier or later.
+        smoothing: For each encoded key, how many rows' worth of the prior its share of likes is mixed with.
+        scale_on_train: Fit the bounds of age and year on train rows alone, instead of on all cleaned rows.
+    """
 
     rules: cleaning.CleaningRules = cleaning.DEFAULT_RULES
-    splitter: StratifiedSplitter | StableSplitter = StratifiedSplitter()
+    splitter: Splitter = StratifiedSplitter()
     history_order: Sequence[str] = ROW_KEY
     smoothing: Mapping[str, float] = field(default_factory=encoding.SMOOTHING.copy)
+    scale_on_train: bool = False
+
 
+class Preparation:
+    """Cleans, splits and featurises one set of inputs.
 
-class Preparation(Cleaning):
-    """Splits and featurises the cleaned ratings. Cut points and bounds are constants too."""
+    The ratings are joined once, into a narrow scratch table of numbers; text stays with the books. Fill values,
+    the borders of the splits and the bounds are fitted on that table and applied as constants. Every later stage
+    therefore starts from a plain scan.
+    """
 
     def __init__(self, inputs: RatingInputs, settings: PreparationSettings = PreparationSettings()):
-        super().__init__(inputs, settings.rules)
+        self.spark = inputs.ratings.sparkSession
+        self.inputs = inputs
         self.settings = settings
 
-    def _join(self) -> DataFrame:
-        may_stay = self.rules.passes(skip=cleaning.RULES_ON_FILLED_VALUES)
-        return super()._join().withColumn("draw", F.when(may_stay, self.settings.splitter.draw()))
+    @cached_property
+    def _joined(self) -> DataFrame:
+        draw = F.when(F.col("rules_passed") == ALL_RULES, self.settings.splitter.draw())
+        return materialize(judged_join(self.inputs, self.settings.rules).withColumn("draw", draw), "joined")
+
+    @cached_property
+    def census(self) -> Census:
+        """The fill values, and what cleaning does to the rows."""
+        return take_census(self._joined, self.settings.rules)
 
     @cached_property
-    def split(self) -> ExactSplit | GivenSplit:
+    def split(self) -> Split:
         """The cleaned rows, divided into train, val and test."""
-        return self.settings.splitter.divide(self.cleaned)
+        return self.settings.splitter.divide(self.census.clean(self._joined))
 
     @property
     def sizes(self) -> SplitSizes:
@@ -63,37 +76,38 @@ class Preparation(Cleaning):
         return rows if set(splits) == set(SPLITS) else rows.where(F.col("split").isin(*splits))
 
     @cached_property
-    def bounds(self) -> dict[str, scaling.Bounds]:
-        """The bounds of age and year over all cleaned rows."""
-        return scaling.fit_bounds(self.cleaned)
+    def bounds(self) -> Mapping[str, scaling.Bounds]:
+        """The bounds that age and year are scaled by."""
+        return scaling.fit_bounds(self.rows_of("train")) if self.settings.scale_on_train else self.census.bounds
 
     def with_book_keys(self, per_book: DataFrame) -> DataFrame:
         """Add author, publisher and book id to a table that has been reduced to one row per ``item_pos``."""
-        return per_book.join(self.books.select("item_pos", *encoding.ENCODED), "item_pos")
+        books = cleaning.tidy_books(self.inputs.books, self.settings.rules)
+        return per_book.join(books.select("item_pos", *encoding.ENCODED), "item_pos")
 
     @cached_property
     def book_counts(self) -> DataFrame:
-        """Train rows and likes for each book row that has cleaned ratings in any split."""
-        labels = self.split.rows.withColumn("label", F.when(F.col("split") == "train", F.col("label")))
-        counts = labels.groupBy("item_pos").agg(*encoding.label_counts())
+        """Train rows and likes for each book row with cleaned ratings in any split; all encodings roll up from it."""
+        train_label = F.when(F.col("split") == "train", F.col("label")).alias("label")
+        counts = self.split.rows.select("item_pos", train_label).groupBy("item_pos").agg(*encoding.label_counts())
         return materialize(self.with_book_keys(counts), "book-counts")
 
+    @cached_property
+    def most_ratings(self) -> int | None:
+        """The train rows of the most rated book, which popularity is measured against."""
+        return encoding.most_rows(encoding.roll_up(self.book_counts, "item_id"))
+
     def encoding_table(self, key: str) -> DataFrame:
         """Counts and encoding of each author, publisher or book id in train; books also get popularity."""
         counts = encoding.roll_up(self.book_counts, key)
         table = encoding.encoding_table(counts, key, self.sizes.prior, self.settings.smoothing)
         return encoding.with_popularity(table, self.most_ratings) if key == "item_id" else table
 
-    @cached_property
-    def most_ratings(self) -> int | None:
-        """The train rows of the most rated book, which popularity is measured against."""
-        return encoding.most_rows(encoding.roll_up(self.book_counts, "item_id"))
-
     @cached_property
     def book_encoder(self) -> encoding.BookEncoder:
         """What gives split rows their book features."""
         counts = self.book_counts
-        totals, most = side_by_side(
+        totals, most = run_concurrently(
             self.spark, lambda: materialize(encoding.key_totals(counts), "book-totals"), lambda: self.most_ratings
         )
         return encoding.BookEncoder(totals, self.sizes.prior, most, self.settings.smoothing)
@@ -107,16 +121,19 @@ class Preparation(Cleaning):
         rows, prior = self.rows_of(*splits), self.sizes.prior
         if "train" not in splits:
             return history.with_final_state(rows, materialize(self.reader_states(), "reader-states"), prior)
-        return history.with_history(rows, prior, self.settings.history_order, sum(map(self.sizes.n_rows, splits)))
+        n_rows = sum(self.sizes.n_rows(split) for split in splits)
+        return history.with_history(rows, prior, self.settings.history_order, n_rows)
+
+    def with_other_features(self, rows: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+        """Complete split rows that have their reader features; ``keys_like`` is as for ``lookup_join``."""
+        return scaling.with_scaled(self.book_encoder.encode(rows, keys_like), self.bounds).select(*FEATURE_TABLE)
 
     def features(self, splits: Sequence[str] = SPLITS) -> DataFrame:
         """The feature table of the named splits. No held-out label enters any feature."""
-        # The split is settled first, so that the strands below do not each work it out.
-        plain, _ = self.rows_of(*splits), self.sizes
-        rows, encoder, bounds = side_by_side(
-            self.spark, lambda: self.with_history(*splits), lambda: self.book_encoder, lambda: self.bounds
-        )
-        return scaling.with_scaled(encoder.encode(rows, keys_like=plain), bounds).select(*FEATURE_TABLE)
+        # This settles the split before the two threads below could each work it out.
+        plain_rows = self.rows_of(*splits)
+        rows, _ = run_concurrently(self.spark, lambda: self.with_history(*splits), lambda: self.book_encoder)
+        return self.with_other_features(rows, keys_like=plain_rows)
 
     def model_inputs(self) -> DataFrame:
         """The features as vectors, with the class weight on train rows and weight 1 elsewhere."""

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
-from shelfsignal.operators.skew import estimated_bytes
+from shelfsignal.operators.sizing import estimated_bytes
 from shelfsignal.sources import storage
 from shelfsignal.sources.scratch import scratch_scope
 

@@ -1,12 +1,12 @@
 """Queries that join and clean the ratings, and account for what that does to them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfsignal.operators import cleaning, joining, profiling
+from shelfsignal.operators import joining, profiling
 from shelfsignal.operators.catalogue import build_catalogue
+from shelfsignal.operators.census import estimate_median_year, judged_join
 from shelfsignal.plans import exports
-from shelfsignal.plans.cleaning import Cleaning, dropped_rows
+from shelfsignal.plans.cleaning import census_of, cleaned_ratings, dropped_rows, filled_ratings
 from shelfsignal.plans.ingestion import open_inputs
 from shelfsignal.schema import ROW_KEY
 from shelfsignal.sources.scratch import scratch_path
@@ -44,23 +44,18 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """All joined rows, with the mean age and 'Unknown' names in the gaps."""
     inputs = open_inputs(spark, data_dir)
-    ages = joining.join_folding_null_keys(inputs._replace(books=inputs.books.select("item_id")))
-    books = cleaning.tidy_books(inputs.books).select("item_pos", "item_id", "author", "publisher")
-    joined = joining.join_inputs(inputs._replace(books=books)).withColumn("age_was_missing", F.isnull("age"))
-    filled = cleaning.fill(joined, "age", cleaning.weighted_mean(ages, "age", "copies"))
+    filled = filled_ratings(inputs, census_of(inputs))
     return filled.select(*ROW_KEY, "author", "publisher", "age", "age_was_missing")
 
 
 def imputation_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean age and the exact median year that cleaning fills in, and how many rows receive each."""
-    return Cleaning(open_inputs(spark, data_dir)).imputation_report()
+    return profiling.imputation_values(spark, census_of(open_inputs(spark, data_dir)))
 
 
 def approx_year_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the median year from a mergeable sketch, within 0.05 percent of the middle rank."""
-    estimate = F.percentile_approx("pub_year", 0.5, MEDIAN_ACCURACY)
-    years = Cleaning(open_inputs(spark, data_dir)).before_year_rule
-    return years.agg(F.count("pub_year").alias("n_years"), estimate.alias("year_median"))
+    return estimate_median_year(judged_join(open_inputs(spark, data_dir)), MEDIAN_ACCURACY)
 
 
 def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,20 +65,22 @@ def clean_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows before and after each cleaning rule."""
-    return Cleaning(open_inputs(spark, data_dir)).funnel()
+    return profiling.cleaning_funnel(spark, census_of(open_inputs(spark, data_dir)))
 
 
 def dropped_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every joined row that cleaning drops, with the first rule it breaks."""
-    return dropped_rows(open_inputs(spark, data_dir))
+    inputs = open_inputs(spark, data_dir)
+    return dropped_rows(inputs, census_of(inputs))
 
 
 def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the cleaned ratings are dislikes and likes."""
-    return profiling.class_distribution(Cleaning(open_inputs(spark, data_dir)).cleaned)
+    return profiling.class_distribution(spark, census_of(open_inputs(spark, data_dir)))
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the distinct readers, books, authors and publishers among the cleaned ratings."""
-    cleaned = Cleaning(open_inputs(spark, data_dir), book_columns=["item_id", "author", "publisher"]).cleaned
+    inputs = open_inputs(spark, data_dir)
+    cleaned = cleaned_ratings(inputs, census_of(inputs))
     return profiling.approx_distinct_counts(cleaned, ["user_id", "item_id", "author", "publisher"])

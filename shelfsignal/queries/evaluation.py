@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsignal.functions.labels import predicted_label
 from shelfsignal.models.networks import CNN, LSTM, Architecture
 from shelfsignal.models.scoring import decisions_by_model, score
 from shelfsignal.operators import evaluation
-from shelfsignal.operators.ordering import first_rows
-from shelfsignal.plans.modelling import count_outcomes
+from shelfsignal.operators.history import without_history
+from shelfsignal.plans.modelling import CONTROL_SCORE, count_outcomes
 from shelfsignal.plans.preparation import prepare
 from shelfsignal.schema import HELD_OUT, ROW_KEY
 from shelfsignal.sources.weights import read_networks
@@ -76,6 +75,22 @@ def best_model_on_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def prediction_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first thirty test rows, with the actual label beside each stored network's prediction."""
     networks = read_networks(spark, data_dir)
-    head = first_rows(prepare(spark, data_dir).features(["test"]), ROW_KEY, 30, "row_no", start=0)
-    predictions = (predicted_label(F.col(each.name)).alias(f"{each.name.lower()}_prediction") for each in networks)
-    return score(head, networks).select("row_no", *ROW_KEY, "label", *predictions)
+    head = evaluation.first_test_rows(prepare(spark, data_dir).features(["test"]))
+    return evaluation.prediction_sample(score(head, networks), [network.name for network in networks])
+
+
+def stored_model_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each stored network ranks the test rows at any threshold, beside the reader's like rate alone."""
+    networks = read_networks(spark, data_dir)
+    scored = score(prepare(spark, data_dir).features(["test"]), networks)
+    return evaluation.roc_auc(scored, [*(network.name for network in networks), CONTROL_SCORE])
+
+
+def compare_models_for_new_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored networks' test metrics when every reader's history is hidden.
+
+    Requests carry no history, so this is the quality that the prediction service can be expected to deliver.
+    """
+    stages = prepare(spark, data_dir)
+    as_requested = stages.with_other_features(without_history(stages.rows_of("test"), stages.sizes.prior))
+    return evaluation.comparison(count_outcomes(as_requested, read_networks(spark, data_dir)))

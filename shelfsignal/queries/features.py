@@ -7,7 +7,7 @@ from shelfsignal.operators import history, scaling
 from shelfsignal.operators.encoding import ENCODED
 from shelfsignal.operators.ordering import first_rows
 from shelfsignal.plans import exports
-from shelfsignal.plans.cleaning import Cleaning
+from shelfsignal.plans.cleaning import census_of, cleaned_ratings
 from shelfsignal.plans.ingestion import open_inputs
 from shelfsignal.plans.preparation import PreparationSettings, prepare
 from shelfsignal.schema import ARRIVAL_ORDER, HELD_OUT, ROW_KEY
@@ -18,15 +18,17 @@ _HISTORY = ("prev_label", "like_rate")
 
 def scale_age_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age and publication year, scaled to the range 0 to 1 by their bounds over all cleaned ratings."""
-    cleaned = Cleaning(open_inputs(spark, data_dir)).cleaned.select(*ROW_KEY, *scaling.SCALED)
-    bounds = exports.store_bounds(spark, scaling.fit_bounds(cleaned), scratch_path(spark, "scaling"))
-    return scaling.with_scaled(cleaned, bounds)
+    inputs = open_inputs(spark, data_dir)
+    census = census_of(inputs)
+    bounds = exports.store_bounds(spark, census.bounds, scratch_path(spark, "scaling"))
+    cleaned = cleaned_ratings(inputs, census, with_names=False)
+    return scaling.with_scaled(cleaned.select(*ROW_KEY, *scaling.SCALED), bounds)
 
 
 def scale_with_train_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out ages and years, scaled by bounds that only train rows had a say in and not clipped."""
-    stages = prepare(spark, data_dir)
-    scaled = scaling.with_scaled(stages.rows_of(*HELD_OUT), scaling.fit_bounds(stages.rows_of("train")))
+    stages = prepare(spark, data_dir, PreparationSettings(scale_on_train=True))
+    scaled = scaling.with_scaled(stages.rows_of(*HELD_OUT), stages.bounds)
     return scaled.select(*ROW_KEY, "split", *scaling.SCALED.values())
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfsignal.plans import exports, ingestion
 from shelfsignal.plans.incremental import ItemStatistics, StoredCatalogue
-from shelfsignal.session import side_by_side
-from shelfsignal.sources.csv_files import LAYOUTS, parse_texts
+from shelfsignal.session import run_concurrently
+from shelfsignal.sources.csv_files import parse_texts
+from shelfsignal.sources.csv_layouts import LAYOUTS
 from shelfsignal.sources.landing import land_files, landed_file_id
 from shelfsignal.sources.scratch import scratch_path
 from shelfsignal.sources.tables import read_table
@@ -44,7 +45,7 @@ def csv_files_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     files, output = read_table(spark, data_dir, "csv_files"), scratch_path(spark, "deliveries")
     folders = {kind: f"{output}/landed/{kind}" for kind in LAYOUTS}
     landings = (partial(land_files, files.where(F.col("file_kind") == kind), folders[kind]) for kind in folders)
-    side_by_side(spark, *landings)
+    run_concurrently(spark, *landings)
     inputs = ingestion.import_exports(spark, folders, f"{output}/inputs", landed_file_id)
     return exports.write_features(inputs, output)
 

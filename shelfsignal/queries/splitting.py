@@ -4,15 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsignal.operators import profiling
-from shelfsignal.operators.combining import stack
+from shelfsignal.operators.combining import union_all
 from shelfsignal.operators.encoding import ENCODED
-from shelfsignal.operators.splitting import StableSplitter
-from shelfsignal.plans.preparation import PreparationSettings, prepare
-from shelfsignal.schema import LABELS, ROW_KEY
-from shelfsignal.session import small_table
+from shelfsignal.operators.splitting import SplitSizes, StableSplitter, quotas
+from shelfsignal.plans.cleaning import census_of, cleaned_ratings
+from shelfsignal.plans.ingestion import open_inputs
+from shelfsignal.plans.preparation import prepare
+from shelfsignal.schema import ROW_KEY
 from shelfsignal.sources.scratch import materialize
 
 
+def _split_sizes(spark: SparkSession, data_dir: str) -> SplitSizes:
+    """The exact split's sizes follow from the label counts, so its members need not be drawn."""
+    return quotas(census_of(open_inputs(spark, data_dir)).label_counts)
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned rating's split: exactly 70/20/10, with the class shares kept and the same members every run."""
     return prepare(spark, data_dir).split.rows.select(*ROW_KEY, "label", "split")
@@ -20,44 +26,42 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A split of about 70/20/10 in each class, in which a row stays where it is when other rows come or go."""
-    stages = prepare(spark, data_dir, PreparationSettings(splitter=StableSplitter()))
-    return stages.split.rows.select(*ROW_KEY, "label", "split")
+    inputs, splitter = open_inputs(spark, data_dir), StableSplitter()
+    cleaned = cleaned_ratings(inputs, census_of(inputs), with_names=False)
+    return cleaned.select(*ROW_KEY, "label", splitter.split_of(splitter.draw()).alias("split"))
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size, likes and share of each split."""
-    return profiling.split_summary(spark, prepare(spark, data_dir).sizes)
+    return profiling.split_summary(spark, _split_sizes(spark, data_dir))
 
 
 def table_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and columns of the three exports, their join and the three model inputs."""
-    stages = prepare(spark, data_dir)
-    return profiling.table_shapes(stages.inputs, stages.joined, stages.sizes)
+    inputs = open_inputs(spark, data_dir)
+    census = census_of(inputs)
+    return profiling.table_shapes(inputs, census, quotas(census.label_counts))
 
 
 def train_prior(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of likes in train, ``g``, which smoothing pulls towards and unseen keys fall back to."""
-    sizes = prepare(spark, data_dir).sizes
-    row = (sizes.n_rows("train"), sizes.n_rows("train", 1), sizes.prior)
-    return small_table(spark, [row], "n_train long, n_liked long, g double")
+    return profiling.train_prior(spark, _split_sizes(spark, data_dir))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights that make likes and dislikes count equally in training; null for an absent class."""
-    sizes = prepare(spark, data_dir).sizes
-    rows = [(label, sizes.n_rows("train", label), sizes.class_weights.get(label)) for label in LABELS]
-    return small_table(spark, rows, "label int, n_rows long, weight double")
+    return profiling.class_weights(spark, _split_sizes(spark, data_dir))
 
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct authors and publishers after cleaning, and the distinct values of all four keys in train."""
     stages = prepare(spark, data_dir)
     cleaned = profiling.distinct_counts(stages.book_counts, ["author", "publisher"])
-    train = stack(
+    train = union_all(
         profiling.distinct_counts(stages.rows_of("train"), ["user_id"]),
         profiling.distinct_counts(stages.book_counts.where("n_rows > 0"), list(ENCODED)),
     )
-    counts = stack(cleaned.withColumn("dataset", F.lit("cleaned")), train.withColumn("dataset", F.lit("train")))
+    counts = union_all(cleaned.withColumn("dataset", F.lit("cleaned")), train.withColumn("dataset", F.lit("train")))
     return counts.select("dataset", "column_name", "n_distinct")
 
 
@@ -67,4 +71,4 @@ def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     per_reader, per_book = (profiling.rows_per_split(stages.split.rows, key) for key in ("user_id", "item_pos"))
     per_book = materialize(stages.with_book_keys(per_book), "book-splits")
     by_book_key = (profiling.cold_start_coverage(per_book, key) for key in ENCODED)
-    return stack(profiling.cold_start_coverage(per_reader, "user_id"), *by_book_key)
+    return union_all(profiling.cold_start_coverage(per_reader, "user_id"), *by_book_key)

@@ -14,6 +14,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Tables are partitioned by split or by status, so a writer per value is cheaper than sorting by it.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # A run generates more than the hundred classes that Spark keeps by default, and meets many of them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -37,7 +41,7 @@ def submit(pool: Executor, spark: SparkSession, action: Callable) -> Future:
     return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
 
 
-def side_by_side(spark: SparkSession, *actions: Callable) -> list:
+def run_concurrently(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions at once, so that the tail of one does not leave executors idle."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         futures = [submit(pool, spark, action) for action in actions]

@@ -50,7 +50,7 @@ class AppendTable:
         if storage.is_finished(self.spark, self._folder(number)):
             return
         with storage.publishing(self.spark, self._folder(number)) as draft:
-            rows.select(*self.columns).write.parquet(draft)
+            storage.write_parquet(rows.select(*self.columns), draft)
             if files is not None:
                 files.select("file_id").write.parquet(f"{draft}/_files")
 

@@ -1,147 +1,78 @@
-"""Reading CSV exports into typed rows that know their file and their place in it."""
+"""Reading CSV exports into typed rows that know their file and their place in it.
+
+How a file is read depends on its size, so that no file holds up one task and small ones need no shuffle:
+
+- up to OWN_TASK_BYTES, it is parsed by the task that reads it;
+- up to WHOLE_FILE_BYTES, that task only cuts it into records, which are shared out for parsing;
+- beyond that, many tasks read it in blocks (see ``csv_blocks``).
+"""
 
 import math
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfsignal.functions import csv_text
-from shelfsignal.functions.shapes import as_rows
+from shelfsignal.functions.shapes import inline_rows
 from shelfsignal.functions.text import parse_decimal, parse_integer
-from shelfsignal.operators.ordering import with_running_totals
-from shelfsignal.operators.skew import spread
-from shelfsignal.sources.scratch import materialize
+from shelfsignal.operators.combining import union_all
+from shelfsignal.operators.sizing import estimated_bytes, spread_if_small
+from shelfsignal.sources.csv_blocks import records_of_lines
+from shelfsignal.sources.csv_layouts import LAYOUTS, CsvLayout
 
-PLACE = ("file_id", "record_no")
+OWN_TASK_BYTES = 256 << 10
 WHOLE_FILE_BYTES = 32 << 20
 _NUMBER_PARSERS = {"long": parse_integer, "double": parse_decimal}
 
 
-@dataclass(frozen=True)
-class CsvLayout:
-    """The declared schema of one kind of export: each header with the name and type of its column."""
-
-    columns: Mapping[str, tuple[str, str]]
-
-    def locate(self, header: Column) -> Column:
-        """The header's ``width``, and the ``places`` of the declared columns in it.
-
-        Columns are found by name, so a file may have others too. If a name is missing, the declared order holds.
-        """
-        names = F.transform(csv_text.fields_of(F.ltrim(header, F.lit("\N{BYTE ORDER MARK}"))), csv_text.unquote)
-        by_name = F.array(*(F.array_position(names, name).cast("int") - 1 for name in self.columns))
-        found = F.struct(F.size(names).alias("width"), by_name.alias("places"))
-        width = len(self.columns)
-        declared = F.struct(F.lit(width).alias("width"), F.lit(list(range(width))).alias("places"))
-        return F.when(F.array_min(by_name) >= 0, found).otherwise(declared)
-
-
-LAYOUTS = {
-    "books": CsvLayout(
-        {
-            "ISBN": ("item_id", "string"),
-            "Book-Title": ("title", "string"),
-            "Book-Author": ("author", "string"),
-            "Year-Of-Publication": ("year_raw", "string"),
-            "Publisher": ("publisher", "string"),
-        }
-    ),
-    "ratings": CsvLayout(
-        {"User-ID": ("user_id", "long"), "ISBN": ("item_id", "string"), "Book-Rating": ("rating", "double")}
-    ),
-    "users": CsvLayout({"User-ID": ("user_id", "long"), "Age": ("age", "double")}),
-}
-
-
 def _records_of_texts(files: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Split files that are small enough to be one value each."""
+    """Cut each ``csv_text`` into rows of ``file_id``, ``header``, ``record_no`` and ``record``."""
     split = files.select("file_id", csv_text.records_of(F.col("csv_text")).alias("records"))
     located = split.withColumn("header", layout.locate(F.get("records", 0)))
     # The outer form keeps Spark from adding an emptiness filter that would split every text a second time.
     return located.select("file_id", "header", F.posexplode_outer("records").alias("record_no", "record"))
 
 
-def _numbered_lines(scan: DataFrame, file_id: Column) -> DataFrame:
-    """Number each file's lines from the sizes of its blocks, without moving the lines."""
-    block, serial = F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("serial")
-    lines = materialize(scan.select(file_id, block, serial, "line"), "lines")
-    blocks = lines.groupBy("file_id", "block").agg(F.count("*").alias("n_lines"), F.max("serial").alias("last"))
-    shift = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("block")) - 1 - F.col("last")
-    shifts = materialize(blocks.select("file_id", "block", shift.alias("shift")), "line-shifts")
-    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return lines.join(shifts, ["file_id", "block"]).select("file_id", line_no, "line")
-
+def _shared_records_of_texts(files: DataFrame, layout: CsvLayout) -> DataFrame:
+    return _records_of_texts(files, layout).repartition("file_id", "record_no")
 
-def _spans(lines: DataFrame) -> DataFrame:
-    """Every line of a record that has several, with the record's ``first_line``.
-
-    Only the few lines that are not whole records can open or close a field. Such a line either ends the same way
-    however it starts, or it may flip the state. So the state at any line follows from the last line of the first
-    kind and the number of flips since.
-    """
 
-    def running(marks: DataFrame, sums: dict[str, Column], lasts: dict[str, Column]) -> DataFrame:
-        return with_running_totals(materialize(marks, "quote-marks"), "file_id", ["line_no"], sums, lasts)
-
-    line, if_shut, if_open = F.col("line"), F.col("if_shut"), F.col("if_open")
-    endings = {"if_shut": csv_text.ends_inside_quotes(line, False), "if_open": csv_text.ends_inside_quotes(line, True)}
-    marks = lines.where(~csv_text.is_whole_record(line)).withColumns(endings).drop("line")
-    marks = running(marks, {"flips": (if_shut & ~if_open).cast("int")}, {})
-    marks = running(marks, {}, {"known": F.when(if_shut == if_open, if_shut.cast("int") + F.col("flips"))})
-    starts_open = (F.coalesce("known", F.lit(0)) + F.col("flips")) % 2 == 1
-    edges = marks.withColumn("closes", starts_open & ~if_open).where(F.col("closes") | (~starts_open & if_shut))
-    closing = running(edges, {}, {"first_line": F.col("line_no")}).where("closes")
-    members = F.explode(F.sequence("first_line", "line_no")).alias("line_no")
-    return materialize(closing.select("file_id", "first_line", members), "spans")
-
-
-def _records_of_lines(lines: DataFrame, layout: CsvLayout) -> DataFrame:
-    """Put the records of large files together from lines that many tasks have read."""
-    marked = lines.join(_spans(lines), ["file_id", "line_no"], "left")
-    text = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
-    spanning = marked.where("first_line IS NOT NULL").groupBy("file_id", "first_line").agg(text)
-    records = (
-        marked.where("first_line IS NULL")
-        .select(*lines.columns)
-        .union(spanning)
-        .select("file_id", "line_no", F.regexp_replace("line", r"\r\z", "").alias("record"))
-        .where(F.col("record") != "")
-    )
-    header = F.when(F.col("line_no") == 0, layout.locate(F.col("record")))
-    numbered = with_running_totals(
-        records, "file_id", ["line_no"], {"record_no": F.lit(1)}, {"header": header}, n_rows=lines.count()
+def _field_texts(records: DataFrame, layout: CsvLayout) -> DataFrame:
+    """Skip the header, and add ``too_wide`` and the text of each declared column, null if it is marked missing."""
+    fields = records.where("record_no > 0").withColumn("fields", csv_text.fields_of(F.col("record")))
+    places = F.col("header.places")
+    unquoted = {column.name: csv_text.unquote(F.get("fields", places[i])) for i, column in enumerate(layout.columns)}
+    return (
+        fields.withColumn("too_wide", F.size("fields") > F.col("header.width"))
+        .withColumns(unquoted)
+        .withColumns({name: csv_text.null_if_marker(F.col(name)) for name in unquoted})
     )
-    return numbered.drop("line_no")
 
 
 def _typed(records: DataFrame, layout: CsvLayout) -> DataFrame:
     """The declared columns of each record, and its ``status``; a rejected one keeps its text in ``record``."""
-    columns = list(layout.columns.values())
-    places = F.col("header.places")
-    texts = (
-        records.where("record_no > 0")
-        .withColumn("fields", csv_text.fields_of(F.col("record")))
-        .withColumns({name: csv_text.unquote(F.get("fields", places[i])) for i, (name, _) in enumerate(columns)})
-        .withColumns({name: csv_text.null_if_marker(F.col(name)) for name, _ in columns})
-    )
-    numbers = {name: _NUMBER_PARSERS[kind](F.trim(name)) for name, kind in columns if kind in _NUMBER_PARSERS}
-    status = F.when(F.size("fields") > F.col("header.width"), "too_wide")
-    for name in numbers:
-        status = status.when(F.isnotnull(name) & F.isnull(f"_{name}"), "bad_number")
-    judged = texts.withColumns({f"_{name}": number for name, number in numbers.items()})
-    outcome = {name: F.col(f"_{name}" if name in numbers else name) for name, _ in columns}
-    outcome |= {"record": F.when(F.col("status") != "accepted", F.col("record")), "status": F.col("status")}
+    rows = _field_texts(records, layout)
+    values = {column.name: F.col(column.name) for column in layout.columns}
+    status = F.when(F.col("too_wide"), "too_wide")
+    for _, name, kind in layout.columns:
+        if kind in _NUMBER_PARSERS:
+            rows = rows.withColumn(f"{name}_number", _NUMBER_PARSERS[kind](F.trim(name)))
+            values[name] = F.col(f"{name}_number")
+            status = status.when(F.isnotnull(name) & values[name].isNull(), "bad_number")
+    judged = rows.withColumn("status", status.otherwise("accepted"))
+    values["record"] = F.when(F.col("status") != "accepted", F.col("record"))
+    values["status"] = F.col("status")
     # Filters stop at a generator. Pushed further, they would parse the record again for each value they test.
-    judged = judged.withColumn("status", status.otherwise("accepted"))
-    return judged.select("file_id", F.col("record_no").cast("long"), as_rows([outcome]))
+    return judged.select("file_id", F.col("record_no").cast("long"), inline_rows([values]))
 
 
 def parse_texts(files: DataFrame, kind: str) -> DataFrame:
     """Parse the files of one kind from a table of ``file_id``, ``file_kind`` and ``csv_text``."""
-    records = _records_of_texts(files.where(F.col("file_kind") == kind), LAYOUTS[kind])
-    return _typed(spread(records, *PLACE, source=files), LAYOUTS[kind])
+    layout, files = LAYOUTS[kind], files.where(F.col("file_kind") == kind)
+    is_small = F.octet_length("csv_text") <= OWN_TASK_BYTES
+    small = _records_of_texts(spread_if_small(files.where(is_small), "file_id"), layout)
+    return _typed(union_all(small, _shared_records_of_texts(files.where(~is_small), layout)), layout)
 
 
 def parse_files(
@@ -151,21 +82,28 @@ def parse_files(
     identify: Callable[[Column], Column] | None = None,
     largest_bytes: float = math.inf,
 ) -> DataFrame:
-    """Parse files of one kind and any size. ``file_id`` is the path, or what ``identify`` makes of it.
+    """Parse files of one kind and any size.
 
-    A small file is split by the task that reads it. A large one is read in blocks by many tasks, even if its
-    fields hold line breaks. A caller who knows the size of the largest file saves the search for large ones.
+    Args:
+        paths: Files, or folders of files.
+        identify: Makes the ``file_id`` of a file's path. By default it is the path itself.
+        largest_bytes: The size of the largest file, if known, which saves looking for large ones.
     """
-    path = F.col("_metadata.file_path")
-    layout, file_id = LAYOUTS[kind], (identify(path) if identify else path).alias("file_id")
-    is_small = F.col("_metadata.file_size") <= WHOLE_FILE_BYTES
-    small = spark.read.schema("csv_text string").text(paths, wholetext=True).where(is_small)
-    records = spread(_records_of_texts(small.select(file_id, "csv_text"), layout), *PLACE, source=small)
+    layout, path, size = LAYOUTS[kind], F.col("_metadata.file_path"), F.col("_metadata.file_size")
+    file_id = (identify(path) if identify else path).alias("file_id")
+    texts = spark.read.schema("csv_text string").text(paths, wholetext=True)
+
+    # Spark would give every few dozen files a task, and so an output file, however tiny they are.
+    tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(texts) // WHOLE_FILE_BYTES)
+    parts = [_records_of_texts(texts.where(size <= OWN_TASK_BYTES).select(file_id, "csv_text").coalesce(tasks), layout)]
+    if largest_bytes > OWN_TASK_BYTES:
+        medium = texts.where((size > OWN_TASK_BYTES) & (size <= WHOLE_FILE_BYTES))
+        parts.append(_shared_records_of_texts(medium.select(file_id, "csv_text"), layout))
     if largest_bytes > WHOLE_FILE_BYTES:
-        large = spark.read.schema("line string").text(paths, lineSep="\n").where(~is_small)
+        large = spark.read.schema("line string").text(paths, lineSep="\n").where(size > WHOLE_FILE_BYTES)
         if not large.isEmpty():
-            records = records.unionByName(_records_of_lines(_numbered_lines(large, file_id), layout))
-    return _typed(records, layout)
+            parts.append(records_of_lines(large, file_id, layout))
+    return _typed(union_all(*parts), layout)
 
 
 def accepted(records: DataFrame) -> DataFrame:

@@ -59,7 +59,5 @@ def materialize(rows: DataFrame, name: str, spark: SparkSession | None = None) -
     """Compute ``rows`` now, and return them as a scan of a scratch table, in their own session or in ``spark``."""
     spark = spark or rows.sparkSession
     path = scratch_path(spark, name)
-    # Ids and positions seldom repeat, so building dictionaries for them only slows the write.
-    plain = {f"parquet.enable.dictionary#{column}": "false" for column, kind in rows.dtypes if kind == "bigint"}
-    rows.write.options(**plain).parquet(path)
+    storage.write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

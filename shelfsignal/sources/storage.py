@@ -69,19 +69,24 @@ def temporary_path(spark: SparkSession, parent: str, prefix: str) -> Iterator[st
         system.delete(location, True)
 
 
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Rename a finished file or folder to its place, which must be free."""
+    system, target = _locate(spark, path)
+    if system.exists(target):
+        raise FileExistsError(f"{path} exists already, and outputs are never replaced")
+    _, source = _locate(spark, draft)
+    if system.getFileStatus(source).isDirectory():
+        system.createNewFile(source.suffix(f"/{FINISHED_MARKER}"))
+    if not system.rename(source, target):
+        raise OSError(f"could not rename {draft} to {path}")
+
+
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Yield a hidden draft path, and rename it to ``path`` once the block has succeeded."""
-    system, target = _locate(spark, path)
+    """Yield a hidden draft path, and publish it as ``path`` once the block has succeeded."""
     with temporary_path(spark, posixpath.dirname(path.rstrip("/")), "_draft") as draft:
         yield draft
-        if system.exists(target):
-            raise FileExistsError(f"{path} exists already, and outputs are never replaced")
-        source = _locate(spark, draft)[1]
-        if system.getFileStatus(source).isDirectory():
-            system.createNewFile(source.suffix(f"/{FINISHED_MARKER}"))
-        if not system.rename(source, target):
-            raise OSError(f"could not rename {draft} to {path}")
+        publish(spark, draft, path)
 
 
 def is_finished(spark: SparkSession, folder: str) -> bool:
@@ -94,13 +99,33 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return True
 
 
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = (), form: str = "parquet") -> DataFrame:
-    """Publish ``rows`` at ``path`` unless an earlier attempt did, and return the table as stored."""
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` to a new folder, with options that suit their columns."""
+    # Positions and numeric ids seldom repeat, so building dictionaries for them only slows the write.
+    ids = [name for name, kind in rows.dtypes if kind == "bigint" and name.endswith(("_pos", "_id", "_no"))]
+    options = {f"parquet.enable.dictionary#{name}": "false" for name in ids}
+    if "binary" in dict(rows.dtypes).values():
+        # One value may hold megabytes, so the writer must not buffer its usual hundred rows before it checks.
+        options["parquet.page.size.row.check.min"] = "1"
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Publish ``rows`` as Parquet unless an earlier attempt did, and return the table as stored."""
+    spark = rows.sparkSession
+    if not is_finished(spark, path):
+        with publishing(spark, path) as draft:
+            write_parquet(rows, draft, partition_by)
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
+    """Publish ``rows`` as JSON lines unless an earlier attempt did, and return them as stored."""
     spark = rows.sparkSession
     if not is_finished(spark, path):
         with publishing(spark, path) as draft:
-            rows.write.format(form).partitionBy(*partition_by).save(draft)
-    return spark.read.format(form).schema(rows.schema).load(path).select(*rows.columns)
+            rows.write.json(draft)
+    return spark.read.schema(rows.schema).json(path)
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:

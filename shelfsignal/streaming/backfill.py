@@ -1,16 +1,21 @@
 """Feeding a stored table through a streaming job, to build the job's output from history."""
 
 from collections.abc import Callable
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfsignal.operators.skew import spread
+from shelfsignal.operators.sizing import spread_if_small
+from shelfsignal.session import run_concurrently
+from shelfsignal.sources import storage
 
+DELIVERIES = 3
 
-def deliveries(history: DataFrame, order_by: str, count: int = 3) -> list[DataFrame]:
+
+def deliveries(history: DataFrame, order_by: str, count: int = DELIVERIES) -> list[DataFrame]:
     """Divide all rows into about ``count`` consecutive ranges of the non-null column ``order_by``."""
     quantiles = F.percentile_approx(order_by, [part / count for part in range(1, count)])
     cuts = sorted(set(history.agg(quantiles).first()[0] or ()))
@@ -23,6 +28,11 @@ def deliveries(history: DataFrame, order_by: str, count: int = 3) -> list[DataFr
 
 def backfill(history: DataFrame, order_by: str, inbox: str, start: Callable[[DataFrame], StreamingQuery]) -> None:
     """Put one delivery after another into ``inbox``, and let the job catch up from its checkpoint after each."""
-    for delivery in deliveries(history, order_by):
-        spread(delivery, order_by).write.mode("append").parquet(inbox)
-        start(history.sparkSession.readStream.schema(history.schema).parquet(inbox)).awaitTermination()
+    spark = history.sparkSession
+    parts = [spread_if_small(part, order_by) for part in deliveries(history, order_by)]
+    with storage.temporary_path(spark, inbox, "_staging") as staging:
+        staged = [f"{staging}/{number}" for number in range(len(parts))]
+        run_concurrently(spark, *(partial(storage.write_parquet, part, path) for part, path in zip(parts, staged)))
+        for number, path in enumerate(staged):
+            storage.publish(spark, path, f"{inbox}/delivery-{number}")
+            start(spark.readStream.schema(history.schema).parquet(f"{inbox}/delivery-*")).awaitTermination()

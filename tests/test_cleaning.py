@@ -1,13 +1,14 @@
 import pytest
-from pyspark.sql import functions as F
 
-from shelfsignal.operators.cleaning import CleaningRules, tidy_books, weighted_mean
-from shelfsignal.plans.cleaning import Cleaning, dropped_rows
+from shelfsignal.operators.census import estimate_median_year, judged_join
+from shelfsignal.operators.cleaning import RULE_NAMES, CleaningRules, tidy_books
+from shelfsignal.plans.cleaning import census_of, cleaned_ratings, dropped_rows
 from shelfsignal.plans.exports import write_cleaned
 from shelfsignal.queries import cleaning
-from shelfsignal.queries.cleaning_sql import CLEANED_RATINGS, CLEANING_STEPS
+from shelfsignal.queries.cleaning_sql import CLEANED_RATINGS, CLEANING_FUNNEL, CLEANING_STEPS, IMPUTATION_VALUES
 from shelfsignal.schema import ROW_KEY
-from tests.support import inputs, table, tuples
+from shelfsignal.sources.tables import read_inputs
+from tests.support import assert_same_rows, inputs, plan_of, table, tuples
 
 BOOKS = [
     (0, "01", "The Red Fox", "A", "2000", "P1"),
@@ -64,7 +65,7 @@ def test_cleaning_fills_drops_labels_and_reports(spark, small, tmp_path):
 
 
 def test_each_dropped_row_names_its_first_broken_rule(small):
-    assert dict(dropped_rows(small).select("rating_pos", "rule_name").collect()) == {
+    assert dict(dropped_rows(small, census_of(small)).select("rating_pos", "rule_name").collect()) == {
         5: "year_range",
         6: "age_range",
         7: "implicit_rating",
@@ -75,28 +76,73 @@ def test_each_dropped_row_names_its_first_broken_rule(small):
 
 
 def test_rules_can_be_changed(small):
-    cleaned = Cleaning(small, CleaningRules(ages=(100, 200), years=(0, 2000), liked_rating=9)).cleaned
+    rules = CleaningRules(ages=(100, 200), years=(0, 2000), liked_rating=9)
+    assert tuple(rules.checks()) == RULE_NAMES
+    cleaned = cleaned_ratings(small, census_of(small, rules))
     assert tuples(cleaned.select("rating_pos", "label")) == [(4, 0), (5, 1), (6, 1), (12, 0)]
 
 
 def test_null_keys_are_counted_without_spelling_out_their_combinations(spark):
     n = 2000
     books, ratings = [(i, None, "t", "a", "2000", "p") for i in range(n)], [(i, None, None, 9) for i in range(n)]
-    stages = Cleaning(inputs(spark, books, ratings, [(i, None, i if i % 2 else None) for i in range(n)]))
-    assert stages.joined.count() == 2 * n
-    assert stages.age_mean == pytest.approx(n / 2)
-    assert stages.funnel().first() == (1, "missing_value", n**3, 0)
+    keyless = inputs(spark, books, ratings, [(i, None, i if i % 2 else None) for i in range(n)])
+    census = census_of(keyless)
+    assert judged_join(keyless).count() == 2 * n
+    assert census.fills["age"].value == pytest.approx(n / 2)
+    assert census.rows_left == [n**3, 0, 0, 0, 0, 0]
+    assert cleaned_ratings(keyless, census).count() == 0
 
 
 def test_without_any_known_age_every_row_fails_the_age_rule(spark):
-    stages = Cleaning(inputs(spark, BOOKS, RATINGS[2:4], [(0, 2, float("nan"))]))
-    assert (stages.age_mean, stages.year_median) == (None, None)
-    assert stages.funnel().collect()[1] == (2, "age_range", 2, 0)
+    census = census_of(inputs(spark, BOOKS, RATINGS[2:4], [(0, 2, float("nan"))]))
+    assert census.fills == {"age": (None, 2), "pub_year": (None, 0)}
+    assert census.rows_left == [2, 2, 0, 0, 0, 0]
 
 
 def test_the_mean_of_a_constant_is_exactly_that_constant(spark):
-    rows = spark.range(1000).select(F.lit(30.1).alias("age"), (F.col("id") + 1).alias("copies"))
-    assert weighted_mean(rows, "age", "copies") == 30.1
+    ratings = [(i, i % 2, "01", 9) for i in range(2000)]
+    census = census_of(inputs(spark, BOOKS, ratings, [(0, 0, 30.1), (1, 1, None)]))
+    assert (census.fills["age"].value, census.bounds["age"]) == (30.1, (30.1, 30.1))
+
+
+@pytest.mark.parametrize(
+    ("ages", "years"),
+    [
+        pytest.param([None, 20, 900], ["1950", None, "2000", "2020"], id="mean age out of range"),
+        pytest.param([None, 20, 30], ["0", None, "0", "0", "2020"], id="median year out of range"),
+        pytest.param([None, 20, 900], ["1999.25", None, "1999.5", "1999.75", "2020"], id="fractional median"),
+        pytest.param([None, 20, 30], ["9000", None, "7000", "8000", "-3", "2020"], id="median beyond the slots"),
+        pytest.param([None, 20, float("inf")], ["junk", None], id="infinite mean and no year"),
+    ],
+)
+def test_census_agrees_with_cleaning_step_by_step(spark, tables, tmp_path, ages, years):
+    pairs = [(reader, book) for reader in range(len(ages)) for book in range(reader, len(years))]
+    odd = tables.replacing(
+        tmp_path,
+        books=[{"item_pos": i, "item_id": str(i), "year_raw": year} for i, year in enumerate(years)],
+        readers=[{"user_pos": i, "user_id": i, "age": age} for i, age in enumerate(ages)],
+        ratings=[
+            {"rating_pos": i, "user_id": reader, "item_id": str(book), "rating": 7 + i % 2}
+            for i, (reader, book) in enumerate(pairs)
+        ],
+    )
+    given, expected = read_inputs(spark, odd.path), odd.sql(CLEANED_RATINGS)
+    census, judged = census_of(given), judged_join(given)
+    fills = odd.sql(IMPUTATION_VALUES).astype(object).replace(float("nan"), None).iloc[0]
+    assert [*census.fills["age"], *census.fills["pub_year"]] == pytest.approx(fills.tolist())
+    assert census.rows_left[1:] == odd.sql(CLEANING_FUNNEL).sort_values("step_no").rows_after.tolist()
+    assert census.label_counts == expected.label.value_counts().to_dict()
+    for column, bounds in census.bounds.items():
+        assert bounds == (min(expected[column], default=None), max(expected[column], default=None))
+    assert_same_rows(census.clean(judged), expected[census.clean(judged).columns])
+    assert estimate_median_year(judged, 100).first().n_years == census.rows_left[4] - fills.n_year_missing
+
+
+def test_rules_reach_the_scan_of_the_ratings(spark, larger_tables):
+    given = read_inputs(spark, larger_tables.path)
+    plan = plan_of(cleaned_ratings(given, census_of(given), with_names=False))
+    assert "PushedFilters: [IsNotNull(rating)" in plan
+    assert "title" not in plan and "publisher" not in plan
 
 
 def test_only_finite_decimal_numbers_are_years(spark):

@@ -51,7 +51,9 @@ def test_load_report_accounts_for_every_file(spark, tables):
     assert_same_rows(result, expected[result.columns])
 
 
-def test_tangled_texts_parse_as_the_csv_module_reads_them(spark):
+@pytest.mark.parametrize("own_task_bytes", [csv_files.OWN_TASK_BYTES, 150])
+def test_tangled_texts_parse_as_the_csv_module_reads_them(spark, monkeypatch, own_task_bytes):
+    monkeypatch.setattr(csv_files, "OWN_TASK_BYTES", own_task_bytes)
     files = tangled_files(spark, 3000)
     records = csv_files.parse_texts(files, "books")
     assert_same_rows(records.drop("record"), brute_force.csv_records(fetch(files), "books"))
@@ -63,6 +65,7 @@ def test_landed_files_are_unchanged_and_large_ones_are_read_in_blocks(spark, tmp
     for file in files.collect():
         assert (tmp_path / f"in box/{file.file_id}.csv").read_bytes() == file.csv_text.encode()
 
+    monkeypatch.setattr(csv_files, "OWN_TASK_BYTES", len(BOOK_HEADER))
     monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 150)
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:

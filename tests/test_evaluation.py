@@ -101,3 +101,26 @@ def test_prediction_sample(spark, tables, scored_features):
     predictions = {f"{model.lower()}_prediction": (head[model] >= 0.5).astype(int) for model in MODELS}
     result = queries.prediction_sample(spark, tables.path)
     assert_same_rows(result, head.assign(row_no=range(30), **predictions)[result.columns])
+
+
+def test_roc_auc_counts_ties_half_and_needs_both_labels(spark):
+    scored = small_table(spark, SCORED, SCHEMA)
+    assert tuples(evaluation.roc_auc(scored, ["a", "b"])) == [("a", 5 / 8), ("b", 1 / 2)]
+    assert tuples(evaluation.roc_auc(scored.where("label = 1"), ["a"])) == [("a", None)]
+
+
+def test_roc_auc_of_the_stored_networks_equals_a_count_of_all_pairs(spark, tables, scored_features, as_if_large):
+    likes, dislikes = (scored_features.query(f"split == 'test' and label == {label}") for label in (1, 0))
+    margins = {name: np.subtract.outer(likes[name].values, dislikes[name].values) for name in (*MODELS, "like_rate")}
+    expected = {name: (np.sign(margin.round(13)).mean() + 1) / 2 for name, margin in margins.items()}
+    assert dict(queries.stored_model_roc_auc(spark, tables.path).collect()) == pytest.approx(expected)
+
+
+def test_comparison_for_new_readers_hides_all_history(spark, tables, scored_features):
+    prior = scored_features.query("split == 'train'").label.mean()
+    test = scored_features.query("split == 'test'").assign(prev_label=0.5, like_rate=prior)
+    scores = brute_force.probabilities(tables.read("network_weights"), test)
+    result = queries.compare_models_for_new_readers(spark, tables.path).collect()
+    assert {row.model_name: row[1:5] for row in result} == {
+        model: brute_force.cells(test.label, scores[model]) for model in MODELS
+    }

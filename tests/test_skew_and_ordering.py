@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from shelfsignal.operators import ordering, skew
+from shelfsignal.operators import ordering, ranges, sizing, skew
 from shelfsignal.session import small_table
 from shelfsignal.sources.scratch import materialize
 from tests.support import plan_of, tuples
@@ -54,10 +54,10 @@ def test_a_few_rows_fetch_only_their_keys_from_a_large_table(spark):
 
 def test_a_table_that_only_looks_small_is_not_broadcast(spark, monkeypatch):
     packed = materialize(spark.range(50_000).withColumn("text", F.lit("x" * 1000)), "compressible")
-    monkeypatch.setattr(skew, "BROADCAST_BYTES", 10 << 20)
-    assert skew.estimated_bytes(packed) < 1 << 20
-    assert not skew.fits_broadcast(packed)
-    assert skew.fits_broadcast(packed.select("id"))
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 10 << 20)
+    assert sizing.estimated_bytes(packed) < 1 << 20
+    assert not sizing.fits_broadcast(packed)
+    assert sizing.fits_broadcast(packed.select("id"))
 
 
 @pytest.mark.parametrize("key", ["key", None])
@@ -81,13 +81,20 @@ def test_running_totals_of_cut_keys_equal_a_plain_loop(spark, as_if_large, key):
     assert tuples(result.select("minor", "n", "sum", "last")) == sorted(expected)
 
 
+@pytest.mark.parametrize("n_cuts", [1, 2, 3, 8, 13])
+def test_a_rows_range_is_the_number_of_cuts_at_or_before_it(spark, n_cuts):
+    rows = spark.range(5 * n_cuts + 3).withColumn("key", F.lit("only"))
+    ranged = ranges.find_cuts(rows, "key", ["id"], range_rows=5).with_range(rows, "range")
+    assert tuples(ranged.select("id", "range")) == [(i, (i + 1) // 5) for i in range(5 * n_cuts + 3)]
+
+
 def test_running_totals_share_hot_keys_among_tasks(spark, as_if_large, uncoalesced):
     numbered = ordering.with_running_totals(lopsided(spark, 60_000), "key", ["id"], {}, {"previous": F.col("id")})
     assert largest_task_share(numbered) < 0.25
 
 
 def test_thousands_of_ranges_still_make_a_small_plan(spark, as_if_large, monkeypatch):
-    monkeypatch.setattr(ordering, "slice_count", lambda spark: skew.MOST_SLICES)
+    monkeypatch.setattr(ordering, "slice_count", lambda spark, per_task: sizing.MOST_SLICES)
     numbered = ordering.number_rows(spark.range(200_000).withColumn("key", F.col("id") % 2), ["id"], "n", key="key")
     assert numbered.where(F.col("n") != F.floor(F.col("id") / 2)).count() == 0
 

@@ -8,7 +8,7 @@ from shelfsignal.models.networks import CNN, cross_entropy
 from shelfsignal.models.schedule import Schedule, best_epoch
 from shelfsignal.models.shards import ShardSizing, pack_shards
 from shelfsignal.models.training import Trainer, TrainingSettings
-from shelfsignal.operators.splitting import GivenSplit, SplitSizes
+from shelfsignal.operators.splitting import SplitSizes, count_splits
 from shelfsignal.queries import fitting
 from shelfsignal.queries.features_sql import FEATURE_TABLE, MODEL_INPUT_VECTORS
 from shelfsignal.schema import FEATURES, ROW_KEY
@@ -61,7 +61,7 @@ def features(spark, scored_features):
 
 @pytest.fixture(scope="module")
 def shards(features):
-    return pack_shards(features, GivenSplit(features).sizes, ShardSizing(fewest_rows=100, preferred_count=5))
+    return pack_shards(features, count_splits(features), ShardSizing(fewest_rows=100, preferred_count=5))
 
 
 def test_every_row_is_in_one_shard_and_results_add_up_through_a_tree(shards, scored_features, monkeypatch):
@@ -72,6 +72,13 @@ def test_every_row_is_in_one_shard_and_results_add_up_through_a_tree(shards, sco
         assert totals.tolist() == [5, len(rows), rows.label.sum()]
 
 
+def test_shards_are_the_same_when_a_task_packs_several(features, shards, monkeypatch):
+    monkeypatch.setattr(sharding, "slice_count", lambda spark: 2)
+    repacked = pack_shards(features, shards.sizes, ShardSizing(fewest_rows=100, preferred_count=5))
+    assert len(repacked.table.inputFiles()) == 2
+    assert repacked.table.orderBy("shard").collect() == shards.table.orderBy("shard").collect()
+
+
 def test_a_resumed_fit_equals_an_unbroken_one_and_keeps_its_best_epoch(features, shards, scored_features, tmp_path):
     unbroken = Trainer(CNN, shards, SHORT).fit()
     assert len(Trainer(CNN, shards, SHORT, str(tmp_path)).fit(pause_after=3).epochs) == 3
@@ -97,7 +104,7 @@ def test_fitting_needs_train_rows_but_copes_without_val_rows(features):
     with pytest.raises(ValueError, match="no train rows"):
         pack_shards(features, SplitSizes({}))
     lonely = features.where("split = 'train'").orderBy(*ROW_KEY).limit(1)
-    fit = Trainer(CNN, pack_shards(lonely, GivenSplit(lonely).sizes)).fit(pause_after=2)
+    fit = Trainer(CNN, pack_shards(lonely, count_splits(lonely))).fit(pause_after=2)
     assert np.isfinite(fit.val_losses).all()
 
 
