@@ -24,18 +24,18 @@ class RangeCuts:
     key_hashes: Sequence[int]
 
     def is_cut(self) -> Column:
-        """Whether a row's key has a cut point. Any other key lies wholly in one range."""
+        """Whether a row's key has a cut point."""
         return F.xxhash64(self.key).isin(*self.key_hashes)
 
     def with_range(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the row's range: the number of cut points at or before it.
+        """Add the row's range: the number of cut points at or before it, or 0 if its key is not cut.
 
         This is a binary search, unrolled so that it stays in generated code. Each step settles one bit of the
         number, and holds only the points that it can probe.
         """
         point_type = rows.select(self.key, *self.order).schema.toNullable()
-        found = F.col(name)
-        rows = rows.withColumns({"_point": F.struct(self.key, *self.order).cast(point_type), name: F.lit(0)})
+        point = F.when(self.is_cut(), F.struct(self.key, *self.order).cast(point_type))
+        rows, found = rows.withColumns({"_point": point, name: F.lit(0)}), F.col(name)
         for bit in reversed(range(len(self.points).bit_length())):
             probes = self.points[2**bit - 1 :: 2 ** (bit + 1)]
             probe = F.get(F.from_json(F.lit(f"[{','.join(probes)}]"), ArrayType(point_type)), found)

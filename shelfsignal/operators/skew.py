@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from shelfsignal.operators import sizing
 from shelfsignal.session import small_table
 
+FEW_ROWS_SHARE = 0.1
+
 
 def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
     """Map the hash of each key that holds more than one slice of ``rows`` to the number of slices it needs.
@@ -56,16 +58,17 @@ def lookup_join(
     """
     table = table.withColumnRenamed(key, "_key")
     matches = F.col(key).eqNullSafe(F.col("_key")) if null_safe else F.col(key) == F.col("_key")
-    threshold = sizing.broadcast_threshold(rows.sparkSession)
-    if sizing.estimated_bytes(table) <= threshold:
-        return rows.join(table, matches, how).drop("_key")
-    if threshold >= 0 and sizing.fits_broadcast(table):
-        return rows.join(F.broadcast(table), matches, how).drop("_key")
-
     keys = (rows if keys_like is None else keys_like).select(key)
-    if sizing.estimated_bytes(keys) <= threshold:
-        # A few rows should not make all of a large table move.
-        table = table.join(keys.distinct(), matches, "semi")
-    hot = hot_keys(keys, key)
-    joined = _salted_join(rows, table, key, matches, how, row_id, hot) if hot else rows.join(table, matches, how)
+    threshold, table_bytes = sizing.broadcast_threshold(rows.sparkSession), sizing.estimated_bytes(table)
+    if table_bytes <= threshold:
+        joined = rows.join(table, matches, how)
+    elif sizing.estimated_bytes(keys) <= min(threshold, table_bytes * FEW_ROWS_SHARE):
+        # A few rows, such as a micro-batch of requests, should not make all of a large table move.
+        joined = rows.join(table.join(keys.distinct(), matches, "semi"), matches, how)
+    elif threshold >= 0 and sizing.fits_broadcast(table):
+        joined = rows.join(F.broadcast(table), matches, how)
+    elif hot := hot_keys(keys, key):
+        joined = _salted_join(rows, table, key, matches, how, row_id, hot)
+    else:
+        joined = rows.join(table, matches, how)
     return joined.drop("_key")

@@ -10,18 +10,21 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from itertools import accumulate
+from itertools import accumulate, product
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from shelfsignal.operators import ordering
-from shelfsignal.schema import HELD_OUT, LABELS, ROW_KEY, SEED
+from shelfsignal.schema import LABELS, ROW_KEY, SEED, SPLITS
 from shelfsignal.sources.scratch import materialize
 
 HELD_OUT_SHARE = Fraction(3, 10)
 TEST_SHARE_OF_HELD_OUT = Fraction(1, 3)
+# Seven hexadecimal digits fit an integer column.
+DRAW_DIGITS = 7
+BUCKETS_PER_LABEL = 1024
 
 
 @dataclass(frozen=True)
@@ -88,40 +91,39 @@ class Splitter(Protocol):
 
 
 class _Border(NamedTuple):
-    """Where a split begins in one label's line: after ``offset`` of the ``n_tied`` rows that have this ``draw``."""
+    """Where a split begins in one label's line: after ``offset`` rows of this ``bucket``."""
 
     split: str
     label: int
-    draw: int
+    bucket: int
     offset: int
-    n_tied: int
 
 
-def _find_borders(label: int, rows_per_draw: Mapping[int, int], sizes: SplitSizes) -> list[_Border]:
-    """The borders of val and test in one label's line, unless they have no rows of that label."""
-    draws = sorted(rows_per_draw)
-    rows_before = [0, *accumulate(rows_per_draw[draw] for draw in draws)]
-    borders, rank = [], sizes.n_rows("train", label)
-    for split in HELD_OUT:
-        if sizes.n_rows(split, label):
+def _bucket() -> Column:
+    """A stretch of one label's line, from the label and the leading bits of the draw."""
+    return F.col("label") * BUCKETS_PER_LABEL + F.floor(F.col("draw") / (16**DRAW_DIGITS // BUCKETS_PER_LABEL))
+
+
+def _find_borders(bucket_rows: Mapping[int, int], sizes: SplitSizes) -> list[_Border]:
+    """The borders of val and test in each label's line, unless they have no rows of that label."""
+    buckets = sorted(bucket_rows)
+    rows_before = [0, *accumulate(bucket_rows[bucket] for bucket in buckets)]
+    borders, rank = [], 0
+    for label, split in product(LABELS, SPLITS):
+        if split != "train" and sizes.n_rows(split, label):
             place = bisect_right(rows_before, rank) - 1
-            borders.append(_Border(split, label, draws[place], rank - rows_before[place], rows_per_draw[draws[place]]))
+            borders.append(_Border(split, label, buckets[place], rank - rows_before[place]))
         rank += sizes.n_rows(split, label)
     return borders
 
 
-def _tie_group(label: int | Column, draw: int | Column) -> int | Column:
-    """One number for a label and a draw."""
-    return draw * len(LABELS) + label
-
-
 @dataclass(frozen=True)
 class StratifiedSplitter:
     """Exact sizes and repeatable members.
 
     Each label's rows line up by a seeded MD5 of ``draw_from``, then by ``row_key``. The line is cut at the quotas,
     train first. The rows are neither sorted nor shuffled for this, because only those that begin val and test
-    have to be found. Counts per draw tell which draws they have, just the rows with those draws are ranked, and
+    have to be found. Counts per bucket of draws tell which buckets hold them, just those buckets are ranked, and
     every row then compares itself with constants.
     """
 
@@ -130,47 +132,51 @@ class StratifiedSplitter:
     row_key: Sequence[str] = ROW_KEY
 
     def draw(self) -> Column:
-        """The digest's first three digits, as a number below 4096."""
-        return F.conv(F.substring(self._digest(), 1, 3), 16, 10).cast("int")
+        """The digest's first digits, as a number."""
+        return F.conv(F.substring(self._digest(), 1, DRAW_DIGITS), 16, 10).cast("int")
 
     def divide(self, drawn: DataFrame) -> Split:
         """Replace the ``draw`` of labelled rows with their ``split``. This scans the rows twice."""
-        rows_per_draw = {label: Counter() for label in LABELS}
-        for label, draw, n_rows in drawn.groupBy("label", "draw").count().collect():
-            rows_per_draw[label][draw] = n_rows
-        sizes = quotas({label: counts.total() for label, counts in rows_per_draw.items()})
-        borders = [border for label in LABELS for border in _find_borders(label, rows_per_draw[label], sizes)]
-
+        bucket_rows = dict(drawn.groupBy(_bucket()).count().collect())
+        label_counts = Counter()
+        for bucket, n_rows in bucket_rows.items():
+            label_counts[bucket // BUCKETS_PER_LABEL] += n_rows
+        sizes = quotas(label_counts)
+
+        borders = _find_borders(bucket_rows, sizes)
+        places = self._places_around(borders, drawn, bucket_rows)
         split = F.lit("train")
-        for border, first_row in zip(borders, self._rows_at(borders, drawn)):
-            split = F.when(self._is_at_or_after(border, first_row), border.split).otherwise(split)
+        for name, label, bucket, offset in borders:
+            reached = self._has_reached(places[bucket, offset], before=places.get((bucket, offset - 1)))
+            split = F.when((F.col("label") == label) & reached, name).otherwise(split)
         return Split(drawn.withColumn("split", split).drop("draw"), sizes)
 
     def _digest(self) -> Column:
         return F.md5(F.concat(F.lit(f"{self.seed}:"), F.col(self.draw_from).cast("string")))
 
     def _place_in_line(self) -> Column:
-        return F.struct(self._digest().alias("digest"), *self.row_key)
-
-    def _rows_at(self, borders: Sequence[_Border], drawn: DataFrame) -> list[Row]:
-        """The place in line of the row at each border."""
-        n_tied = {_tie_group(border.label, border.draw): border.n_tied for border in borders}
-        group = _tie_group(F.col("label"), F.col("draw"))
-        tied = drawn.where(group.isin(*n_tied)).select(group.alias("group"), self._place_in_line().alias("place"))
-        n_rows = sum(n_tied.values())
+        return F.struct("draw", self._digest().alias("digest"), *self.row_key)
+
+    def _places_around(
+        self, borders: Sequence[_Border], drawn: DataFrame, bucket_rows: Mapping[int, int]
+    ) -> dict[tuple[int, int], Row]:
+        """The places in line of the rows on both sides of each border, by bucket and offset."""
+        buckets = {border.bucket for border in borders}
+        near = drawn.where(_bucket().isin(buckets)).select(_bucket().alias("bucket"), self._place_in_line().alias("at"))
+        n_rows = sum(bucket_rows[bucket] for bucket in buckets)
         if n_rows > ordering.SMALLEST_RANGE_ROWS:
-            tied = materialize(tied, "split-borders")
-        ranked = ordering.number_rows(tied, ["place"], "offset", key="group", n_rows=n_rows)
-        candidates = ranked.where(F.col("offset").isin([border.offset for border in borders])).collect()
-        places = {(row.group, row.offset): row.place for row in candidates}
-        return [places[_tie_group(border.label, border.draw), border.offset] for border in borders]
-
-    def _is_at_or_after(self, border: _Border, place: Row) -> Column:
-        """Only a row that has the border's own draw needs its digest worked out again."""
-        first_place = F.struct(*(F.lit(value).alias(name) for name, value in place.asDict().items()))
+            near = materialize(near, "split-borders")
+        ranked = ordering.number_rows(near, ["at"], "offset", key="bucket", n_rows=n_rows)
+        offsets = {border.offset + step for border in borders for step in (-1, 0)}
+        return {(row.bucket, row.offset): row.at for row in ranked.where(F.col("offset").isin(offsets)).collect()}
+
+    def _has_reached(self, first: Row, before: Row | None) -> Column:
+        """Whether a row is at or after ``first``. The draw alone tells, unless the row just ``before`` shares it."""
         draw = F.col("draw")
-        reached = F.when(draw == border.draw, self._place_in_line() >= first_place).otherwise(draw > border.draw)
-        return (F.col("label") == border.label) & reached
+        if before is None or before.draw < first.draw:
+            return draw >= first.draw
+        place = F.struct(*(F.lit(value).alias(name) for name, value in first.asDict().items()))
+        return F.when(draw == first.draw, self._place_in_line() >= place).otherwise(draw > first.draw)
 
 
 @dataclass(frozen=True)

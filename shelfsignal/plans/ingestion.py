@@ -6,13 +6,13 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsignal.operators.combining import union_all
 from shelfsignal.operators.ordering import number_rows
 from shelfsignal.plans.runs import run_in
 from shelfsignal.schema import ROW_KEY
 from shelfsignal.session import run_concurrently
 from shelfsignal.sources import csv_files, storage
 from shelfsignal.sources.csv_layouts import LAYOUTS
+from shelfsignal.sources.landing import land_files_by_kind, landed_file_id
 from shelfsignal.sources.scratch import scratch_path
 from shelfsignal.sources.tables import RatingInputs, read_inputs
 
@@ -47,6 +47,12 @@ def import_exports(
         return RatingInputs(*run_concurrently(spark, *loads))
 
 
+def import_deliveries(files: DataFrame, output: str) -> RatingInputs:
+    """Land a table of delivered files in ``<output>/landed``, and import them, in order, to ``<output>/inputs``."""
+    folders = land_files_by_kind(files, f"{output}/landed", list(LAYOUTS))
+    return import_exports(files.sparkSession, folders, f"{output}/inputs", landed_file_id)
+
+
 def open_inputs(spark: SparkSession, folder: str, import_to: str | None = None) -> RatingInputs:
     """The inputs in ``folder``: its Parquet tables or, if it has none, its three CSV exports."""
     if storage.exists(spark, f"{folder}/ratings.parquet"):
@@ -57,9 +63,7 @@ def open_inputs(spark: SparkSession, folder: str, import_to: str | None = None)
 
 def load_report(files: DataFrame) -> DataFrame:
     """For each delivered file the records found, accepted and rejected; a file without records has zeros."""
-    statuses = union_all(*(csv_files.parse_texts(files, kind).select("file_id", "status") for kind in LAYOUTS))
-    tallies = {"n_records": F.count("*")}
-    tallies |= {f"n_{name}": F.count_if(F.col("status") == name) for name in ("accepted", "too_wide", "bad_number")}
-    counts = statuses.groupBy("file_id").agg(*(tally.alias(name) for name, tally in tallies.items()))
-    known = files.where(F.col("file_kind").isin(*LAYOUTS)).select("file_id", "file_kind")
-    return known.join(counts, "file_id", "left").fillna(0, list(tallies))
+    known = files.where(F.col("file_kind").isin(*LAYOUTS))
+    by_status = (F.count_if(F.col("status") == status).alias(f"n_{status}") for status in csv_files.STATUSES)
+    counts = csv_files.record_statuses(known).groupBy("file_id").agg(F.count("*").alias("n_records"), *by_status)
+    return known.select("file_id", "file_kind").join(counts, "file_id", "left").fillna(0)

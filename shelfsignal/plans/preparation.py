@@ -52,8 +52,12 @@ class Preparation:
 
     @cached_property
     def _joined(self) -> DataFrame:
-        draw = F.when(F.col("rules_passed") == ALL_RULES, self.settings.splitter.draw())
-        return materialize(judged_join(self.inputs, self.settings.rules).withColumn("draw", draw), "joined")
+        may_stay = F.col("rules_passed") == ALL_RULES
+        # Rows that a rule has dropped will only be counted, so they are stored without what identifies them.
+        identity = {name: F.col(name) for name in (*ROW_KEY, "user_id")} | {"draw": self.settings.splitter.draw()}
+        judged = judged_join(self.inputs, self.settings.rules)
+        slimmed = judged.withColumns({name: F.when(may_stay, value) for name, value in identity.items()})
+        return materialize(slimmed, "joined")
 
     @cached_property
     def census(self) -> Census:

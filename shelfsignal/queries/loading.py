@@ -1,16 +1,10 @@
 """Queries over the delivered CSV files."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfsignal.plans import exports, ingestion
 from shelfsignal.plans.incremental import ItemStatistics, StoredCatalogue
-from shelfsignal.session import run_concurrently
 from shelfsignal.sources.csv_files import parse_texts
-from shelfsignal.sources.csv_layouts import LAYOUTS
-from shelfsignal.sources.landing import land_files, landed_file_id
 from shelfsignal.sources.scratch import scratch_path
 from shelfsignal.sources.tables import read_table
 
@@ -42,11 +36,8 @@ def csv_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_files_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the deliveries as files, import them in order of delivery, and write their feature table."""
-    files, output = read_table(spark, data_dir, "csv_files"), scratch_path(spark, "deliveries")
-    folders = {kind: f"{output}/landed/{kind}" for kind in LAYOUTS}
-    landings = (partial(land_files, files.where(F.col("file_kind") == kind), folders[kind]) for kind in folders)
-    run_concurrently(spark, *landings)
-    inputs = ingestion.import_exports(spark, folders, f"{output}/inputs", landed_file_id)
+    output = scratch_path(spark, "deliveries")
+    inputs = ingestion.import_deliveries(read_table(spark, data_dir, "csv_files"), output)
     return exports.write_features(inputs, output)
 
 

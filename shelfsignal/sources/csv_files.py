@@ -19,8 +19,9 @@ from shelfsignal.functions.text import parse_decimal, parse_integer
 from shelfsignal.operators.combining import union_all
 from shelfsignal.operators.sizing import estimated_bytes, spread_if_small
 from shelfsignal.sources.csv_blocks import records_of_lines
-from shelfsignal.sources.csv_layouts import LAYOUTS, CsvLayout
+from shelfsignal.sources.csv_layouts import LAYOUTS, NUMBERS_OF_ALL_KINDS, CsvLayout
 
+STATUSES = ("accepted", "too_wide", "bad_number")
 OWN_TASK_BYTES = 256 << 10
 WHOLE_FILE_BYTES = 32 << 20
 _NUMBER_PARSERS = {"long": parse_integer, "double": parse_decimal}
@@ -28,7 +29,7 @@ _NUMBER_PARSERS = {"long": parse_integer, "double": parse_decimal}
 
 def _records_of_texts(files: DataFrame, layout: CsvLayout) -> DataFrame:
     """Cut each ``csv_text`` into rows of ``file_id``, ``header``, ``record_no`` and ``record``."""
-    split = files.select("file_id", csv_text.records_of(F.col("csv_text")).alias("records"))
+    split = files.withColumn("records", csv_text.records_of(F.col("csv_text")))
     located = split.withColumn("header", layout.locate(F.get("records", 0)))
     # The outer form keeps Spark from adding an emptiness filter that would split every text a second time.
     return located.select("file_id", "header", F.posexplode_outer("records").alias("record_no", "record"))
@@ -67,14 +68,22 @@ def _typed(records: DataFrame, layout: CsvLayout) -> DataFrame:
     return judged.select("file_id", F.col("record_no").cast("long"), inline_rows([values]))
 
 
-def parse_texts(files: DataFrame, kind: str) -> DataFrame:
-    """Parse the files of one kind from a table of ``file_id``, ``file_kind`` and ``csv_text``."""
-    layout, files = LAYOUTS[kind], files.where(F.col("file_kind") == kind)
+def _parse_table(files: DataFrame, layout: CsvLayout) -> DataFrame:
     is_small = F.octet_length("csv_text") <= OWN_TASK_BYTES
     small = _records_of_texts(spread_if_small(files.where(is_small), "file_id"), layout)
     return _typed(union_all(small, _shared_records_of_texts(files.where(~is_small), layout)), layout)
 
 
+def parse_texts(files: DataFrame, kind: str) -> DataFrame:
+    """Parse the files of one kind from a table of ``file_id``, ``file_kind`` and ``csv_text``."""
+    return _parse_table(files.where(F.col("file_kind") == kind), LAYOUTS[kind])
+
+
+def record_statuses(files: DataFrame) -> DataFrame:
+    """The ``file_id`` and ``status`` of each record in a table of files of any known kinds."""
+    return _parse_table(files, NUMBERS_OF_ALL_KINDS).select("file_id", "status")
+
+
 def parse_files(
     spark: SparkSession,
     paths: str | list[str],

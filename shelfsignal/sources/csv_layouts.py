@@ -1,5 +1,6 @@
 """The declared schemas of the three kinds of CSV export."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -23,21 +24,29 @@ class CsvLayout:
 
     columns: tuple[CsvColumn, ...]
 
-    def locate(self, header: Column) -> Column:
-        """A struct of the header's ``width`` and the ``places`` of the declared columns in it, counted from 0.
+    def locate(self, header: Column, wanted: Sequence[CsvColumn] | None = None) -> Column:
+        """A struct of the header's ``width`` and the ``places`` of the columns in it, counted from 0.
 
         Columns are found by name, so a file may have others too. If a name is missing, the usual order holds.
+        The places are those of the ``wanted`` columns if given, with -1 for any that this layout lacks.
         """
+        wanted = wanted or self.columns
         names = F.transform(csv_text.fields_of(F.ltrim(header, F.lit("\N{BYTE ORDER MARK}"))), csv_text.unquote)
-        places = F.array(*(F.array_position(names, column.header).cast("int") - 1 for column in self.columns))
-        by_name = F.struct(F.size(names).alias("width"), places.alias("places"))
-        width = len(self.columns)
-        by_order = F.struct(F.lit(width).alias("width"), F.lit(list(range(width))).alias("places"))
-        return F.when(F.array_min(places) >= 0, by_name).otherwise(by_order)
+        named = {column: F.array_position(names, column.header).cast("int") - 1 for column in self.columns}
+        usual = {column: F.lit(place) for place, column in enumerate(self.columns)}
+
+        def located(width: Column, places: dict[CsvColumn, Column]) -> Column:
+            in_order = F.array(*(places.get(column, F.lit(-1)) for column in wanted))
+            return F.struct(width.alias("width"), in_order.alias("places"))
+
+        all_named = F.array_min(F.array(*named.values())) >= 0
+        return F.when(all_named, located(F.size(names), named)).otherwise(located(F.lit(len(usual)), usual))
 
 
 _BOOK_NUMBER = CsvColumn("ISBN", "item_id")
 _ACCOUNT = CsvColumn("User-ID", "user_id", "long")
+_RATING = CsvColumn("Book-Rating", "rating", "double")
+_AGE = CsvColumn("Age", "age", "double")
 
 LAYOUTS = {
     "books": CsvLayout(
@@ -49,6 +58,19 @@ LAYOUTS = {
             CsvColumn("Publisher", "publisher"),
         )
     ),
-    "ratings": CsvLayout((_ACCOUNT, _BOOK_NUMBER, CsvColumn("Book-Rating", "rating", "double"))),
-    "users": CsvLayout((_ACCOUNT, CsvColumn("Age", "age", "double"))),
+    "ratings": CsvLayout((_ACCOUNT, _BOOK_NUMBER, _RATING)),
+    "users": CsvLayout((_ACCOUNT, _AGE)),
 }
+
+
+class MixedLayout(CsvLayout):
+    """Columns from several kinds of export. Each file is read by the layout that its ``file_kind`` names."""
+
+    def locate(self, header: Column, wanted: Sequence[CsvColumn] | None = None) -> Column:
+        """As for a single kind."""
+        kind, wanted = F.col("file_kind"), wanted or self.columns
+        return F.coalesce(*(F.when(kind == name, layout.locate(header, wanted)) for name, layout in LAYOUTS.items()))
+
+
+# Apart from its width, only these columns can get a record rejected.
+NUMBERS_OF_ALL_KINDS = MixedLayout((_ACCOUNT, _RATING, _AGE))

@@ -1,7 +1,7 @@
 """Unpacking a table of delivered CSV files into the folders that the file-based jobs read."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -11,28 +11,43 @@ from pyspark.sql import functions as F
 from shelfsignal.sources import storage
 
 
-def land_files(files: DataFrame, folder: str) -> None:
-    """Write each ``csv_text`` byte for byte as ``<folder>/<file_id>.csv``, unless it has landed before.
+def _write_texts(files: DataFrame, folder: str, name: Column) -> None:
+    """Write each ``csv_text`` byte for byte under its ``name`` in ``folder``, unless it has landed before.
 
     Executors write the files themselves, since Spark's text sink would add a line break. Each file is renamed
     into place, so a reader never sees half of one and a retried task does no harm.
     """
-    spark = files.sparkSession
-    storage.make_folder(spark, folder)
-    uri = storage.full_uri(spark, folder).replace("s3a://", "s3://", 1)
+    uri = storage.full_uri(files.sparkSession, folder).replace("s3a://", "s3://", 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(uri)
         for batch in batches:
-            for file_id, text in zip(batch["file_id"].to_pylist(), batch["csv_text"]):
-                draft, path = f"{root}/_draft-{uuid.uuid4().hex}", f"{root}/{file_id}.csv"
+            for file_name, text in zip(batch["name"].to_pylist(), batch["csv_text"]):
+                draft, path = f"{root}/_draft-{uuid.uuid4().hex}", f"{root}/{file_name}"
                 if not system.get_file_info(path).is_file:
                     with system.open_output_stream(draft) as stream:
                         stream.write(text.as_buffer())
                     system.move(draft, path)
-            yield batch.select(["file_id"])
+            yield batch.select(["name"])
+
+    written = files.select(name.alias("name"), "csv_text").mapInArrow(write, "name string")
+    written.write.format("noop").mode("append").save()
 
-    files.select("file_id", "csv_text").mapInArrow(write, "file_id long").write.format("noop").mode("append").save()
+
+def land_files(files: DataFrame, folder: str) -> None:
+    """Land each delivered file as ``<folder>/<file_id>.csv``."""
+    storage.make_folder(files.sparkSession, folder)
+    _write_texts(files, folder, F.format_string("%d.csv", "file_id"))
+
+
+def land_files_by_kind(files: DataFrame, folder: str, kinds: Sequence[str]) -> dict[str, str]:
+    """Land the files of the given kinds as ``<folder>/<file_kind>/<file_id>.csv``, and return each kind's folder."""
+    folders = {kind: f"{folder}/{kind}" for kind in kinds}
+    for path in folders.values():
+        storage.make_folder(files.sparkSession, path)
+    wanted = files.where(F.col("file_kind").isin(*kinds))
+    _write_texts(wanted, folder, F.format_string("%s/%d.csv", "file_kind", "file_id"))
+    return folders
 
 
 def landed_file_id(path: Column) -> Column:
