@@ -53,7 +53,7 @@ class Shards:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for shard, packed in zip(batch["shard"].to_pylist(), batch[split]):
-                    matrix = np.frombuffer(packed.as_py(), np.float32).reshape(-1, len(FEATURES) + 1)
+                    matrix = np.frombuffer(packed.as_buffer(), np.float32).reshape(-1, len(FEATURES) + 1)
                     result = np.asarray(work(shard, matrix[:, :-1], matrix[:, -1]), np.float64)
                     yield pa.record_batch({"shard": [shard], "result": [result.tobytes()]})
 

@@ -23,11 +23,13 @@ def without_nan(inputs: RatingInputs) -> RatingInputs:
     )
 
 
-def _join(books: DataFrame, ratings: DataFrame, readers: DataFrame, how: str) -> DataFrame:
+def _join(books: DataFrame, ratings: DataFrame, readers: DataFrame, how: str, may_repeat: bool = True) -> DataFrame:
     joined = spread_if_small(ratings, "rating_pos")
     # Readers add fewer bytes than books, so they go first and the second shuffle stays narrow.
     for table, key in ((readers, "user_id"), (books, "item_id")):
-        joined = lookup_join(joined, table, key, how, row_id="rating_pos", null_safe=True, keys_like=ratings)
+        joined = lookup_join(
+            joined, table, key, how, row_id="rating_pos", null_safe=True, may_repeat=may_repeat, keys_like=ratings
+        )
     return joined
 
 
@@ -68,4 +70,4 @@ def with_match_counts(
     books, ratings, readers = without_nan(inputs)
     books = books.groupBy("item_id").agg(F.count("*").alias("n_books"), *per_book)
     readers = readers.groupBy("user_id").agg(F.count("*").alias("n_readers"), *per_reader)
-    return _join(books, ratings, readers, "left").fillna(0, ["n_books", "n_readers"])
+    return _join(books, ratings, readers, "left", may_repeat=False).fillna(0, ["n_books", "n_readers"])

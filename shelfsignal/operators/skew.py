@@ -6,20 +6,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsignal.operators import sizing
+from shelfsignal.operators.combining import union_all
 from shelfsignal.session import small_table
 
 FEW_ROWS_SHARE = 0.1
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[int, int]:
-    """Map the hash of each key that holds more than one slice of ``rows`` to the number of slices it needs.
+def hot_keys(keys: DataFrame, repeated_in: DataFrame | None = None) -> dict[int, int]:
+    """Map the hash of each key that makes more than one slice of a join's work to the number of slices it needs.
 
-    A sample is enough to tell, and there can be no more such keys than slices, whatever the size of the data.
+    Both tables have the key as their only column. A row of ``keys`` counts once, and again for each of its matches
+    in ``repeated_in``, because a rare key with many partners is hot too. A sample of fixed size is enough to tell,
+    and there can be no more hot keys than slices, whatever the size of the data.
     """
-    sample_rows = sizing.slice_count(rows.sparkSession) * sizing.SAMPLES_PER_SLICE
-    sample = rows.select(key).sample(min(1.0, sample_rows / max(rows.count(), 1)), seed=0)
-    hot = sample.groupBy(F.xxhash64(key)).count().where(F.col("count") > sizing.SAMPLES_PER_SLICE)
-    return {key_hash: math.ceil(count / sizing.SAMPLES_PER_SLICE) for key_hash, count in hot.collect()}
+    slices = sizing.slice_count(keys.sparkSession)
+    sample = keys.sample(min(1.0, slices * sizing.SAMPLES_PER_SLICE / max(keys.count(), 1)), seed=0)
+    work = sample.groupBy(F.xxhash64(*keys.columns).alias("hash")).count()
+    if repeated_in is not None:
+        partners = repeated_in.select(F.xxhash64(*repeated_in.columns).alias("hash"))
+        work = union_all(work, partners.join(F.broadcast(work), "hash"))
+    # The rollup adds the total, under a null hash.
+    per_key = work.rollup("hash").agg(F.sum("count").alias("work"))
+    heaviest = dict(per_key.orderBy(F.desc("work")).limit(slices + 1).collect())
+    per_slice = max(heaviest.pop(None, 0) / slices, sizing.SAMPLES_PER_SLICE)
+    return {key_hash: math.ceil(amount / per_slice) for key_hash, amount in heaviest.items() if amount > per_slice}
 
 
 def _salted_join(
@@ -45,6 +55,7 @@ def lookup_join(
     *,
     row_id: str,
     null_safe: bool = False,
+    may_repeat: bool = False,
     keys_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``table`` onto ``rows`` by ``key``: by broadcast if it is small enough, else by a salted shuffle.
@@ -54,6 +65,7 @@ def lookup_join(
         row_id: A column that differs between the rows of a key. The salt is its hash, so that a retried task
             deals its rows the same way.
         null_safe: Whether a null key matches a null key.
+        may_repeat: Whether ``table`` can have many rows with one key.
         keys_like: A table with the keys of ``rows`` that is cheaper to scan for hot keys.
     """
     table = table.withColumnRenamed(key, "_key")
@@ -67,7 +79,7 @@ def lookup_join(
         joined = rows.join(table.join(keys.distinct(), matches, "semi"), matches, how)
     elif threshold >= 0 and sizing.fits_broadcast(table):
         joined = rows.join(F.broadcast(table), matches, how)
-    elif hot := hot_keys(keys, key):
+    elif hot := hot_keys(keys, table.select("_key") if may_repeat else None):
         joined = _salted_join(rows, table, key, matches, how, row_id, hot)
     else:
         joined = rows.join(table, matches, how)

@@ -1,6 +1,5 @@
 """Tying an output folder to the run that began it."""
 
-import hashlib
 import json
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -12,10 +11,8 @@ from shelfsignal.sources import storage
 from shelfsignal.sources.scratch import scratch_scope
 
 
-def _fingerprint(table: DataFrame) -> str:
-    """A digest of the names and the total size of the table's files."""
-    listing = "\n".join([*sorted(table.inputFiles()), str(estimated_bytes(table))])
-    return hashlib.sha256(listing.encode()).hexdigest()
+def _fingerprint(table: DataFrame) -> dict[str, int]:
+    return {"file_names": storage.hash_of_file_names(table), "bytes": estimated_bytes(table)}
 
 
 @contextmanager

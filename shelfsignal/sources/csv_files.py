@@ -27,16 +27,17 @@ WHOLE_FILE_BYTES = 32 << 20
 _NUMBER_PARSERS = {"long": parse_integer, "double": parse_decimal}
 
 
-def _records_of_texts(files: DataFrame, layout: CsvLayout) -> DataFrame:
+def _records_of_texts(small: DataFrame, medium: DataFrame, layout: CsvLayout) -> DataFrame:
     """Cut each ``csv_text`` into rows of ``file_id``, ``header``, ``record_no`` and ``record``."""
-    split = files.withColumn("records", csv_text.records_of(F.col("csv_text")))
-    located = split.withColumn("header", layout.locate(F.get("records", 0)))
+    records = csv_text.records_of(F.col("csv_text"))
+    header = layout.locate(F.get("records", 0))
     # The outer form keeps Spark from adding an emptiness filter that would split every text a second time.
-    return located.select("file_id", "header", F.posexplode_outer("records").alias("record_no", "record"))
+    numbered = F.posexplode_outer("records").alias("record_no", "record")
 
+    def cut(files: DataFrame) -> DataFrame:
+        return files.withColumn("records", records).withColumn("header", header).select("file_id", "header", numbered)
 
-def _shared_records_of_texts(files: DataFrame, layout: CsvLayout) -> DataFrame:
-    return _records_of_texts(files, layout).repartition("file_id", "record_no")
+    return union_all(cut(small), cut(medium).repartition("file_id", "record_no"))
 
 
 def _field_texts(records: DataFrame, layout: CsvLayout) -> DataFrame:
@@ -70,8 +71,8 @@ def _typed(records: DataFrame, layout: CsvLayout) -> DataFrame:
 
 def _parse_table(files: DataFrame, layout: CsvLayout) -> DataFrame:
     is_small = F.octet_length("csv_text") <= OWN_TASK_BYTES
-    small = _records_of_texts(spread_if_small(files.where(is_small), "file_id"), layout)
-    return _typed(union_all(small, _shared_records_of_texts(files.where(~is_small), layout)), layout)
+    small, medium = spread_if_small(files.where(is_small), "file_id"), files.where(~is_small)
+    return _typed(_records_of_texts(small, medium, layout), layout)
 
 
 def parse_texts(files: DataFrame, kind: str) -> DataFrame:
@@ -104,15 +105,14 @@ def parse_files(
 
     # Spark would give every few dozen files a task, and so an output file, however tiny they are.
     tasks = max(spark.sparkContext.defaultParallelism, estimated_bytes(texts) // WHOLE_FILE_BYTES)
-    parts = [_records_of_texts(texts.where(size <= OWN_TASK_BYTES).select(file_id, "csv_text").coalesce(tasks), layout)]
-    if largest_bytes > OWN_TASK_BYTES:
-        medium = texts.where((size > OWN_TASK_BYTES) & (size <= WHOLE_FILE_BYTES))
-        parts.append(_shared_records_of_texts(medium.select(file_id, "csv_text"), layout))
+    small = texts.where(size <= OWN_TASK_BYTES).select(file_id, "csv_text").coalesce(tasks)
+    medium = texts.where((size > OWN_TASK_BYTES) & (size <= WHOLE_FILE_BYTES)).select(file_id, "csv_text")
+    records = _records_of_texts(small, medium, layout)
     if largest_bytes > WHOLE_FILE_BYTES:
         large = spark.read.schema("line string").text(paths, lineSep="\n").where(size > WHOLE_FILE_BYTES)
         if not large.isEmpty():
-            parts.append(records_of_lines(large, file_id, layout))
-    return _typed(union_all(*parts), layout)
+            records = union_all(records, records_of_lines(large, file_id, layout))
+    return _typed(records, layout)
 
 
 def accepted(records: DataFrame) -> DataFrame:

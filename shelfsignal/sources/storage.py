@@ -43,6 +43,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def hash_of_file_names(table: DataFrame) -> int:
+    """A hash of the paths that a table reads. They stay in the JVM, as fetching them costs a call for each."""
+    names = table.sparkSession._jvm.scala.Predef.genericWrapArray(table._jdf.inputFiles())
+    return names.toSet().hashCode()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _locate(spark, folder)

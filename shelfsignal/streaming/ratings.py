@@ -43,10 +43,11 @@ class RatingFileStream:
         return runner.start(arrivals.select("path", "length"), self.table, self._take_in, every=every)
 
     def _take_in(self, number: int, arrivals: DataFrame) -> None:
+        # These are the paths and sizes of at most FILES_PER_BATCH files.
         sizes = dict(arrivals.collect())
         largest = max(sizes.values(), default=0)
-        records = csv_files.parse_files(self.spark, list(sizes), "ratings", landed_file_id, largest)
-        records = materialize(records, "records")
+        records = csv_files.parse_files(arrivals.sparkSession, list(sizes), "ratings", landed_file_id, largest)
+        records = materialize(records, "records", self.spark)
         self.rejects.commit(number, csv_files.rejected(records))
         self.table.commit(number, explicit_ratings(csv_files.accepted(records)))
 

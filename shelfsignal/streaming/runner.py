@@ -10,21 +10,22 @@ from shelfsignal.schema import TABLES
 from shelfsignal.sources.commits import AppendTable
 from shelfsignal.sources.scratch import scratch_scope
 
-# State grows with readers and requests, so it belongs on the executors' disks and not in their heaps.
-STATE_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
+def _stream_defaults(spark: SparkSession) -> Iterator[None]:
     """Set what the session has not chosen, just long enough for a starting stream to copy it."""
-    unset = [name for name in STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = {
+        # State grows with readers and requests, so it belongs on the executors' disks and not in their heaps.
+        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Spark would otherwise start a task for each file of a micro-batch, only to look up its size.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+    }
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
@@ -60,5 +61,5 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(process).trigger(**trigger)
-    with _state_defaults(stream.sparkSession):
+    with _stream_defaults(stream.sparkSession):
         return writer.option("checkpointLocation", f"{table.path}/_checkpoint").start()

@@ -45,6 +45,14 @@ def test_salted_join_shares_hot_keys_among_tasks(spark, as_if_large, uncoalesced
     assert largest_task_share(result) < 0.25
 
 
+def test_a_rare_key_with_many_partners_is_shared_among_tasks_too(spark, as_if_large, uncoalesced):
+    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 300 > 0, F.col("id")))
+    table = spark.range(31_000).select(F.when(F.col("id") < 30_000, F.col("id")).alias("key"), F.lit(1).alias("value"))
+    result = skew.lookup_join(rows, table, "key", row_id="id", null_safe=True, may_repeat=True)
+    assert result.count() == 29_900 + 100 * 1000
+    assert largest_task_share(result) < 0.25
+
+
 def test_a_few_rows_fetch_only_their_keys_from_a_large_table(spark):
     large = spark.range(20_000_000).select(F.col("id").alias("key"), F.lit(1).alias("value"))
     result = skew.lookup_join(lopsided(spark, 300), large, "key", "left", row_id="id")
