@@ -28,7 +28,7 @@ from shelfsignal.sources.tables import read_files
 from shelfsignal.sources.weights import load_networks
 from shelfsignal.streaming.ratings import EncodingStream, RatingFileStream, ReaderHistoryStream, ReaderStateStream
 from shelfsignal.streaming.requests import AnswerStream, OutcomeStream
-from shelfsignal.streaming.runner import read_stream
+from shelfsignal.streaming.runner import for_many_files, read_stream
 
 SPLITTERS = {"exact": StratifiedSplitter, "stable": StableSplitter}
 HISTORY_ORDERS = {"catalogue": ROW_KEY, "arrival": ARRIVAL_ORDER}
@@ -146,7 +146,8 @@ def monitor(spark, requests, output, file_format, every):
 
 def take_in(spark, inbox, output, every):
     """Stream: append the explicit ratings of arriving CSV files to a table."""
-    RatingFileStream(spark, output).start(inbox, every).awaitTermination()
+    with for_many_files(spark):
+        RatingFileStream(spark, output).start(inbox, every).awaitTermination()
 
 
 def track_readers(spark, ratings, output, file_format, every):

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfsignal.queries.requests import ANSWER_COLUMNS, save_stored_bundle
-from shelfsignal.sources.landing import land_files
 from shelfsignal.sources.scratch import scratch_path
 from shelfsignal.sources.tables import read_table
-from shelfsignal.streaming.backfill import backfill, deliveries
+from shelfsignal.streaming.backfill import backfill, backfill_files
 from shelfsignal.streaming.ratings import EncodingStream, RatingFileStream, ReaderHistoryStream, ReaderStateStream
 from shelfsignal.streaming.requests import AnswerStream, OutcomeStream
 
@@ -27,10 +26,9 @@ def stream_request_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ratings_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The explicit, labelled ratings of the rating files, taken in as the files land."""
-    job, inbox = RatingFileStream(spark, scratch_path(spark, "intake")), scratch_path(spark, "inbox")
-    for delivery in deliveries(read_table(spark, data_dir, "csv_files").where("file_kind = 'ratings'"), "file_id"):
-        land_files(delivery, inbox)
-        job.start(inbox).awaitTermination()
+    job = RatingFileStream(spark, scratch_path(spark, "intake"))
+    files = read_table(spark, data_dir, "csv_files").where("file_kind = 'ratings'")
+    backfill_files(files, scratch_path(spark, "inbox"), job.start)
     return job.table.read()
 
 

@@ -1,7 +1,8 @@
 """Creating a Spark session, and small helpers for working with one."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Executor, Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 
 import pyarrow as pa
@@ -28,6 +29,19 @@ def get_session(settings: dict[str, str] | None = None) -> SparkSession:
     return builder.config(map=SESSION_DEFAULTS | (settings or {})).getOrCreate()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str | int]) -> Iterator[None]:
+    """Set, for the length of the block, those of ``defaults`` that the session has not chosen itself."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Turn a few Python rows into a DataFrame that can be read without starting Python workers."""
     struct = StructType.fromDDL(schema)

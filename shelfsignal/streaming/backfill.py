@@ -11,6 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfsignal.operators.sizing import spread_if_small
 from shelfsignal.session import run_concurrently
 from shelfsignal.sources import storage
+from shelfsignal.sources.landing import land_files
+from shelfsignal.streaming.runner import for_many_files
 
 DELIVERIES = 3
 
@@ -36,3 +38,11 @@ def backfill(history: DataFrame, order_by: str, inbox: str, start: Callable[[Dat
         for number, path in enumerate(staged):
             storage.publish(spark, path, f"{inbox}/delivery-{number}")
             start(spark.readStream.schema(history.schema).parquet(f"{inbox}/delivery-*")).awaitTermination()
+
+
+def backfill_files(files: DataFrame, inbox: str, start: Callable[[str], StreamingQuery]) -> None:
+    """Like ``backfill``, for a table of delivered CSV files and a job that reads them as they land."""
+    with for_many_files(files.sparkSession):
+        for delivery in deliveries(files, "file_id"):
+            land_files(delivery, inbox)
+            start(inbox).awaitTermination()

@@ -1,36 +1,29 @@
 """Starting a stream whose micro-batches each end in one commit to a table."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfsignal.schema import TABLES
+from shelfsignal.session import default_settings
 from shelfsignal.sources.commits import AppendTable
 from shelfsignal.sources.scratch import scratch_scope
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State grows with readers and requests, so it belongs on the executors' disks and not in their heaps.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-@contextmanager
-def _stream_defaults(spark: SparkSession) -> Iterator[None]:
-    """Set what the session has not chosen, just long enough for a starting stream to copy it."""
-    defaults = {
-        # State grows with readers and requests, so it belongs on the executors' disks and not in their heaps.
-        "spark.sql.streaming.stateStore.providerClass": ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        # Spark would otherwise start a task for each file of a micro-batch, only to look up its size.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-    }
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+def for_many_files(spark: SparkSession) -> AbstractContextManager:
+    """Run a stream of small files in this block. Outside it, Spark starts a task per file just to get its size."""
+    cores = spark.sparkContext.defaultParallelism
+    return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
 def read_stream(spark: SparkSession, inbox: str, table: str, form: str = "parquet") -> DataFrame:
@@ -61,5 +54,6 @@ def start(
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(process).trigger(**trigger)
-    with _stream_defaults(stream.sparkSession):
+    # A starting stream copies the session's settings.
+    with default_settings(stream.sparkSession, STATE_DEFAULTS):
         return writer.option("checkpointLocation", f"{table.path}/_checkpoint").start()

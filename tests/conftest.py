@@ -17,8 +17,6 @@ def spark():
         {
             # As on a cluster, a failed task is tried again.
             "spark.master": "local[*,2]",
-            # The tables are tiny, so the optimising compiler would cost more time than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
