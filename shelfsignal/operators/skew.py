@@ -9,6 +9,7 @@ from shelfsignal.operators import sizing
 from shelfsignal.operators.combining import union_all
 from shelfsignal.session import small_table
 
+# Rows count as few if their keys take at most this share of the size of the table that they look up.
 FEW_ROWS_SHARE = 0.1
 
 
@@ -24,6 +25,7 @@ def hot_keys(keys: DataFrame, repeated_in: DataFrame | None = None) -> dict[int,
     work = sample.groupBy(F.xxhash64(*keys.columns).alias("hash")).count()
     if repeated_in is not None:
         partners = repeated_in.select(F.xxhash64(*repeated_in.columns).alias("hash"))
+        # The counts have no more rows than the sample, so they can be broadcast.
         work = union_all(work, partners.join(F.broadcast(work), "hash"))
     # The rollup adds the total, under a null hash.
     per_key = work.rollup("hash").agg(F.sum("count").alias("work"))

@@ -4,7 +4,7 @@ import pytest
 
 from shelfsignal import cli
 from shelfsignal.plans.incremental import ItemStatistics, StoredCatalogue
-from shelfsignal.queries import cleaning_sql, streams_sql
+from shelfsignal.queries import cleaning_sql, features_sql, streams_sql
 from shelfsignal.streaming.ratings import EncodingStream, RatingFileStream, ReaderHistoryStream, ReaderStateStream
 from shelfsignal.streaming.requests import OutcomeStream
 from tests.odd_rows import FAR, TITLES
@@ -18,6 +18,19 @@ def test_every_job_explains_itself(capsys, job):
     assert job.__doc__[:30] in capsys.readouterr().out
 
 
+def test_cleaning_and_preparing_share_a_folder_and_follow_their_options(spark, tables, tmp_path):
+    cli.main(["clean", tables.path, str(tmp_path)])
+    cli.main(["prepare", tables.path, str(tmp_path), "--history-order", "arrival", "--scale-on", "train"])
+    features = spark.read.parquet(f"{tmp_path}/features")
+    for result, sql in [
+        (spark.read.parquet(f"{tmp_path}/cleaned"), cleaning_sql.CLEANED_RATINGS),
+        (features.where("split = 'train'"), features_sql.HISTORY_IN_ARRIVAL_ORDER),
+        (features.where("split != 'train'"), features_sql.SCALED_BY_TRAIN_BOUNDS),
+    ]:
+        expected = tables.sql(sql)
+        assert_same_rows(result.select(*expected.columns), expected)
+
+
 def test_a_named_query_is_saved_and_never_replaces_a_folder(spark, tables, tmp_path):
     arguments = ["query", "book_catalogue", tables.path, "--save-to", f"{tmp_path}/result"]
     cli.main(arguments)
