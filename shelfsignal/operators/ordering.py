@@ -53,6 +53,7 @@ def with_running_totals(
     sums: Summaries,
     lasts: Summaries | None = None,
     n_rows: int | None = None,
+    smallest_range: int | None = None,
 ) -> DataFrame:
     """Add summaries of the strictly earlier rows that share the row's ``key``, with one shuffle of the rows.
 
@@ -63,6 +64,7 @@ def with_running_totals(
         sums: New columns, each with the value to total; a first row gets 0.
         lasts: New columns, each with the value whose latest non-null occurrence it takes.
         n_rows: The number of rows, if known, which saves counting them.
+        smallest_range: A key with fewer rows than this is never cut.
     """
     lasts = lasts or {}
     columns = [*rows.columns, *sums, *lasts]
@@ -72,7 +74,7 @@ def with_running_totals(
 
     n_rows = rows.count() if n_rows is None else n_rows
     n_ranges = slice_count(rows.sparkSession, SEQUENCE_RANGES_PER_TASK if is_sequence else SLICES_PER_TASK)
-    range_rows = max(SMALLEST_RANGE_ROWS, n_rows // n_ranges)
+    range_rows = max(smallest_range or SMALLEST_RANGE_ROWS, n_rows // n_ranges)
     cuts = find_cuts(rows, key, order, range_rows) if n_rows > range_rows else None
     if cuts is None or not cuts.points:
         return rows.withColumns(_over_earlier_rows([key], order, sums, lasts)).select(*columns)
