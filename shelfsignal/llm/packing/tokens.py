@@ -1,76 +1,26 @@
 """Turning documents into pieces of token ids that each fit a window."""
 
 import zlib
-from collections.abc import Iterator, Sequence
-from itertools import chain, islice
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
-from tokenizers import AddedToken, Tokenizer
 
 from shelfsignal.llm.arrays import bundles, utf8_texts
+from shelfsignal.llm.packing.encoder import TextEncoder
 from shelfsignal.llm.vocabularies import once_per_worker
 
 TEXT_BYTES_AT_ONCE = 1 << 17
-WORDS_PER_CALL = 256
-# At about 150 bytes each, this bounds the memory of a worker's word table.
-REMEMBERED_WORDS = 1_000_000
-SPACING_PROBE = "It's 12 o'clock,\tnaïve  café.\nThe end of it"
 
 PIECES = pa.schema(
     dict.fromkeys(["doc_id", "start", "length", "ids_crc32", "doc_tokens"], pa.int64()) | {"ids": pa.binary()}
 )
 
 
-class TextEncoder:
-    """Gives exactly the ids of a ``tokenizers`` file, as little-endian integers of 16 bits if they fit, else of 32.
-
-    If the tokenizer drops white space, a text's ids are those of its words in a row. Most words were seen before,
-    and looking them up is several times faster than encoding them again.
-    """
-
-    def __init__(self, definition: bytes):
-        self._tokenizer = Tokenizer.from_buffer(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self.id_type = np.dtype("<u2" if self._tokenizer.get_vocab_size() < 1 << 16 else "<u4")
-        whole, *parts = self._ids([SPACING_PROBE, *SPACING_PROBE.split()])
-        self._drops_space = whole == list(chain(*parts))
-        self._known: dict[bytes, bytes] = {}
-        if self._drops_space:
-            # No word holds a line break, so as a token of its own it shows where the ids of each word end.
-            self._tokenizer.add_special_tokens([AddedToken("\n", normalized=False)])
-
-    def _ids(self, texts: Sequence[str]) -> list[list[int]]:
-        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_words(self, words: Sequence[bytes]) -> dict[bytes, bytes]:
-        calls = (b"\n".join(words[at : at + WORDS_PER_CALL]) for at in range(0, len(words), WORDS_PER_CALL))
-        ids = np.fromiter(chain(*self._ids([f"{call.decode(errors='replace')}\n" for call in calls])), self.id_type)
-        width, packed = self.id_type.itemsize, ids.tobytes()
-        ends = (np.flatnonzero(ids == self._tokenizer.token_to_id("\n")) * width).tolist()
-        return {word: packed[before + width : end] for word, before, end in zip(words, [-width, *ends], ends)}
-
-    def encode(self, texts: Sequence[bytes]) -> list[bytes]:
-        """The packed ids of each UTF-8 text."""
-        if not self._drops_space:
-            encoded = self._ids([text.decode(errors="replace") for text in texts])
-            return [np.array(ids, self.id_type).tobytes() for ids in encoded]
-        found, gaps = [], []
-        for text in texts:
-            words = text.split()
-            found.append(ids := list(map(self._known.get, words)))
-            gaps += [(ids, place, words[place]) for place, known in enumerate(ids) if known is None]
-        new = self._encode_words(list({word for _, _, word in gaps}))
-        for ids, place, word in gaps:
-            ids[place] = new[word]
-        self._known.update(islice(new.items(), max(REMEMBERED_WORDS - len(self._known), 0)))
-        return [b"".join(ids) for ids in found]
-
-
 def _cut(doc_id: int | None, ids: np.ndarray, window: int) -> Iterator[tuple]:
     for start in range(0, len(ids), window):
         piece = ids[start : start + window]
@@ -83,10 +33,10 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_
 
     def pieces_of(batch: pa.RecordBatch) -> Iterator[tuple]:
         encoder, doc_ids = get_encoder(), iter(batch["doc_id"].to_pylist())
-        end = np.array([end_id], encoder.id_type).tobytes()
+        end = np.array([end_id], encoder.id_type)
         for texts in bundles(utf8_texts(batch["text"]), TEXT_BYTES_AT_ONCE):
-            for packed in encoder.encode(texts):
-                yield from _cut(next(doc_ids), np.frombuffer(packed + end, encoder.id_type), window)
+            for ids in encoder.encode(texts):
+                yield from _cut(next(doc_ids), np.concatenate([ids, end]), window)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = chain.from_iterable(map(pieces_of, batches))

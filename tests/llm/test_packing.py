@@ -9,9 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfsignal.llm.packing import PackingSettings, assemble_sequences, pack_documents, sequences
+from shelfsignal.llm.packing import PackingSettings, assemble_sequences, encoder, pack_documents, sequences
 from shelfsignal.llm.packing.recipes import choose_recipes, exact_recipes, non_negative_least_squares
-from shelfsignal.llm.packing.tokens import TextEncoder
 from shelfsignal.llm.queries import packing_layout
 from shelfsignal.llm.settings import PACKING_TOKENIZER
 from shelfsignal.llm.vocabularies import vocabulary_path
@@ -65,14 +64,17 @@ def test_a_hot_length_is_numbered_in_ranges_and_sequences_hold_their_pieces(spar
 
 
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "byte_bpe_50k.json"])
-def test_remembering_words_changes_no_id(name):
-    tokenizer, encoder = Tokenizer.from_file(vocabulary_path(name)), TextEncoder(Path(vocabulary_path(name)).read_bytes())
+def test_caching_words_changes_no_id_even_if_they_displace_each_other(name, monkeypatch):
+    monkeypatch.setattr(encoder, "SLOT_BITS", 4)
+    definition = Path(vocabulary_path(name)).read_bytes()
+    tokenizer, cached = Tokenizer.from_buffer(definition), encoder.TextEncoder(definition)
     tricky = [" ", "\n", "\x0b", "\x1c", "\x85", "\xa0", "́", "'s", "ΟΣ", "İ", "<|endoftext|>", "word", "\0"]
+    tricky += [".", "'", "<", "|", "Éß", "a" * 23, "0123456789", "".join(encoder.LATIN_LETTERS).replace("İ", "")]
 
     @settings(deadline=None)
     @given(st.lists(st.lists(st.sampled_from(tricky) | st.text(max_size=4)).map("".join)))
     def same_ids(texts):
-        found = [np.frombuffer(ids, encoder.id_type).tolist() for ids in encoder.encode([t.encode() for t in texts])]
+        found = [ids.tolist() for ids in cached.encode([text.encode() for text in texts])]
         assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
     same_ids()
