@@ -1,9 +1,12 @@
 """Learning from labelled documents which terms and pairs of terms are toxic, and applying that to a corpus."""
 
+import math
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,11 +17,10 @@ from shelfsignal.llm.toxicity.machine import FactorizationMachine, SparseRows, f
 from shelfsignal.sources.scratch import materialize
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
-# A word also counts by its beginning, so that what is learnt about one inflection carries over to the others.
-STEM_CHARS = 5
-# Beyond this many terms, each counts for less, as a long text holds almost any term somewhere.
-SHORT_TEXT_TERMS = 200
-LENGTH_DAMPING = 0.25
+# A word also counts by its beginnings, so that what is learnt about one inflection carries over to the others.
+STEM_CHARS = (5, 6)
+# A telling term has the value 1 in a text of any length. Common terms share this value, and so cannot drown it.
+COMMON_TERMS_VALUE = 2
 THRESHOLD = 0.5
 
 
@@ -29,16 +31,18 @@ class ToxicitySettings:
     Attributes:
         max_training_rows: The labelled documents to learn from; if there are more, a hash of doc_id picks them.
         max_telling_terms: How many of the terms that lean most clearly towards toxic texts the model knows.
-        min_evidence: The G statistic from which a term counts as leaning.
+        min_evidence: A term leans if its G statistic is at least this many times the log of the number of texts.
         n_common_terms: How many of the commonest terms it knows besides, as partners for pairs.
+        weight_penalty: The cost of a squared weight against the total loss, so more texts weaken it.
+        factor_penalty: The cost of a squared factor against the mean loss.
     """
 
     max_training_rows: int = 40_000
     max_telling_terms: int = 8_192
-    min_evidence: float = 15.0
+    min_evidence: float = 1.75
     n_common_terms: int = 128
     n_factors: int = 8
-    weight_penalty: float = 1e-5
+    weight_penalty: float = 0.03
     factor_penalty: float = 1e-3
     seed: int = 42
 
@@ -46,35 +50,44 @@ class ToxicitySettings:
 def hashed_terms(text: Column | str) -> Column:
     """The distinct 64-bit hashes of the lower-cased words of a whole text and of their stems."""
 
+    def stems(words: Column, length: int) -> Column:
+        return F.transform(words, lambda word: F.xxhash64(F.substring(word, 1, length)))
+
     def with_stems(words: Column) -> Column:
-        stems = F.transform(words, lambda word: F.xxhash64(F.substring(word, 1, STEM_CHARS)))
-        return F.array_union(F.transform(words, lambda word: F.xxhash64(word)), stems)
+        whole = F.transform(words, lambda word: F.xxhash64(word))
+        return F.array_distinct(F.concat(whole, *(stems(words, length) for length in STEM_CHARS)))
+
+    return let(F.array_distinct(find_all(F.lower(text), TERM)), with_stems)
+
 
-    return let(find_all(F.lower(text), TERM), with_stems)
+class Vocabulary(NamedTuple):
+    """The sorted hashes of the terms that a model knows, and which of them it knows only for being common."""
 
+    hashes: np.ndarray
+    is_common: np.ndarray
 
-def _sparse_rows(vocabulary: np.ndarray, terms: pa.Array, n_terms: np.ndarray) -> SparseRows:
-    """The ``terms`` that are in the sorted ``vocabulary``, valued by how many their texts have in all."""
-    hashes, row = flatten(terms)
-    feature = np.searchsorted(vocabulary, hashes)
-    known = vocabulary.take(feature, mode="clip") == hashes if len(vocabulary) else np.zeros(len(hashes), bool)
-    values = (SHORT_TEXT_TERMS / np.maximum(n_terms, SHORT_TEXT_TERMS)) ** LENGTH_DAMPING
-    return SparseRows(len(terms), row[known], feature[known], values[row[known]])
+    def rows_of(self, terms: pa.Array) -> SparseRows:
+        """The known ones among each text's ``terms``."""
+        hashes, row = flatten(terms)
+        feature = pc.index_in(hashes, pa.array(self.hashes)).fill_null(-1).to_numpy()
+        row, feature = row[feature >= 0], feature[feature >= 0]
+        is_common = self.is_common[feature]
+        of_common = COMMON_TERMS_VALUE / np.maximum(np.bincount(row, is_common, len(terms)), COMMON_TERMS_VALUE)
+        return SparseRows(len(terms), row, feature, np.where(is_common, of_common[row], 1))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the known terms and the machine over them. The settings bound the size of both."""
+    """The known terms and the machine over them. The settings bound the size of both."""
 
-    vocabulary: np.ndarray
+    vocabulary: Vocabulary
     machine: FactorizationMachine
 
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic. Null, empty and wholly unknown texts all get that of the bias."""
 
         def of_batch(terms: pa.Array) -> pa.Array:
-            rows = _sparse_rows(self.vocabulary, terms, terms.value_lengths().to_numpy())
-            return pa.array(self.machine.probabilities(rows))
+            return pa.array(self.machine.probabilities(self.vocabulary.rows_of(terms)))
 
         return F.arrow_udf(of_batch, "double")(hashed_terms(text))
 
@@ -88,9 +101,11 @@ def _training_rows(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     return materialize(labelled.select(lot, "toxic", hashed_terms("text").alias("terms")), "toxicity-training")
 
 
-def _choose_vocabulary(training: DataFrame, settings: ToxicitySettings) -> list[int]:
+def _choose_vocabulary(training: DataFrame, settings: ToxicitySettings) -> Vocabulary:
     """The telling and the common terms. Without the rest, chance weights cannot pile up in a long, clean text."""
-    toxic_share = training.agg(ratio_or_zero(F.sum(F.size("terms") * F.col("toxic")), F.sum(F.size("terms")))).first()[0]
+    n_terms = F.size("terms")
+    in_toxic_texts = ratio_or_zero(F.sum(n_terms * F.col("toxic")), F.sum(n_terms))
+    n_texts, toxic_share = training.agg(F.count("*"), in_toxic_texts).first()
     counts = training.select("toxic", F.explode("terms").alias("term")).groupBy("term")
     counts = counts.agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic")).where(F.col("n") > 1)
     counts = materialize(counts, "term-counts")
@@ -100,10 +115,11 @@ def _choose_vocabulary(training: DataFrame, settings: ToxicitySettings) -> list[
 
     n, n_toxic = F.col("n"), F.col("n_toxic")
     evidence = surprise(n_toxic, n * toxic_share) + surprise(n - n_toxic, n * (1 - toxic_share))
-    leaning = counts.where((n_toxic > n * toxic_share) & (evidence >= settings.min_evidence))
+    leaning = counts.where((n_toxic > n * toxic_share) & (evidence >= settings.min_evidence * math.log1p(n_texts)))
     telling = leaning.orderBy(evidence.desc(), "term").limit(settings.max_telling_terms).collect()
     common = counts.orderBy(n.desc(), "term").limit(settings.n_common_terms).collect()
-    return sorted({row.term for row in telling + common})
+    hashes = np.array(sorted({row.term for row in telling + common}), np.int64)
+    return Vocabulary(hashes, ~np.isin(hashes, np.array([row.term for row in telling], np.int64)))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
@@ -114,17 +130,19 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     document the model knows no term and finds nothing toxic.
     """
     training = _training_rows(docs, labels, settings)
-    terms = _choose_vocabulary(training, settings)
+    vocabulary = _choose_vocabulary(training, settings)
     # One parsed list, as handing thousands of literals to the JVM one by one takes seconds.
-    known = F.expr(f"filter(terms, term -> term IN ({', '.join(map(str, terms)) or 'NULL'}))").alias("known")
-    sample = training.select("lot", "toxic", F.size("terms").alias("n_terms"), known)
+    listed = ", ".join(f"{term}L" for term in vocabulary.hashes) or "NULL"
+    known = F.expr(f"filter(terms, term -> term IN ({listed}))").alias("known")
+    sample = training.select("lot", "toxic", known)
     sample = sample.orderBy(*sample.columns).limit(settings.max_training_rows).toArrow()
 
-    vocabulary = np.array(terms, np.int64)
-    rows = _sparse_rows(vocabulary, sample["known"].combine_chunks(), sample["n_terms"].to_numpy())
-    penalties = np.full((1 + settings.n_factors, len(vocabulary)), settings.factor_penalty)
-    penalties[0] = settings.weight_penalty
-    return ToxicityModel(vocabulary, fit_machine(rows, sample["toxic"].to_numpy(), penalties, settings.seed))
+    rows = vocabulary.rows_of(sample["known"].combine_chunks())
+    penalties = np.full((1 + settings.n_factors, len(vocabulary.hashes)), settings.factor_penalty)
+    penalties[0] = settings.weight_penalty / max(rows.n_rows, 1)
+    # If telling terms could weigh against toxicity, enough harmless text around an insult would hide it.
+    machine = fit_machine(rows, sample["toxic"].to_numpy(), penalties, ~vocabulary.is_common, settings.seed)
+    return ToxicityModel(vocabulary, machine)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

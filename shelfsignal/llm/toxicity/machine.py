@@ -59,9 +59,12 @@ class FactorizationMachine:
 
 
 def fit_machine(
-    rows: SparseRows, labels: np.ndarray, penalties: np.ndarray, seed: int, steps: int = STEPS
+    rows: SparseRows, labels: np.ndarray, penalties: np.ndarray, non_negative: np.ndarray, seed: int
 ) -> FactorizationMachine:
-    """Minimise cross-entropy plus ``penalties`` times the squared parameters, by Adam on random batches."""
+    """Minimise mean cross-entropy plus ``penalties`` times the squared parameters, by Adam on random batches.
+
+    The features marked ``non_negative`` get no weight below zero.
+    """
     random = np.random.default_rng(seed)
     parameters = random.normal(0, INITIAL_FACTOR_SPREAD, penalties.shape)
     parameters[0] = 0
@@ -73,7 +76,7 @@ def fit_machine(
     def machine() -> FactorizationMachine:
         return FactorizationMachine(float(point[0]), point[1:].reshape(penalties.shape))
 
-    for step in range(1, steps + 1) if len(rows.row) else ():
+    for step in range(1, STEPS + 1) if len(rows.row) else ():
         chosen = random.integers(rows.n_rows, size=BATCH_ROWS)
         entries = ranges(starts[chosen], lengths[chosen])
         owners = np.repeat(np.arange(BATCH_ROWS), lengths[chosen])
@@ -82,6 +85,8 @@ def fit_machine(
         gradient = np.append(by_bias, by_parameters + 2 * penalties * machine().parameters)
         mean += 0.1 * (gradient - mean)
         variance += 0.001 * (np.square(gradient) - variance)
-        rate = LEARNING_RATE * (1 - (step - 1) / steps)
+        rate = LEARNING_RATE * (1 - (step - 1) / STEPS)
         point -= rate * mean / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.999**step)) + 1e-8)
+        weights = machine().parameters[0]
+        np.maximum(weights, 0, out=weights, where=non_negative)
     return machine()
