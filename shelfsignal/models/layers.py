@@ -99,8 +99,14 @@ def dropout(x, tensors, rng):
     return x * kept, lambda d_output, gradients: d_output * kept
 
 
+def channel_moments(x):
+    """Each channel's number of values, their sum and the sum of their squares, in double precision."""
+    counts = np.full(x.shape[1], x.shape[0] * x.shape[2])
+    return np.array([counts, _channel_sums(x), np.vecdot(x, x).sum(axis=0)], np.float64)
+
+
 def batch_norm(x, tensors, rng):
-    """Standardise each channel by the stored statistics; in training by the batch's, which it then stores."""
+    """Standardise each channel by the stored statistics; in training by the batch's."""
     if rng is None:
         scale = tensors["gamma"] / np.sqrt(tensors["variance"] + NORM_EPSILON)
         return x * scale[:, None] + (tensors["beta"] - tensors["mean"] * scale)[:, None], None
@@ -108,7 +114,6 @@ def batch_norm(x, tensors, rng):
     mean = _channel_sums(x) / count
     centred = x - mean[:, None]
     variance = np.vecdot(centred, centred).sum(axis=0) / count
-    tensors["mean"][:], tensors["variance"][:] = mean, variance
     inverse = 1 / np.sqrt(variance + NORM_EPSILON)
     scale = (tensors["gamma"] * inverse)[:, None]
 

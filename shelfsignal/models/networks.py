@@ -4,6 +4,7 @@ import math
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import takewhile
 
 import numpy as np
 
@@ -12,8 +13,6 @@ from shelfsignal.models import layers
 L2_STRENGTH = 1e-4
 PROBABILITY_CLIP = 1e-7
 SCORING_ROWS = 128
-# Outputs have saturated long before features reach this size; beyond it the sums could overflow.
-LARGEST_FEATURE = 1e30
 
 
 @dataclass(frozen=True)
@@ -59,6 +58,18 @@ class Architecture:
             marks[place] = tensor == "kernel" and layer != "output"
         return marks
 
+    @property
+    def normalised(self) -> list[str]:
+        """The names of the normalisation layers, in order."""
+        return [layer.name for layer in self.stack if "variance" in layer.shapes]
+
+    def input_of(self, name: str, features: np.ndarray, tensors: dict) -> np.ndarray:
+        """What reaches the named layer when a batch is scored."""
+        x = np.ascontiguousarray(features.T[:, None])
+        for layer in takewhile(lambda layer: layer.name != name, self.stack):
+            x, _ = layer.apply(x, tensors[layer.name], None)
+        return x
+
     def forward(self, features: np.ndarray, tensors: dict, rng: np.random.Generator | None = None):
         """The batch's probabilities, and a function that fills in gradients from those of the logits."""
         x, tape = np.ascontiguousarray(features.T[:, None]), []
@@ -94,13 +105,21 @@ class Network:
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The probability of a like for each row of ``features``, in the precision of the weights.
 
-        Batches are padded to one size, so a row's result does not depend on which rows come with it.
+        Batches are padded to one size, so a row's result does not depend on which rows come with it. A row so
+        large that its sums overflow is scored again in extended precision.
         """
-        tensors = self.architecture.views(self.weights)
-        padded = np.pad(features.clip(-LARGEST_FEATURE, LARGEST_FEATURE), [(0, -len(features) % SCORING_ROWS), (0, 0)])
-        batches = padded.astype(self.weights.dtype).reshape(-1, SCORING_ROWS, features.shape[1])
-        probabilities = [self.architecture.forward(batch, tensors)[0] for batch in batches]
-        return np.ravel(probabilities)[: len(features)]
+        with np.errstate(over="ignore", invalid="ignore"):
+            probabilities = self._predict_in(self.weights.dtype, features)
+            overflowed = np.isnan(probabilities) & ~np.isnan(features).any(axis=1)
+            if overflowed.any():
+                probabilities[overflowed] = self._predict_in(np.longdouble, np.nan_to_num(features[overflowed]))
+        return probabilities
+
+    def _predict_in(self, precision: np.dtype, features: np.ndarray) -> np.ndarray:
+        tensors = self.architecture.views(self.weights.astype(precision, copy=False))
+        padded = np.pad(features, [(0, -len(features) % SCORING_ROWS), (0, 0)])
+        batches = padded.astype(precision).reshape(-1, SCORING_ROWS, features.shape[1])
+        return np.ravel([self.architecture.forward(batch, tensors)[0] for batch in batches])[: len(features)]
 
 
 def cross_entropy(probabilities: np.ndarray, labels: np.ndarray) -> np.ndarray:

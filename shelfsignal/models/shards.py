@@ -24,6 +24,7 @@ class ShardSizing:
 
     Averaging many short runs learns less per epoch than a few long ones, so there are ``preferred_count``
     shards unless that breaks a limit. The count does not depend on the cluster, and so neither does a fit.
+    ``ShardSizing(fewest_rows=1, preferred_count=n)`` gives n shards, or a multiple if they would be too large.
     """
 
     fewest_rows: int = 8_192

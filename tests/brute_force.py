@@ -141,6 +141,18 @@ def _probability(model: str, w: dict, features: np.ndarray) -> np.ndarray:
     return _sigmoid(hidden @ w["output/kernel"] + w["output/bias"])[:, 0]
 
 
+def normalisation_inputs(model: str, w: dict, features: np.ndarray) -> dict[str, np.ndarray]:
+    """The values that reach each normalisation layer, with a column per channel."""
+    x = np.split(features, 8, axis=1)
+    first = _convolve(x, w, "conv1") if model == "CNN" else list(_recur(x, w, "lstm1"))
+    x = _normalise(first, w, "norm1")
+    if model == "CNN":
+        second = _convolve([*map(np.maximum, x[0:6:2], x[1:6:2]), 0 * x[0]], w, "conv2")
+    else:
+        second = list(_recur(x, w, "lstm2"))[-1:]
+    return {"norm1": np.vstack(first), "norm2": np.vstack(second)}
+
+
 def probabilities(weights: pd.DataFrame, features: pd.DataFrame) -> dict[str, np.ndarray]:
     results = {}
     for model, rows in weights.groupby("model_name"):
@@ -170,10 +182,9 @@ def roc_auc(labels, scores) -> float:
     return (ranks[liked].mean() - (liked.sum() + 1) / 2) / (~liked).sum()
 
 
-def request_features(tables) -> pd.DataFrame:
+def with_saved_features(tables, rows: pd.DataFrame) -> pd.DataFrame:
+    """The features of rows of item_id, author, publisher, pub_year and age, for a reader without history."""
     prior, cleaned = tables.sql(splitting_sql.TRAIN_PRIOR).g[0], tables.sql(cleaning_sql.CLEANED_RATINGS)
-    rows = parsed_requests(tables.read("predict_requests")).merge(title_matches(tables, "regex"))
-    rows = rows[~rows.bad_pattern.astype(bool)]
     for encoding in (features_sql.AUTHOR_ENCODING, features_sql.PUBLISHER_ENCODING, features_sql.ITEM_ENCODING):
         rows = rows.merge(tables.sql(encoding).drop(columns=["n_rows", "n_liked"]), how="left")
     rows = rows.assign(item_found=rows.item_te.notna(), prev_label=0.5, like_rate=prior)
@@ -182,6 +193,11 @@ def request_features(tables) -> pd.DataFrame:
     return rows.fillna({"author_te": prior, "publisher_te": prior, "item_te": prior, "item_popularity": 0.0})
 
 
+def request_features(tables) -> pd.DataFrame:
+    rows = parsed_requests(tables.read("predict_requests")).merge(title_matches(tables, "regex"))
+    return with_saved_features(tables, rows[~rows.bad_pattern.astype(bool)])
+
+
 def answers(tables, model: str, weights: pd.DataFrame | None = None) -> pd.DataFrame:
     featured = request_features(tables)
     scores = probabilities(tables.read("network_weights") if weights is None else weights, featured)[model]

@@ -2,10 +2,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shelfsignal import schema
 from shelfsignal.models.networks import ARCHITECTURES, CNN, CNN_ALL_FEATURES, LSTM, cross_entropy, untrained
 from shelfsignal.models.scoring import like_probability, with_decision
 from shelfsignal.session import small_table
 from shelfsignal.sources.weights import load_networks, read_networks, weights_table
+from tests import brute_force
 from tests.support import assert_same_rows
 
 FEATURES = np.random.default_rng(0).random((300, 8))
@@ -49,11 +51,20 @@ def test_a_row_scores_the_same_in_any_company(name):
     assert len(network.predict(FEATURES[:0])) == 0
 
 
-@pytest.mark.parametrize("architecture", [CNN, LSTM])
-def test_absurd_features_still_give_a_probability_and_null_ones_give_null(spark, architecture):
-    rows = small_table(spark, [([1.7e308, -1.7e308] * 4,), ([0.5, None] * 4,)], "features array<double>")
-    absurd, incomplete = rows.select(like_probability(untrained(architecture, seed=5))).collect()
-    assert 0 <= absurd[0] <= 1 and incomplete[0] is None
+def test_huge_features_are_scored_as_they_are(spark, tables):
+    huge = np.random.default_rng(3).normal(size=(200, 8)) * 10.0 ** np.arange(30, 38)
+    huge[0] = [1e37 / 95, 0.5, 0.5, 1e33 / 126, 0.5, 0.5, 0.5, 0]
+    expected = brute_force.probabilities(tables.read("network_weights"), brute_force.frame(huge, schema.FEATURES))
+    for network in read_networks(spark, tables.path):
+        assert network.predict(huge) == pytest.approx(expected[network.name], abs=1e-9)
+        # This far out only a vector's direction matters, also where its sums overflow.
+        overflowing = huge / np.abs(huge).max(axis=1, keepdims=True) * 1.7e308
+        assert network.predict(overflowing[1:]) == pytest.approx(expected[network.name][1:], abs=1e-9)
+
+
+def test_a_null_feature_gives_a_null_probability(spark):
+    rows = small_table(spark, [([0.5, None] * 4,)], "features array<double>")
+    assert rows.select(like_probability(untrained(CNN, seed=5))).first()[0] is None
 
 
 def test_a_half_counts_as_a_like_and_nan_does_not(spark):

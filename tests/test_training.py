@@ -4,7 +4,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from shelfsignal.models import shards as sharding
-from shelfsignal.models.networks import CNN, cross_entropy
+from shelfsignal.models.networks import CNN, LSTM, cross_entropy
 from shelfsignal.models.schedule import Schedule, best_epoch
 from shelfsignal.models.shards import ShardSizing, pack_shards
 from shelfsignal.models.training import Trainer, TrainingSettings
@@ -100,6 +100,16 @@ def test_a_resumed_fit_equals_an_unbroken_one_and_keeps_its_best_epoch(features,
         Trainer(CNN, shards, TrainingSettings(seed=1), str(tmp_path)).fit()
 
 
+@pytest.mark.parametrize("architecture", [CNN, LSTM])
+def test_normalisation_statistics_are_those_of_all_train_rows(shards, scored_features, architecture):
+    weights = Trainer(architecture, shards).fit(pause_after=2).best.weights
+    saved = {f"{layer}/{name}": weights[place].reshape(shape) for layer, name, shape, place in architecture.tensors()}
+    train = scored_features.query("split == 'train'")[list(FEATURES)].to_numpy()
+    for layer, values in brute_force.normalisation_inputs(architecture.name, saved, train).items():
+        assert saved[f"{layer}/mean"] == pytest.approx(values.mean(axis=0), abs=1e-5)
+        assert saved[f"{layer}/variance"] == pytest.approx(values.var(axis=0), rel=1e-3, abs=1e-7)
+
+
 def test_fitting_needs_train_rows_but_copes_without_val_rows(features):
     with pytest.raises(ValueError, match="no train rows"):
         pack_shards(features, SplitSizes({}))
@@ -137,11 +147,14 @@ def test_both_runs_of_the_resumed_training_agree(spark, tables):
     assert (resumed.after_restart == (resumed.epoch > 3)).all() and not unbroken.after_restart.any()
 
 
-def test_exported_networks_have_the_layout_of_the_stored_ones(spark, tables, scored_features):
-    result = fitting.export_trained_networks(spark, tables.path)
-    assert_same_rows(result.drop("weights"), tables.read("network_weights").drop(columns="weights"))
-    for probabilities in brute_force.probabilities(fetch(result), scored_features).values():
-        assert brute_force.roc_auc(scored_features.label, probabilities) > 0.55
+def test_exported_networks_have_the_stored_layout_and_beat_the_like_rate(spark, larger_tables):
+    result, rows = fitting.export_trained_networks(spark, larger_tables.path), larger_tables.sql(FEATURE_TABLE)
+    assert_same_rows(result.drop("weights"), larger_tables.read("network_weights").drop(columns="weights"))
+    assert (rows.split == "train").sum() >= 10_000
+    test = rows.query("split == 'test'")
+    for probabilities in brute_force.probabilities(fetch(result), test).values():
+        assert probabilities.min() < 0.5 < probabilities.max()
+        assert brute_force.roc_auc(test.label, probabilities) > brute_force.roc_auc(test.label, test.like_rate)
 
 
 def test_logistic_baseline_reaches_the_optimum_of_newtons_method(spark, tables):
