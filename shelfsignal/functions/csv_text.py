@@ -3,6 +3,9 @@
 Spark's CSV reader cannot number a file's records, and it rewrites line breaks and drops some characters inside
 quotes. These expressions keep the text as it is. A quote is special only at the start of a field, a doubled
 quote stands for one, and a backslash is an ordinary character.
+
+A record runs over several lines only if each of its quoted fields is closed just before a comma or the end of a
+line. Any other line is a record by itself, so a stray quote costs the one record that it stands in.
 """
 
 from pyspark.sql import Column
@@ -10,11 +13,14 @@ from pyspark.sql import functions as F
 
 # Every repeat is possessive, so matching takes linear time and constant stack on fields of any length.
 _QUOTED = r'(?:"[^"]*+")*+'
-_FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n))*+"
+_FIELD = r'(?:(?:"[^"]*+")++|(?!")(?:[^,\r\n]++|\r(?!\n))*+)'
+_LINE = r"(?:[^\r\n]++|\r(?!\n))*+"
 # Most records have no quotes, and trying that first is several times faster than going field by field.
-_RECORD = rf'([^"\r\n]*+|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)'
-_WHOLE_RECORD = r'\A(?:(?:(?:"[^"]*+")++|[^",]*+)(?:,|\r?\z))*+\z'
-_ENDS_INSIDE_QUOTES = rf'\A(?:{_QUOTED}(?!")[^,]*+,)*+{_QUOTED}"[^"]*+\z'
+_RECORD = rf'(?:\A﻿)?+([^"\r\n]*+|{_FIELD}(?:,{_FIELD})*+|{_LINE})(?:\r?\n|\z)'
+_OPEN_FIELD = rf'{_QUOTED}"[^"]*+\z'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+_UNFINISHED_RECORD = rf"\A(?:{_FIELD},)*+{_OPEN_FIELD}"
+_UNCLOSED_QUOTE = rf'\A(?:{_QUOTED}(?!")[^,]*+,)*+{_OPEN_FIELD}'
 
 # The spellings of a missing value that spreadsheets and data-frame libraries export.
 NULL_MARKERS = (
@@ -64,10 +70,15 @@ def null_if_marker(text: Column) -> Column:
 
 
 def is_whole_record(line: Column) -> Column:
-    """Whether a line is a record by itself in which every quote is where it should be."""
-    return ~line.contains('"') | line.rlike(_WHOLE_RECORD)
+    """Whether every field of a line is well formed and finished."""
+    return line.rlike(_WHOLE_RECORD)
+
+
+def is_unfinished_record(line: Column) -> Column:
+    """Whether a line is well formed up to a last field whose quote is still open."""
+    return line.rlike(_UNFINISHED_RECORD)
 
 
-def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
-    """Whether a field is open at the end of the line, given whether one was at its start."""
-    return (F.concat(F.lit('"'), line) if starts_inside else line).rlike(_ENDS_INSIDE_QUOTES)
+def has_unclosed_quote(record: Column) -> Column:
+    """Whether a field of the record opens a quote that nothing closes."""
+    return record.contains('"') & record.rlike(_UNCLOSED_QUOTE)

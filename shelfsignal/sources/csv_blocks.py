@@ -2,9 +2,11 @@
 
 Spark's CSV reader either cannot split a file, with ``multiLine``, or tears quoted line breaks apart. Here many
 tasks read the file as plain lines. The few lines that open or close a quoted field then tell which lines belong
-together.
+together, by the same grammar that ``csv_text`` applies to a whole file.
 """
 
+from codecs import BOM_UTF8
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,48 +15,85 @@ from shelfsignal.operators.ordering import Summaries, with_running_totals
 from shelfsignal.sources.csv_layouts import CsvLayout
 from shelfsignal.sources.scratch import materialize
 
+LINES_PER_STRETCH = 4096
+
 
 def _number_lines(scan: DataFrame, file_id: Column) -> DataFrame:
-    """Number each file's lines from 0, without sorting them.
+    """Each ``line`` without its ``ending``, with its ``line_no`` from 0 and the ``header_line`` of its file.
 
     Within one block of a file, serial numbers are consecutive. So each block only needs the ``shift`` that turns
-    them into line numbers, and that follows from the sizes of the blocks before it.
+    them into line numbers, and that follows from the sizes of the blocks before it. Nothing is sorted.
     """
-    block = F.col("_metadata.file_block_start").alias("block")
-    lines = materialize(scan.select(file_id, block, F.monotonically_increasing_id().alias("serial"), "line"), "lines")
-    blocks = lines.groupBy("file_id", "block").agg(F.count("*").alias("n_lines"), F.max("serial").alias("last_serial"))
-    last_line_no = F.sum("n_lines").over(Window.partitionBy("file_id").orderBy("block")) - 1
-    shifts = blocks.select("file_id", "block", (last_line_no - F.col("last_serial")).alias("shift"))
-    shifted = lines.join(materialize(shifts, "line-shifts"), ["file_id", "block"])
-    return shifted.select("file_id", (F.col("serial") + F.col("shift")).alias("line_no"), "line")
+    place = (F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("serial"))
+    lines = materialize(scan.select(file_id, "_metadata.file_size", *place, "line"), "lines")
+    blocks = lines.groupBy("file_id", "file_size", "block").agg(
+        F.count("*").alias("n_lines"),
+        F.sum(F.octet_length("line") + 1).alias("n_bytes"),
+        F.min(F.when(~F.col("line").isin("", "\r"), F.col("serial"))).alias("first_filled"),
+        F.max("serial").alias("last_serial"),
+    )
+    file = Window.partitionBy("file_id")
+    blocks = blocks.withColumn("shift", F.sum("n_lines").over(file.orderBy("block")) - 1 - F.col("last_serial"))
+    # The scan drops each line feed and a byte order mark. If that leaves a byte too many, the last line had no feed.
+    ends_in_feed = (F.col("file_size") - F.sum("n_bytes").over(file)).isin(0, len(BOM_UTF8))
+    blocks = blocks.select(
+        "file_id",
+        "block",
+        "shift",
+        F.min(F.col("first_filled") + F.col("shift")).over(file).alias("header_line"),
+        (F.sum("n_lines").over(file) - (~ends_in_feed).cast("int")).alias("n_feeds"),
+    )
+    line, line_no = F.col("line"), F.col("serial") + F.col("shift")
+    has_feed = line_no < F.col("n_feeds")
+    in_crlf = has_feed & line.endswith("\r")
+    return lines.join(materialize(blocks, "line-shifts"), ["file_id", "block"]).select(
+        "file_id",
+        "header_line",
+        line_no.alias("line_no"),
+        F.when(in_crlf, F.left(line, F.length(line) - 1)).otherwise(line).alias("line"),
+        F.when(in_crlf, "\r\n").when(has_feed, "\n").otherwise("").alias("ending"),
+    )
 
 
 def _with_earlier_lines(marks: DataFrame, sums: Summaries, lasts: Summaries) -> DataFrame:
     return with_running_totals(materialize(marks, "quote-marks"), "file_id", ["line_no"], sums, lasts)
 
 
-def _quote_edges(lines: DataFrame) -> DataFrame:
-    """The first and last line of every record that has several; ``closes`` is true on the last.
-
-    Whether a line ends inside quotes depends on whether it starts inside them. A line that is not a whole record
-    either settles that by ending the same way in both cases, or flips it, or leaves it. So the state at any line
-    follows from the last line that settled it and the number of flips since.
+def _quote_marks(lines: DataFrame) -> DataFrame:
+    """What each line with a quote does: whether it ``opens`` a record, and whether it ``finishes`` or ``continues``
+    one that is open. A line that does neither shows that the open quote was a stray one, and is read afresh.
     """
-    line = F.col("line")
-    marks = lines.where(~csv_text.is_whole_record(line)).select(
+    line, from_inside = F.col("line"), F.concat(F.lit('"'), "line")
+    marks = lines.where(line.contains('"')).select(
         "file_id",
         "line_no",
-        csv_text.ends_inside_quotes(line, starts_inside=False).alias("opens"),
-        csv_text.ends_inside_quotes(line, starts_inside=True).alias("stays_open"),
+        csv_text.is_unfinished_record(line).alias("opens"),
+        csv_text.is_whole_record(from_inside).alias("finishes"),
+        csv_text.is_unfinished_record(from_inside).alias("continues"),
     )
+    # After an ordinary quoted line nothing is open, so further ones change nothing. A file may hold little else.
+    ends_outside = ~F.col("opens") & ~F.col("continues")
+    stretch = Window.partitionBy("file_id", F.expr(f"line_no div {LINES_PER_STRETCH}")).orderBy("line_no")
+    is_idle = ends_outside & F.lag(ends_outside, default=False).over(stretch)
+    return marks.withColumn("is_idle", is_idle).where("NOT is_idle").drop("is_idle")
+
+
+def _quote_edges(lines: DataFrame) -> DataFrame:
+    """Every line that opens a record, and with ``closes`` every line that finishes the one opened just before.
+
+    Whether a line ends inside quotes depends on whether it starts inside them. A line either settles that by
+    ending the same way in both cases, or flips it, or leaves it. So the state at any line follows from the last
+    line that settled it and the number of flips since.
+    """
+    marks = _quote_marks(lines).withColumn("stays_open", F.expr("continues OR (opens AND NOT finishes)"))
     opens, stays_open, flips = F.col("opens"), F.col("stays_open"), F.col("flips")
     marks = _with_earlier_lines(marks, sums={"flips": (opens & ~stays_open).cast("int")}, lasts={})
     # The flips before the settling line are added here and again below, so they drop out of the parity.
     settled = F.when(opens == stays_open, opens.cast("int") + flips)
     marks = _with_earlier_lines(marks, sums={}, lasts={"settled": settled})
     starts_inside = (F.coalesce("settled", F.lit(0)) + flips) % 2 == 1
-    closes = starts_inside & ~stays_open
-    return marks.where(closes | (~starts_inside & opens)).select("file_id", "line_no", closes.alias("closes"))
+    closes, goes_on = (starts_inside & F.col(name) for name in ("finishes", "continues"))
+    return marks.where(closes | (opens & ~goes_on)).select("file_id", "line_no", closes.alias("closes"))
 
 
 def _lines_of_long_records(lines: DataFrame) -> DataFrame:
@@ -68,21 +107,16 @@ def records_of_lines(scan: DataFrame, file_id: Column, layout: CsvLayout) -> Dat
     """Turn a text scan with the column ``line`` into rows of ``file_id``, ``header``, ``record_no`` and ``record``."""
     lines = _number_lines(scan, file_id)
     marked = lines.join(_lines_of_long_records(lines), ["file_id", "line_no"], "left")
-    single = marked.where("first_line IS NULL").drop("first_line")
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "line")))
+    single = marked.where("first_line IS NULL AND line != ''").select("file_id", "header_line", "line_no", "line")
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", F.concat("line", "ending").alias("text"))))
     rejoined = (
         marked.where("first_line IS NOT NULL")
-        .groupBy("file_id", "first_line")
-        .agg(F.array_join(in_order["line"], "\n").alias("line"))
-        .withColumnRenamed("first_line", "line_no")
-    )
-    records = (
-        single.unionByName(rejoined)
-        .select("file_id", "line_no", F.regexp_replace("line", r"\r\z", "").alias("record"))
-        .where(F.col("record") != "")
+        .groupBy("file_id", "header_line", F.col("first_line").alias("line_no"))
+        .agg(F.regexp_replace(F.array_join(in_order["text"], ""), r"\r?\n\z", "").alias("line"))
     )
-    header = F.when(F.col("line_no") == 0, layout.locate(F.col("record")))
+    records = single.unionByName(rejoined).withColumnRenamed("line", "record")
+    header = F.when(F.col("line_no") == F.col("header_line"), layout.locate(F.col("record")))
     numbered = with_running_totals(
         records, "file_id", ["line_no"], sums={"record_no": F.lit(1)}, lasts={"header": header}, n_rows=lines.count()
     )
-    return numbered.drop("line_no")
+    return numbered.withColumn("header", F.coalesce("header", header)).drop("line_no", "header_line")

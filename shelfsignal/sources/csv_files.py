@@ -21,7 +21,6 @@ from shelfsignal.operators.sizing import estimated_bytes, spread_if_small
 from shelfsignal.sources.csv_blocks import records_of_lines
 from shelfsignal.sources.csv_layouts import LAYOUTS, NUMBERS_OF_ALL_KINDS, CsvLayout
 
-STATUSES = ("accepted", "too_wide", "bad_number")
 OWN_TASK_BYTES = 256 << 10
 WHOLE_FILE_BYTES = 32 << 20
 _NUMBER_PARSERS = {"long": parse_integer, "double": parse_decimal}
@@ -46,17 +45,23 @@ def _field_texts(records: DataFrame, layout: CsvLayout) -> DataFrame:
     places = F.col("header.places")
     unquoted = {column.name: csv_text.unquote(F.get("fields", places[i])) for i, column in enumerate(layout.columns)}
     return (
-        fields.withColumn("too_wide", F.size("fields") > F.col("header.width"))
+        fields.withColumn("too_wide", F.size("fields") > F.size("header.names"))
         .withColumns(unquoted)
         .withColumns({name: csv_text.null_if_marker(F.col(name)) for name in unquoted})
     )
 
 
-def _typed(records: DataFrame, layout: CsvLayout) -> DataFrame:
-    """The declared columns of each record, and its ``status``; a rejected one keeps its text in ``record``."""
+def type_records(records: DataFrame, layout: CsvLayout, with_cells: bool = False) -> DataFrame:
+    """The declared columns of each record, and its ``status``; a rejected one keeps its text in ``record``.
+
+    ``with_cells`` adds all ``names`` of the file's header, declared or not, and the record's ``cells`` as text.
+    """
     rows = _field_texts(records, layout)
     values = {column.name: F.col(column.name) for column in layout.columns}
-    status = F.when(F.col("too_wide"), "too_wide")
+    if with_cells:
+        cells = F.transform(F.transform("fields", csv_text.unquote), csv_text.null_if_marker)
+        values |= {"names": F.col("header.names"), "cells": cells}
+    status = F.when(csv_text.has_unclosed_quote(F.col("record")), "unclosed_quote").when(F.col("too_wide"), "too_wide")
     for _, name, kind in layout.columns:
         if kind in _NUMBER_PARSERS:
             rows = rows.withColumn(f"{name}_number", _NUMBER_PARSERS[kind](F.trim(name)))
@@ -72,7 +77,7 @@ def _typed(records: DataFrame, layout: CsvLayout) -> DataFrame:
 def _parse_table(files: DataFrame, layout: CsvLayout) -> DataFrame:
     is_small = F.octet_length("csv_text") <= OWN_TASK_BYTES
     small, medium = spread_if_small(files.where(is_small), "file_id"), files.where(~is_small)
-    return _typed(_records_of_texts(small, medium, layout), layout)
+    return type_records(_records_of_texts(small, medium, layout), layout)
 
 
 def parse_texts(files: DataFrame, kind: str) -> DataFrame:
@@ -85,14 +90,14 @@ def record_statuses(files: DataFrame) -> DataFrame:
     return _parse_table(files, NUMBERS_OF_ALL_KINDS).select("file_id", "status")
 
 
-def parse_files(
+def read_records(
     spark: SparkSession,
     paths: str | list[str],
     kind: str,
     identify: Callable[[Column], Column] | None = None,
     largest_bytes: float = math.inf,
 ) -> DataFrame:
-    """Parse files of one kind and any size.
+    """Cut files of one kind and any size into rows of ``file_id``, ``header``, ``record_no`` and ``record``.
 
     Args:
         paths: Files, or folders of files.
@@ -112,7 +117,18 @@ def parse_files(
         large = spark.read.schema("line string").text(paths, lineSep="\n").where(size > WHOLE_FILE_BYTES)
         if not large.isEmpty():
             records = union_all(records, records_of_lines(large, file_id, layout))
-    return _typed(records, layout)
+    return records
+
+
+def parse_files(
+    spark: SparkSession,
+    paths: str | list[str],
+    kind: str,
+    identify: Callable[[Column], Column] | None = None,
+    largest_bytes: float = math.inf,
+) -> DataFrame:
+    """The typed records of files of one kind; the arguments are those of ``read_records``."""
+    return type_records(read_records(spark, paths, kind, identify, largest_bytes), LAYOUTS[kind])
 
 
 def accepted(records: DataFrame) -> DataFrame:
@@ -121,5 +137,5 @@ def accepted(records: DataFrame) -> DataFrame:
 
 
 def rejected(records: DataFrame) -> DataFrame:
-    """The malformed records, with their text and the reason: 'too_wide' or 'bad_number'."""
+    """The malformed records, with their text and the reason: 'unclosed_quote', 'too_wide' or 'bad_number'."""
     return records.where("status != 'accepted'").select("file_id", "record_no", "record", "status")

@@ -25,22 +25,23 @@ class CsvLayout:
     columns: tuple[CsvColumn, ...]
 
     def locate(self, header: Column, wanted: Sequence[CsvColumn] | None = None) -> Column:
-        """A struct of the header's ``width`` and the ``places`` of the columns in it, counted from 0.
+        """A struct of the header's ``names`` and the ``places`` of the columns among them, counted from 0.
 
         Columns are found by name, so a file may have others too. If a name is missing, the usual order holds.
         The places are those of the ``wanted`` columns if given, with -1 for any that this layout lacks.
         """
         wanted = wanted or self.columns
-        names = F.transform(csv_text.fields_of(F.ltrim(header, F.lit("\N{BYTE ORDER MARK}"))), csv_text.unquote)
+        names = F.transform(csv_text.fields_of(header), csv_text.unquote)
         named = {column: F.array_position(names, column.header).cast("int") - 1 for column in self.columns}
         usual = {column: F.lit(place) for place, column in enumerate(self.columns)}
 
-        def located(width: Column, places: dict[CsvColumn, Column]) -> Column:
+        def located(headers: Column, places: dict[CsvColumn, Column]) -> Column:
             in_order = F.array(*(places.get(column, F.lit(-1)) for column in wanted))
-            return F.struct(width.alias("width"), in_order.alias("places"))
+            return F.struct(headers.alias("names"), in_order.alias("places"))
 
         all_named = F.array_min(F.array(*named.values())) >= 0
-        return F.when(all_named, located(F.size(names), named)).otherwise(located(F.lit(len(usual)), usual))
+        usual_names = F.lit([column.header for column in self.columns])
+        return F.when(all_named, located(names, named)).otherwise(located(usual_names, usual))
 
 
 _BOOK_NUMBER = CsvColumn("ISBN", "item_id")
