@@ -13,22 +13,25 @@ from pyspark.sql import SparkSession
 
 from shelfsignal.models.networks import ARCHITECTURES, CANDIDATES
 from shelfsignal.models.schedule import Schedule
+from shelfsignal.models.shards import ShardSizing
 from shelfsignal.models.training import TrainingSettings
 from shelfsignal.operators.matching import MATCHERS
 from shelfsignal.operators.splitting import StableSplitter, StratifiedSplitter
-from shelfsignal.plans import exports, modelling, serving
+from shelfsignal.plans import exports, modelling, predicting, serving
+from shelfsignal.plans.csv_profile import profile_exports
 from shelfsignal.plans.incremental import ItemStatistics, StoredCatalogue
-from shelfsignal.plans.ingestion import open_inputs
+from shelfsignal.plans.ingestion import EXPORT_NAMES, open_inputs
 from shelfsignal.plans.preparation import PreparationSettings
 from shelfsignal.queries.index import queries_by_name
 from shelfsignal.schema import ARRIVAL_ORDER, HELD_OUT, ROW_KEY, SEED
 from shelfsignal.session import get_session
+from shelfsignal.sources.landing import landed_file_id
 from shelfsignal.sources.storage import list_names, publishing, write_parquet
 from shelfsignal.sources.tables import read_files
 from shelfsignal.sources.weights import load_networks
 from shelfsignal.streaming.ratings import EncodingStream, RatingFileStream, ReaderHistoryStream, ReaderStateStream
 from shelfsignal.streaming.requests import AnswerStream, OutcomeStream
-from shelfsignal.streaming.runner import for_many_files, read_stream
+from shelfsignal.streaming.runner import BATCH_BYTES, for_many_files, read_stream
 
 SPLITTERS = {"exact": StratifiedSplitter, "stable": StableSplitter}
 HISTORY_ORDERS = {"catalogue": ROW_KEY, "arrival": ARRIVAL_ORDER}
@@ -39,6 +42,9 @@ POSITIONALS = {
     "inputs": {"help": "a folder with the Parquet tables or the three CSV exports"},
     "output": {"help": "the folder of this run; give it again to carry on after a stop"},
     "bundle": {"help": "the folder of a scoring bundle"},
+    "run": {"help": "the output folder of a finished training run"},
+    "landed": {"help": "a folder with the subfolders books, ratings and users, holding files named <file_id>.csv"},
+    "csv_folder": {"help": "a folder with the three CSV exports"},
     "weights": {"help": "a table of stored networks, one row per tensor"},
     "requests": {"help": "files with rows of request_id, received_at and request_body"},
     "ratings": {"help": "files with rows of rating_pos, user_id, item_id and rating"},
@@ -59,6 +65,15 @@ FLAGS = {
     "networks": ("--networks", {"default": [each.name for each in CANDIDATES], "nargs": "+", "choices": ARCHITECTURES}),
     "epochs": ("--epochs", {"default": Schedule.max_epochs, "type": int, "help": "the most epochs to run"}),
     "choose_on": ("--choose-on", {"default": "test", "choices": HELD_OUT, "help": "the split whose F1 decides"}),
+    "shards": ("--shards", {"type": int, "help": "tasks per epoch; more are faster, but each makes fewer steps"}),
+    "model": ("--model", {"choices": ARCHITECTURES, "help": "the network to answer with; by default the best"}),
+    "ages": ("--ages", {"default": predicting.READER_AGES, "type": int, "nargs": "+"}),
+    "top": ("--top", {"default": predicting.RECOMMENDATIONS, "type": int, "help": "the books to name for each age"}),
+    "batch_bytes": ("--batch-bytes", {"default": BATCH_BYTES, "type": int, "help": "input per micro-batch"}),
+    "ordered_batch_bytes": (
+        "--batch-bytes",
+        {"type": int, "help": "input per micro-batch; only for files whose ages follow rating_pos. By default all"},
+    ),
     "search": ("--search", {"default": "regex", "choices": MATCHERS, "help": "how typed titles are read"}),
     "file_format": ("--format", {"default": "parquet", "choices": ["parquet", "json"]}),
     "every": ("--every", {"help": "keep polling at an interval such as '30 seconds'; by default stop when caught up"}),
@@ -78,6 +93,12 @@ def _show_reports(spark: SparkSession, output: str) -> None:
         spark.read.parquet(f"{output}/reports/{name}").show(SHOWN_ROWS, truncate=False)
 
 
+def profile(spark, csv_folder):
+    """Show the size, nulls and first values of every column of the CSV exports and of their join."""
+    paths = {kind: f"{csv_folder}/{name}" for kind, name in EXPORT_NAMES.items()}
+    profile_exports(spark, paths).show(SHOWN_ROWS, truncate=False)
+
+
 def clean(spark, inputs, output):
     """Write the cleaned, labelled ratings."""
     exports.write_cleaned(open_inputs(spark, inputs, import_to=f"{output}/inputs"), output)
@@ -87,15 +108,16 @@ def clean(spark, inputs, output):
 def prepare(spark, inputs, output, split, history_order, scale_on, seed):
     """Write the feature table and the reports on the data."""
     settings = _preparation(split, history_order, scale_on, seed)
-    exports.write_features(open_inputs(spark, inputs, import_to=f"{output}/inputs"), output, settings, reports=True)
+    exports.write_features_and_reports(open_inputs(spark, inputs, import_to=f"{output}/inputs"), output, settings)
     _show_reports(spark, output)
 
 
-def train(spark, inputs, output, split, history_order, scale_on, seed, networks, epochs, choose_on):
-    """Fit and compare the networks, and save the best one as a scoring bundle."""
+def train(spark, inputs, output, split, history_order, scale_on, seed, networks, epochs, shards, choose_on):
+    """Fit and compare the networks, and save them as a scoring bundle."""
     settings = modelling.RunSettings(
         preparation=_preparation(split, history_order, scale_on, seed),
         training=TrainingSettings(Schedule(max_epochs=epochs), seed=seed),
+        sharding=ShardSizing(fewest_rows=1, preferred_count=shards) if shards else ShardSizing(),
         architectures=[ARCHITECTURES[name] for name in dict.fromkeys(networks)],
         choose_on=choose_on,
     )
@@ -104,20 +126,34 @@ def train(spark, inputs, output, split, history_order, scale_on, seed, networks,
 
 
 def rebundle(spark, inputs, weights, bundle):
-    """Save a scoring bundle with fresh encodings and the better of two stored networks, without fitting."""
+    """Save a scoring bundle with fresh encodings and two stored networks, without fitting."""
     networks = load_networks(read_files(spark, weights, "network_weights"))
     modelling.bundle_best(open_inputs(spark, inputs), networks, bundle)
 
 
-def ask(spark, bundle, title, author, year, publisher, age, search):
+def ask(spark, bundle, title, author, year, publisher, age, search, model):
     """Print whether a reader of the given age will like one book."""
-    print(serving.ask(spark, bundle, title, author, year, publisher, age, search))
+    print(serving.ask(spark, bundle, title, author, year, publisher, age, search, model))
 
 
-def answer(spark, bundle, requests, output, file_format, search):
-    """Answer a table of requests from a scoring bundle."""
+def answer(spark, bundle, requests, output, file_format, search, model):
+    """Answer a table of requests from a scoring bundle, and set the invalid ones aside."""
     logged = read_files(spark, requests, "predict_requests", file_format)
-    serving.write_responses(serving.write_answers(logged, bundle, output, search), output).show(truncate=False)
+    serving.write_rejections(logged, output)
+    serving.write_responses(serving.write_answers(logged, bundle, output, search, model), output).show(truncate=False)
+
+
+def score_landed(spark, run, inputs, landed, output):
+    """Write a trained model's prediction beside the true label of each newly landed rating."""
+    paths = {kind: f"{landed}/{kind}" for kind in EXPORT_NAMES}
+    known = open_inputs(spark, inputs, import_to=f"{output}/inputs")
+    predicting.score_landed_files(known, paths, run, output, landed_file_id).show()
+
+
+def recommend(spark, run, inputs, output, ages, top):
+    """Write the books that readers without history most probably like, by age."""
+    books = open_inputs(spark, inputs, import_to=f"{output}/inputs").books
+    predicting.write_recommendations(books, run, output, ages, top).orderBy("reader_age", "place").show(SHOWN_ROWS)
 
 
 def merge(spark, inputs, deliveries, output):
@@ -132,15 +168,15 @@ def merge(spark, inputs, deliveries, output):
     statistics.add(files)
 
 
-def serve(spark, bundle, requests, output, file_format, search, every):
+def serve(spark, bundle, requests, output, file_format, search, model, batch_bytes, every):
     """Stream: answer each arriving request once."""
-    stream = read_stream(spark, requests, "predict_requests", file_format)
-    AnswerStream(spark, bundle, f"{output}/answers", search).start(stream, every).awaitTermination()
+    stream = read_stream(spark, requests, "predict_requests", file_format, batch_bytes)
+    AnswerStream(spark, bundle, f"{output}/answers", search, model).start(stream, every).awaitTermination()
 
 
-def monitor(spark, requests, output, file_format, every):
+def monitor(spark, requests, output, file_format, batch_bytes, every):
     """Stream: count valid and rejected requests per hour."""
-    stream = read_stream(spark, requests, "predict_requests", file_format)
+    stream = read_stream(spark, requests, "predict_requests", file_format, batch_bytes)
     OutcomeStream(spark, output).start(stream, every).awaitTermination()
 
 
@@ -150,21 +186,21 @@ def take_in(spark, inbox, output, every):
         RatingFileStream(spark, output).start(inbox, every).awaitTermination()
 
 
-def track_readers(spark, ratings, output, file_format, every):
+def track_readers(spark, ratings, output, file_format, batch_bytes, every):
     """Stream: keep each reader's like rate and last label current."""
-    stream = read_stream(spark, ratings, "ratings", file_format)
+    stream = read_stream(spark, ratings, "ratings", file_format, batch_bytes)
     ReaderStateStream(spark, output).start(stream, every).awaitTermination()
 
 
-def track_history(spark, ratings, output, file_format, every):
+def track_history(spark, ratings, output, file_format, ordered_batch_bytes, every):
     """Stream: give each arriving rating its reader's history."""
-    stream = read_stream(spark, ratings, "ratings", file_format)
+    stream = read_stream(spark, ratings, "ratings", file_format, ordered_batch_bytes)
     ReaderHistoryStream(spark, output).start(stream, every).awaitTermination()
 
 
-def track_encodings(spark, inputs, ratings, output, file_format, every):
+def track_encodings(spark, inputs, ratings, output, file_format, batch_bytes, every):
     """Stream: keep the counts behind the author, publisher and book encodings current."""
-    stream = read_stream(spark, ratings, "ratings", file_format)
+    stream = read_stream(spark, ratings, "ratings", file_format, batch_bytes)
     EncodingStream(open_inputs(spark, inputs).books, output).start(stream, every).awaitTermination()
 
 
@@ -178,7 +214,7 @@ def query(spark, name, inputs, save_to):
         write_parquet(result, draft)
 
 
-BATCH_JOBS = (clean, prepare, train, rebundle, ask, answer, merge, query)
+BATCH_JOBS = (profile, clean, prepare, train, rebundle, ask, answer, score_landed, recommend, merge, query)
 STREAMING_JOBS = (serve, monitor, take_in, track_readers, track_history, track_encodings)
 
 

@@ -21,7 +21,7 @@ from shelfsignal.operators.cleaning import DEFAULT_RULES, FILLED_COLUMNS, RULE_N
 from shelfsignal.operators.joining import join_folding_null_keys
 from shelfsignal.operators.ordering import exact_median
 from shelfsignal.operators.scaling import Bounds
-from shelfsignal.schema import ROW_KEY
+from shelfsignal.schema import BOOK_DETAILS, DATA_COLUMNS, ROW_KEY
 from shelfsignal.sources.tables import RatingInputs
 
 ALL_RULES = len(RULE_NAMES)
@@ -55,22 +55,33 @@ class Census:
 
     def clean(self, judged: DataFrame) -> DataFrame:
         """The rows of a ``judged_join`` that stay, with their gaps filled."""
-        rows = judged.where(F.col("rules_passed") == ALL_RULES).drop("rules_passed", "copies")
+        rows = judged.where(F.col("rules_passed") == ALL_RULES).drop("rules_passed", "gaps", "copies")
         for column, fill in self.fills.items():
             stay = self.rules.accepts(column, fill.value)
             rows = cleaning.fill(rows, column, fill.value) if stay else rows.where(F.isnotnull(column))
         return rows
 
 
+def gap_bit(column: str) -> int:
+    """The bit of ``gaps`` that is set where one of the DATA_COLUMNS is missing."""
+    return 1 << DATA_COLUMNS.index(column)
+
+
+def _gaps(columns: Sequence[str]) -> Column:
+    return sum(F.when(F.isnull(name), gap_bit(name)).otherwise(0) for name in columns)
+
+
 def judged_join(inputs: RatingInputs, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """The join as numbers only, with ``label`` and the count of ``rules_passed`` before any gap is filled.
+    """The join as numbers only, with ``label``, its ``gaps``, and the count of ``rules_passed`` before any is filled.
 
     A row with a null key stands for ``copies`` rows. No such row gets past the first rule.
     """
-    books = cleaning.tidy_books(inputs.books, rules).select("item_pos", "item_id", "pub_year")
-    joined = cleaning.with_label(join_folding_null_keys(inputs._replace(books=books)), rules)
-    rules_passed = rules.count_passed().alias("rules_passed")
-    return joined.select(*ROW_KEY, "user_id", "age", "pub_year", "label", rules_passed, "copies")
+    books = cleaning.tidy_books(inputs.books.withColumn("book_gaps", _gaps(BOOK_DETAILS)), rules)
+    books = books.select("item_pos", "item_id", "pub_year", "book_gaps")
+    joined = cleaning.with_label(join_folding_null_keys(inputs._replace(books=books), "book_gaps"), rules)
+    gaps = F.col("book_gaps") + _gaps([name for name in DATA_COLUMNS if name not in BOOK_DETAILS])
+    judged = joined.withColumns({"rules_passed": rules.count_passed(), "gaps": gaps})
+    return judged.select(*ROW_KEY, "user_id", "age", "pub_year", "label", "rules_passed", "gaps", "copies")
 
 
 class _Group(NamedTuple):

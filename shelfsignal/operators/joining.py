@@ -38,15 +38,16 @@ def join_inputs(inputs: RatingInputs) -> DataFrame:
     return _join(*without_nan(inputs), "inner")
 
 
-def join_folding_null_keys(inputs: RatingInputs) -> DataFrame:
+def join_folding_null_keys(inputs: RatingInputs, kept_apart: str) -> DataFrame:
     """Like ``join_inputs``, but each row stands for ``copies`` joined rows.
 
     Ratings without a key match every book or reader without one, which grows with the square of the data.
-    Cleaning drops those rows, and needs only their number and mean age. So the keyless books are folded into
-    one row, and the keyless readers into one with an age and one without. All other rows have one copy.
+    Cleaning drops those rows, and needs only their number and mean age. So the keyless readers are folded into
+    a row with an age and one without, and the keyless books into a row for each value of ``kept_apart``. All other
+    rows have one copy.
     """
     books, ratings, readers = without_nan(inputs)
-    keyless_books = books.where("item_id IS NULL").groupBy("item_id").agg(F.count("*").alias("n_books"))
+    keyless_books = books.where("item_id IS NULL").groupBy("item_id", kept_apart).agg(F.count("*").alias("n_books"))
     keyless_readers = (
         readers.where("user_id IS NULL")
         .groupBy("user_id", F.isnull("age").alias("ageless"))
@@ -63,11 +64,9 @@ def join_folding_null_keys(inputs: RatingInputs) -> DataFrame:
     return joined.withColumn("copies", copies).drop("n_books", "n_readers")
 
 
-def with_match_counts(
-    inputs: RatingInputs, per_book: Sequence[Column] = (), per_reader: Sequence[Column] = ()
-) -> DataFrame:
-    """Every rating once, with ``n_books`` and ``n_readers`` that it matches and any further aggregates of them."""
+def with_match_counts(inputs: RatingInputs) -> DataFrame:
+    """Every rating once, with the ``n_books`` and ``n_readers`` that it matches."""
     books, ratings, readers = without_nan(inputs)
-    books = books.groupBy("item_id").agg(F.count("*").alias("n_books"), *per_book)
-    readers = readers.groupBy("user_id").agg(F.count("*").alias("n_readers"), *per_reader)
+    books = books.groupBy("item_id").agg(F.count("*").alias("n_books"))
+    readers = readers.groupBy("user_id").agg(F.count("*").alias("n_readers"))
     return _join(books, ratings, readers, "left", may_repeat=False).fillna(0, ["n_books", "n_readers"])

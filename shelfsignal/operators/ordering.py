@@ -108,10 +108,15 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int, name: str
     return rows.orderBy(*order).limit(n).coalesce(1).select((place + (start - 1)).alias(name), "*")
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each key. Spark applies the limit before the shuffle too, so hot keys shrink early."""
+def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], n: int, name: str) -> DataFrame:
+    """The first ``n`` rows of each key, numbered from 1. Spark cuts before the shuffle too, so hot keys shrink early."""
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+    return rows.withColumn(name, place).where(F.col(name) <= n)
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The first row of each key."""
+    return top_per_key(rows, key, order, 1, "_place").drop("_place")
 
 
 def exact_median(rows: DataFrame, column: str) -> float | None:

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from shelfsignal.functions.numbers import sum_or_zero
 from shelfsignal.functions.shapes import inline_rows
-from shelfsignal.operators.census import Census
+from shelfsignal.operators.census import Census, gap_bit
 from shelfsignal.operators.cleaning import RULE_NAMES
 from shelfsignal.operators.combining import union_all
 from shelfsignal.operators.joining import with_match_counts, without_nan
 from shelfsignal.operators.ordering import first_rows
 from shelfsignal.operators.splitting import SplitSizes
-from shelfsignal.schema import FEATURES, HELD_OUT, LABEL_NAMES, LABELS, ROW_KEY, SPLITS
+from shelfsignal.schema import DATA_COLUMNS, FEATURES, HELD_OUT, LABEL_NAMES, LABELS, ROW_KEY, SPLITS
 from shelfsignal.session import small_table
 from shelfsignal.sources.tables import RatingInputs
 
-BOOK_DETAILS = ("title", "author", "year_raw", "publisher")
-DATA_COLUMNS = ("item_id", *BOOK_DETAILS, "user_id", "rating", "age")
+PREVIEW_ROWS = 5
+PREVIEWED_FEATURES = ("prev_label", "like_rate", "author_te", "item_te", "item_popularity")
 # 2 ** 14 registers give a standard error of about 0.8 percent.
 SKETCH_BITS = 14
 
@@ -36,7 +36,7 @@ def table_shapes(inputs: RatingInputs, census: Census, sizes: SplitSizes) -> Dat
     return union_all(*shapes, small_table(spark, derived, "dataset string, n_rows long, n_cols int"))
 
 
-def input_preview(inputs: RatingInputs, n: int = 5) -> DataFrame:
+def input_preview(inputs: RatingInputs, n: int = PREVIEW_ROWS) -> DataFrame:
     """The first ``n`` records of each export."""
     heads = (
         first_rows(table, [position], n, "row_no").withColumn("dataset", F.lit(name))
@@ -61,19 +61,17 @@ def join_losses(inputs: RatingInputs) -> DataFrame:
     return with_match_counts(inputs).agg(inline_rows(rows))
 
 
-def null_profile(inputs: RatingInputs) -> DataFrame:
-    """Missing values per column of the join, for the columns that have any, without building the join's rows."""
-    matched = with_match_counts(
-        inputs,
-        per_book=[F.count_if(F.isnull(name)).alias(f"no_{name}") for name in BOOK_DETAILS],
-        per_reader=[F.count_if(F.isnull("age")).alias("no_age")],
-    )
-    copies = F.col("n_books") * F.col("n_readers")
-    missing = {name: F.when(F.isnull(name), copies) for name in ("item_id", "user_id", "rating")}
-    missing |= {name: F.col(f"no_{name}") * F.col("n_readers") for name in BOOK_DETAILS}
-    missing["age"] = F.col("no_age") * F.col("n_books")
-    rows = ({"column_name": name, "n_null": F.sum(missing[name])} for name in DATA_COLUMNS)
-    return matched.agg(inline_rows(rows)).where("n_null > 0")
+def null_profile(judged: DataFrame) -> DataFrame:
+    """Missing values per column of a ``judged_join``, for the columns that have any."""
+    missing = {name: F.when(F.col("gaps").bitwiseAND(gap_bit(name)) != 0, F.col("copies")) for name in DATA_COLUMNS}
+    rows = ({"column_name": name, "n_null": F.sum(copies)} for name, copies in missing.items())
+    return judged.agg(inline_rows(rows)).where("n_null > 0")
+
+
+def feature_preview(features: DataFrame, n: int = PREVIEW_ROWS) -> DataFrame:
+    """The label-derived features of the first ``n`` rows, rounded half to even to three places."""
+    rounded = (F.bround(name, 3).alias(name) for name in PREVIEWED_FEATURES)
+    return first_rows(features, ROW_KEY, n, "row_no").select("row_no", *ROW_KEY, *rounded)
 
 
 def _percent(part: int, whole: int) -> float:

@@ -28,6 +28,14 @@ def store_records(records: DataFrame, path: str) -> DataFrame:
     return csv_files.accepted(storage.write_table(records, path, partition_by=["status"]))
 
 
+def load_files(
+    spark: SparkSession, source: str, kind: str, path: str, identify: Callable[[Column], Column] | None = None
+) -> DataFrame:
+    """Parse the files at ``source`` and store their records as ``store_records`` does, unless that is done."""
+    parse = partial(csv_files.parse_files, spark, source, kind, identify)
+    return csv_files.accepted(storage.write_once(spark, parse, path, partition_by=["status"]))
+
+
 def import_exports(
     spark: SparkSession, paths: Mapping[str, str], output: str, identify: Callable[[Column], Column] | None = None
 ) -> RatingInputs:
@@ -37,12 +45,14 @@ def import_exports(
     0 by file and then by place in the file. Files are ordered by path, or by what ``identify`` makes of it.
     """
 
-    def load(kind: str, table: str, position: str) -> DataFrame:
-        records = store_records(csv_files.parse_files(spark, paths[kind], kind, identify), f"{output}/records/{kind}")
-        numbered = number_rows(records, ["file_id", "record_no"], position).drop("file_id", "record_no")
-        return storage.write_table(numbered, f"{output}/{table}.parquet")
+    def numbered(kind: str, position: str) -> DataFrame:
+        records = load_files(spark, paths[kind], kind, f"{output}/records/{kind}", identify)
+        return number_rows(records, ["file_id", "record_no"], position).drop("file_id", "record_no")
 
-    loads = (partial(load, *names) for names in zip(EXPORT_NAMES, RatingInputs._fields, ROW_KEY))
+    loads = (
+        partial(storage.write_once, spark, partial(numbered, kind, position), f"{output}/{table}.parquet")
+        for kind, table, position in zip(EXPORT_NAMES, RatingInputs._fields, ROW_KEY)
+    )
     with run_in(output, "import", [spark.read.text(list(paths.values()))]):
         return RatingInputs(*run_concurrently(spark, *loads))
 
@@ -62,8 +72,12 @@ def open_inputs(spark: SparkSession, folder: str, import_to: str | None = None)
 
 
 def load_report(files: DataFrame) -> DataFrame:
-    """For each delivered file the records found, accepted and rejected; a file without records has zeros."""
+    """For each delivered file the records found, accepted and rejected; a file without records has zeros.
+
+    ``n_bad_number`` counts every rejected record that is not too wide, and so also those with an unclosed quote.
+    """
     known = files.where(F.col("file_kind").isin(*LAYOUTS))
-    by_status = (F.count_if(F.col("status") == status).alias(f"n_{status}") for status in csv_files.STATUSES)
+    counted = {"n_accepted": ["accepted"], "n_too_wide": ["too_wide"], "n_bad_number": ["bad_number", "unclosed_quote"]}
+    by_status = (F.count_if(F.col("status").isin(statuses)).alias(name) for name, statuses in counted.items())
     counts = csv_files.record_statuses(known).groupBy("file_id").agg(F.count("*").alias("n_records"), *by_status)
     return known.select("file_id", "file_kind").join(counts, "file_id", "left").fillna(0)

@@ -16,14 +16,16 @@ from shelfsignal.operators.catalogue import build_catalogue
 from shelfsignal.operators.combining import union_all
 from shelfsignal.operators.encoding import ENCODED
 from shelfsignal.operators.splitting import SplitSizes
-from shelfsignal.plans.exports import data_reports, store_features, store_reports
+from shelfsignal.plans.exports import store_features
 from shelfsignal.plans.preparation import Preparation, PreparationSettings
+from shelfsignal.plans.reports import Report, data_reports, store_reports
 from shelfsignal.plans.runs import run_in
 from shelfsignal.schema import ROW_KEY
 from shelfsignal.session import run_concurrently
+from shelfsignal.sources import storage
 from shelfsignal.sources.bundle import Lookups, ScoringBundle, save_bundle
+from shelfsignal.sources.rating_state import RatingState, save_rating_state
 from shelfsignal.sources.scratch import scratch_scope
-from shelfsignal.sources.storage import write_table
 from shelfsignal.sources.tables import RatingInputs
 from shelfsignal.sources.weights import weights_table
 
@@ -48,6 +50,12 @@ def lookups_of(preparation: Preparation) -> Lookups:
     return Lookups(preparation.bounds, preparation.sizes.prior, encodings, build_catalogue(preparation.inputs.books))
 
 
+def rating_state_of(preparation: Preparation) -> RatingState:
+    """The rules, fill values and reader histories that later ratings are featurised with."""
+    fills = {column: fill.value for column, fill in preparation.census.fills.items()}
+    return RatingState(preparation.settings.rules, fills, preparation.reader_states())
+
+
 def count_outcomes(features: DataFrame, networks: Sequence[Network], splits: Sequence[str] = ("test",)) -> DataFrame:
     """Score the same rows with every network in one pass, and return the confusion counts."""
     return evaluation.confusion_counts(score(features, networks), [network.name for network in networks], splits)
@@ -68,60 +76,72 @@ def fit_networks(
 def store_predictions(features: DataFrame, networks: Sequence[Network], output: str) -> DataFrame:
     """Write every network's probability for the given rows to ``<output>/predictions``."""
     columns = (*ROW_KEY, "split", "label", CONTROL_SCORE, *(network.name for network in networks))
-    return write_table(score(features, networks).select(*columns), f"{output}/predictions")
+    return storage.write_table(score(features, networks).select(*columns), f"{output}/predictions")
 
 
 def model_reports(
     fits: Sequence[Fit], predictions: DataFrame, counts: DataFrame, sizes: SplitSizes, choose_on: str
-) -> dict[str, DataFrame]:
+) -> dict[str, Report]:
     """The networks' comparison and learning curves, and the details of how they did on the test rows."""
     spark, names = counts.sparkSession, [fit.best.name for fit in fits]
     facts = union_all(*(fit.summary(spark, sizes) for fit in fits))
     return {
-        "model_comparison": facts.join(evaluation.comparison(counts, choose_on), "model_name"),
-        "training_history": union_all(*(fit.history(spark) for fit in fits)),
-        "confusion_matrix": evaluation.confusion_matrix(counts),
-        "classification_report": evaluation.classification_report(counts),
-        "roc_auc": evaluation.roc_auc(predictions.where("split = 'test'"), [*names, CONTROL_SCORE]),
-        "prediction_sample": evaluation.prediction_sample(evaluation.first_test_rows(predictions), names),
+        "model_comparison": lambda: facts.join(evaluation.comparison(counts, choose_on), "model_name"),
+        "training_history": lambda: union_all(*(fit.history(spark) for fit in fits)),
+        "confusion_matrix": lambda: evaluation.confusion_matrix(counts),
+        "classification_report": lambda: evaluation.classification_report(counts),
+        "roc_auc": lambda: evaluation.roc_auc(predictions.where("split = 'test'"), [*names, CONTROL_SCORE]),
+        "prediction_sample": lambda: evaluation.prediction_sample(evaluation.first_test_rows(predictions), names),
     }
 
 
-def _best_of(networks: Sequence[Network], counts: DataFrame, split: str = "test") -> Network:
-    return {network.name: network for network in networks}[evaluation.best_model(counts, split)]
+def _bundle_of(preparation: Preparation, networks: Sequence[Network], best: str) -> ScoringBundle:
+    return ScoringBundle(networks[0], lookups_of(preparation), tuple(networks[1:])).using(best)
 
 
 def train_and_select(inputs: RatingInputs, output: str, settings: RunSettings = RunSettings()) -> DataFrame:
-    """Prepare the ratings, fit and evaluate the networks, and save the best one. Returns their comparison.
+    """Prepare the ratings, fit and evaluate the networks, and bundle them. Returns their comparison.
 
-    ``output`` receives ``features``, ``training_state``, ``networks``, ``predictions``, ``reports`` and ``bundle``.
-    Run again with the same folder, the job keeps what is finished and continues each fit from its last epoch.
+    ``output`` receives ``features``, ``training_state``, ``networks``, ``predictions``, ``reports``, ``bundle`` and
+    ``rating_state``. Run again with the same folder, the job keeps what is finished and continues each fit from its
+    last epoch.
     """
+    spark, all_done = inputs.ratings.sparkSession, f"{output}/_trained"
     with run_in(output, "preparation", inputs, settings.preparation), run_in(output, "training", inputs, settings):
+        if storage.exists(spark, all_done):
+            return storage.read_written(spark, f"{output}/reports/model_comparison")
         preparation = Preparation(inputs, settings.preparation)
-        spark, features, sizes = preparation.spark, store_features(preparation, output), preparation.sizes
-        fits, _ = run_concurrently(
+        features, sizes = store_features(preparation, output), preparation.sizes
+        fits, *_ = run_concurrently(
             spark,
             lambda: fit_networks(features, sizes, settings, f"{output}/training_state"),
-            lambda: store_reports(data_reports(preparation), output),
+            lambda: store_reports(spark, data_reports(preparation, features), output),
+            lambda: save_rating_state(rating_state_of(preparation), f"{output}/rating_state"),
         )
 
         networks, judged = [fit.best for fit in fits], sorted({"test", settings.choose_on})
         predictions = store_predictions(features.where(F.col("split").isin(judged)), networks, output)
         counts = evaluation.confusion_counts(predictions, [network.name for network in networks], judged)
-        bundle = ScoringBundle(_best_of(networks, counts, settings.choose_on), lookups_of(preparation))
+        bundle = _bundle_of(preparation, networks, evaluation.best_model(counts, settings.choose_on))
         reports, *_ = run_concurrently(
             spark,
-            lambda: store_reports(model_reports(fits, predictions, counts, sizes, settings.choose_on), output),
-            lambda: write_table(weights_table(spark, networks), f"{output}/networks"),
+            lambda: store_reports(spark, model_reports(fits, predictions, counts, sizes, settings.choose_on), output),
+            lambda: storage.write_table(weights_table(spark, networks), f"{output}/networks"),
             lambda: save_bundle(bundle, f"{output}/bundle"),
         )
+        storage.write_bytes(spark, all_done, b"")
         return reports["model_comparison"]
 
 
-def bundle_best(inputs: RatingInputs, networks: Sequence[Network], folder: str) -> None:
-    """Save a bundle with the one of already fitted ``networks`` that has the highest test F1 on ``inputs``."""
+def bundle_best(inputs: RatingInputs, networks: Sequence[Network], folder: str, state_folder: str | None = None) -> None:
+    """Bundle already fitted ``networks``, with that of the highest test F1 on ``inputs`` as the default.
+
+    With a ``state_folder``, the rating state of the same preparation is saved there.
+    """
     preparation = Preparation(inputs)
     with scratch_scope(preparation.spark):
-        counts = count_outcomes(preparation.features(["test"]), networks)
-        save_bundle(ScoringBundle(_best_of(networks, counts), lookups_of(preparation)), folder)
+        if not storage.is_finished(preparation.spark, folder):
+            counts = count_outcomes(preparation.features(["test"]), networks)
+            save_bundle(_bundle_of(preparation, networks, evaluation.best_model(counts, "test")), folder)
+        if state_folder and not storage.is_finished(preparation.spark, state_folder):
+            save_rating_state(rating_state_of(preparation), state_folder)

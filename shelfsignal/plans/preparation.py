@@ -51,23 +51,24 @@ class Preparation:
         self.settings = settings
 
     @cached_property
-    def _joined(self) -> DataFrame:
+    def joined(self) -> DataFrame:
+        """The stored ``judged_join``. The rows that ``may_stay`` lie apart, so that later stages skip the others."""
         may_stay = F.col("rules_passed") == ALL_RULES
         # Rows that a rule has dropped will only be counted, so they are stored without what identifies them.
         identity = {name: F.col(name) for name in (*ROW_KEY, "user_id")} | {"draw": self.settings.splitter.draw()}
         judged = judged_join(self.inputs, self.settings.rules)
         slimmed = judged.withColumns({name: F.when(may_stay, value) for name, value in identity.items()})
-        return materialize(slimmed, "joined")
+        return materialize(slimmed.withColumn("may_stay", may_stay), "joined", partition_by=["may_stay"])
 
     @cached_property
     def census(self) -> Census:
         """The fill values, and what cleaning does to the rows."""
-        return take_census(self._joined, self.settings.rules)
+        return take_census(self.joined, self.settings.rules)
 
     @cached_property
     def split(self) -> Split:
         """The cleaned rows, divided into train, val and test."""
-        return self.settings.splitter.divide(self.census.clean(self._joined))
+        return self.settings.splitter.divide(self.census.clean(self.joined.where("may_stay").drop("may_stay")))
 
     @property
     def sizes(self) -> SplitSizes:

@@ -5,14 +5,17 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shelfsignal.operators.sizing import estimated_bytes
+from shelfsignal.operators.combining import union_all
 from shelfsignal.sources import storage
 from shelfsignal.sources.scratch import scratch_scope
 
 
-def _fingerprint(table: DataFrame) -> dict[str, int]:
-    return {"file_names": storage.hash_of_file_names(table), "bytes": estimated_bytes(table)}
+def fingerprint(tables: Sequence[DataFrame]) -> str:
+    """A hash of the names, sizes and modification times of the files that the tables read. It reads no content."""
+    files = storage.describe_files(union_all(*(table.select() for table in tables))).coalesce(1)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64(*files.columns)))).collect()[0][0] or "no files"
 
 
 @contextmanager
@@ -23,7 +26,7 @@ def run_in(output: str, job: str, inputs: Sequence[DataFrame], settings: object
     the first attempt records them, and an attempt with others is refused.
     """
     spark, path = inputs[0].sparkSession, f"{output}/_{job}.json"
-    record = json.dumps({"inputs": [*map(_fingerprint, inputs)], "settings": repr(settings)}, indent=2).encode()
+    record = json.dumps({"inputs": fingerprint(inputs), "settings": repr(settings)}, indent=2).encode()
     if not storage.exists(spark, path):
         storage.write_bytes(spark, path, record)
     elif storage.read_bytes(spark, path) != record:

@@ -8,7 +8,7 @@ from shelfsignal.operators.census import estimate_median_year, judged_join
 from shelfsignal.plans import exports
 from shelfsignal.plans.cleaning import census_of, cleaned_ratings, dropped_rows, filled_ratings
 from shelfsignal.plans.ingestion import open_inputs
-from shelfsignal.schema import ROW_KEY
+from shelfsignal.schema import DATA_COLUMNS, ROW_KEY
 from shelfsignal.sources.scratch import scratch_path
 from shelfsignal.sources.tables import read_table
 
@@ -28,7 +28,7 @@ def book_catalogue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating with its book and its reader."""
-    return joining.join_inputs(open_inputs(spark, data_dir)).select(*ROW_KEY, *profiling.DATA_COLUMNS)
+    return joining.join_inputs(open_inputs(spark, data_dir)).select(*ROW_KEY, *DATA_COLUMNS)
 
 
 def join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,7 +38,7 @@ def join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The missing values in each column of the join."""
-    return profiling.null_profile(open_inputs(spark, data_dir))
+    return profiling.null_profile(judged_join(open_inputs(spark, data_dir)))
 
 
 def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfsignal.operators import history, scaling
+from shelfsignal.operators import history, profiling, scaling
 from shelfsignal.operators.encoding import ENCODED
 from shelfsignal.operators.ordering import first_rows
-from shelfsignal.plans import exports
+from shelfsignal.plans import exports, reports
 from shelfsignal.plans.cleaning import census_of, cleaned_ratings
 from shelfsignal.plans.ingestion import open_inputs
 from shelfsignal.plans.preparation import PreparationSettings, prepare
@@ -106,7 +106,12 @@ def feature_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The label-derived features of the first five train rows, rounded half to even to three places."""
     stages = prepare(spark, data_dir)
     # History looks only backwards in this same order, so the first rows need no others.
-    head = materialize(first_rows(stages.rows_of("train"), ROW_KEY, 5, "row_no"), "first-rows")
-    featured = stages.book_encoder.encode(history.with_history(head, stages.sizes.prior, n_rows=5))
-    shown = (*_HISTORY, "author_te", "item_te", "item_popularity")
-    return featured.select("row_no", *ROW_KEY, *(F.bround(name, 3).alias(name) for name in shown))
+    head = materialize(stages.rows_of("train").orderBy(*ROW_KEY).limit(profiling.PREVIEW_ROWS), "first-rows")
+    head = history.with_history(head, stages.sizes.prior, n_rows=profiling.PREVIEW_ROWS)
+    return profiling.feature_preview(stages.book_encoder.encode(head))
+
+
+def prepare_with_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the feature table and the ten reports on the data from one preparation, and return the reports' cells."""
+    stored = exports.write_features_and_reports(open_inputs(spark, data_dir), scratch_path(spark, "preparation"))
+    return reports.as_cells(stored)

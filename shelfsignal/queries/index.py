@@ -5,9 +5,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfsignal.queries import cleaning, evaluation, features, fitting, loading, requests, splitting, streams
+from shelfsignal.queries import (
+    cleaning,
+    evaluation,
+    features,
+    fitting,
+    loading,
+    predictions,
+    requests,
+    splitting,
+    streams,
+)
 
-MODULES = (loading, cleaning, splitting, features, fitting, evaluation, requests, streams)
+MODULES = (loading, cleaning, splitting, features, fitting, evaluation, requests, predictions, streams)
 
 
 def queries_by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

@@ -1,12 +1,12 @@
 """Queries that divide the cleaned ratings into train, val and test, and describe the result."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfsignal.operators import profiling
 from shelfsignal.operators.combining import union_all
 from shelfsignal.operators.encoding import ENCODED
 from shelfsignal.operators.splitting import SplitSizes, StableSplitter, quotas
+from shelfsignal.plans import reports
 from shelfsignal.plans.cleaning import census_of, cleaned_ratings
 from shelfsignal.plans.ingestion import open_inputs
 from shelfsignal.plans.preparation import prepare
@@ -55,14 +55,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct authors and publishers after cleaning, and the distinct values of all four keys in train."""
-    stages = prepare(spark, data_dir)
-    cleaned = profiling.distinct_counts(stages.book_counts, ["author", "publisher"])
-    train = union_all(
-        profiling.distinct_counts(stages.rows_of("train"), ["user_id"]),
-        profiling.distinct_counts(stages.book_counts.where("n_rows > 0"), list(ENCODED)),
-    )
-    counts = union_all(cleaned.withColumn("dataset", F.lit("cleaned")), train.withColumn("dataset", F.lit("train")))
-    return counts.select("dataset", "column_name", "n_distinct")
+    return reports.distinct_counts(prepare(spark, data_dir))
 
 
 def cold_start_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """Parquet tables that change by numbered commits, for jobs that run again and again.
 
 A commit is the folder ``commit=<number>``. It appears whole and is never rewritten, so repeating a number after
-a failure changes nothing.
+a failure changes nothing. Numbers count up from 0 without gaps, so finding a commit never lists the others.
 """
 
+from bisect import bisect_left
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,27 +24,22 @@ class AppendTable:
         self.spark, self.path, self.schema = spark, path, schema
         self.columns = StructType.fromDDL(schema).names
 
-    def _folder(self, number: int) -> str:
+    def _folder(self, number: int | str) -> str:
         return f"{self.path}/commit={number}"
 
-    def _scan(self, numbers: Sequence[int]) -> DataFrame:
+    def _scan(self, numbers: Sequence[int | str]) -> DataFrame:
         schema = f"{self.schema}, commit long"
         if not numbers:
             return small_table(self.spark, [], schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, numbers))
 
-    def commits(self) -> list[int]:
-        """The numbers of the commits so far, ascending."""
-        names = storage.list_names(self.spark, self.path)
-        return sorted(int(name.removeprefix("commit=")) for name in names if name.startswith("commit="))
-
     def has(self, number: int) -> bool:
-        """Whether that commit has been made."""
-        return storage.exists(self.spark, self._folder(number))
+        """Whether that commit has been made. A folder that was only half moved into its place is an error."""
+        return storage.is_finished(self.spark, self._folder(number))
 
     def next_number(self) -> int:
-        """The number that a new commit should take."""
-        return max(self.commits(), default=-1) + 1
+        """The number that a new commit should take, found by bisection."""
+        return bisect_left(range(1 << 32), True, key=lambda number: not storage.exists(self.spark, self._folder(number)))
 
     def commit(self, number: int, rows: DataFrame, files: DataFrame | None = None) -> None:
         """Store ``rows``, and in the same atomic step the ``file_id`` of the ``files`` that they came from."""
@@ -56,14 +52,14 @@ class AppendTable:
 
     def applied_files(self) -> DataFrame:
         """The ids of all files that commits have recorded."""
-        ledgers = [f"{self._folder(number)}/_files" for number in self.commits()]
-        found = [f"{ledger}/*.parquet" for ledger in ledgers if storage.exists(self.spark, ledger)]
-        schema = "file_id long"
-        return self.spark.read.schema(schema).parquet(*found) if found else small_table(self.spark, [], schema)
+        ledgers, schema = f"{self._folder('*')}/_files/*.parquet", "file_id long"
+        if not storage.matches_any(self.spark, ledgers):
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(ledgers)
 
     def read(self) -> DataFrame:
         """The table as it stands."""
-        return self._scan(self.commits()).drop("commit")
+        return self._scan(["*"] if storage.exists(self.spark, self._folder(0)) else []).drop("commit")
 
 
 class KeyedTable(AppendTable):
@@ -98,9 +94,8 @@ class KeyedTable(AppendTable):
         return self._latest(self._history(self.next_number()))
 
     def _history(self, before: int) -> DataFrame:
-        numbers = [number for number in self.commits() if number < before]
-        snapshot = max((number for number in numbers if number % SNAPSHOT_EVERY == 0), default=0)
-        return self._scan([number for number in numbers if number >= snapshot])
+        snapshot = max(before - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+        return self._scan(range(snapshot, before))
 
     def _latest(self, history: DataFrame) -> DataFrame:
         newest = (F.max_by(name, "commit").alias(name) for name in self.values)

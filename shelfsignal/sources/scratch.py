@@ -6,7 +6,7 @@ executors, lets each pass read only its own columns and tells the planner its si
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -19,14 +19,13 @@ _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None
 
 
 def _shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names. Only a session on one machine may do without, and use its temporary one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
+    if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfsignal-"))
-    return context.getCheckpointDir()
+    return tempfile.gettempdir()
 
 
 def _current_folder(spark: SparkSession) -> str:
@@ -55,9 +54,11 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialize(rows: DataFrame, name: str, spark: SparkSession | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, name: str, spark: SparkSession | None = None, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Compute ``rows`` now, and return them as a scan of a scratch table, in their own session or in ``spark``."""
     spark = spark or rows.sparkSession
     path = scratch_path(spark, name)
-    storage.write_parquet(rows, path)
+    storage.write_parquet(rows, path, partition_by)
     return spark.read.schema(rows.schema).parquet(path)

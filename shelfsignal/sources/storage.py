@@ -1,20 +1,24 @@
 """Writing outputs so that they appear whole or not at all.
 
-Every output is built under a hidden name beside its place and then renamed. A path that exists is therefore
-complete. It is never replaced, which is what lets a stopped job be run again.
+Every output is built under a hidden name beside its place and then renamed. It is never replaced, which is what
+lets a stopped job be run again. An object store renames a folder file by file, in any order, so a folder's marker
+also says how many bytes belong in it, and a folder that holds fewer is refused.
 """
 
+import json
 import logging
 import posixpath
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
 
 FINISHED_MARKER = "_SUCCESS"
+SCHEMA_FILE = "_schema.json"
 
 
 def _locate(spark: SparkSession, path: str):
@@ -43,10 +47,20 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def hash_of_file_names(table: DataFrame) -> int:
-    """A hash of the paths that a table reads. They stay in the JVM, as fetching them costs a call for each."""
-    names = table.sparkSession._jvm.scala.Predef.genericWrapArray(table._jdf.inputFiles())
-    return names.toSet().hashCode()
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any path matches a glob."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
+def describe_files(table: DataFrame) -> DataFrame:
+    """The path, length and modification time of each file that a table reads.
+
+    The paths stay in the JVM, as fetching them costs a call for each.
+    """
+    spark = table.sparkSession
+    files = spark._jsparkSession.read().format("binaryFile").load(table._jdf.inputFiles())
+    return DataFrame(files, spark).drop("content")
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:
@@ -75,6 +89,20 @@ def temporary_path(spark: SparkSession, parent: str, prefix: str) -> Iterator[st
         system.delete(location, True)
 
 
+def _create(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file that is part of a draft."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(content)
+
+
+def _bytes_beside_marker(spark: SparkSession, folder: str) -> int:
+    system, location = _locate(spark, folder)
+    marker = location.suffix(f"/{FINISHED_MARKER}")
+    marker_bytes = system.getFileStatus(marker).getLen() if system.exists(marker) else 0
+    return system.getContentSummary(location).getLength() - marker_bytes
+
+
 def publish(spark: SparkSession, draft: str, path: str) -> None:
     """Rename a finished file or folder to its place, which must be free."""
     system, target = _locate(spark, path)
@@ -82,7 +110,7 @@ def publish(spark: SparkSession, draft: str, path: str) -> None:
         raise FileExistsError(f"{path} exists already, and outputs are never replaced")
     _, source = _locate(spark, draft)
     if system.getFileStatus(source).isDirectory():
-        system.createNewFile(source.suffix(f"/{FINISHED_MARKER}"))
+        _create(spark, f"{draft}/{FINISHED_MARKER}", b"%d" % _bytes_beside_marker(spark, draft))
     if not system.rename(source, target):
         raise OSError(f"could not rename {draft} to {path}")
 
@@ -99,7 +127,8 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     """Whether an earlier attempt has published ``folder``. Anything else in its place is an error."""
     if not exists(spark, folder):
         return False
-    if not exists(spark, f"{folder}/{FINISHED_MARKER}"):
+    marker = f"{folder}/{FINISHED_MARKER}"
+    if not exists(spark, marker) or _bytes_beside_marker(spark, folder) < int(read_bytes(spark, marker) or 0):
         raise FileExistsError(f"{folder} exists, but is not a finished output")
     log.warning("Keeping %s, which an earlier attempt finished", folder)
     return True
@@ -118,11 +147,25 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Publish ``rows`` as Parquet unless an earlier attempt did, and return the table as stored."""
-    spark = rows.sparkSession
+    return write_once(rows.sparkSession, lambda: rows, path, partition_by)
+
+
+def write_once(
+    spark: SparkSession, build: Callable[[], DataFrame], path: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``write_table``, for a table that takes Spark jobs even to ``build``. A second attempt skips those too."""
     if not is_finished(spark, path):
+        rows = build()
         with publishing(spark, path) as draft:
             write_parquet(rows, draft, partition_by)
-    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+            _create(spark, f"{draft}/{SCHEMA_FILE}", rows.schema.json().encode())
+    return read_written(spark, path)
+
+
+def read_written(spark: SparkSession, path: str) -> DataFrame:
+    """A published table, with the columns that it was written with, even if it is partitioned or empty."""
+    schema = StructType.fromJson(json.loads(read_bytes(spark, f"{path}/{SCHEMA_FILE}")))
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
@@ -137,9 +180,7 @@ def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Publish a small file."""
     with publishing(spark, path) as draft:
-        system, location = _locate(spark, draft)
-        with closing(system.create(location, False)) as stream:
-            stream.write(content)
+        _create(spark, draft, content)
 
 
 def read_bytes(spark: SparkSession, path: str) -> bytes:

@@ -1,5 +1,6 @@
 """Feeding a stored table through a streaming job, to build the job's output from history."""
 
+import math
 from collections.abc import Callable
 from functools import partial
 from itertools import pairwise
@@ -8,17 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfsignal.operators.sizing import spread_if_small
+from shelfsignal.operators.sizing import estimated_bytes, spread_if_small
 from shelfsignal.session import run_concurrently
 from shelfsignal.sources import storage
 from shelfsignal.sources.landing import land_files
-from shelfsignal.streaming.runner import for_many_files
+from shelfsignal.streaming.runner import BATCH_BYTES, for_many_files
 
+# A table comes in at least this many deliveries, and no more than these are written ahead of the stream.
 DELIVERIES = 3
 
 
-def deliveries(history: DataFrame, order_by: str, count: int = DELIVERIES) -> list[DataFrame]:
-    """Divide all rows into about ``count`` consecutive ranges of the non-null column ``order_by``."""
+def deliveries(history: DataFrame, order_by: str) -> list[DataFrame]:
+    """Divide a stored table into consecutive ranges of the non-null ``order_by``, of about BATCH_BYTES at most."""
+    count = max(DELIVERIES, math.ceil(estimated_bytes(history) / BATCH_BYTES))
     quantiles = F.percentile_approx(order_by, [part / count for part in range(1, count)])
     cuts = sorted(set(history.agg(quantiles).first()[0] or ()))
     if not cuts:
@@ -33,10 +36,11 @@ def backfill(history: DataFrame, order_by: str, inbox: str, start: Callable[[Dat
     spark = history.sparkSession
     parts = [spread_if_small(part, order_by) for part in deliveries(history, order_by)]
     with storage.temporary_path(spark, inbox, "_staging") as staging:
-        staged = [f"{staging}/{number}" for number in range(len(parts))]
-        run_concurrently(spark, *(partial(storage.write_parquet, part, path) for part, path in zip(parts, staged)))
-        for number, path in enumerate(staged):
-            storage.publish(spark, path, f"{inbox}/delivery-{number}")
+        writes = [partial(storage.write_parquet, part, f"{staging}/{number}") for number, part in enumerate(parts)]
+        for number in range(len(parts)):
+            if number % DELIVERIES == 0:
+                run_concurrently(spark, *writes[number : number + DELIVERIES])
+            storage.publish(spark, f"{staging}/{number}", f"{inbox}/delivery-{number}")
             start(spark.readStream.schema(history.schema).parquet(f"{inbox}/delivery-*")).awaitTermination()
 
 

@@ -4,26 +4,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfsignal.operators.answers import ANSWER_SCHEMA, answer_requests
+from shelfsignal.operators.answers import ANSWER_SCHEMA, answer_matched, match_requests
 from shelfsignal.operators.requests import parse_requests, without_redeliveries
+from shelfsignal.operators.title_search import OUTCOME_SCHEMA, search_titles
+from shelfsignal.plans.runs import fingerprint
 from shelfsignal.sources.bundle import load_bundle
 from shelfsignal.sources.commits import AppendTable, KeyedTable
+from shelfsignal.sources.scratch import materialize
 from shelfsignal.streaming import runner
 
 
 class AnswerStream:
-    """Answers every arriving request exactly once from a saved bundle, and appends the answers to ``table``."""
+    """Answers every arriving request exactly once from a saved bundle, and appends the answers to ``table``.
 
-    def __init__(self, spark: SparkSession, bundle_folder: str, output: str, mode: str = "regex"):
-        self.bundle, self.mode = load_bundle(spark, bundle_folder), mode
+    The outcome of each title search is kept in ``searched``, so the catalogue is read only for new titles.
+    """
+
+    def __init__(
+        self, spark: SparkSession, bundle_folder: str, output: str, mode: str = "regex", model: str | None = None
+    ):
+        self.bundle, self.mode = load_bundle(spark, bundle_folder).using(model), mode
         self.table = AppendTable(spark, output, ANSWER_SCHEMA)
+        # A stream may carry on with a newer bundle or in another mode, for which the old outcomes do not hold.
+        memory = f"{output}/_searched/{mode}-{fingerprint([self.bundle.lookups.catalogue])}"
+        self.searched = KeyedTable(spark, memory, OUTCOME_SCHEMA, key=["title"])
 
     def start(self, requests: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start, or carry on from the checkpoint."""
         return runner.start(without_redeliveries(requests), self.table, self._answer, every=every)
 
     def _answer(self, number: int, batch: DataFrame) -> None:
-        self.table.commit(number, answer_requests(batch, self.bundle, self.mode))
+        matched = match_requests(batch, self.bundle.lookups.catalogue, self.mode, self._search_new_titles)
+        self.table.commit(number, answer_matched(matched, self.bundle))
+
+    def _search_new_titles(self, queries: DataFrame, catalogue: DataFrame, mode: str) -> DataFrame:
+        number, titles = self.searched.next_number(), queries.select("title").distinct()
+        known = materialize(self.searched.lookup(titles, before=number), "known-titles")
+        found = search_titles(titles.join(known, "title", "anti"), catalogue, mode)
+        self.searched.commit(number, found)
+        return known.unionByName(found)
 
 
 class OutcomeStream:

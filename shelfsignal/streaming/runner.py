@@ -11,6 +11,7 @@ from shelfsignal.session import default_settings
 from shelfsignal.sources.commits import AppendTable
 from shelfsignal.sources.scratch import scratch_scope
 
+BATCH_BYTES = 64 << 30
 # State grows with readers and requests, so it belongs on the executors' disks and not in their heaps.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -26,9 +27,15 @@ def for_many_files(spark: SparkSession) -> AbstractContextManager:
     return default_settings(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores})
 
 
-def read_stream(spark: SparkSession, inbox: str, table: str, form: str = "parquet") -> DataFrame:
-    """The files that arrive in ``inbox``, with the declared schema of the named table."""
-    return spark.readStream.format(form).schema(TABLES[table]).load(inbox)
+def read_stream(
+    spark: SparkSession, inbox: str, table: str, form: str = "parquet", batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
+    """The files that arrive in ``inbox``, oldest first, with the declared schema of the named table.
+
+    A backlog is worked off in micro-batches of about ``batch_bytes``, or all at once if that is None.
+    """
+    bound = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
+    return spark.readStream.format(form).schema(TABLES[table]).load(inbox, **bound)
 
 
 def start(

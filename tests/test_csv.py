@@ -3,8 +3,10 @@ import random
 import pandas as pd
 import pytest
 
+from shelfsignal import cli
+from shelfsignal.plans.csv_profile import profile_exports
 from shelfsignal.plans.incremental import ItemStatistics, StoredCatalogue
-from shelfsignal.plans.ingestion import open_inputs
+from shelfsignal.plans.ingestion import EXPORT_NAMES, open_inputs
 from shelfsignal.queries import loading
 from shelfsignal.queries.cleaning_sql import BOOK_CATALOGUE
 from shelfsignal.queries.features_sql import FEATURE_TABLE
@@ -75,10 +77,23 @@ def test_landed_files_are_unchanged_and_large_ones_are_read_in_blocks(spark, tmp
     assert_same_rows(records.drop("record"), brute_force.csv_records(fetch(files), "books"))
 
 
-def test_an_unclosed_quote_affects_no_other_file(spark):
-    texts = [RATING_HEADER + '1,"broken,5\n', RATING_HEADER + '2,"whole",6\n']
-    files = table(spark, "csv_files", [(i, "ratings", text) for i, text in enumerate(texts)])
-    assert (1, 1, 2, "whole", 6.0) in tuples(csv_files.accepted(csv_files.parse_texts(files, "ratings")))
+def test_all_routes_read_corrupted_files_alike_and_a_stray_quote_costs_one_record(spark, tmp_path, monkeypatch):
+    # These files are corrupted on purpose.
+    rng, pieces = random.Random(3), ["a", "é", " ", '"', '"', '""', ",", ',"', '",', "\n", "\n", "\r\n", "\r", '"\n']
+    openings = ["", "\n", "\r\n\n", "\N{BYTE ORDER MARK}", "\N{BYTE ORDER MARK}\r\n"]
+    texts = [BOOK_HEADER + '1,"stray\n' + "2,plain\n" * 98 + last for last in ('3,"A, B"\n', '3,5" disk', "3,end\r")]
+    texts += [rng.choice(openings) + BOOK_HEADER + "".join(rng.choices(pieces, k=size)) for size in range(200)]
+    for file_id, text in enumerate(texts):
+        (tmp_path / f"{file_id}.csv").write_bytes(text.encode())
+
+    routes = []
+    for own_task_bytes, whole_file_bytes in ((10_000, 10_000), (1, 10_000), (1, 1)):
+        monkeypatch.setattr(csv_files, "OWN_TASK_BYTES", own_task_bytes)
+        monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", whole_file_bytes)
+        routes.append(tuples(csv_files.parse_files(spark, str(tmp_path), "books", landed_file_id)))
+    assert routes[0] == routes[1] == routes[2]
+    assert [row[-1] for row in routes[0][:300]] == (["unclosed_quote"] + ["accepted"] * 99) * 3
+    assert [row[3] for row in routes[0][99:300:100]] == ["A, B", '5" disk', "end\r"]
 
 
 def test_a_very_long_field_is_kept_whole(spark):
@@ -100,6 +115,24 @@ def test_exports_are_read_by_header_name_and_rejects_are_set_aside(spark, tmp_pa
     assert rejects[0][0].endswith("/Books-Ratings.csv")
 
 
+def test_the_profile_covers_further_columns_and_counts_them_in_the_join(spark, tmp_path, capsys):
+    (tmp_path / "Books.csv").write_text(BOOK_HEADER.strip() + ",Note\n1,T,A,1999,P,new\n1,,A,1999,P\n,Keyless\n2,Unread\n")
+    (tmp_path / "Books-Ratings.csv").write_text(RATING_HEADER.strip() + ",Note\n 7,1,9\n7,,N/A,x\nten,1,9\n8,1,5\n")
+    (tmp_path / "Users.csv").write_text('User-ID,Location,Age,Joined\n07,"here, there",30\n7,,,2004\n9,a,1,b,c\n')
+    paths = {kind: f"{tmp_path}/{name}" for kind, name in EXPORT_NAMES.items()}
+    found = {(row.dataset, row.column_name): row[2:] for row in profile_exports(spark, paths).collect()}
+    assert found["books", "Note"] == (4, 6, 3, ["new", None, None, None])
+    assert found["ratings", "User-ID"] == (3, 4, 0, [" 7", "7", "8"])
+    assert found["users", "Location"] == (2, 4, 1, ["here, there", None])
+    nulls = {"ISBN": 2, "Book-Title": 2, "Book-Author": 2, "Year-Of-Publication": 2, "Publisher": 2, "Note (books)": 4}
+    nulls |= {"User-ID": 0, "Book-Rating": 2, "Note (ratings)": 4, "Location": 3, "Age": 3, "Joined": 3}
+    joined = {name: figures for (dataset, name), figures in found.items() if dataset == "joined"}
+    assert joined == {name: (6, 12, n_null, []) for name, n_null in nulls.items()} and len(found) == 26
+
+    cli.main(["profile", str(tmp_path)])
+    assert "here, there" in capsys.readouterr().out
+
+
 def test_features_from_landed_files(spark, tables, tmp_path):
     def numbered(kind: str, position: str) -> list[dict]:
         records = brute_force.accepted_records(tables.read("csv_files"), kind)

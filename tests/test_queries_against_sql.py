@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from shelfsignal.queries import (
@@ -10,6 +12,8 @@ from shelfsignal.queries import (
     streams,
     streams_sql,
 )
+from shelfsignal.sources import storage
+from shelfsignal.sources.scratch import materialize
 from tests.support import assert_same_rows, plan_of
 
 SQL = {
@@ -51,13 +55,31 @@ SQL = {
     streams.stream_user_state: streams_sql.READER_STATES,
     streams.stream_key_encodings: streams_sql.KEY_ENCODINGS,
 }
+SLOW_STEPS = re.compile("Cartesian|NestedLoop|EvalPython")
+
+
+@pytest.fixture
+def executed_plans(spark, monkeypatch) -> list[str]:
+    """The plan of every table that is written or fetched during the test."""
+    plans, frame = [], type(spark.range(0))
+
+    def recording(action):
+        return lambda rows, *given: plans.append(plan_of(rows)) or action(rows, *given)
+
+    for owner, name in ((storage, "write_parquet"), (frame, "collect"), (frame, "toArrow")):
+        monkeypatch.setattr(owner, name, recording(getattr(owner, name)))
+    return plans
 
 
 @pytest.mark.parametrize("query", SQL)
-def test_query_matches_its_sql_without_python_or_cross_joins(spark, tables, query):
-    result = query(spark, tables.path)
-    assert_same_rows(result, tables.sql(SQL[query]))
-    assert not [step for step in ("Cartesian", "NestedLoop", "EvalPython") if step in plan_of(result)]
+def test_query_matches_its_sql_without_python_or_cross_joins(spark, tables, executed_plans, query):
+    assert_same_rows(query(spark, tables.path), tables.sql(SQL[query]))
+    assert not SLOW_STEPS.findall("".join(executed_plans))
+
+
+def test_a_cross_join_is_noticed_behind_a_written_table(spark, executed_plans):
+    stored = materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")), "pairs")
+    assert SLOW_STEPS.search("".join(executed_plans)) and not SLOW_STEPS.search(plan_of(stored))
 
 
 def test_feature_table_of_the_larger_tables(spark, larger_tables):
