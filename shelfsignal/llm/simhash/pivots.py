@@ -86,6 +86,6 @@ def close_pairs(fingerprints: DataFrame, max_distance: int, n_pivots: int, cell_
                 for left, right in surviving_pairs(members.view(np.uint64), cells, pivots, max_distance):
                     close = np.bitwise_count(left ^ right) <= max_distance
                     if close.any():
-                        yield pa.record_batch({"left": left[close].view(np.int64), "right": right[close].view(np.int64)})
+                        yield pa.record_batch([end[close].view(np.int64) for end in (left, right)], ["left", "right"])
 
     return _cells(fingerprints, max_distance, cell_size).mapInArrow(search, "left long, right long")

@@ -87,7 +87,8 @@ def match_earlier_documents(fingerprints: DataFrame, min_anchors: int = 3) -> Da
     position there) make a match, returned with its ``first_position``, ``last_position`` and ``n_anchors``.
     """
     anchors = fingerprints.where(F.col("doc_id").isNotNull()).select("doc_id", F.inline("anchors"))
-    origins = anchors.groupBy("hash").agg(F.min(F.struct("doc_id", "position")).alias("origin"), F.count("*").alias("n"))
+    first_use = F.min(F.struct("doc_id", "position")).alias("origin")
+    origins = anchors.groupBy("hash").agg(first_use, F.count("*").alias("n"))
     shift = F.col("position") - F.col("origin.position")
     return (
         anchors.join(origins.where(F.col("n") > 1), "hash")
