@@ -109,7 +109,7 @@ def first_rows(rows: DataFrame, order: Sequence[Column | str], n: int, name: str
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], n: int, name: str) -> DataFrame:
-    """The first ``n`` rows of each key, numbered from 1. Spark cuts before the shuffle too, so hot keys shrink early."""
+    """The first ``n`` rows of each key, numbered from 1. Spark also cuts before the shuffle, so hot keys shrink."""
     place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn(name, place).where(F.col(name) <= n)
 

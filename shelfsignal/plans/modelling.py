@@ -133,7 +133,9 @@ def train_and_select(inputs: RatingInputs, output: str, settings: RunSettings =
         return reports["model_comparison"]
 
 
-def bundle_best(inputs: RatingInputs, networks: Sequence[Network], folder: str, state_folder: str | None = None) -> None:
+def bundle_best(
+    inputs: RatingInputs, networks: Sequence[Network], folder: str, state_folder: str | None = None
+) -> None:
     """Bundle already fitted ``networks``, with that of the highest test F1 on ``inputs`` as the default.
 
     With a ``state_folder``, the rating state of the same preparation is saved there.

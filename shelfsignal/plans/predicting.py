@@ -61,7 +61,8 @@ def predict_ratings(known: RatingInputs, landed: RatingInputs, bundle: ScoringBu
     rows = history.with_final_state(ratings, state.readers, bundle.lookups.prior)
     for table, key in ((readers, "user_id"), (books, "item_id")):
         rows = lookup_join(rows, materialize(table, key), key, row_id="rating_pos", keys_like=ratings)
-    scored = with_decision(with_vector(rows, bundle.lookups).withColumn("probability", like_probability(bundle.network)))
+    rows = with_vector(rows, bundle.lookups)
+    scored = with_decision(rows.withColumn("probability", like_probability(bundle.network)))
     return scored.select(*_RECORD_KEY, "user_id", "item_id", "label", "features", "probability", "prediction")
 
 

@@ -39,7 +39,7 @@ class AppendTable:
 
     def next_number(self) -> int:
         """The number that a new commit should take, found by bisection."""
-        return bisect_left(range(1 << 32), True, key=lambda number: not storage.exists(self.spark, self._folder(number)))
+        return bisect_left(range(1 << 32), True, key=lambda n: not storage.exists(self.spark, self._folder(n)))
 
     def commit(self, number: int, rows: DataFrame, files: DataFrame | None = None) -> None:
         """Store ``rows``, and in the same atomic step the ``file_id`` of the ``files`` that they came from."""

@@ -116,7 +116,8 @@ def test_exports_are_read_by_header_name_and_rejects_are_set_aside(spark, tmp_pa
 
 
 def test_the_profile_covers_further_columns_and_counts_them_in_the_join(spark, tmp_path, capsys):
-    (tmp_path / "Books.csv").write_text(BOOK_HEADER.strip() + ",Note\n1,T,A,1999,P,new\n1,,A,1999,P\n,Keyless\n2,Unread\n")
+    books = "1,T,A,1999,P,new\n1,,A,1999,P\n,Keyless\n2,Unread\n"
+    (tmp_path / "Books.csv").write_text(f"{BOOK_HEADER.strip()},Note\n{books}")
     (tmp_path / "Books-Ratings.csv").write_text(RATING_HEADER.strip() + ",Note\n 7,1,9\n7,,N/A,x\nten,1,9\n8,1,5\n")
     (tmp_path / "Users.csv").write_text('User-ID,Location,Age,Joined\n07,"here, there",30\n7,,,2004\n9,a,1,b,c\n')
     paths = {kind: f"{tmp_path}/{name}" for kind, name in EXPORT_NAMES.items()}

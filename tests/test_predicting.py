@@ -20,7 +20,8 @@ def with_probability(tables, rows: pd.DataFrame, scored_features) -> pd.DataFram
 
 def test_landed_ratings_are_scored_from_what_training_saw(spark, tables, scored_features):
     landed = {kind: brute_force.accepted_records(tables.read("csv_files"), kind) for kind in brute_force.CSV_COLUMNS}
-    books = usable_books(tables, pd.concat([tables.read("books").sort_values("item_pos"), landed["books"]]).reset_index())
+    books = pd.concat([tables.read("books").sort_values("item_pos"), landed["books"]], ignore_index=True)
+    books = usable_books(tables, books)
     readers = pd.concat([tables.read("readers").sort_values("user_pos"), landed["users"]]).drop_duplicates("user_id")
     readers["age"] = readers.age.astype(float).fillna(tables.sql(cleaning_sql.IMPUTATION_VALUES).age_mean[0])
 
