@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsignal.functions.numbers import double
+from shelfsignal.functions.shapes import inline_rows
 from shelfsignal.operators.skew import lookup_join
 
 # The encoded keys with their features, and how many rows' worth of the prior each is smoothed with.
@@ -29,6 +30,12 @@ def roll_up(counts: DataFrame, *key: str) -> DataFrame:
     return counts.where(F.col("n_rows") > 0).groupBy(*key).agg(*summed)
 
 
+def roll_up_all(book_counts: DataFrame) -> DataFrame:
+    """The counts of every author, publisher and book id from one aggregation, by ``column_name`` and ``key_value``."""
+    keys = inline_rows({"column_name": key, "key_value": F.col(key)} for key in ENCODED)
+    return roll_up(book_counts.select(keys, "n_rows", "n_liked"), "column_name", "key_value")
+
+
 def prior_of(counts: DataFrame) -> float | None:
     """The share of likes over a whole count table."""
     return counts.agg(F.try_divide(F.sum("n_liked"), F.sum("n_rows"))).first()[0]
@@ -36,7 +43,8 @@ def prior_of(counts: DataFrame) -> float | None:
 
 def most_rows(counts: DataFrame) -> int | None:
     """The largest count of any key, which popularity is measured against."""
-    return counts.agg(F.max("n_rows")).first()[0]
+    largest = counts.select("n_rows").orderBy(F.desc("n_rows")).first()
+    return largest and largest.n_rows
 
 
 def smoothed_share(n_liked: Column, n_rows: Column, prior: float | None, strength: Column | float) -> Column:
@@ -61,14 +69,16 @@ def with_popularity(item_counts: DataFrame, most: int | None) -> DataFrame:
     return item_counts.withColumn("item_popularity", popularity(F.col("n_rows"), most))
 
 
-def key_totals(book_counts: DataFrame) -> DataFrame:
+def key_totals(book_counts: DataFrame, key_counts: DataFrame) -> DataFrame:
     """Give each book row the totals ``<key>_rows`` and ``<key>_liked`` of its author, publisher and id.
 
-    Doing these joins on books leaves a single join for the far larger table of ratings.
+    ``key_counts`` is the result of ``roll_up_all``. Doing these joins on books leaves a single join for the far
+    larger table of ratings.
     """
     books = book_counts
     for key in ENCODED:
-        totals = roll_up(book_counts, key).toDF(key, f"{key}_rows", f"{key}_liked")
+        totals = key_counts.where(F.col("column_name") == key).drop("column_name")
+        totals = totals.toDF(key, f"{key}_rows", f"{key}_liked")
         books = lookup_join(books, totals, key, "left", row_id="item_pos", keys_like=book_counts)
     return books.drop("author", "publisher", "n_rows", "n_liked").fillna(0)
 

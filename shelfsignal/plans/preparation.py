@@ -111,9 +111,11 @@ class Preparation:
     @cached_property
     def book_encoder(self) -> encoding.BookEncoder:
         """What gives split rows their book features."""
-        counts = self.book_counts
+        key_counts = materialize(encoding.roll_up_all(self.book_counts), "key-counts", partition_by=["column_name"])
         totals, most = run_concurrently(
-            self.spark, lambda: materialize(encoding.key_totals(counts), "book-totals"), lambda: self.most_ratings
+            self.spark,
+            lambda: materialize(encoding.key_totals(self.book_counts, key_counts), "book-totals"),
+            lambda: encoding.most_rows(key_counts.where("column_name = 'item_id'")),
         )
         return encoding.BookEncoder(totals, self.sizes.prior, most, self.settings.smoothing)
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfsignal.functions.shapes import inline_rows
 from shelfsignal.operators import encoding
 from shelfsignal.operators.cleaning import explicit_ratings, tidy_books
 from shelfsignal.operators.history import continue_history, final_states
@@ -104,9 +103,7 @@ class EncodingStream:
     def _count(self, number: int, batch: DataFrame) -> None:
         # Counting before the join leaves one row of a bestseller's ratings.
         per_book = self.books.join(batch.groupBy("item_id").agg(*encoding.label_counts()), "item_id")
-        keys = inline_rows({"column_name": key, "key_value": F.col(key)} for key in encoding.ENCODED)
-        increments = encoding.roll_up(per_book.select(keys, "n_rows", "n_liked"), *self.table.key)
-        self.table.add(number, materialize(increments, "increments"))
+        self.table.add(number, materialize(encoding.roll_up_all(per_book), "increments"))
 
     def encodings(self) -> DataFrame:
         """The counts with their ``target_encoding``. It is derived on reading, as every rating moves the prior."""

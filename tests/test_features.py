@@ -30,7 +30,8 @@ def test_features_of_a_worked_example(spark):
     rows = small_table(spark, [(i, *row) for i, (row, _) in enumerate(WORKED_EXAMPLE)], schema)
     keys = ("item_pos", F.col("item_pos").cast("string").alias("item_id"), "author", F.lit("P").alias("publisher"))
     counts = rows.groupBy(*keys).agg(*encoding.label_counts(F.when(F.col("split") == "train", F.col("label"))))
-    encoder = encoding.BookEncoder(encoding.key_totals(counts), PRIOR, encoding.most_rows(counts))
+    totals = encoding.key_totals(counts, encoding.roll_up_all(counts))
+    encoder = encoding.BookEncoder(totals, PRIOR, encoding.most_rows(counts))
     featured = encoder.encode(history.with_history(rows, PRIOR, order=["item_pos", "rating_pos"]))
 
     columns = ["rating_pos", "prev_label", "like_rate", "author_te", "item_te", "item_popularity"]
