@@ -8,6 +8,7 @@ One table cannot span a cluster: distances to a pivot crowd around 32, so no ran
 therefore deals the fingerprints into cells of bounded size that lose no close pair, and each cell gets a table.
 """
 
+import json
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 
 from shelfsignal.llm.arrays import bounded_slices, flatten
 from shelfsignal.operators.combining import union_all
-from shelfsignal.session import small_table
 from shelfsignal.sources.scratch import materialize
 
 TABLE_ROWS_AT_ONCE = 200_000
@@ -61,10 +61,10 @@ def _cells(fingerprints: DataFrame, max_distance: int, cell_size: int) -> DataFr
     waiting, masks, placed = fingerprints.withColumn("mask", F.lit(0).cast("long")), [0], []
     while True:
         # The number of masks depends on the depth of splitting alone, which the 64 bits bound.
-        splits = [(mask, finer) for mask in masks for finer in _finer_masks(mask, max_distance)]
-        splits = F.broadcast(small_table(fingerprints.sparkSession, splits, "mask long, finer long"))
-        bits = F.col("fingerprint").bitwiseAND(F.col("finer"))
-        members = waiting.join(splits, "mask").select("fingerprint", F.col("finer").alias("mask"), bits.alias("bits"))
+        splits = json.dumps({mask: _finer_masks(mask, max_distance) for mask in masks})
+        finer = F.from_json(F.lit(splits), "map<string, array<long>>")[F.col("mask").cast("string")]
+        members = waiting.select("fingerprint", F.explode(finer).alias("mask"))
+        members = members.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         crowded = members.groupBy(CELL).count().where(F.col("count") > cell_size).select(CELL)
         crowded = materialize(crowded, "crowded-cells")
         masks = [row.mask for row in crowded.select("mask").distinct().collect()]

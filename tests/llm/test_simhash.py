@@ -12,6 +12,7 @@ from shelfsignal.llm.simhash.components import connected_components
 from shelfsignal.llm.simhash.pivots import choose_pivots, close_pairs, surviving_pairs
 from shelfsignal.session import small_table
 from tests.llm.corpus import ODD_DOCUMENTS
+from tests.support import plan_of
 
 ALL_BITS = 2**64 - 1
 
@@ -70,7 +71,9 @@ def test_a_crowd_of_near_copies_is_split_without_losing_a_pair(spark):
             flipped = sum(1 << bit for bit in draw.sample(range(64), draw.randint(0, 4)))
             values.add(((centre ^ flipped) + 2**63) % 2**64 - 2**63)
     table = small_table(spark, [(value,) for value in values], "fingerprint long")
-    assert set(map(frozenset, close_pairs(table, 2, 16, cell_size=40).collect())) == all_close_pairs(values)
+    pairs = close_pairs(table, 2, 16, cell_size=40)
+    assert set(map(frozenset, pairs.collect())) == all_close_pairs(values)
+    assert not re.search("Cartesian|NestedLoop", plan_of(pairs))
 
 
 def test_pivots_discard_nearly_all_far_pairs_and_no_close_one():
