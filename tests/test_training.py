@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -130,6 +131,34 @@ def test_a_fitted_network_ranks_test_rows_better_than_the_like_rate(spark, large
         assert changed.any() and not changed[result.item_popularity == 0].any()
 
 
+class FetchedShards:
+    """Packed shards that are worked on in this process, which saves the hundreds of Spark jobs of a long fit."""
+
+    def __init__(self, packed):
+        self.table, self.count, self.sizes = packed.table, packed.count, packed.sizes
+        self.rows = sorted(packed.table.collect())
+
+    def total(self, split, work):
+        matrices = [np.frombuffer(row[split], np.float32).reshape(-1, len(FEATURES) + 1) for row in self.rows]
+        return sum(work(row.shard, matrix[:, :-1], matrix[:, -1]) for row, matrix in zip(self.rows, matrices))
+
+
+TOO_FEW_STEPS = pytest.mark.xfail(reason="shards of some 300 rows make three steps an epoch, too few for the LSTM")
+
+
+@pytest.mark.parametrize(
+    ("architecture", "count"),
+    [(CNN, 1), (CNN, 8), (CNN, 64), (LSTM, 1), (LSTM, 8), pytest.param(LSTM, 64, marks=TOO_FEW_STEPS)],
+)
+def test_a_network_beats_the_like_rate_with_few_shards_or_many(spark, larger_tables, architecture, count):
+    rows = larger_tables.sql(FEATURE_TABLE)
+    table, test = spark.createDataFrame(pa.table(rows)), rows.query("split == 'test'")
+    packed = FetchedShards(pack_shards(table, count_splits(table), ShardSizing(fewest_rows=1, preferred_count=count)))
+    probabilities = Trainer(architecture, packed).fit().best.predict(test[list(FEATURES)].to_numpy())
+    assert len(packed.rows) == count
+    assert brute_force.roc_auc(test.label, probabilities) > brute_force.roc_auc(test.label, test.like_rate)
+
+
 def test_learning_curves(spark, tables):
     history = fetch(fitting.training_history(spark, tables.path))
     assert set(history.model_name) == {"CNN", "LSTM"}
