@@ -45,7 +45,8 @@ def _rewritten(docs: DataFrame, secret: str) -> DataFrame:
     old = F.col("row.text")
     new = interleave(F.split(old, mention_pattern(F.col("names"))), F.col("replacements"))
     text = F.when(F.col("replacements").isNotNull(), new).otherwise(old)
-    edited = keyed_rows(docs).join(_edits(docs, secret), "key", "left")
+    # Edits grow with the corpus and compress too well for their stored size to bound them, so they are not broadcast.
+    edited = keyed_rows(docs).join(_edits(docs, secret).hint("merge"), "key", "left")
     return edited.withColumn("row", F.col("row").withField("text", text))
 
 
