@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
@@ -51,18 +52,17 @@ def bundles(items: Iterable, limit: int, size: Callable = len) -> Iterator[list]
 
 
 def pack_by_target(records: np.ndarray, targets: np.ndarray) -> tuple[pa.Array, pa.Array]:
-    """The distinct targets, and each one's records as a binary value: a shuffle row then carries many records."""
+    """The distinct targets, and each one's records as a compressed value: a shuffle row then carries many records."""
     order = np.argsort(targets, kind="stable")
-    starts = run_starts(targets[order])
-    offsets = pa.py_buffer(np.append(starts, len(records)) * records.itemsize)
-    content = pa.py_buffer(records[order].view(np.uint8))
-    parcels = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, offsets, content])
-    return pa.array(targets[order[starts]], pa.int32()), parcels.cast(pa.binary())
+    starts, compress = run_starts(targets[order]), zstandard.ZstdCompressor(level=1).compress
+    parcels = [compress(part.view(np.uint8)) for part in np.split(records[order], starts)[1:]]
+    return pa.array(targets[order[starts]], pa.int32()), pa.array(parcels, pa.binary())
 
 
 def unpack(parcels: pa.Array | pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
-    """The records in binary values that ``pack_by_target`` made; a null holds none."""
-    return np.frombuffer(b"".join(parcels.drop_null().to_pylist()), dtype)
+    """The records in values that ``pack_by_target`` made; a null holds none."""
+    decompress = zstandard.ZstdDecompressor().decompress
+    return np.frombuffer(b"".join(map(decompress, parcels.drop_null().to_pylist())), dtype)
 
 
 def utf8_texts(texts: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
