@@ -1,8 +1,9 @@
 """Train and validation rows, dealt into shards of bounded size that tasks can work on independently."""
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,18 @@ class ShardSizing:
         return max(1, min(waves * self.preferred_count, n_rows // self.fewest_rows))
 
 
+class Work(NamedTuple):
+    """A function of (shard, features, labels) that returns a vector of sums over a shard's rows of ``split``."""
+
+    split: str
+    run: Callable[[int, np.ndarray, np.ndarray], np.ndarray]
+
+    def on(self, shard: int, packed: pa.BinaryScalar) -> bytes:
+        """The vector for a stored matrix, as bytes."""
+        matrix = np.frombuffer(packed.as_buffer(), np.float32).reshape(-1, len(FEATURES) + 1)
+        return np.asarray(self.run(shard, matrix[:, :-1], matrix[:, -1]), np.float64).tobytes()
+
+
 @dataclass(frozen=True)
 class Shards:
     """A stored table with one row per shard, whose ``train`` and ``val`` are matrices of features and label."""
@@ -45,32 +58,33 @@ class Shards:
     count: int
     sizes: SplitSizes
 
-    def total(self, split: str, work: Callable[[int, np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        """Run ``work(shard, features, labels)`` on every shard and add up the vectors that it returns.
+    def totals(self, works: Sequence[Work]) -> list[np.ndarray]:
+        """Run all ``works`` on every shard in a single job, and add up each one's vectors.
 
-        The sum is taken in a fixed tree, so it is the same to the last bit however tasks are placed or retried.
+        The sums are taken in a fixed tree, so they are the same to the last bit however tasks are placed or retried.
         """
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for shard, packed in zip(batch["shard"].to_pylist(), batch[split]):
-                    matrix = np.frombuffer(packed.as_buffer(), np.float32).reshape(-1, len(FEATURES) + 1)
-                    result = np.asarray(work(shard, matrix[:, :-1], matrix[:, -1]), np.float64)
-                    yield pa.record_batch({"shard": [shard], "result": [result.tobytes()]})
+                for row, shard in enumerate(batch["shard"].to_pylist()):
+                    vectors = [work.on(shard, batch[work.split][row]) for work in works]
+                    yield pa.record_batch({"shard": [shard], "vectors": [vectors]})
 
         def merge(group: pa.Table) -> pa.Table:
-            return pa.table({"shard": group["parent"][:1], "result": [_ordered_sum(group).tobytes()]})
+            vectors = [total.tobytes() for total in _ordered_sums(group)]
+            return pa.table({"shard": group["parent"][:1], "vectors": [vectors]})
 
-        schema = "shard long, result binary"
-        results, remaining = self.table.select("shard", split).mapInArrow(run, schema), self.count
+        schema, splits = "shard long, vectors array<binary>", sorted({work.split for work in works})
+        results, remaining = self.table.select("shard", *splits).mapInArrow(run, schema), self.count
         while remaining > FAN_IN:
             results = results.withColumn("parent", F.expr(f"shard div {FAN_IN}"))
             results, remaining = results.groupBy("parent").applyInArrow(merge, schema), math.ceil(remaining / FAN_IN)
-        return _ordered_sum(results.toArrow())
+        return _ordered_sums(results.toArrow())
 
 
-def _ordered_sum(results: pa.Table) -> np.ndarray:
-    return sum(np.frombuffer(result) for result in results.sort_by("shard")["result"].to_pylist())
+def _ordered_sums(results: pa.Table) -> list[np.ndarray]:
+    by_work = zip(*results.sort_by("shard")["vectors"].to_pylist())
+    return [sum(map(np.frombuffer, vectors)) for vectors in by_work]
 
 
 def _pack(rows: pa.Table) -> pa.Table:

@@ -1,7 +1,7 @@
 """Creating a Spark session, and small helpers for working with one."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from concurrent.futures import Executor, Future, ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
 
@@ -50,13 +50,11 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(columns), struct)
 
 
-def submit(pool: Executor, spark: SparkSession, action: Callable) -> Future:
-    """Start ``action`` on a thread that keeps the caller's job group and scratch scope."""
-    return pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
-
-
 def run_concurrently(spark: SparkSession, *actions: Callable) -> list:
-    """Run independent Spark actions at once, so that the tail of one does not leave executors idle."""
+    """Run independent Spark actions at once, so that the tail of one does not leave executors idle.
+
+    Their threads keep the caller's job group and scratch scope.
+    """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [submit(pool, spark, action) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from shelfsignal.models import shards as sharding
 from shelfsignal.models.networks import CNN, LSTM, cross_entropy
 from shelfsignal.models.schedule import Schedule, best_epoch
-from shelfsignal.models.shards import ShardSizing, pack_shards
+from shelfsignal.models.shards import ShardSizing, Work, pack_shards
 from shelfsignal.models.training import Trainer, TrainingSettings
 from shelfsignal.operators.splitting import SplitSizes, count_splits
 from shelfsignal.queries import fitting
@@ -44,10 +44,11 @@ def test_tiny_improvements_add_up_to_a_gain():
     assert set(rates([1 - 4e-5 * epoch for epoch in range(20)])) == {5e-4}
 
 
-@given(st.lists(st.sampled_from([0.5, 0.50005, 0.6, 0.7]), min_size=1, max_size=14))
-def test_a_settled_rate_is_never_taken_back(losses):
-    schedule = Schedule(max_epochs=12)
-    assert schedule.settled_rate(losses[:-1]) in (None, schedule.next_rate(losses))
+@given(st.lists(st.sampled_from([0.4, 0.5, 0.50005, 0.6, 0.7]), max_size=14), st.integers(0, 14))
+def test_a_settled_rate_is_never_taken_back(losses, n_known):
+    schedule, known, unknown = Schedule(max_epochs=12), losses[:n_known], losses[n_known:]
+    assert schedule.settled_rate(known, len(unknown)) in (None, schedule.next_rate(losses))
+    assert schedule.settled_rate(losses, 0) == schedule.next_rate(losses)
 
 
 @given(st.integers(1, 10**13))
@@ -67,9 +68,9 @@ def shards(features):
 
 def test_every_row_is_in_one_shard_and_results_add_up_through_a_tree(shards, scored_features, monkeypatch):
     monkeypatch.setattr(sharding, "FAN_IN", 2)
-    for split in ("train", "val"):
-        rows = scored_features[scored_features.split == split]
-        totals = shards.total(split, lambda shard, features, labels: [1, len(labels), labels.sum()])
+    works = [Work(split, lambda shard, features, labels: [1, len(labels), labels.sum()]) for split in ("val", "train")]
+    for work, totals in zip(works, shards.totals(works), strict=True):
+        rows = scored_features[scored_features.split == work.split]
         assert totals.tolist() == [5, len(rows), rows.label.sum()]
 
 
@@ -136,11 +137,30 @@ class FetchedShards:
 
     def __init__(self, packed):
         self.table, self.count, self.sizes = packed.table, packed.count, packed.sizes
-        self.rows = sorted(packed.table.collect())
+        self.rows, self.n_passes = sorted(packed.table.collect()), 0
 
-    def total(self, split, work):
-        matrices = [np.frombuffer(row[split], np.float32).reshape(-1, len(FEATURES) + 1) for row in self.rows]
-        return sum(work(row.shard, matrix[:, :-1], matrix[:, -1]) for row, matrix in zip(self.rows, matrices))
+    def totals(self, works):
+        self.n_passes += 1
+        return [
+            sum(np.frombuffer(work.on(row.shard, pa.scalar(row[work.split]))) for row in self.rows) for work in works
+        ]
+
+
+class OneEpochAtATime(Schedule):
+    def settled_rate(self, losses, n_unknown):
+        return None if n_unknown else self.next_rate(losses)
+
+
+def test_overlapping_epochs_halve_the_passes_and_change_nothing(shards):
+    def fit_and_passes(schedule):
+        fetched = FetchedShards(shards)
+        settings = TrainingSettings(schedule(max_epochs=12, smallest_gain=0.05))
+        return Trainer(CNN, fetched, settings).fit(), fetched.n_passes
+
+    (overlapped, few), (serial, many) = fit_and_passes(Schedule), fit_and_passes(OneEpochAtATime)
+    assert overlapped.epochs == serial.epochs and len({epoch.learning_rate for epoch in serial.epochs}) > 1
+    assert np.array_equal(overlapped.best.weights, serial.best.weights)
+    assert few <= many / 2
 
 
 TOO_FEW_STEPS = pytest.mark.xfail(reason="shards of some 300 rows make three steps an epoch, too few for the LSTM")
