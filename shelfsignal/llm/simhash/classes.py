@@ -62,6 +62,20 @@ def near_duplicate_classes(docs: DataFrame, settings: SimHashSettings = SimHashS
 
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHashSettings = SimHashSettings()) -> DataFrame:
-    """Exactly one row of each class, with all its columns: that with the smallest doc_id, where null is last."""
-    leaders = _leaders(_fingerprints(docs, settings), settings).select(F.col("leader").alias("key")).distinct()
-    return keyed_rows(docs).join(leaders, "key", "semi").dropDuplicates(["key"]).select("row.*")
+    """Exactly one row of each class, with all its columns: that with the smallest doc_id, where null is last.
+
+    The texts are shuffled once, in a join that Spark can split. Only a leader whose row is repeated goes on to an
+    aggregation, which reduces its copies to one in each task first.
+    """
+    fingerprints = _fingerprints(docs, settings)
+    leaders = _leaders(fingerprints, settings).select(F.col("leader").alias("key")).distinct()
+    kept = materialize(fingerprints.groupBy("key").count().join(leaders, "key", "semi"), "kept-keys")
+
+    def rows_of(keys: DataFrame) -> DataFrame:
+        # The keys grow with the corpus, so they are not broadcast.
+        return keyed_rows(docs).join(keys.hint("merge"), "key", "semi")
+
+    rows, repeated = rows_of(kept.where(F.col("count") == 1)), kept.where(F.col("count") > 1)
+    if not repeated.isEmpty():
+        rows = rows.union(rows_of(repeated).dropDuplicates(["key"]))
+    return rows.select("row.*")
