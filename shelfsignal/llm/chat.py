@@ -9,7 +9,7 @@ import base64
 import re
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import lru_cache, partial
 from itertools import chain
 
 import numpy as np
@@ -29,7 +29,9 @@ MARKERS = ("<|im_start|>", "<|im_sep|>", "<|im_end|>")
 # How byte-level BPE vocabularies of the GPT-2 family split a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A text is encoded in stretches that end before a word if they can, since an endless word would stall the encoder.
-STRETCH = re.compile(r".{1,10000}(?= \S|\Z)|.{1,10000}", re.DOTALL)
+STRETCH_CHARS = 10_000
+STRETCH = re.compile(rf".{{1,{STRETCH_CHARS}}}(?= \S|\Z)|.{{1,{STRETCH_CHARS}}}", re.DOTALL)
+REMEMBERED_ROLES = 64
 SEGMENTS_PER_TURN, TEXT_SEGMENT = 5, 3
 
 Turn = tuple[str, str]
@@ -54,11 +56,11 @@ class ChatTemplate:
 
 def escape(text: str) -> str:
     """Put a backslash into every ``<|``, and one more into what already looks escaped, so that it can be undone."""
-    return re.sub(r"<(\\*+)\|", r"<\\\1|", text)
+    return re.sub(r"<(\\*+)\|", r"<\\\1|", text) if "|" in text else text
 
 
 def unescape(text: str) -> str:
-    return re.sub(r"<\\(\\*+)\|", r"<\1|", text)
+    return re.sub(r"<\\(\\*+)\|", r"<\1|", text) if "|" in text else text
 
 
 class ChatCodec:
@@ -72,18 +74,19 @@ class ChatCodec:
         self._encoding = tiktoken.Encoding(
             "chat", pat_str=template.split_pattern, mergeable_ranks=ranks, special_tokens=reserved
         )
+        self._encode_role = lru_cache(REMEMBERED_ROLES)(self._encode)
 
     def _encode(self, content: str) -> list[int]:
-        return list(chain.from_iterable(map(self._encoding.encode_ordinary, STRETCH.findall(escape(content)))))
-
-    def _decode(self, ids: np.ndarray) -> str:
-        return unescape(self._encoding.decode(ids.tolist()))
+        escaped, encode = escape(content), self._encoding.encode_ordinary
+        if len(escaped) <= STRETCH_CHARS:
+            return encode(escaped)
+        return list(chain.from_iterable(map(encode, STRETCH.findall(escaped))))
 
     def assemble(self, turns: Sequence[Turn]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of the turns, and for each id whether it is under the loss."""
-        segments = []
+        segments, start, separator, end = [], [self.start_id], [self.separator_id], [self.end_id]
         for role, text in turns:
-            segments += [self.start_id], self._encode(role), [self.separator_id], self._encode(text), [self.end_id]
+            segments += start, self._encode_role(role), separator, self._encode(text), end
         offsets = offsets_of(np.fromiter(map(len, segments), np.int64))
         learnt = np.flatnonzero([role in self._template.loss_roles for role, _ in turns])
         texts = learnt * SEGMENTS_PER_TURN + TEXT_SEGMENT
@@ -94,13 +97,18 @@ class ChatCodec:
 
     def read(self, ids: np.ndarray, mask: np.ndarray) -> dict:
         """The fields of DECODED, from nothing but the ids and the mask."""
-        markers = np.flatnonzero(ids >= self.start_id).reshape(-1, len(MARKERS))
-        turns = [(self._decode(ids[a + 1 : b]), self._decode(ids[b + 1 : c])) for a, b, c in markers]
-        runs = np.flatnonzero(np.diff(mask & (ids < self.start_id), prepend=False, append=False)).reshape(-1, 2)
+        listed, is_marker = ids.tolist(), ids >= self.start_id
+
+        def content(start: int, end: int) -> str:
+            return unescape(self._encoding.decode(listed[start:end]))
+
+        markers = np.flatnonzero(is_marker).reshape(-1, len(MARKERS)).tolist()
+        is_learnt = np.concatenate([[False], mask & ~is_marker, [False]])
+        runs = np.flatnonzero(is_learnt[1:] != is_learnt[:-1]).reshape(-1, 2).tolist()
         return {
-            "turns": [{"role": role, "text": text} for role, text in turns],
-            "loss_text": "".join(self._decode(ids[start:end]) for start, end in runs),
-            "formatted": self._encoding.decode(ids.tolist()),
+            "turns": [{"role": content(a + 1, b), "text": content(b + 1, c)} for a, b, c in markers],
+            "loss_text": "".join(content(start, end) for start, end in runs),
+            "formatted": self._encoding.decode(listed),
         }
 
 
