@@ -1,8 +1,8 @@
 """Learning from labelled documents which terms and pairs of terms are toxic, and applying that to a corpus."""
 
-import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -10,18 +10,17 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfsignal.functions.numbers import ratio_or_zero
 from shelfsignal.llm.arrays import flatten
 from shelfsignal.llm.expressions import find_all, let
-from shelfsignal.llm.toxicity.machine import FactorizationMachine, SparseRows, fit_machine
+from shelfsignal.llm.toxicity.fitting import Penalties, fit_machine
+from shelfsignal.llm.toxicity.machine import FactorizationMachine, SparseRows
 from shelfsignal.sources.scratch import materialize
 
 TERM = r"[\p{L}\p{M}\p{N}]+"
 # A word also counts by its beginnings, so that what is learnt about one inflection carries over to the others.
 STEM_CHARS = (5, 6)
-# A telling term has the value 1 in a text of any length. Common terms share this value, and so cannot drown it.
-COMMON_TERMS_VALUE = 2
 THRESHOLD = 0.5
+FITTED = "bias double, buckets array<int>, parameters array<double>"
 
 
 @dataclass(frozen=True)
@@ -30,64 +29,53 @@ class ToxicitySettings:
 
     Attributes:
         max_training_rows: The labelled documents to learn from; if there are more, a hash of doc_id picks them.
-        max_telling_terms: How many of the terms that lean most clearly towards toxic texts the model knows.
-        min_evidence: A term leans if its G statistic is at least this many times the log of the number of texts.
-        n_common_terms: How many of the commonest terms it knows besides, as partners for pairs.
-        weight_penalty: The cost of a squared weight against the total loss, so more texts weaken it.
-        factor_penalty: The cost of a squared factor against the mean loss.
+        weight_penalty: Scales the cost of a term's weight, which is higher the more easily chance explains the term.
+        factor_penalty: The cost of giving a term factors. Twice this must exceed what the luckiest chance pair gains.
+        square_penalty: The cost of any squared parameter. All three count against the total loss, so more texts
+            weaken them.
     """
 
     max_training_rows: int = 40_000
-    max_telling_terms: int = 8_192
-    min_evidence: float = 1.75
-    n_common_terms: int = 128
     n_factors: int = 8
-    weight_penalty: float = 0.03
-    factor_penalty: float = 1e-3
+    weight_penalty: float = 1.0
+    factor_penalty: float = 10.0
+    square_penalty: float = 0.03
     seed: int = 42
 
 
 def hashed_terms(text: Column | str) -> Column:
-    """The distinct 64-bit hashes of the lower-cased words of a whole text and of their stems."""
+    """The distinct buckets, out of 2 ** 32, of the lower-cased words of a whole text and of their stems."""
 
     def stems(words: Column, length: int) -> Column:
-        return F.transform(words, lambda word: F.xxhash64(F.substring(word, 1, length)))
+        return F.transform(words, lambda word: F.hash(F.substring(word, 1, length)))
 
     def with_stems(words: Column) -> Column:
-        whole = F.transform(words, lambda word: F.xxhash64(word))
+        whole = F.transform(words, lambda word: F.hash(word))
         return F.array_distinct(F.concat(whole, *(stems(words, length) for length in STEM_CHARS)))
 
     return let(F.array_distinct(find_all(F.lower(text), TERM)), with_stems)
 
 
-class Vocabulary(NamedTuple):
-    """The sorted hashes of the terms that a model knows, and which of them it knows only for being common."""
-
-    hashes: np.ndarray
-    is_common: np.ndarray
-
-    def rows_of(self, terms: pa.Array) -> SparseRows:
-        """The known ones among each text's ``terms``."""
-        hashes, row = flatten(terms)
-        feature = pc.index_in(hashes, pa.array(self.hashes)).fill_null(-1).to_numpy()
-        row, feature = row[feature >= 0], feature[feature >= 0]
-        is_common = self.is_common[feature]
-        of_common = COMMON_TERMS_VALUE / np.maximum(np.bincount(row, is_common, len(terms)), COMMON_TERMS_VALUE)
-        return SparseRows(len(terms), row, feature, np.where(is_common, of_common[row], 1))
+def _rows_of_ones(n_rows: int, row: np.ndarray, feature: np.ndarray) -> SparseRows:
+    """A term has the value 1 in a text of any length, so that a long text cannot drown it."""
+    return SparseRows(n_rows, row, feature, np.ones(len(row), np.int8))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The known terms and the machine over them. The settings bound the size of both."""
+    """The buckets whose parameters the fit did not leave at zero, and the machine with a column for each."""
 
-    vocabulary: Vocabulary
+    buckets: np.ndarray
     machine: FactorizationMachine
 
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic. Null, empty and wholly unknown texts all get that of the bias."""
 
         def of_batch(terms: pa.Array) -> pa.Array:
-            return pa.array(self.machine.probabilities(self.vocabulary.rows_of(terms)))
+            buckets, row = flatten(terms)
+            feature = pc.index_in(buckets, pa.array(self.buckets)).fill_null(-1).to_numpy()
+            rows = _rows_of_ones(len(terms), row[feature >= 0], feature[feature >= 0])
+            return pa.array(self.machine.probabilities(rows))
 
         return F.arrow_udf(of_batch, "double")(hashed_terms(text))
 
@@ -101,48 +89,36 @@ def _training_rows(docs: DataFrame, labels: DataFrame, settings: ToxicitySetting
     return materialize(labelled.select(lot, "toxic", hashed_terms("text").alias("terms")), "toxicity-training")
 
 
-def _choose_vocabulary(training: DataFrame, settings: ToxicitySettings) -> Vocabulary:
-    """The telling and the common terms. Without the rest, chance weights cannot pile up in a long, clean text."""
-    n_terms = F.size("terms")
-    in_toxic_texts = ratio_or_zero(F.sum(n_terms * F.col("toxic")), F.sum(n_terms))
-    n_texts, toxic_share = training.agg(F.count("*"), in_toxic_texts).first()
-    counts = training.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-    counts = counts.agg(F.count("*").alias("n"), F.sum("toxic").alias("n_toxic")).where(F.col("n") > 1)
-    counts = materialize(counts, "term-counts")
-
-    def surprise(seen: Column, expected: Column) -> Column:
-        return F.coalesce(2 * seen * F.log(F.try_divide(seen, expected)), F.lit(0.0))
+def _fit_sample(batches: Iterator[pa.RecordBatch], settings: ToxicitySettings) -> Iterator[pa.RecordBatch]:
+    """One row of FITTED for the whole sample of ``toxic`` and ``terms``."""
+    batches = list(batches)
+    labels = pa.chunked_array([batch["toxic"] for batch in batches], pa.float64()).to_numpy()
+    lengths = pa.chunked_array([batch["terms"].value_lengths() for batch in batches], pa.int32()).to_numpy()
+    terms = pa.chunked_array([batch["terms"].flatten() for batch in batches], pa.int32()).combine_chunks()
+    batches.clear()
+    terms = terms.dictionary_encode()
 
-    n, n_toxic = F.col("n"), F.col("n_toxic")
-    evidence = surprise(n_toxic, n * toxic_share) + surprise(n - n_toxic, n * (1 - toxic_share))
-    leaning = counts.where((n_toxic > n * toxic_share) & (evidence >= settings.min_evidence * math.log1p(n_texts)))
-    telling = leaning.orderBy(evidence.desc(), "term").limit(settings.max_telling_terms).collect()
-    common = counts.orderBy(n.desc(), "term").limit(settings.n_common_terms).collect()
-    hashes = np.array(sorted({row.term for row in telling + common}), np.int64)
-    return Vocabulary(hashes, ~np.isin(hashes, np.array([row.term for row in telling], np.int64)))
+    row = np.repeat(np.arange(len(labels), dtype=np.int32), lengths)
+    rows, buckets = _rows_of_ones(len(labels), row, terms.indices.to_numpy()), terms.dictionary.to_numpy()
+    penalties = Penalties(settings.weight_penalty, settings.factor_penalty, settings.square_penalty)
+    features, machine = fit_machine(rows, len(buckets), labels, settings.n_factors, penalties, settings.seed)
+    fitted = {"bias": [machine.bias], "buckets": [buckets[features]], "parameters": [machine.parameters.ravel()]}
+    yield pa.record_batch(fitted)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
     """Fit a model to the texts of ``docs`` (doc_id, text) that have ``labels`` (doc_id, toxic).
 
-    Spark hashes and counts the terms. Only each training text's known terms are fetched, so the settings bound the
-    fit. Labels other than 0 and 1 are ignored, and a document labelled both ways is toxic. Without any labelled
-    document the model knows no term and finds nothing toxic.
+    Every term of the sample enters the fit, alone and as a partner of every other. One task fits it, and only the
+    model is fetched. Labels other than 0 and 1 are ignored, and a document labelled both ways is toxic. Without any
+    labelled document the model knows no term and finds nothing toxic.
     """
     training = _training_rows(docs, labels, settings)
-    vocabulary = _choose_vocabulary(training, settings)
-    # One parsed list, as handing thousands of literals to the JVM one by one takes seconds.
-    listed = ", ".join(f"{term}L" for term in vocabulary.hashes) or "NULL"
-    known = F.expr(f"filter(terms, term -> term IN ({listed}))").alias("known")
-    sample = training.select("lot", "toxic", known)
-    sample = sample.orderBy(*sample.columns).limit(settings.max_training_rows).toArrow()
-
-    rows = vocabulary.rows_of(sample["known"].combine_chunks())
-    penalties = np.full((1 + settings.n_factors, len(vocabulary.hashes)), settings.factor_penalty)
-    penalties[0] = settings.weight_penalty / max(rows.n_rows, 1)
-    # If telling terms could weigh against toxicity, enough harmless text around an insult would hide it.
-    machine = fit_machine(rows, sample["toxic"].to_numpy(), penalties, ~vocabulary.is_common, settings.seed)
-    return ToxicityModel(vocabulary, machine)
+    sample = training.orderBy(*training.columns).limit(settings.max_training_rows).coalesce(1)
+    sample = sample.select(F.col("toxic").cast("double"), "terms")
+    [fitted] = sample.mapInArrow(partial(_fit_sample, settings=settings), FITTED).collect()
+    parameters = np.reshape(fitted.parameters, (1 + settings.n_factors, len(fitted.buckets)))
+    return ToxicityModel(np.array(fitted.buckets, np.int32), FactorizationMachine(fitted.bias, parameters))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:

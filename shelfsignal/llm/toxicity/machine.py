@@ -9,12 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from shelfsignal.llm.arrays import offsets_of, ranges
-
-BATCH_ROWS = 128
-STEPS = 1_000
-LEARNING_RATE = 0.1
-INITIAL_FACTOR_SPREAD = 0.1
+SLICE_ENTRIES = 1 << 20
 
 
 class SparseRows(NamedTuple):
@@ -25,12 +20,31 @@ class SparseRows(NamedTuple):
     feature: np.ndarray
     value: np.ndarray
 
+    def totals_by_feature(self, of_rows: np.ndarray, n_features: int) -> np.ndarray:
+        """For each feature, the sum of ``of_rows`` over the rows that hold it."""
+        totals = np.zeros(n_features)
+        for start in range(0, len(self.row), SLICE_ENTRIES):
+            part = slice(start, start + SLICE_ENTRIES)
+            totals += np.bincount(self.feature[part], of_rows[self.row[part]], n_features)
+        return totals
+
+    def only(self, features: np.ndarray, n_features: int) -> "SparseRows":
+        """The entries of ``features``, which are numbered anew in the order given."""
+        place = np.full(n_features, -1, np.int32)
+        place[features] = np.arange(len(features))
+        kept = (place >= 0)[self.feature]
+        return SparseRows(self.n_rows, self.row[kept], place[self.feature[kept]], self.value[kept])
+
 
 def _totals(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
     """The sum by group of each line of ``values``."""
     return np.stack([np.bincount(groups, line, n_groups) for line in values])
 
 
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(logits / 2)) / 2
+
+
 @dataclass(frozen=True)
 class FactorizationMachine:
     """``parameters`` has a column per feature: its weight, and below that its factors."""
@@ -39,54 +53,24 @@ class FactorizationMachine:
     parameters: np.ndarray
 
     def _forward(self, rows: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The probabilities, each entry's scaled parameters, and their sums by row."""
+        """The logits, each entry's scaled parameters, and their sums by row."""
         entries = self.parameters.take(rows.feature, axis=1) * rows.value
         sums = _totals(rows.row, entries, rows.n_rows)
         squares = np.bincount(rows.row, np.square(entries[1:]).sum(axis=0), rows.n_rows)
         logits = self.bias + sums[0] + (np.square(sums[1:]).sum(axis=0) - squares) / 2
-        return (1 + np.tanh(logits / 2)) / 2, entries, sums
+        return logits, entries, sums
 
     def probabilities(self, rows: SparseRows) -> np.ndarray:
-        return self._forward(rows)[0]
+        return _sigmoid(self._forward(rows)[0])
+
+    def losses(self, rows: SparseRows, labels: np.ndarray) -> np.ndarray:
+        """The cross-entropy of each row."""
+        return np.logaddexp(0, (1 - 2 * labels) * self._forward(rows)[0])
 
     def gradient(self, rows: SparseRows, labels: np.ndarray) -> tuple[float, np.ndarray]:
         """Of the mean cross-entropy, by the bias and by the parameters."""
-        probabilities, entries, sums = self._forward(rows)
-        errors = (probabilities - labels) / rows.n_rows
+        logits, entries, sums = self._forward(rows)
+        errors = (_sigmoid(logits) - labels) / rows.n_rows
         slopes = sums.take(rows.row, axis=1) - entries
         slopes[0] = 1
         return errors.sum(), _totals(rows.feature, slopes * (errors[rows.row] * rows.value), self.parameters.shape[1])
-
-
-def fit_machine(
-    rows: SparseRows, labels: np.ndarray, penalties: np.ndarray, non_negative: np.ndarray, seed: int
-) -> FactorizationMachine:
-    """Minimise mean cross-entropy plus ``penalties`` times the squared parameters, by Adam on random batches.
-
-    The features marked ``non_negative`` get no weight below zero.
-    """
-    random = np.random.default_rng(seed)
-    parameters = random.normal(0, INITIAL_FACTOR_SPREAD, penalties.shape)
-    parameters[0] = 0
-    point = np.append(np.log((labels.sum() + 0.5) / (len(labels) - labels.sum() + 1)), parameters)
-    mean, variance = np.zeros_like(point), np.zeros_like(point)
-    lengths = np.bincount(rows.row, minlength=rows.n_rows)
-    starts = offsets_of(lengths)
-
-    def machine() -> FactorizationMachine:
-        return FactorizationMachine(float(point[0]), point[1:].reshape(penalties.shape))
-
-    for step in range(1, STEPS + 1) if len(rows.row) else ():
-        chosen = random.integers(rows.n_rows, size=BATCH_ROWS)
-        entries = ranges(starts[chosen], lengths[chosen])
-        owners = np.repeat(np.arange(BATCH_ROWS), lengths[chosen])
-        batch = SparseRows(BATCH_ROWS, owners, rows.feature[entries], rows.value[entries])
-        by_bias, by_parameters = machine().gradient(batch, labels[chosen])
-        gradient = np.append(by_bias, by_parameters + 2 * penalties * machine().parameters)
-        mean += 0.1 * (gradient - mean)
-        variance += 0.001 * (np.square(gradient) - variance)
-        rate = LEARNING_RATE * (1 - (step - 1) / STEPS)
-        point -= rate * mean / (1 - 0.9**step) / (np.sqrt(variance / (1 - 0.999**step)) + 1e-8)
-        weights = machine().parameters[0]
-        np.maximum(weights, 0, out=weights, where=non_negative)
-    return machine()

@@ -46,6 +46,22 @@ def test_pairs_are_learnt_that_no_additive_model_can_tell(spark):
     assert held_out_accuracy(8) > 0.97 and held_out_accuracy(0) < 0.8
 
 
+@pytest.mark.parametrize("n_copies", [0, 1_500])
+def test_rare_pairs_of_neutral_words_are_learnt_in_texts_of_ordinary_length(spark, n_copies):
+    # Made-up abuse. Each paired word is in 2% of 3,000 texts, and a fifth of these are toxic, as of all 3,000.
+    counts = {"slimy glorps": 12, "dusty zibbs": 12, "slimy zibbs": 48, "dusty glorps": 48, "snarfle": 576, "": 2_304}
+    abuse = {"slimy glorps", "dusty zibbs", "snarfle"}
+    endings = list(Counter(counts).elements())
+    texts = [f"{prose(250, seed)} {ending}" for seed, ending in enumerate(endings)] + [prose(600, 9_000)] * n_copies
+    labels = [(doc_id, int(ending in abuse)) for doc_id, ending in enumerate(endings + [""] * n_copies)]
+    model = fit_toxicity(documents(spark, texts), small_table(spark, labels, LABELS))
+
+    unseen = [*counts, "slimy", "glorps"] * 10
+    docs = documents(spark, [f"{prose(250, 5_000 + seed)} {ending}" for seed, ending in enumerate(unseen)])
+    kept = Counter(unseen[row.doc_id] for row in drop_toxic(docs, model).collect())
+    assert kept == Counter(ending for ending in unseen if ending not in abuse)
+
+
 def test_the_query_is_accurate_on_held_out_documents_whose_labels_it_never_sees(spark, data_root, tmp_path):
     folder = data_root / "sf0.01"
     labels = pq.read_table(folder / "labels.parquet").to_pandas()
