@@ -79,7 +79,10 @@ def _with_targets(sources: DataFrame, mix: Mix) -> DataFrame:
 
 
 def _draw(docs: DataFrame, mix: Mix) -> DataFrame:
-    """One row for each distinct row ``key``, with its ``n_rows``, its figures and the ``copies`` of each row."""
+    """One row for each distinct row ``key``, with its ``n_rows``, its figures and its ``start`` on the line.
+
+    The key's rows lie there one after another, each of length ``expected``.
+    """
     sizes = docs.select(row_key("source"), count_matches("text", WORD).alias("size"))
     units = sizes.groupBy("key", "size").agg(F.count("*").alias("n_rows"))
     lot = F.xxhash64("key", F.lit(mix.seed))
@@ -90,11 +93,16 @@ def _draw(docs: DataFrame, mix: Mix) -> DataFrame:
     units = lookup_join(units, _with_targets(weighted, mix), "source", row_id="lot", null_safe=True)
 
     expected = F.round(ratio_or_zero(F.col("target"), F.col("source_size")) * COPY).cast("long")
-    on_line = with_running_totals(
-        units, "source", ["n_rows", "size", "lot"], {"before": expected}, smallest_range=SMALLEST_RANGE_ROWS
-    )
+    lengths = {"before": F.col("n_rows") * expected}
+    on_line = with_running_totals(units, "source", ["size", "lot"], lengths, smallest_range=SMALLEST_RANGE_ROWS)
     start = F.col("before") + F.pmod(F.xxhash64("source", F.lit(mix.seed)), F.lit(COPY))
-    return on_line.withColumn("copies", _whole_copies(start + expected) - _whole_copies(start))
+    return on_line.withColumns({"start": start, "expected": expected})
+
+
+def _copies(place: Column | int, n_rows: Column | int = 1) -> Column:
+    """The copies of ``n_rows`` of a key's rows together, from the one at ``place`` on."""
+    start = F.col("start") + F.col("expected") * place
+    return _whole_copies(start + F.col("expected") * n_rows) - _whole_copies(start)
 
 
 def _whole_copies(position: Column) -> Column:
@@ -110,15 +118,29 @@ def plan_mix(docs: DataFrame, mix: Mix) -> DataFrame:
 
     Returns for every row its doc_id, ``size`` in words, ``source_size``, its source's ``target``, the words
     ``taken`` from it, ``source`` and ``copies``. A null text has size 0, null is a source like any other, and a
-    source without words gives nothing. Rows equal in doc_id, text and source are drawn together, like one long
-    document. The draw depends only on the rows and the seed. Other columns are ignored.
+    source without words gives nothing. Repeated rows are each drawn by themselves. The draw depends only on the rows
+    and the seed. Other columns are ignored.
     """
+    places = F.explode(F.sequence(F.lit(0), F.col("n_rows") - 1))
+    drawn = _draw(docs, mix).withColumn("place", places).withColumn("copies", _copies(F.col("place")))
     taken = (F.col("size") * F.col("copies")).alias("taken")
-    drawn = _repeated(_draw(docs, mix), "n_rows")
     return drawn.select("key.doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def _with_places(rows: DataFrame) -> DataFrame:
+    """Number the rows of each key. They go by their other columns, so the layout decides only among equal rows."""
+    order = {"variant": F.xxhash64(F.col("row").cast("string")), "serial": F.monotonically_increasing_id()}
+    stored = materialize(rows.withColumns(order), "repeated-rows")
+    return with_running_totals(stored, "lot", list(order), {"place": F.lit(1)}, smallest_range=SMALLEST_RANGE_ROWS)
+
+
 def mix_documents(docs: DataFrame, mix: Mix) -> DataFrame:
     """The rows of ``docs``, with all their columns unchanged, each as often as ``plan_mix`` says."""
-    copies = _draw(docs, mix).where(F.col("copies") > 0).select("key", "copies")
-    return _repeated(keyed_rows(docs, "source").join(copies, "key"), "copies").select("row.*")
+    total, n_rows = _copies(0, F.col("n_rows")), F.col("n_rows")
+    drawn = materialize(_draw(docs, mix).where(total > 0).select("key", "lot", "n_rows", "start", "expected"), "draw")
+    # A key's rows need to be told apart only if they do not all get the same number of copies.
+    rows, is_even = keyed_rows(docs, "source"), total % n_rows == 0
+    taken = rows.join(drawn.where(is_even).select("key", _copies(0).alias("copies")), "key").select("row", "copies")
+    if not (uneven := drawn.where(~is_even)).isEmpty():
+        taken = taken.union(_with_places(rows.join(uneven, "key")).select("row", _copies(F.col("place"))))
+    return _repeated(taken, "copies").select("row.*")

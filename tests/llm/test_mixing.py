@@ -8,6 +8,7 @@ from shelfsignal.llm import mixing
 from shelfsignal.llm.mixing import Mix, mix_documents, plan_mix, weights_by_name
 from shelfsignal.llm.queries import source_mix
 from shelfsignal.llm.settings import SOURCE_MIX
+from shelfsignal.session import small_table
 from tests.llm.corpus import ODD_DOCUMENTS, documents
 from tests.support import plan_of
 
@@ -66,6 +67,18 @@ def test_cutting_a_hot_source_into_ranges_changes_no_draw(spark, monkeypatch):
     assert sum(row.copies for row in plain) in (100, 101) and not any(r.copies for r in plain if r.source == "rare")
 
 
+@pytest.mark.parametrize("rate, copies", [(0.4, {0: 600, 1: 400}), (1.25, {1: 750, 2: 250})])
+def test_repeated_rows_are_each_drawn_by_themselves(spark, monkeypatch, rate, copies):
+    rows = [(7, "a b c", "web", number // 2) for number in range(1000)]
+    docs = small_table(spark, rows, "doc_id long, text string, source string, crawl long")
+    mix = Mix(weights_by_name({"web": 1}), volume=rate)
+    assert Counter(row.copies for row in plan_mix(docs, mix).collect()) == copies
+    emitted = Counter(map(tuple, mix_documents(docs, mix).collect()))
+    assert emitted.total() == 1000 * rate and all(abs(emitted[row] - 2 * rate) < 1 for row in rows)
+    monkeypatch.setattr(mixing, "SMALLEST_RANGE_ROWS", 30)
+    assert Counter(map(tuple, mix_documents(docs.repartition(5), mix).collect())) == emitted
+
+
 def test_sources_stop_at_their_ceiling_when_too_much_is_asked(spark):
     mix = Mix(weights_by_name({}, default=1), volume=10, max_epochs=3)
     assert [row.copies for row in plan_mix(documents(spark, ["a b", "c"]), mix).collect()] == [3, 3]
