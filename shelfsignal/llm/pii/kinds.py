@@ -189,8 +189,10 @@ KINDS = (*SELF_EVIDENT, *NAME_PARTS, Secret())
 
 def name_words(text: Column | str) -> Column:
     """The distinct words of the names in a text: those that follow an honorific, or start with a listed given name."""
-    openers = "|".join(word.replace(".", r"\.") for word in HONORIFICS + GIVEN_NAMES)
-    names = find_all(text, rf"(?=\p{{Lu}}\p{{L}}{{1,15}}+\.? \p{{Lu}}){WORD_START}(?:{openers})(?: {NAME_WORD}){{1,2}}")
+    honorifics, given_names = "|".join(HONORIFICS).replace(".", r"\."), "|".join(GIVEN_NAMES)
+    # An honorific within the run is taken with its full stop, which would otherwise end the run before the next name.
+    run = rf"(?:{honorifics}|{given_names})(?: (?:(?:{honorifics})(?= )|{NAME_WORD}))++"
+    names = find_all(text, rf"(?=\p{{Lu}}\p{{L}}{{1,15}}+\.? \p{{Lu}}){WORD_START}{run}")
     return F.array_except(F.flatten(F.transform(names, lambda name: F.split(name, " "))), F.lit(list(HONORIFICS)))
 
 
