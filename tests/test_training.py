@@ -3,6 +3,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import SparkContext, TaskContext
 
 from shelfsignal.models import shards as sharding
 from shelfsignal.models.networks import CNN, LSTM, cross_entropy
@@ -74,6 +75,17 @@ def test_every_row_is_in_one_shard_and_results_add_up_through_a_tree(shards, sco
         assert totals.tolist() == [5, len(rows), rows.label.sum()]
 
 
+def test_spare_cores_share_a_shards_works_and_change_nothing(shards, monkeypatch):
+    together = Trainer(CNN, shards).fit(pause_after=2)
+    monkeypatch.setattr(sharding, "OWN_TASK_ROWS", 1)
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 12)
+    task_of = Work("train", lambda shard, features, labels: [TaskContext.get().partitionId()])
+    older, newest = shards.totals([task_of, task_of])
+    assert newest < older
+    apart = Trainer(CNN, shards).fit(pause_after=2)
+    assert apart.epochs == together.epochs and np.array_equal(apart.best.weights, together.best.weights)
+
+
 def test_shards_are_the_same_when_a_task_packs_several(features, shards, monkeypatch):
     monkeypatch.setattr(sharding, "slice_count", lambda spark: 2)
     repacked = pack_shards(features, shards.sizes, ShardSizing(fewest_rows=100, preferred_count=5))
