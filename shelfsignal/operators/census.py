@@ -27,6 +27,8 @@ from shelfsignal.sources.tables import RatingInputs
 ALL_RULES = len(RULE_NAMES)
 RULES_BEFORE_YEAR = RULE_NAMES.index("year_range")
 LAST_YEAR_SLOT = 4000
+# What a census reads of each joined row.
+CENSUS_COLUMNS = ("age", "pub_year", "label", "rules_passed", "copies")
 
 
 class Fill(NamedTuple):

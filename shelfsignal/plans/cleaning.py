@@ -1,17 +1,20 @@
 """The way from the three exports to cleaned ratings with their text.
 
-It takes two passes and stores nothing in between. The first aggregates a narrow join into a census. The second
-fills the gaps in the readers and books, before the join, so that Spark pushes each rule down to the scan of its
-table and joins only the rows that stay.
+Cleaning needs a census of the whole join. Given one, Spark pushes each rule down to the scan of its table and joins
+only the rows that stay. Without one, the join is stored and its census taken from there, so that the ratings are
+not shuffled for a second join.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsignal.operators import cleaning, joining
-from shelfsignal.operators.census import Census, judged_join, take_census
+from shelfsignal.operators.census import CENSUS_COLUMNS, Census, judged_join, take_census
 from shelfsignal.operators.cleaning import DEFAULT_RULES, CleaningRules
 from shelfsignal.schema import ROW_KEY
+from shelfsignal.sources.scratch import materialize
 from shelfsignal.sources.tables import RatingInputs
 
 NAMES = ("author", "publisher")
@@ -23,13 +26,31 @@ def census_of(inputs: RatingInputs, rules: CleaningRules = DEFAULT_RULES) -> Cen
     return take_census(judged_join(inputs, rules), rules)
 
 
+def _unfilled(inputs: RatingInputs, rules: CleaningRules, with_names: bool) -> DataFrame:
+    books = cleaning.tidy_books(inputs.books, rules)
+    books = books.select("item_pos", "item_id", "pub_year", *(NAMES if with_names else ()))
+    return joining.join_inputs(inputs._replace(books=books))
+
+
+def _filled(joined: DataFrame, census: Census) -> DataFrame:
+    rows = joined.withColumn("age_was_missing", F.isnull("age"))
+    for column, fill in census.fills.items():
+        rows = cleaning.fill(rows, column, fill.value)
+    return rows
+
+
+def _filled_by_own_census(inputs: RatingInputs, rules: CleaningRules, kept: Sequence[str], wanted: Column) -> DataFrame:
+    """The ``wanted`` rows of the join, with age, year and the ``kept`` columns. The others are only counted."""
+    joined = cleaning.with_label(_unfilled(inputs, rules, with_names=not set(NAMES).isdisjoint(kept)), rules)
+    judged = joined.withColumns({"rules_passed": rules.count_passed(), "copies": F.lit(1), "wanted": wanted})
+    details = (F.when(F.col("wanted"), F.col(name)).alias(name) for name in kept)
+    stored = materialize(judged.select(*details, *CENSUS_COLUMNS, "wanted"), "joined")
+    return _filled(stored.where("wanted").select(*kept, *cleaning.FILLED_COLUMNS), take_census(stored, rules))
+
+
 def filled_ratings(inputs: RatingInputs, census: Census, with_names: bool = True) -> DataFrame:
     """Every joined row with its gaps filled and ``age_was_missing``. Leaving out the names narrows the join."""
-    books, ratings, readers = joining.without_nan(inputs)
-    books = cleaning.fill(cleaning.tidy_books(books, census.rules), "pub_year", census.fills["pub_year"].value)
-    books = books.select("item_pos", "item_id", "pub_year", *(NAMES if with_names else ()))
-    readers = cleaning.fill(readers.withColumn("age_was_missing", F.isnull("age")), "age", census.fills["age"].value)
-    return joining.join_inputs(RatingInputs(books, ratings, readers))
+    return _filled(_unfilled(inputs, census.rules, with_names), census)
 
 
 def cleaned_ratings(inputs: RatingInputs, census: Census, with_names: bool = True) -> DataFrame:
@@ -39,8 +60,14 @@ def cleaned_ratings(inputs: RatingInputs, census: Census, with_names: bool = Tru
     return cleaned.select(*(name for name in CLEANED_TABLE if name in cleaned.columns))
 
 
-def dropped_rows(inputs: RatingInputs, census: Census) -> DataFrame:
-    """Each joined row that cleaning drops, with the ``rule_name`` of the first rule it breaks."""
-    filled = filled_ratings(inputs, census, with_names=False)
-    judged = filled.select(*ROW_KEY, "user_id", "item_id", census.rules.first_broken().alias("rule_name"))
-    return judged.where(F.isnotnull("rule_name"))
+def dropped_rows(inputs: RatingInputs, census: Census | None = None) -> DataFrame:
+    """Each joined row that cleaning drops, with the ``rule_name`` of the first rule it breaks.
+
+    Without a ``census``, one is taken from the same join, by the default rules.
+    """
+    rules, listed = census.rules if census else DEFAULT_RULES, (*ROW_KEY, "user_id", "item_id")
+    if census:
+        filled = filled_ratings(inputs, census, with_names=False)
+    else:
+        filled = _filled_by_own_census(inputs, rules, (*listed, "rating"), wanted=rules.first_broken().isNotNull())
+    return filled.select(*listed, rules.first_broken().alias("rule_name")).where(F.isnotnull("rule_name"))
