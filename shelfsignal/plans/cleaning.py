@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfsignal.operators import cleaning, joining
-from shelfsignal.operators.census import CENSUS_COLUMNS, Census, judged_join, take_census
+from shelfsignal.operators.census import ALL_RULES, CENSUS_COLUMNS, Census, judged_join, take_census
 from shelfsignal.operators.cleaning import DEFAULT_RULES, CleaningRules
 from shelfsignal.schema import ROW_KEY
 from shelfsignal.sources.scratch import materialize
@@ -26,6 +26,24 @@ def census_of(inputs: RatingInputs, rules: CleaningRules = DEFAULT_RULES) -> Cen
     return take_census(judged_join(inputs, rules), rules)
 
 
+def store_judged(judged: DataFrame, kept: Sequence[str]) -> DataFrame:
+    """Store a ``judged_join``. The rows that ``may_stay`` lie apart, so that later stages skip the others."""
+    may_stay = F.col("rules_passed") == ALL_RULES
+    # Rows that a rule has dropped will only be counted, so they are stored without what identifies them.
+    details = (F.when(may_stay, F.col(name)).alias(name) for name in kept)
+    slimmed = judged.select(*details, *CENSUS_COLUMNS, "gaps", may_stay.alias("may_stay"))
+    return materialize(slimmed, "joined", partition_by=["may_stay"])
+
+
+def cleaned_with_census(
+    inputs: RatingInputs, kept: Sequence[str] = ROW_KEY, rules: CleaningRules = DEFAULT_RULES
+) -> tuple[DataFrame, Census]:
+    """From one join, the cleaned rows' age, year, label and ``kept`` positions or reader, and the census."""
+    stored = store_judged(judged_join(inputs, rules), kept)
+    census = take_census(stored, rules)
+    return census.clean(stored.where("may_stay").drop("may_stay")), census
+
+
 def _unfilled(inputs: RatingInputs, rules: CleaningRules, with_names: bool) -> DataFrame:
     books = cleaning.tidy_books(inputs.books, rules)
     books = books.select("item_pos", "item_id", "pub_year", *(NAMES if with_names else ()))

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shelfsignal.functions.numbers import double
 from shelfsignal.operators import cleaning, encoding, history, scaling
-from shelfsignal.operators.census import ALL_RULES, Census, judged_join, take_census
+from shelfsignal.operators.census import Census, judged_join, take_census
 from shelfsignal.operators.splitting import Split, SplitSizes, Splitter, StratifiedSplitter
+from shelfsignal.plans.cleaning import store_judged
 from shelfsignal.plans.ingestion import open_inputs
 from shelfsignal.schema import FEATURES, ROW_KEY, SPLITS
 from shelfsignal.session import run_concurrently
@@ -53,12 +54,8 @@ class Preparation:
     @cached_property
     def joined(self) -> DataFrame:
         """The stored ``judged_join``. The rows that ``may_stay`` lie apart, so that later stages skip the others."""
-        may_stay = F.col("rules_passed") == ALL_RULES
-        # Rows that a rule has dropped will only be counted, so they are stored without what identifies them.
-        identity = {name: F.col(name) for name in (*ROW_KEY, "user_id")} | {"draw": self.settings.splitter.draw()}
-        judged = judged_join(self.inputs, self.settings.rules)
-        slimmed = judged.withColumns({name: F.when(may_stay, value) for name, value in identity.items()})
-        return materialize(slimmed.withColumn("may_stay", may_stay), "joined", partition_by=["may_stay"])
+        judged = judged_join(self.inputs, self.settings.rules).withColumn("draw", self.settings.splitter.draw())
+        return store_judged(judged, (*ROW_KEY, "user_id", "draw"))
 
     @cached_property
     def census(self) -> Census:

@@ -7,7 +7,7 @@ from shelfsignal.operators import history, profiling, scaling
 from shelfsignal.operators.encoding import ENCODED
 from shelfsignal.operators.ordering import first_rows
 from shelfsignal.plans import exports, reports
-from shelfsignal.plans.cleaning import census_of, cleaned_ratings
+from shelfsignal.plans.cleaning import cleaned_with_census
 from shelfsignal.plans.ingestion import open_inputs
 from shelfsignal.plans.preparation import PreparationSettings, prepare
 from shelfsignal.schema import ARRIVAL_ORDER, HELD_OUT, ROW_KEY
@@ -18,10 +18,8 @@ _HISTORY = ("prev_label", "like_rate")
 
 def scale_age_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Age and publication year, scaled to the range 0 to 1 by their bounds over all cleaned ratings."""
-    inputs = open_inputs(spark, data_dir)
-    census = census_of(inputs)
+    cleaned, census = cleaned_with_census(open_inputs(spark, data_dir))
     bounds = exports.store_bounds(spark, census.bounds, scratch_path(spark, "scaling"))
-    cleaned = cleaned_ratings(inputs, census, with_names=False)
     return scaling.with_scaled(cleaned.select(*ROW_KEY, *scaling.SCALED), bounds)
 
 

@@ -3,13 +3,14 @@
 import pytest
 
 from shelfsignal.operators import joining, skew
-from shelfsignal.queries import cleaning
+from shelfsignal.queries import cleaning, features
 
 
 @pytest.mark.parametrize(
     "query",
     [
         cleaning.dropped_ratings,
+        features.scale_age_year,
     ],
 )
 def test_census_and_result_come_from_one_join(spark, tables, monkeypatch, query):
