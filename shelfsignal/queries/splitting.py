@@ -7,7 +7,7 @@ from shelfsignal.operators.combining import union_all
 from shelfsignal.operators.encoding import ENCODED
 from shelfsignal.operators.splitting import SplitSizes, StableSplitter, quotas
 from shelfsignal.plans import reports
-from shelfsignal.plans.cleaning import census_of, cleaned_ratings
+from shelfsignal.plans.cleaning import census_of, cleaned_with_census
 from shelfsignal.plans.ingestion import open_inputs
 from shelfsignal.plans.preparation import prepare
 from shelfsignal.schema import ROW_KEY
@@ -27,7 +27,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A split of about 70/20/10 in each class, in which a row stays where it is when other rows come or go."""
     inputs, splitter = open_inputs(spark, data_dir), StableSplitter()
-    cleaned = cleaned_ratings(inputs, census_of(inputs), with_names=False)
+    cleaned, _ = cleaned_with_census(inputs)
     return cleaned.select(*ROW_KEY, "label", splitter.split_of(splitter.draw()).alias("split"))
 
 

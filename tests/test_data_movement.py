@@ -3,7 +3,7 @@
 import pytest
 
 from shelfsignal.operators import joining, skew
-from shelfsignal.queries import cleaning, features
+from shelfsignal.queries import cleaning, features, splitting
 
 
 @pytest.mark.parametrize(
@@ -11,6 +11,7 @@ from shelfsignal.queries import cleaning, features
     [
         cleaning.dropped_ratings,
         features.scale_age_year,
+        splitting.approx_stratified_split,
     ],
 )
 def test_census_and_result_come_from_one_join(spark, tables, monkeypatch, query):
