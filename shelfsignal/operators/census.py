@@ -10,6 +10,7 @@ from bisect import bisect_right
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -25,6 +26,7 @@ from shelfsignal.schema import BOOK_DETAILS, DATA_COLUMNS, ROW_KEY
 from shelfsignal.sources.tables import RatingInputs
 
 ALL_RULES = len(RULE_NAMES)
+RULES_BEFORE_AGE = RULE_NAMES.index("age_range")
 RULES_BEFORE_YEAR = RULE_NAMES.index("year_range")
 LAST_YEAR_SLOT = 4000
 # What a census reads of each joined row.
@@ -73,16 +75,30 @@ def _gaps(columns: Sequence[str]) -> Column:
     return sum(F.when(F.isnull(name), gap_bit(name)).otherwise(0) for name in columns)
 
 
+def _judged_but_for_age(rules: CleaningRules, with_books: DataFrame) -> DataFrame:
+    """Judge ratings that have their book but no reader yet, and blank out what a dropped one no longer needs."""
+    gaps = F.col("book_gaps") + _gaps([name for name in DATA_COLUMNS if name not in (*BOOK_DETAILS, "age")])
+    judged = with_books.withColumns({"rules_passed": rules.count_passed(skip=["age_range"]), "gaps": gaps})
+    reaches_year = F.col("rules_passed") >= RULES_BEFORE_YEAR
+    # ``rating_pos`` itself stays whole, as the join deals a hot reader's rows out by it.
+    blanked = {"item_pos": "item_pos", "pub_year": "pub_year", "kept_pos": "rating_pos"}
+    return cleaning.with_label(judged, rules).withColumns(
+        {name: F.when(reaches_year, F.col(source)) for name, source in blanked.items()}
+    )
+
+
 def judged_join(inputs: RatingInputs, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The join as numbers only, with ``label``, its ``gaps``, and the count of ``rules_passed`` before any is filled.
 
-    A row with a null key stands for ``copies`` rows. No such row gets past the first rule.
+    A row with a null key stands for ``copies`` rows. No such row gets past the first rule. Rows that are dropped for
+    their keys or their rating are only there to be counted, and lack ``item_pos``, ``rating_pos`` and ``pub_year``.
     """
     books = cleaning.tidy_books(inputs.books.withColumn("book_gaps", _gaps(BOOK_DETAILS)), rules)
     books = books.select("item_pos", "item_id", "pub_year", "book_gaps")
-    joined = cleaning.with_label(join_folding_null_keys(inputs._replace(books=books), "book_gaps"), rules)
-    gaps = F.col("book_gaps") + _gaps([name for name in DATA_COLUMNS if name not in BOOK_DETAILS])
-    judged = joined.withColumns({"rules_passed": rules.count_passed(), "gaps": gaps})
+    joined = join_folding_null_keys(inputs._replace(books=books), "book_gaps", partial(_judged_but_for_age, rules))
+    passed = F.least("rules_passed", F.when(~rules.checks()["age_range"], RULES_BEFORE_AGE))
+    gaps = F.col("gaps") + _gaps(["age"])
+    judged = joined.withColumns({"rating_pos": F.col("kept_pos"), "rules_passed": passed, "gaps": gaps})
     return judged.select(*ROW_KEY, "user_id", "age", "pub_year", "label", "rules_passed", "gaps", "copies")
 
 

@@ -4,6 +4,9 @@ Keys match exactly, a null key matches a null key, and repeated keys multiply ro
 joined rows carries multiplicities instead of spelling the combinations out.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,14 +24,16 @@ def without_nan(inputs: RatingInputs) -> RatingInputs:
     )
 
 
+def _lookup_for(ratings: DataFrame, how: str, may_repeat: bool = True) -> Callable[..., DataFrame]:
+    """``lookup_join`` for rows that stem from ``ratings``."""
+    return partial(lookup_join, how=how, row_id="rating_pos", null_safe=True, may_repeat=may_repeat, keys_like=ratings)
+
+
 def _join(books: DataFrame, ratings: DataFrame, readers: DataFrame, how: str, may_repeat: bool = True) -> DataFrame:
-    joined = spread_if_small(ratings, "rating_pos")
+    look_up = _lookup_for(ratings, how, may_repeat)
     # Readers add fewer bytes than books, so they go first and the second shuffle stays narrow.
-    for table, key in ((readers, "user_id"), (books, "item_id")):
-        joined = lookup_join(
-            joined, table, key, how, row_id="rating_pos", null_safe=True, may_repeat=may_repeat, keys_like=ratings
-        )
-    return joined
+    with_readers = look_up(spread_if_small(ratings, "rating_pos"), readers, "user_id")
+    return look_up(with_readers, books, "item_id")
 
 
 def join_inputs(inputs: RatingInputs) -> DataFrame:
@@ -36,13 +41,17 @@ def join_inputs(inputs: RatingInputs) -> DataFrame:
     return _join(*without_nan(inputs), "inner")
 
 
-def join_folding_null_keys(inputs: RatingInputs, kept_apart: str) -> DataFrame:
+def join_folding_null_keys(
+    inputs: RatingInputs, kept_apart: str, condense: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
     """Like ``join_inputs``, but each row stands for ``copies`` joined rows.
 
     Ratings without a key match every book or reader without one, which grows with the square of the data.
     Cleaning drops those rows, and needs only their number and mean age. So the keyless readers are folded into
     a row with an age and one without, and the keyless books into a row for each value of ``kept_apart``. All other
     rows have one copy.
+
+    Books are joined first. ``condense`` then derives numbers from the text, which need not travel on to the readers.
     """
     books, ratings, readers = without_nan(inputs)
     keyless_books = books.where("item_id IS NULL").groupBy("item_id", kept_apart).agg(F.count("*").alias("n_books"))
@@ -52,12 +61,11 @@ def join_folding_null_keys(inputs: RatingInputs, kept_apart: str) -> DataFrame:
         .agg(F.avg("age").alias("age"), F.count("*").alias("n_readers"))
         .drop("ageless")
     )
-    joined = _join(
-        books.where("item_id IS NOT NULL").unionByName(keyless_books, allowMissingColumns=True),
-        ratings,
-        readers.where("user_id IS NOT NULL").unionByName(keyless_readers, allowMissingColumns=True),
-        "inner",
-    )
+    books = books.where("item_id IS NOT NULL").unionByName(keyless_books, allowMissingColumns=True)
+    readers = readers.where("user_id IS NOT NULL").unionByName(keyless_readers, allowMissingColumns=True)
+    look_up = _lookup_for(ratings, "inner")
+    with_books = look_up(spread_if_small(ratings, "rating_pos"), books, "item_id")
+    joined = look_up(condense(with_books), readers, "user_id")
     copies = F.coalesce("n_books", F.lit(1)) * F.coalesce("n_readers", F.lit(1))
     return joined.withColumn("copies", copies).drop("n_books", "n_readers")
 

@@ -1,9 +1,14 @@
 """Ratings are joined no more often, and with no more columns, than a result needs."""
 
+import re
+
 import pytest
 
 from shelfsignal.operators import joining, skew
+from shelfsignal.operators.census import judged_join
 from shelfsignal.queries import cleaning, features, splitting
+from shelfsignal.sources.tables import read_inputs
+from tests.support import plan_of
 
 
 @pytest.mark.parametrize(
@@ -24,3 +29,10 @@ def test_census_and_result_come_from_one_join(spark, tables, monkeypatch, query)
     monkeypatch.setattr(joining, "lookup_join", recording)
     query(spark, tables.path)
     assert sorted(keys) == ["item_id", "user_id"]
+
+
+def test_book_ids_and_dropped_positions_do_not_travel_to_the_readers(spark, tables, as_if_large):
+    judged = judged_join(read_inputs(spark, tables.path))
+    (shuffled,) = re.findall(r"Exchange hashpartitioning\(coalesce\(user_id.*\n.*Project \[(.*)\]", plan_of(judged))
+    assert not re.search(r"(^|, )(item_id|rating_pos)#\w+(,|$)", shuffled)
+    assert judged.where("rules_passed = 3").select("item_pos", "rating_pos").distinct().collect() == [(None, None)]
