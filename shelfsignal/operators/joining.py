@@ -32,7 +32,7 @@ def _lookup_for(ratings: DataFrame, how: str, may_repeat: bool = True) -> Callab
 def _join(books: DataFrame, ratings: DataFrame, readers: DataFrame, how: str, may_repeat: bool = True) -> DataFrame:
     look_up = _lookup_for(ratings, how, may_repeat)
     # Readers add fewer bytes than books, so they go first and the second shuffle stays narrow.
-    with_readers = look_up(spread_if_small(ratings, "rating_pos"), readers, "user_id")
+    with_readers = look_up(spread_if_small(ratings, "rating_pos"), readers, "user_id", plain_scan=True)
     return look_up(with_readers, books, "item_id")
 
 
@@ -64,7 +64,7 @@ def join_folding_null_keys(
     books = books.where("item_id IS NOT NULL").unionByName(keyless_books, allowMissingColumns=True)
     readers = readers.where("user_id IS NOT NULL").unionByName(keyless_readers, allowMissingColumns=True)
     look_up = _lookup_for(ratings, "inner")
-    with_books = look_up(spread_if_small(ratings, "rating_pos"), books, "item_id")
+    with_books = look_up(spread_if_small(ratings, "rating_pos"), books, "item_id", plain_scan=True)
     joined = look_up(condense(with_books), readers, "user_id")
     copies = F.coalesce("n_books", F.lit(1)) * F.coalesce("n_readers", F.lit(1))
     return joined.withColumn("copies", copies).drop("n_books", "n_readers")

@@ -43,13 +43,17 @@ def measured_bytes(table: DataFrame) -> int:
     return table.agg(sum_or_zero(sum(text_bytes, fixed_bytes))).first()[0]
 
 
+def broadcast_limit(spark: SparkSession) -> float:
+    """The most bytes to broadcast: BROADCAST_BYTES, or a small share of the heap that must assemble them."""
+    return min(BROADCAST_BYTES, spark._jvm.java.lang.Runtime.getRuntime().maxMemory() * BROADCAST_HEAP_SHARE)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table measures at most BROADCAST_BYTES, and a small share of the heap that must assemble it.
+    """Whether the table measures at most the ``broadcast_limit``.
 
     The estimate can only rule that out, since compressed text may unpack to any size.
     """
-    heap = table.sparkSession._jvm.java.lang.Runtime.getRuntime().maxMemory()
-    limit = min(BROADCAST_BYTES, heap * BROADCAST_HEAP_SHARE)
+    limit = broadcast_limit(table.sparkSession)
     return estimated_bytes(table) <= limit and measured_bytes(table) <= limit
 
 

@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from shelfsignal.operators import sizing
 from shelfsignal.operators.combining import union_all
 from shelfsignal.session import small_table
+from shelfsignal.sources.scratch import materialize
 
 # Rows count as few if their keys take at most this share of the size of the table that they look up.
 FEW_ROWS_SHARE = 0.1
+# Frequent keys are found by sampling one row for this many bytes that may be broadcast.
+BYTES_PER_SAMPLED_KEY = 128
 
 
 def hot_keys(keys: DataFrame, repeated_in: DataFrame | None = None) -> dict[int, int]:
@@ -49,6 +52,18 @@ def _salted_join(
     return dealt.join(copied, matches & (F.col("_salt") == F.col("_copy")), how).drop("_salt", "_copy")
 
 
+def _frequent_part(table: DataFrame, keys: DataFrame) -> DataFrame | None:
+    """All ``table`` rows of the keys that a sample of fixed size holds, if they can be broadcast.
+
+    They are stored, so that every scan and every retried task takes the same keys for frequent.
+    """
+    n_sampled = sizing.broadcast_limit(keys.sparkSession) / BYTES_PER_SAMPLED_KEY
+    sample = keys.sample(min(1.0, n_sampled / max(keys.count(), 1)), seed=1)
+    hashes = F.broadcast(sample.select(F.xxhash64(*keys.columns).alias("_hash")).distinct())
+    part = materialize(table.join(hashes, F.xxhash64("_key") == F.col("_hash"), "semi"), "frequent-keys")
+    return F.broadcast(part) if sizing.fits_broadcast(part) else None
+
+
 def lookup_join(
     rows: DataFrame,
     table: DataFrame,
@@ -59,6 +74,7 @@ def lookup_join(
     null_safe: bool = False,
     may_repeat: bool = False,
     keys_like: DataFrame | None = None,
+    plain_scan: bool = False,
 ) -> DataFrame:
     """Join ``table`` onto ``rows`` by ``key``: by broadcast if it is small enough, else by a salted shuffle.
 
@@ -69,11 +85,19 @@ def lookup_join(
         null_safe: Whether a null key matches a null key.
         may_repeat: Whether ``table`` can have many rows with one key.
         keys_like: A table with the keys of ``rows`` that is cheaper to scan for hot keys.
+        plain_scan: Whether ``rows`` are cheap to read twice. Those with frequent keys are then joined where they
+            lie, and only the others are shuffled.
     """
     table = table.withColumnRenamed(key, "_key")
     matches = F.col(key).eqNullSafe(F.col("_key")) if null_safe else F.col(key) == F.col("_key")
     keys = (rows if keys_like is None else keys_like).select(key)
     threshold, table_bytes = sizing.broadcast_threshold(rows.sparkSession), sizing.estimated_bytes(table)
+
+    def by_shuffle(moving: DataFrame, moving_keys: DataFrame) -> DataFrame:
+        if hot := hot_keys(moving_keys, table.select("_key") if may_repeat else None):
+            return _salted_join(moving, table, key, matches, how, row_id, hot)
+        return moving.join(table, matches, how)
+
     if table_bytes <= threshold:
         joined = rows.join(table, matches, how)
     elif sizing.estimated_bytes(keys) <= min(threshold, table_bytes * FEW_ROWS_SHARE):
@@ -81,8 +105,9 @@ def lookup_join(
         joined = rows.join(table.join(keys.distinct(), matches, "semi"), matches, how)
     elif threshold >= 0 and sizing.fits_broadcast(table):
         joined = rows.join(F.broadcast(table), matches, how)
-    elif hot := hot_keys(keys, table.select("_key") if may_repeat else None):
-        joined = _salted_join(rows, table, key, matches, how, row_id, hot)
+    elif threshold >= 0 and plain_scan and (frequent := _frequent_part(table, keys)) is not None:
+        others = by_shuffle(rows.join(frequent, matches, "anti"), keys.join(frequent, matches, "anti"))
+        joined = union_all(rows.join(frequent, matches), others)
     else:
-        joined = rows.join(table, matches, how)
+        joined = by_shuffle(rows, keys)
     return joined.drop("_key")

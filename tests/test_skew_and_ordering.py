@@ -53,6 +53,22 @@ def test_a_rare_key_with_many_partners_is_shared_among_tasks_too(spark, as_if_la
     assert largest_task_share(result) < 0.25
 
 
+@pytest.mark.parametrize(("how", "null_safe"), [("inner", True), ("left", False)])
+def test_rows_with_frequent_keys_are_joined_where_they_lie(spark, monkeypatch, how, null_safe):
+    shuffled, hot_keys = [], skew.hot_keys
+    monkeypatch.setattr(skew, "hot_keys", lambda keys, partners: shuffled.append(keys) or hot_keys(keys, partners))
+    monkeypatch.setattr(sizing, "broadcast_threshold", lambda spark: 0)
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 30_000)
+    rows = lopsided(spark, 6000)
+    keys = [0, None, None, *range(400), *range(300, 400), *range(500, 3000)]
+    table = small_table(spark, [(key, i) for i, key in enumerate(keys)], "key long, value long")
+    matches = rows.key.eqNullSafe(table.key) if null_safe else rows.key == table.key
+    result = skew.lookup_join(rows, table, "key", how, row_id="id", null_safe=null_safe, plain_scan=True)
+    assert tuples(result) == tuples(rows.join(table, matches, how).select("id", rows.key, "value"))
+    moved = {row.key for row in shuffled[0].collect()}
+    assert moved and 0 not in moved
+
+
 def test_a_few_rows_fetch_only_their_keys_from_a_large_table(spark):
     large = spark.range(20_000_000).select(F.col("id").alias("key"), F.lit(1).alias("value"))
     result = skew.lookup_join(lopsided(spark, 300), large, "key", "left", row_id="id")
