@@ -4,9 +4,9 @@ import re
 
 import pytest
 
-from shelfsignal.operators import joining, skew
+from shelfsignal.operators import answers, joining, skew
 from shelfsignal.operators.census import judged_join
-from shelfsignal.queries import cleaning, features, splitting
+from shelfsignal.queries import cleaning, features, requests, splitting
 from shelfsignal.sources.tables import read_inputs
 from tests.support import plan_of
 
@@ -36,3 +36,10 @@ def test_book_ids_and_dropped_positions_do_not_travel_to_the_readers(spark, tabl
     (shuffled,) = re.findall(r"Exchange hashpartitioning\(coalesce\(user_id.*\n.*Project \[(.*)\]", plan_of(judged))
     assert not re.search(r"(^|, )(item_id|rating_pos)#\w+(,|$)", shuffled)
     assert judged.where("rules_passed = 3").select("item_pos", "rating_pos").distinct().collect() == [(None, None)]
+
+
+def test_title_search_does_not_rebuild_the_catalogue_for_each_pass(spark, tables, monkeypatch):
+    plans, match = [], answers.match_requests
+    monkeypatch.setattr(answers, "match_requests", lambda *given: plans.append(plan_of(given[1])) or match(*given))
+    requests.title_search_regex(spark, tables.path)
+    assert "Exchange" not in plans[0]
