@@ -71,6 +71,11 @@ def filled_ratings(inputs: RatingInputs, census: Census, with_names: bool = True
     return _filled(_unfilled(inputs, census.rules, with_names), census)
 
 
+def filled_columns(inputs: RatingInputs, kept: Sequence[str], rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Age, year, ``age_was_missing`` and the ``kept`` columns of ``filled_ratings``, where no census is at hand."""
+    return _filled_by_own_census(inputs, rules, kept, wanted=F.lit(True))
+
+
 def cleaned_ratings(inputs: RatingInputs, census: Census, with_names: bool = True) -> DataFrame:
     """The filled rows that pass every rule, with their label."""
     explicit = cleaning.explicit_ratings(inputs.ratings, census.rules)

@@ -6,7 +6,7 @@ from shelfsignal.operators import joining, profiling
 from shelfsignal.operators.catalogue import build_catalogue
 from shelfsignal.operators.census import estimate_median_year, judged_join
 from shelfsignal.plans import exports
-from shelfsignal.plans.cleaning import census_of, cleaned_ratings, dropped_rows, filled_ratings
+from shelfsignal.plans.cleaning import NAMES, census_of, cleaned_ratings, dropped_rows, filled_columns
 from shelfsignal.plans.ingestion import open_inputs
 from shelfsignal.schema import DATA_COLUMNS, ROW_KEY
 from shelfsignal.sources.scratch import scratch_path
@@ -43,8 +43,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """All joined rows, with the mean age and 'Unknown' names in the gaps."""
-    inputs = open_inputs(spark, data_dir)
-    filled = filled_ratings(inputs, census_of(inputs))
+    filled = filled_columns(open_inputs(spark, data_dir), (*ROW_KEY, *NAMES))
     return filled.select(*ROW_KEY, "author", "publisher", "age", "age_was_missing")
 
 

@@ -17,6 +17,7 @@ from tests.support import plan_of
         cleaning.dropped_ratings,
         features.scale_age_year,
         splitting.approx_stratified_split,
+        cleaning.fill_missing_values,
     ],
 )
 def test_census_and_result_come_from_one_join(spark, tables, monkeypatch, query):
