@@ -18,6 +18,7 @@ from tests.support import plan_of
         features.scale_age_year,
         splitting.approx_stratified_split,
         cleaning.fill_missing_values,
+        cleaning.approx_distinct_counts,
     ],
 )
 def test_census_and_result_come_from_one_join(spark, tables, monkeypatch, query):
