@@ -7,8 +7,8 @@ from shelfsignal.operators import joining, profiling
 from shelfsignal.operators.catalogue import build_catalogue
 from shelfsignal.operators.census import estimate_median_year, judged_join
 from shelfsignal.operators.cleaning import tidy_books
-from shelfsignal.operators.combining import union_all
 from shelfsignal.operators.sizing import spread_if_small
+from shelfsignal.operators.skew import lookup_join
 from shelfsignal.plans import exports
 from shelfsignal.plans.cleaning import NAMES, census_of, cleaned_with_census, dropped_rows, filled_columns
 from shelfsignal.plans.ingestion import open_inputs
@@ -84,11 +84,10 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the distinct readers, books, authors and publishers among the cleaned ratings."""
     inputs = open_inputs(spark, data_dir)
-    cleaned, census = cleaned_with_census(inputs, ["item_pos", "user_id"])
-    # Repeats leave a sketch as it is, so each rated book gives its text once instead of once per rating.
-    rated_books = tidy_books(inputs.books).join(cleaned.select("item_pos").distinct(), "item_pos", "semi")
-    estimates = union_all(
-        profiling.approx_distinct_counts(cleaned, ["user_id"]),
-        profiling.approx_distinct_counts(spread_if_small(rated_books, "item_pos"), ["item_id", *NAMES]),
-    )
+    cleaned, census = cleaned_with_census(inputs, ["item_pos", "rating_pos", "user_id"])
+    cleaned, texts = spread_if_small(cleaned, "rating_pos"), ("item_id", *NAMES)
+    books = tidy_books(inputs.books).select("item_pos", *texts)
+    named = lookup_join(cleaned, books, "item_pos", row_id="rating_pos", plain_scan=True)
+    estimates = profiling.approx_distinct_counts(named, ["user_id", *texts])
+    # A book row that comes twice leaves the sketches as they are, but would count its ratings again.
     return estimates.withColumn("n_rows", F.lit(census.rows_left[-1]).cast("long"))
