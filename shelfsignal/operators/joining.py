@@ -65,7 +65,7 @@ def join_folding_null_keys(
     readers = readers.where("user_id IS NOT NULL").unionByName(keyless_readers, allowMissingColumns=True)
     look_up = _lookup_for(ratings, "inner")
     with_books = look_up(spread_if_small(ratings, "rating_pos"), books, "item_id", plain_scan=True)
-    joined = look_up(condense(with_books), readers, "user_id")
+    joined = look_up(condense(with_books), readers, "user_id", plain_scan=True)
     copies = F.coalesce("n_books", F.lit(1)) * F.coalesce("n_readers", F.lit(1))
     return joined.withColumn("copies", copies).drop("n_books", "n_readers")
 

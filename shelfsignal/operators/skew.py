@@ -12,8 +12,15 @@ from shelfsignal.sources.scratch import materialize
 
 # Rows count as few if their keys take at most this share of the size of the table that they look up.
 FEW_ROWS_SHARE = 0.1
-# Frequent keys are found by sampling one row for this many bytes that may be broadcast.
-BYTES_PER_SAMPLED_KEY = 128
+# Frequent keys are found by sampling one row for this many bytes that may be broadcast. The second, smaller sample is
+# for keys that repeat so seldom that those of the first do not fit.
+BYTES_PER_SAMPLED_KEY = (32, 128)
+# Hot keys among the rows that a broadcast leaves over are looked for in this many of all rows per slice.
+SAMPLES_BEFORE_BROADCAST = 16 * sizing.SAMPLES_PER_SLICE
+
+
+def _slice_sample(keys: DataFrame, per_slice: int, seed: int) -> DataFrame:
+    return keys.sample(min(1.0, sizing.slice_count(keys.sparkSession) * per_slice / max(keys.count(), 1)), seed=seed)
 
 
 def hot_keys(keys: DataFrame, repeated_in: DataFrame | None = None) -> dict[int, int]:
@@ -24,7 +31,7 @@ def hot_keys(keys: DataFrame, repeated_in: DataFrame | None = None) -> dict[int,
     and there can be no more hot keys than slices, whatever the size of the data.
     """
     slices = sizing.slice_count(keys.sparkSession)
-    sample = keys.sample(min(1.0, slices * sizing.SAMPLES_PER_SLICE / max(keys.count(), 1)), seed=0)
+    sample = _slice_sample(keys, sizing.SAMPLES_PER_SLICE, seed=0)
     work = sample.groupBy(F.xxhash64(*keys.columns).alias("hash")).count()
     if repeated_in is not None:
         partners = repeated_in.select(F.xxhash64(*repeated_in.columns).alias("hash"))
@@ -45,23 +52,29 @@ def _salted_join(
     n_slices = F.coalesce("_slices", F.lit(1))
 
     def salted(side: DataFrame, side_key: str, salt: Column) -> DataFrame:
-        return side.join(slices, F.xxhash64(side_key) == F.col("_hash"), "left").select(*side.columns, salt)
+        key_hash = F.xxhash64(F.col(side_key).try_cast(rows.schema[key].dataType))
+        return side.join(slices, key_hash == F.col("_hash"), "left").select(*side.columns, salt)
 
     dealt = salted(rows, key, F.pmod(F.hash(row_id), n_slices).alias("_salt"))
     copied = salted(table, "_key", F.explode(F.sequence(F.lit(0), n_slices - 1)).alias("_copy"))
     return dealt.join(copied, matches & (F.col("_salt") == F.col("_copy")), how).drop("_salt", "_copy")
 
 
-def _frequent_part(table: DataFrame, keys: DataFrame) -> DataFrame | None:
-    """All ``table`` rows of the keys that a sample of fixed size holds, if they can be broadcast.
+def _sampled_part(table: DataFrame, keys: DataFrame, may_omit: bool) -> tuple[DataFrame | None, bool]:
+    """All ``table`` rows of the keys in a bounded sample, if they can be broadcast, and whether it holds every key.
 
-    They are stored, so that every scan and every retried task takes the same keys for frequent.
+    Unless it ``may_omit`` keys, only a sample of all rows is tried. The result is stored, so that every scan and every
+    retried task takes the same keys for frequent.
     """
-    n_sampled = sizing.broadcast_limit(keys.sparkSession) / BYTES_PER_SAMPLED_KEY
-    sample = keys.sample(min(1.0, n_sampled / max(keys.count(), 1)), seed=1)
-    hashes = F.broadcast(sample.select(F.xxhash64(*keys.columns).alias("_hash")).distinct())
-    part = materialize(table.join(hashes, F.xxhash64("_key") == F.col("_hash"), "semi"), "frequent-keys")
-    return F.broadcast(part) if sizing.fits_broadcast(part) else None
+    limit, n_rows = sizing.broadcast_limit(keys.sparkSession), max(keys.count(), 1)
+    for share in sorted({min(1.0, limit / size / n_rows) for size in BYTES_PER_SAMPLED_KEY}, reverse=True):
+        if share < 1 and not may_omit:
+            break
+        hashes = F.broadcast(keys.sample(share, seed=1).select(F.xxhash64(*keys.columns).alias("_hash")).distinct())
+        part = materialize(table.join(hashes, F.xxhash64("_key") == F.col("_hash"), "semi"), "frequent-keys")
+        if sizing.fits_broadcast(part):
+            return F.broadcast(part), share == 1
+    return None, False
 
 
 def lookup_join(
@@ -84,9 +97,9 @@ def lookup_join(
             deals its rows the same way.
         null_safe: Whether a null key matches a null key.
         may_repeat: Whether ``table`` can have many rows with one key.
-        keys_like: A table with the keys of ``rows`` that is cheaper to scan for hot keys.
-        plain_scan: Whether ``rows`` are cheap to read twice. Those with frequent keys are then joined where they
-            lie, and only the others are shuffled.
+        keys_like: A table with all the keys of ``rows`` that is cheaper to scan for them.
+        plain_scan: Whether ``rows`` are cheap to read twice, from files or from a shuffle that Spark reuses. Those
+            with frequent keys are then joined where they lie, and only the others are shuffled.
     """
     table = table.withColumnRenamed(key, "_key")
     matches = F.col(key).eqNullSafe(F.col("_key")) if null_safe else F.col(key) == F.col("_key")
@@ -98,16 +111,28 @@ def lookup_join(
             return _salted_join(moving, table, key, matches, how, row_id, hot)
         return moving.join(table, matches, how)
 
+    def by_partial_broadcast() -> DataFrame:
+        part, has_every_key = _sampled_part(table, keys, may_omit=plain_scan)
+        if part is None:
+            return by_shuffle(rows, keys)
+        if has_every_key:
+            return rows.join(part, matches, how)
+        probed = _slice_sample(keys, SAMPLES_BEFORE_BROADCAST, seed=2)
+        others = by_shuffle(rows.join(part, matches, "anti"), probed.join(part, matches, "anti"))
+        return union_all(rows.join(part, matches), others)
+
     if table_bytes <= threshold:
         joined = rows.join(table, matches, how)
     elif sizing.estimated_bytes(keys) <= min(threshold, table_bytes * FEW_ROWS_SHARE):
         # A few rows, such as a micro-batch of requests, should not make all of a large table move.
         joined = rows.join(table.join(keys.distinct(), matches, "semi"), matches, how)
-    elif threshold >= 0 and sizing.fits_broadcast(table):
+    elif threshold < 0:
+        joined = by_shuffle(rows, keys)
+    elif sizing.fits_broadcast(table):
         joined = rows.join(F.broadcast(table), matches, how)
-    elif threshold >= 0 and plain_scan and (frequent := _frequent_part(table, keys)) is not None:
-        others = by_shuffle(rows.join(frequent, matches, "anti"), keys.join(frequent, matches, "anti"))
-        joined = union_all(rows.join(frequent, matches), others)
+    elif rows.schema[key].dataType == keys.schema[key].dataType == table.schema["_key"].dataType:
+        joined = by_partial_broadcast()
     else:
+        # Equal keys of different types have different hashes.
         joined = by_shuffle(rows, keys)
     return joined.drop("_key")

@@ -14,6 +14,7 @@ from shelfsignal.operators import cleaning, joining
 from shelfsignal.operators.census import ALL_RULES, CENSUS_COLUMNS, Census, judged_join, take_census
 from shelfsignal.operators.cleaning import DEFAULT_RULES, CleaningRules
 from shelfsignal.schema import ROW_KEY
+from shelfsignal.session import WRITER_PER_PARTITION, default_settings
 from shelfsignal.sources.scratch import materialize
 from shelfsignal.sources.tables import RatingInputs
 
@@ -32,7 +33,8 @@ def store_judged(judged: DataFrame, kept: Sequence[str]) -> DataFrame:
     # Rows that a rule has dropped will only be counted, so they are stored without what identifies them.
     details = (F.when(may_stay, F.col(name)).alias(name) for name in kept)
     slimmed = judged.select(*details, *CENSUS_COLUMNS, "gaps", may_stay.alias("may_stay"))
-    return materialize(slimmed, "joined", partition_by=["may_stay"])
+    with default_settings(judged.sparkSession, WRITER_PER_PARTITION):
+        return materialize(slimmed, "joined", partition_by=["may_stay"])
 
 
 def cleaned_with_census(

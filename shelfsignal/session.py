@@ -10,13 +10,14 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Tables are partitioned by split or by status, so a writer per value is cheaper than sorting by it.
+WRITER_PER_PARTITION = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Tables are partitioned by split or by status, so a writer per value is cheaper than sorting by it.
-    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    **WRITER_PER_PARTITION,
     # A run generates more than the hundred classes that Spark keeps by default, and meets many of them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -139,6 +139,9 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     # Positions and numeric ids seldom repeat, so building dictionaries for them only slows the write.
     ids = [name for name, kind in rows.dtypes if kind == "bigint" and name.endswith(("_pos", "_id", "_no"))]
     options = {f"parquet.enable.dictionary#{name}": "false" for name in ids}
+    if ids:
+        # They are mostly empty bytes, which Zstandard drops even at its fastest level and Snappy only in part.
+        options |= {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
     if "binary" in dict(rows.dtypes).values():
         # One value may hold megabytes, so the writer must not buffer its usual hundred rows before it checks.
         options["parquet.page.size.row.check.min"] = "1"

@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from shelfsignal.operators import ordering
+from shelfsignal.operators import ordering, sizing, skew
 from shelfsignal.queries.features_sql import FEATURE_TABLE
 from shelfsignal.session import get_session
 from tests import brute_force
@@ -67,3 +67,23 @@ def as_if_large(spark, monkeypatch):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def little_broadcast(monkeypatch):
+    """Let joins broadcast only 30 kB, and nothing unasked."""
+    monkeypatch.setattr(sizing, "broadcast_threshold", lambda spark: 0)
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", 30_000)
+
+
+@pytest.fixture
+def shuffled_keys(little_broadcast, monkeypatch) -> dict[str, list]:
+    """By column, the keys of the rows that lookups have to shuffle."""
+    found, hot_keys = {}, skew.hot_keys
+
+    def recording(keys, partners):
+        found.setdefault(keys.columns[0], []).extend(key for (key,) in keys.collect())
+        return hot_keys(keys, partners)
+
+    monkeypatch.setattr(skew, "hot_keys", recording)
+    return found

@@ -8,7 +8,7 @@ from shelfsignal.operators import answers, joining, skew
 from shelfsignal.operators.census import judged_join
 from shelfsignal.queries import cleaning, features, requests, splitting
 from shelfsignal.sources.tables import read_inputs
-from tests.support import plan_of
+from tests.support import inputs, plan_of, tuples
 
 
 @pytest.mark.parametrize(
@@ -45,3 +45,13 @@ def test_title_search_does_not_rebuild_the_catalogue_for_each_pass(spark, tables
     monkeypatch.setattr(answers, "match_requests", lambda *given: plans.append(plan_of(given[1])) or match(*given))
     requests.title_search_regex(spark, tables.path)
     assert "Exchange" not in plans[0]
+
+
+def test_ratings_of_busy_readers_are_not_shuffled_to_their_readers(spark, shuffled_keys):
+    books = [(i, str(i), "Title", "Author", "2000", "Publisher") for i in range(3000)]
+    readers = [(i, i, 20.0 + i % 50) for i in range(3000)]
+    pairs = [(i % 7 if i % 5 else i // 2, i % 11 if i % 4 else i // 2) for i in range(6000)]
+    ratings = [(i, reader, str(book), 9.0) for i, (reader, book) in enumerate(pairs)]
+    judged = judged_join(inputs(spark, books, ratings, readers)).select("rating_pos", "user_pos", "item_pos", "age")
+    assert tuples(judged) == [(i, reader, book, 20.0 + reader % 50) for i, (reader, book) in enumerate(pairs)]
+    assert 0 < len(shuffled_keys["user_id"]) <= 1200 and min(shuffled_keys["user_id"]) >= 7

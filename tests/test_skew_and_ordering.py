@@ -136,3 +136,14 @@ def test_first_rows_are_found_without_a_full_sort(spark):
     top = ordering.first_rows(spark.range(1000), [F.desc("id")], 3, "place")
     assert top.collect() == [(1, 999), (2, 998), (3, 997)]
     assert "TakeOrderedAndProject" in plan_of(top)
+
+
+@pytest.mark.parametrize(("how", "null_safe"), [("inner", True), ("left", False)])
+@pytest.mark.parametrize("key_type", ["long", "int"])
+def test_rows_are_not_shuffled_if_their_part_of_the_table_is_small(spark, shuffled_keys, how, null_safe, key_type):
+    rows, keys = lopsided(spark, 600), [0, None, None, *range(400), *range(500, 3000)]
+    table = small_table(spark, [(key, i) for i, key in enumerate(keys)], f"key {key_type}, value long")
+    matches = rows.key.eqNullSafe(table.key) if null_safe else rows.key == table.key
+    result = skew.lookup_join(rows, table, "key", how, row_id="id", null_safe=null_safe)
+    assert tuples(result) == tuples(rows.join(table, matches, how).select("id", rows.key, "value"))
+    assert bool(shuffled_keys) == (key_type != "long")
