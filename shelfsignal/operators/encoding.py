@@ -101,7 +101,7 @@ class BookEncoder:
         A train row is left out of its own encodings, or they would give its label away. A key that train
         never saw has totals of zero, which yields the prior and no popularity.
         """
-        joined = lookup_join(rows, self.totals, "item_pos", row_id="rating_pos", keys_like=keys_like)
+        joined = lookup_join(rows, self.totals, "item_pos", row_id="rating_pos", keys_like=keys_like, plain_scan=True)
         return self._features(joined, rows.columns)
 
     def encode_in_order(self, rows: DataFrame, rows_like: DataFrame, n_rows: int) -> DataFrame:

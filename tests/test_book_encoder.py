@@ -33,3 +33,12 @@ def test_one_shuffle_joins_sorts_and_numbers_the_ratings(encoder, rows, as_if_la
     expected = [(place, *row) for place, row in enumerate(joined.orderBy(*ROW_KEY).collect())]
     assert ordered.select("row_no", *joined.columns).collect() == expected
     assert "_carried" in plan_of(ordered) and "SortMergeJoin" not in plan_of(ordered)
+
+
+def test_ratings_of_popular_books_are_not_shuffled_to_their_totals(encoder, rows, shuffled_keys):
+    expected = []
+    for book, rating, _, split, label in rows.collect():
+        own = split == "train"
+        expected.append((rating, (book % 4 + 1 - own * label + 2.5) / (book % 9 + 5 - own + 5)))
+    assert tuples(encoder.encode(rows).select("rating_pos", "item_te")) == expected
+    assert 0 < len(shuffled_keys["item_pos"]) <= 600 and 7 not in shuffled_keys["item_pos"]
