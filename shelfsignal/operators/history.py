@@ -63,7 +63,7 @@ def with_final_state(rows: DataFrame, states: DataFrame, prior: float | None) ->
     For held-out rows this equals ``with_history``, and it saves shuffling the train rows themselves.
     """
     states = states.select("user_id", "prev_label", "like_rate")
-    return lookup_join(rows, states, "user_id", "left", row_id="rating_pos").withColumns(
+    return lookup_join(rows, states, "user_id", "left", row_id="rating_pos", plain_scan=True).withColumns(
         {
             "user_seen": F.isnotnull("like_rate"),
             "prev_label": F.coalesce("prev_label", F.lit(NO_PREVIOUS_LABEL)),

@@ -12,6 +12,7 @@ from shelfsignal.operators.answers import with_encodings, with_vector
 from shelfsignal.operators.combining import union_all
 from shelfsignal.operators.joining import without_nan
 from shelfsignal.operators.ordering import first_per_key, top_per_key
+from shelfsignal.operators.screening import screen
 from shelfsignal.operators.sizing import spread_if_small
 from shelfsignal.operators.skew import lookup_join
 from shelfsignal.plans.ingestion import EXPORT_NAMES, load_files
@@ -28,10 +29,13 @@ RECOMMENDATIONS = 20
 _RECORD_KEY = ("file_id", "record_no")
 
 
-def _first_known_or_landed(known: DataFrame, landed: DataFrame, key: str, position: str) -> DataFrame:
-    """The first row of each key in the table that training saw, or else its first landed record."""
+def _first_known_or_landed(known: DataFrame, landed: DataFrame, rated: DataFrame, key: str, position: str) -> DataFrame:
+    """The first row of each key in the table that training saw, or else its first landed record.
+
+    Nearly all keys that are not in ``rated`` are left out before any row moves.
+    """
     order = [F.col(position).asc_nulls_last(), *_RECORD_KEY]
-    return first_per_key(union_all(known, landed).dropna(subset=key), [key], order)
+    return first_per_key(screen(union_all(known, landed).dropna(subset=key), rated, key), [key], order)
 
 
 def _usable(rows: DataFrame, column: str, state: RatingState) -> DataFrame:
@@ -51,13 +55,13 @@ def predict_ratings(known: RatingInputs, landed: RatingInputs, bundle: ScoringBu
 
     A rating without a book or reader drops out, and repeated records stay. No landed rating affects another.
     """
-    books = _first_known_or_landed(known.books, landed.books, "item_id", "item_pos")
+    # Landed records have no position, so a hash of their place serves to deal a hot key's rows out.
+    ratings = cleaning.explicit_ratings(landed.ratings, state.rules).withColumn("rating_pos", F.xxhash64(*_RECORD_KEY))
+    books = _first_known_or_landed(known.books, landed.books, ratings, "item_id", "item_pos")
     books = _book_features(books.drop("item_pos", "title", *_RECORD_KEY), bundle, state)
-    readers = _first_known_or_landed(without_nan(known).readers, landed.readers, "user_id", "user_pos")
+    readers = _first_known_or_landed(without_nan(known).readers, landed.readers, ratings, "user_id", "user_pos")
     readers = _usable(readers.select("user_id", "age"), "age", state)
 
-    # Landed records have no position, so a hash of their place serves to deal a hot key's rows out.
-    ratings = cleaning.explicit_ratings(landed.ratings, state.rules).withColumn("rating_pos", F.xxhash64(*_RECORD_KEY))
     rows = history.with_final_state(ratings, state.readers, bundle.lookups.prior)
     for table, key in ((readers, "user_id"), (books, "item_id")):
         rows = lookup_join(rows, materialize(table, key), key, row_id="rating_pos", keys_like=ratings)

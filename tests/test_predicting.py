@@ -1,9 +1,10 @@
 import pandas as pd
 
+from shelfsignal.plans import predicting
 from shelfsignal.queries import cleaning_sql, features_sql, predictions
 from shelfsignal.schema import FEATURES
 from tests import brute_force
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, tuples
 
 
 def usable_books(tables, books: pd.DataFrame) -> pd.DataFrame:
@@ -46,3 +47,11 @@ def test_each_age_gets_the_twenty_most_probable_books(spark, tables, scored_feat
     result = predictions.recommend_for_new_readers(spark, tables.path)
     assert len(expected) == 200
     assert_same_rows(result, expected[result.columns])
+
+
+def test_readers_without_a_landed_rating_are_left_out_before_the_shuffle(spark):
+    known = spark.range(5000).selectExpr("id AS user_pos", "id % 2500 AS user_id")
+    landed = spark.range(2000, 3000).selectExpr("0L AS file_id", "id AS record_no", "id AS user_id")
+    rated = spark.range(1400, 4000, 700).toDF("user_id")
+    first = predicting._first_known_or_landed(known, landed, rated, "user_id", "user_pos")
+    assert tuples(first.select("user_id", "user_pos")) == [(1400, 1400), (2100, 2100), (2800, None)]
