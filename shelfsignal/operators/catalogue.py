@@ -1,12 +1,28 @@
 """The catalogue that title search runs on."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shelfsignal.operators import sizing
+from shelfsignal.operators.combining import union_all
 from shelfsignal.operators.ordering import first_per_key
+from shelfsignal.sources.scratch import materialize
 
 CATALOGUE_COLUMNS = ("item_id", "title", "author", "publisher")
 
 
 def build_catalogue(books: DataFrame) -> DataFrame:
-    """The first row of each book number in the raw export, unchanged; null counts as one number."""
-    return first_per_key(books.select("item_pos", *CATALOGUE_COLUMNS), ["item_id"], ["item_pos"])
+    """The first row of each book number in the raw export, unchanged; null counts as one number.
+
+    Of a large export only hashes are shuffled, and then the rows whose hash repeats. If those hashes are too many to
+    broadcast, all rows are.
+    """
+    books = books.select("item_pos", *CATALOGUE_COLUMNS)
+    if 0 <= sizing.broadcast_threshold(books.sparkSession) < sizing.estimated_bytes(books):
+        counts = books.groupBy(F.xxhash64("item_id").alias("_hash")).count()
+        repeated = materialize(counts.where("count > 1").select("_hash"), "repeated-books")
+        if sizing.fits_broadcast(repeated):
+            repeats = F.xxhash64("item_id") == F.col("_hash")
+            single, rivals = (books.join(F.broadcast(repeated), repeats, how) for how in ("anti", "semi"))
+            return union_all(single, first_per_key(rivals, ["item_id"], ["item_pos"]))
+    return first_per_key(books, ["item_id"], ["item_pos"])
