@@ -33,10 +33,27 @@ def roll_up(counts: DataFrame, *key: str) -> DataFrame:
     return counts.where(F.col("n_rows") > 0).groupBy(*key).agg(*summed)
 
 
+def _under_each_key(book_counts: DataFrame) -> DataFrame:
+    keys = inline_rows({"column_name": key, "key_value": F.col(key)} for key in ENCODED)
+    return book_counts.select(keys, "n_rows", "n_liked")
+
+
 def roll_up_all(book_counts: DataFrame) -> DataFrame:
     """The counts of every author, publisher and book id from one aggregation, by ``column_name`` and ``key_value``."""
-    keys = inline_rows({"column_name": key, "key_value": F.col(key)} for key in ENCODED)
-    return roll_up(book_counts.select(keys, "n_rows", "n_liked"), "column_name", "key_value")
+    return roll_up(_under_each_key(book_counts), "column_name", "key_value")
+
+
+def count_keys(book_counts: DataFrame) -> DataFrame:
+    """Like ``roll_up_all``, but with the keys that have no rows, and with whether a key ``is_shared`` by book rows."""
+    summed = [F.sum(name).alias(name) for name in ("n_rows", "n_liked")]
+    is_shared = (F.count("*") > 1).alias("is_shared")
+    return _under_each_key(book_counts).groupBy("column_name", "key_value").agg(*summed, is_shared)
+
+
+def counts_of(key_counts: DataFrame, key: str) -> DataFrame:
+    """One key's ``roll_up``, picked from the counts of all keys."""
+    picked = key_counts.where((F.col("column_name") == key) & (F.col("n_rows") > 0))
+    return picked.select(F.col("key_value").alias(key), "n_rows", "n_liked")
 
 
 def prior_of(counts: DataFrame) -> float | None:
@@ -75,15 +92,16 @@ def with_popularity(item_counts: DataFrame, most: int | None) -> DataFrame:
 def key_totals(book_counts: DataFrame, key_counts: DataFrame) -> DataFrame:
     """Give each book row the totals ``<key>_rows`` and ``<key>_liked`` of its author, publisher and id.
 
-    ``key_counts`` is the result of ``roll_up_all``. Doing these joins on books leaves a single join for the far
-    larger table of ratings.
+    ``key_counts`` is the result of ``roll_up_all``. It may lack the keys of a single book row, as their totals are
+    that row's own counts. Doing these joins on books leaves a single join for the far larger table of ratings.
     """
     books = book_counts
     for key in ENCODED:
-        totals = key_counts.where(F.col("column_name") == key).drop("column_name")
-        totals = totals.toDF(key, f"{key}_rows", f"{key}_liked")
+        own = {f"{key}_rows": "n_rows", f"{key}_liked": "n_liked"}
+        totals = counts_of(key_counts, key).toDF(key, *own)
         books = lookup_join(books, totals, key, "left", row_id="item_pos", keys_like=book_counts)
-    return books.drop("author", "publisher", "n_rows", "n_liked").fillna(0)
+        books = books.withColumns({total: F.coalesce(total, count) for total, count in own.items()})
+    return books.drop("author", "publisher", "n_rows", "n_liked")
 
 
 @dataclass(frozen=True)

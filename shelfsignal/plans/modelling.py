@@ -14,7 +14,6 @@ from shelfsignal.models.training import Trainer, TrainingSettings
 from shelfsignal.operators import evaluation
 from shelfsignal.operators.catalogue import build_catalogue
 from shelfsignal.operators.combining import union_all
-from shelfsignal.operators.encoding import ENCODED
 from shelfsignal.operators.splitting import SplitSizes
 from shelfsignal.plans.exports import store_features
 from shelfsignal.plans.preparation import Preparation, PreparationSettings
@@ -46,14 +45,14 @@ class RunSettings:
 
 def lookups_of(preparation: Preparation) -> Lookups:
     """The bounds, prior, encodings and catalogue that requests are featurised with."""
-    encodings = {key: preparation.encoding_table(key) for key in ENCODED}
+    encodings = preparation.encoding_tables()
     return Lookups(preparation.bounds, preparation.sizes.prior, encodings, build_catalogue(preparation.inputs.books))
 
 
 def rating_state_of(preparation: Preparation) -> RatingState:
     """The rules, fill values and reader histories that later ratings are featurised with."""
     fills = {column: fill.value for column, fill in preparation.census.fills.items()}
-    return RatingState(preparation.settings.rules, fills, preparation.reader_states())
+    return RatingState(preparation.settings.rules, fills, preparation.stored_reader_states)
 
 
 def count_outcomes(features: DataFrame, networks: Sequence[Network], splits: Sequence[str] = ("test",)) -> DataFrame:

@@ -105,14 +105,25 @@ class Preparation:
         table = encoding.encoding_table(counts, key, self.sizes.prior, self.settings.smoothing)
         return encoding.with_popularity(table, self.most_ratings) if key == "item_id" else table
 
+    @cached_property
+    def key_counts(self) -> DataFrame:
+        """The stored counts of all authors, publishers and book ids."""
+        return materialize(encoding.count_keys(self.book_counts), "key-counts", partition_by=["column_name"])
+
+    def encoding_tables(self) -> dict[str, DataFrame]:
+        """Every key's ``encoding_table``, as plain scans of the counts that the feature table is built from too."""
+        counts, prior = {key: encoding.counts_of(self.key_counts, key) for key in encoding.ENCODED}, self.sizes.prior
+        tables = {key: encoding.encoding_table(counts[key], key, prior, self.settings.smoothing) for key in counts}
+        return tables | {"item_id": encoding.with_popularity(tables["item_id"], encoding.most_rows(counts["item_id"]))}
+
     @cached_property
     def book_encoder(self) -> encoding.BookEncoder:
         """What gives split rows their book features."""
-        key_counts = materialize(encoding.roll_up_all(self.book_counts), "key-counts", partition_by=["column_name"])
+        shared = materialize(self.key_counts.where("is_shared"), "shared-keys")
         totals, most = run_concurrently(
             self.spark,
-            lambda: materialize(encoding.key_totals(self.book_counts, key_counts), "book-totals"),
-            lambda: encoding.most_rows(key_counts.where("column_name = 'item_id'")),
+            lambda: materialize(encoding.key_totals(self.book_counts, shared), "book-totals"),
+            lambda: encoding.most_rows(encoding.counts_of(self.key_counts, "item_id")),
         )
         return encoding.BookEncoder(totals, self.sizes.prior, most, self.settings.smoothing)
 
@@ -120,11 +131,16 @@ class Preparation:
         """Each reader's state after their last train row."""
         return history.final_states(self.rows_of("train"), self.settings.history_order)
 
+    @cached_property
+    def stored_reader_states(self) -> DataFrame:
+        """The features of ``reader_states``, computed once for held-out rows and for saving."""
+        return materialize(self.reader_states().select("user_id", "prev_label", "like_rate"), "reader-states")
+
     def with_history(self, *splits: str) -> DataFrame:
         """The rows of the named splits with the reader features."""
         rows, prior = self.rows_of(*splits), self.sizes.prior
         if "train" not in splits:
-            return history.with_final_state(rows, materialize(self.reader_states(), "reader-states"), prior)
+            return history.with_final_state(rows, self.stored_reader_states, prior)
         n_rows = sum(self.sizes.n_rows(split) for split in splits)
         return history.with_history(rows, prior, self.settings.history_order, n_rows)
 
