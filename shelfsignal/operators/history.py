@@ -9,7 +9,7 @@ from shelfsignal.functions.numbers import double
 from shelfsignal.operators.encoding import label_counts
 from shelfsignal.operators.ordering import with_running_totals
 from shelfsignal.operators.skew import lookup_join
-from shelfsignal.schema import ROW_KEY
+from shelfsignal.schema import ROW_KEY, SPLITS
 from shelfsignal.sources.scratch import materialize
 
 NO_PREVIOUS_LABEL = 0.5
@@ -33,16 +33,17 @@ def with_history(
     A train row sees the reader's strictly earlier train rows and gets their plain mean. Held-out rows are
     sorted after all train rows, so the same pass gives them the reader's final state, which is smoothed.
     """
-    held_out = F.col("_held_out")
+    # The split travels as its place among the names, where train comes first.
+    names, held_out = F.lit(list(SPLITS)), F.col("_split") > 1
     train_label = F.when(~held_out, F.col("label"))
     running = with_running_totals(
-        rows.withColumn("_held_out", F.col("split") != "train"),
+        rows.withColumn("_split", F.array_position(names, F.col("split")).cast("int")).drop("split"),
         "user_id",
-        ["_held_out", *order],
+        ["_split", *order],
         sums={"_seen": (~held_out).cast("int"), "_liked": train_label},
         lasts={"_last": train_label},
         n_rows=n_rows,
-    )
+    ).withColumn("split", F.element_at(names, F.col("_split")))
     seen, liked = F.col("_seen"), F.col("_liked")
     like_rate = F.when(seen == 0, double(prior)).when(held_out, laplace_rate(liked, seen)).otherwise(liked / seen)
     previous = F.coalesce("_last", F.lit(NO_PREVIOUS_LABEL))

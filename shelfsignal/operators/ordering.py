@@ -87,6 +87,9 @@ def with_running_totals(
     carried = F.broadcast(_carried_into_ranges(of_cut_keys, key, order, sums, lasts))
     if is_sequence:
         ranged = ranged.repartitionById(len(cuts.points) + 1, "_range")
+    else:
+        # The window's own shuffle would carry each value to summarise beside the columns that it is derived from.
+        ranged = ranged.repartition(key, "_range")
     own_range = F.col(key).eqNullSafe(F.col("_carried_key")) & (F.col("_range") == F.col("_carried_range"))
     return (
         ranged.withColumns(_over_earlier_rows([key, "_range"], order, sums, lasts))
