@@ -86,6 +86,17 @@ def test_spare_cores_share_a_shards_works_and_change_nothing(shards, monkeypatch
     assert apart.epochs == together.epochs and np.array_equal(apart.best.weights, together.best.weights)
 
 
+def test_large_shards_are_tasks_of_their_own_and_give_the_same_fit(spark, features, shards, monkeypatch):
+    sizing = ShardSizing(fewest_rows=1, preferred_count=2 * spark.sparkContext.defaultParallelism + 1)
+    bundled, settings = pack_shards(features, shards.sizes, sizing), spark.conf.getAll
+    monkeypatch.setattr(sharding, "OWN_TASK_ROWS", 1)
+    apart = pack_shards(features, shards.sizes, sizing)
+    per_task = Work("train", lambda *_: np.arange(sizing.preferred_count) == TaskContext.get().partitionId())
+    assert apart.totals([per_task])[0].tolist() == [1] * apart.count
+    assert Trainer(CNN, apart).fit(pause_after=1).epochs == Trainer(CNN, bundled).fit(pause_after=1).epochs
+    assert spark.conf.getAll == settings
+
+
 def test_shards_are_the_same_when_a_task_packs_several(features, shards, monkeypatch):
     monkeypatch.setattr(sharding, "slice_count", lambda spark: 2)
     repacked = pack_shards(features, shards.sizes, ShardSizing(fewest_rows=100, preferred_count=5))
